@@ -69,11 +69,12 @@ def lookup_join(
     """Join ``rows`` to a lookup table on equally named columns: ``left``, ``inner``, ``semi`` or ``anti``.
 
     A small lookup is broadcast. Otherwise the keys that are hot in ``rows`` are salted over several
-    tasks and only their lookup rows are replicated.
+    tasks and only their lookup rows are replicated. A stream cannot be sampled for hot keys, but its chunks
+    are bounded anyway.
     """
     if lookup.fits_broadcast:
         return join_on(rows, F.broadcast(lookup.table), on, how, match_nulls=match_nulls)
-    hot = _hot_keys(rows, on)
+    hot = None if rows.isStreaming else _hot_keys(rows, on)
     if hot is None:
         return join_on(rows, lookup.table, on, how, match_nulls=match_nulls)
 
