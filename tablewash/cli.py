@@ -56,6 +56,7 @@ def _discover(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
         given.output,
         replies_path=given.replies,
         measures=given.measures,
+        texts=given.texts or (),
         history=given.history and tuple(given.history),
         row_key=given.row_key,
     )
@@ -113,6 +114,7 @@ _OPTIONS = {
     "--decisions": {"help": "Parquet log of accept, edit and reject decisions"},
     "--replies": {"help": "Parquet table of recorded model replies"},
     "--measures": {"help": "numeric columns that get range rules (default: all)", "nargs": "+"},
+    "--texts": {"help": "text columns that get value lists or patterns", "nargs": "+"},
     "--history": {"help": "columns along which measures might only rise", "nargs": 2, "metavar": ("GROUP", "TIME")},
     "--only": {"help": "ids of the rules to withdraw", "nargs": "+"},
 }
@@ -134,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("profile", _profile)
     add("ingest", _ingest, ["--schema"])
-    add("discover", _discover, optional=["--replies", "--measures", "--history", "--row-key"])
+    add("discover", _discover, optional=["--replies", "--measures", "--texts", "--history", "--row-key"])
     add("decide", _decide, ["--decisions"])
     add("validate", _validate, ["--rules"], ["--row-key"])
     add("quarantine", _quarantine, ["--rules"])

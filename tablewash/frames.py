@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from tablewash.functions.sql import Sql, quote
+from tablewash.functions.sql import Sql, computed_once, quote
 
 # Rule sets and per-column reports are far below this; anything larger is data and stays in Spark.
 MAX_LOCAL_ROWS = 200_000
@@ -36,11 +37,21 @@ def with_columns(table: DataFrame, columns: Mapping[str, Sql]) -> DataFrame:
     return table.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
+def where_after(table: DataFrame, condition: Sql) -> DataFrame:
+    """Filter on derived columns after they are computed, instead of computing them again below."""
+    return with_columns(table, {"_wanted": computed_once(condition)}).where("_wanted").drop("_wanted")
+
+
 def aggregate(table: DataFrame, by: Sequence[str], *figures: Sql) -> DataFrame:
     """Group by the named columns and compute aggregates written as ``"sum(x) AS name"``."""
     return table.groupBy(*map(quote, by)).agg(*map(F.expr, figures))
 
 
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """Put the rows of several tables together by column name; a column that one lacks is null there."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
+
+
 def observed(table: DataFrame, *figures: Sql) -> tuple[DataFrame, Observation]:
     """Have the next action on the returned table compute ``figures`` on the way, without another scan."""
     observation = Observation()

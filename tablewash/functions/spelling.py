@@ -20,6 +20,7 @@ import re
 from collections.abc import Sequence
 from datetime import date, datetime
 from decimal import Decimal
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 from pyspark.sql import types as T
@@ -51,7 +52,10 @@ def spelled(text: Sql, data_type: T.DataType) -> Sql:
         return text
     if isinstance(data_type, T.DateType):
         return spelled_date(text)
-    return f"IF({matches(text, _form(data_type))}, try_cast({text} AS {data_type.simpleString()}), NULL)"
+    fits = matches(text, _form(data_type))
+    if isinstance(data_type, TIMESTAMPS):
+        fits = f"{_as_long_as(text, 'yyyy-MM-dd HH:mm:ss')} AND {fits}"
+    return f"IF({fits}, try_cast({text} AS {data_type.simpleString()}), NULL)"
 
 
 def spelled_date(text: Sql, formats: Sequence[str] = DATE_FORMATS) -> Sql:
@@ -125,6 +129,11 @@ def _form(data_type: T.DataType) -> str:
     raise ValueError(f"text cannot spell a value of type {data_type.simpleString()}")
 
 
+def _as_long_as(text: Sql, written_format: str) -> Sql:
+    """Rule out most text by its length, which costs nothing compared with a regular expression."""
+    return f"octet_length({text}) = {len(written_format.encode())}"
+
+
 def _date_form(date_format: str) -> str:
     pieces = re.split(f"({'|'.join(_DATE_PARTS)})", date_format)
     if sorted(piece[0] for piece in pieces[1::2]) != ["M", "d", "y"]:
@@ -138,9 +147,11 @@ def _date_in_format(text: Sql, date_format: str) -> Sql:
     def part(name: str) -> Sql:
         return f"substr({text}, {date_format.index(name) + 1}, {len(name)})"
 
-    fits = matches(text, _date_form(date_format))
+    fits = f"{_as_long_as(text, date_format)} AND {matches(text, _date_form(date_format))}"
     if "MMM" in date_format:
-        month = f"CAST(find_in_set(lower({part('MMM')}), {literal(','.join(_MONTHS))}) AS STRING)"
+        # The first call of lower() spends seconds on Unicode tables that three ASCII letters do not need.
+        name = f"translate({part('MMM')}, '{ascii_uppercase}', '{ascii_lowercase}')"
+        month = f"string(find_in_set({name}, {literal(','.join(_MONTHS))}))"
     else:
         month = part("MM")
     iso = text if date_format == "yyyy-MM-dd" else f"concat_ws('-', {part('yyyy')}, {month}, {part('dd')})"

@@ -56,6 +56,12 @@ def any_of(conditions: Iterable[Sql]) -> Sql:
     return "(" + (" OR ".join(f"({condition})" for condition in conditions) or "false") + ")"
 
 
+def is_among(value: Sql, options: Iterable[Sql]) -> Sql:
+    """Hold where ``value`` equals one of the options; false without options."""
+    listed = ", ".join(options)
+    return f"({value} IN ({listed}))" if listed else "false"
+
+
 def differs(left: Sql, right: Sql) -> Sql:
     """Hold where two values differ. Null equals null and NaN equals NaN, but not each other."""
     return f"(NOT ({left} <=> {right}))"
@@ -72,7 +78,7 @@ def array(items: Iterable[Sql]) -> Sql:
 
 
 def rows_of(records: Iterable[Mapping[str, Sql]]) -> Sql:
-    """Generate one output row per record from each input row. All records have the same names."""
+    """Generate one output row per record. For many or costly expressions over data use ``reshape.expand``."""
     return f"inline({array(map(struct, records))})"
 
 
@@ -82,6 +88,15 @@ def names_where(conditions: Mapping[str, Sql], separator: str = ",") -> Sql:
     return f"concat_ws({', '.join([literal(separator), *names])})"
 
 
+def count_where(condition: Sql) -> Sql:
+    """Count the rows that meet a condition.
+
+    Spark's ``count_if`` hoists all conditions of an aggregate into one generated method, which with many
+    rules grows too long for the JIT compiler. Written this way, each count gets a method of its own.
+    """
+    return f"count(IF({condition}, 1, NULL))"
+
+
 def count_true(conditions: Iterable[Sql]) -> Sql:
     """Count, within a row, the conditions that hold."""
     return "(" + (" + ".join(f"IF({condition}, 1, 0)" for condition in conditions) or "0") + ")"

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Mapping
 from functools import lru_cache
+from itertools import groupby
+from string import ascii_letters, digits
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
@@ -11,7 +14,7 @@ from pyspark.sql import SparkSession
 from tablewash.functions.sql import Sql, literal
 
 # Space, tab, line feed, carriage return and no-break space.
-_WHITE_SPACE = r"[ \t\n\r ]+"
+_WHITE_SPACE = r"[ \t\n\r\xA0]+"
 
 
 def anchored(pattern: str) -> str:
@@ -48,7 +51,17 @@ def match_key(text: Sql) -> Sql:
 
 def shape(text: Sql) -> Sql:
     """Replace each ASCII letter by ``A`` and each ASCII digit by ``9``, keeping everything else."""
-    return f"regexp_replace(regexp_replace({text}, '[A-Za-z]', 'A'), '[0-9]', '9')"
+    return f"translate({text}, '{ascii_letters}{digits}', '{'A' * len(ascii_letters)}{'9' * len(digits)}')"
+
+
+def shape_pattern(text_shape: str) -> str:
+    """Write a regular expression for exactly the texts that have this ``shape``."""
+    parts = []
+    for symbol, run in groupby(text_shape):
+        length = len(list(run))
+        atom = {"A": "[A-Za-z]", "9": "[0-9]"}.get(symbol) or re.escape(symbol)
+        parts.append(atom if length == 1 else f"{atom}{{{length}}}")
+    return "".join(parts)
 
 
 def shorten(text: Sql, width: int) -> Sql:

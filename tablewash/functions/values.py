@@ -12,6 +12,9 @@ FLOATING = (T.FloatType, T.DoubleType)
 TIMESTAMPS = (T.TimestampType, T.TimestampNTZType)
 TEMPORAL = (T.DateType, *TIMESTAMPS)
 
+# Distinct-count sketches have 2^14 registers, which gives a standard error of 0.8%.
+HLL_PRECISION = 14
+
 
 def is_number(field: T.StructField) -> bool:
     """Tell whether the column holds integers, decimals or floating-point numbers."""

@@ -74,7 +74,7 @@ def clean_table(
 
     save_rules(spark, plan.rules, f"{output}/rules.yaml")
     if undo_log is not None:
-        export_parquet(undo_log, f"{output}/undo")
+        undo.require_identifying(table, export_parquet(undo_log, f"{output}/undo"), row_key)
     trace, observation = observed(plan.trace, *audit.run_figures(plan))
     clean = export_parquet(plan.cleaned(trace), f"{output}/clean")
     counts = audit.read_run_figures(plan, observation.get)

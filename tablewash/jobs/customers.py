@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tablewash.frames import observed, pick
-from tablewash.functions.sql import quote
+from tablewash.functions.sql import count_where, quote
 from tablewash.operators.duplicates.records import NearMatch, merge_groups, near_duplicate_groups, with_groups
 from tablewash.operators.fixes.formats import standard_forms, with_losses
 from tablewash.sources import files
@@ -25,7 +25,7 @@ def standardize(table: DataFrame, forms: Mapping[str, str], output: str) -> Data
     spark = table.sparkSession
     files.require_unused(spark, output)
     converted, lost = with_losses(table, standard_forms(forms))
-    watched, observation = observed(converted, *(f"count_if({sql}) AS {quote(name)}" for name, sql in lost.items()))
+    watched, observation = observed(converted, *(f"{count_where(sql)} AS {quote(name)}" for name, sql in lost.items()))
     standardized = export_parquet(pick(watched, table.columns), f"{output}/standardized")
     became_null = observation.get
     files.write_json(spark, f"{output}/report.json", {"became_null": became_null})

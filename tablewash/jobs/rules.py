@@ -34,6 +34,7 @@ def discover_dataset(
     *,
     replies_path: str | None = None,
     measures: Sequence[str] | None = None,
+    texts: Sequence[str] = (),
     history: tuple[str, str] | None = None,
     row_key: str | None = None,
 ) -> DataFrame:
@@ -49,7 +50,7 @@ def discover_dataset(
         suggestions = Suggestions(scan_parquet(spark, replies_path), table.schema)
         export_parquet(suggestions.screened().where("status != 'proposed'").drop("rule_id"), f"{output}/set_aside")
         suggested = suggestions.rules
-    proposals = discover_rules(table, suggested, measures=measures, history=history, row_key=row_key)
+    proposals = discover_rules(table, suggested, measures=measures, texts=texts, history=history, row_key=row_key)
     save_rules(spark, proposals, f"{output}/proposed_rules.yaml")
 
     counts = [(rule.rule_id, found.n_applicable, found.n_violations) for rule, found in proposals.items()]

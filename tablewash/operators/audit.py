@@ -8,10 +8,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tablewash.frames import only_row
-from tablewash.functions.sql import Sql, all_of, any_of, count_true, literal, names_where, quote, rows_of
+from tablewash.frames import only_row, where_after
+from tablewash.functions.sql import Sql, all_of, any_of, count_true, count_where, literal, names_where, quote
 from tablewash.functions.times import epoch_seconds
 from tablewash.functions.values import is_number, is_temporal
+from tablewash.operators.reshape import expand
 from tablewash.operators.validation import gather_evidence
 from tablewash.plans.cleaning import CleaningPlan, Edit, Step
 from tablewash.plans.expressions import alters, drops
@@ -64,7 +65,7 @@ def run_figures(plan: CleaningPlan) -> list[Sql]:
             counted[f"broken{step.number}"] = step.broken
         if step.edits:
             counted[f"changed{step.number}"] = any_of(map(step.altered, step.edits))
-    return [f"count_if({condition}) AS {name}" for name, condition in counted.items()]
+    return [f"{count_where(condition)} AS {name}" for name, condition in counted.items()]
 
 
 def read_run_figures(plan: CleaningPlan, figures: Mapping[str, int]) -> RunCounts:
@@ -107,7 +108,7 @@ def preview(plan: CleaningPlan, row_key: str, show: Sequence[str], n_rows: int =
     for name in show:
         sides.append(f"{quote(name)} AS {quote(name + '_before')}")
         sides.append(f"{if_kept(plan.final[name])} AS {quote(name + '_after')}")
-    affected = plan.trace.where(plan.affected).selectExpr(
+    affected = where_after(plan.trace, plan.affected).selectExpr(
         quote(row_key),
         f"NOT {plan.survives} AS dropped",
         f"{if_kept(names_where(plan.changes))} AS changed_columns",
@@ -189,6 +190,6 @@ def _list_entries(
 ) -> DataFrame:
     """Emit each entry for the rows that meet its condition. ``blank`` gives the columns if there is none."""
     entries = entries or [("false", blank)]
-    concerned = rows.where(any_of(condition for condition, _ in entries))
-    records = rows_of(record | {"_listed": condition} for condition, record in entries)
-    return concerned.selectExpr(*map(quote, keep), records).where("_listed").drop("_listed")
+    concerned = where_after(rows, any_of(condition for condition, _ in entries))
+    records = (record | {"_listed": condition} for condition, record in entries)
+    return expand(concerned, records, keep).where("_listed").drop("_listed")

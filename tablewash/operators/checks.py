@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType
 
-from tablewash.frames import aggregate, fields_of, pick, with_columns
+from tablewash.frames import aggregate, fields_of, pick, stack, with_columns
 from tablewash.functions.spelling import spelled
 from tablewash.functions.sql import (
     Sql,
     all_of,
     any_of,
     count_true,
+    is_among,
     literal,
     names_where,
     quote,
@@ -24,6 +24,8 @@ from tablewash.functions.sql import (
     typed_literal,
 )
 from tablewash.functions.values import is_floating, none_missing, present
+from tablewash.operators.profiling.relations import usual_values
+from tablewash.operators.reshape import expand
 from tablewash.operators.sequences import with_previous
 from tablewash.operators.skew import lookup_join, materialize, measure
 from tablewash.plans.expressions import breaks
@@ -105,7 +107,7 @@ def check_type(table: DataFrame, types: Mapping[str, DataType], row_key: str) ->
         }
         for name, data_type in types.items()
     )
-    return table.selectExpr(quote(row_key), rows_of(cells)).where("value IS NOT NULL")
+    return expand(table, cells, [row_key]).where("value IS NOT NULL")
 
 
 def check_allowed_values(
@@ -122,12 +124,12 @@ def check_allowed_values(
         if isinstance(known, DataFrame):
             strays = lookup_join(cells, measure(known.toDF("value")), ["value"], "anti")
         else:
-            items = ", ".join(typed_literal(item, field.dataType) for item in known if item is not None)
-            strays = cells.where(f"value NOT IN ({items})") if items else cells
+            items = (typed_literal(item, field.dataType) for item in known if item is not None)
+            strays = cells.where(f"NOT {is_among('value', items)}")
         findings.append(
             strays.selectExpr(quote(row_key), f"{literal(field.name)} AS column_name", "string(value) AS value")
         )
-    return reduce(DataFrame.unionByName, findings)
+    return stack(findings)
 
 
 def check_unique(table: DataFrame, key: Sequence[str], row_key: str, ignore: Sequence[str] = ()) -> DataFrame:
@@ -175,13 +177,7 @@ def check_dependency(table: DataFrame, lhs: str, rhs: str, row_key: str) -> Data
     ``expected`` is that commonest value, the likely repair, and ``support`` its share of the group.
     """
     rows = pick(table, [row_key, lhs, rhs]).where(none_missing(fields_of(table, [lhs, rhs])))
-    usual = aggregate(
-        aggregate(rows, [lhs, rhs], "count(*) AS _n"),
-        [lhs],
-        f"min_by({quote(rhs)}, struct(-_n, {quote(rhs)})) AS expected",
-        "max(_n) / sum(_n) AS support",
-    )
-    disputed = materialize(usual.where("support < 1"))
+    disputed = materialize(usual_values(table, lhs, rhs).where("support < 1"))
     return lookup_join(rows, disputed, [lhs], "inner").where(f"{quote(rhs)} != expected")
 
 

@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructField
 
 from tablewash.frames import aggregate, collect_small, local_table
 from tablewash.functions.spelling import spelled_date
-from tablewash.functions.sql import Sql, quote
+from tablewash.functions.sql import Sql, count_where, literal, quote, struct
 from tablewash.functions.text import shorten
 from tablewash.functions.values import finite, is_scalar, is_text, missing
-from tablewash.operators.profiling.frequencies import commonest, value_counts
+from tablewash.operators.profiling.frequencies import value_counts
 from tablewash.operators.profiling.types import MAX_CATEGORIES, kind_of, mostly
 from tablewash.operators.reshape import summarize
 
 MAX_PROMPT_LENGTH = 4000
 _N_EXAMPLES = 8
+_CANDIDATES = 1000
 _VALUE_WIDTH = 80
 
 _FOCUS = {
@@ -40,27 +40,20 @@ _TASK = (
 def column_prompts(table: DataFrame, *, show_values: bool = True) -> DataFrame:
     """Return each column's ``kind``, ``n_missing``, exact ``n_distinct`` and a ``prompt`` that asks for rules.
 
-    Prompts quote the extremes and the commonest values. Turn ``show_values`` off for tables whose content
+    Prompts quote the extremes and a few frequent values. Turn ``show_values`` off for tables whose content
     must not leave the cluster. The same table always gives the same prompts.
     """
     facts = collect_small(summarize(table, {field.name: _figures(field) for field in table.schema}))
-    counts = value_counts(table)
-    # Position 0 carries the number of distinct values. Asking for both at once shares the counting shuffle.
-    sizes = aggregate(counts, ["column_name"], "0 AS position", "string(NULL) AS value", "count_if(n > 0) AS n")
-    examples = commonest(counts, _N_EXAMPLES).selectExpr("column_name", "position", shorten("value", _VALUE_WIDTH), "n")
-    listed = defaultdict(list)
-    for row in sorted(collect_small(sizes.union(examples)), key=lambda row: row.position):
-        listed[row.column_name].append(row)
-
+    found = _distinct_and_examples(table, {fact.column_name: fact.n_rows - fact.n_missing for fact in facts})
     rows = []
     for fact in facts:
-        field, entries = table.schema[fact.column_name], listed[fact.column_name]
-        n_distinct = entries[0].n if entries else 0
+        field = table.schema[fact.column_name]
+        n_distinct, examples = found.get(field.name, (0, []))
         kind = kind_of(field, fact.mostly_dates, n_distinct <= MAX_CATEGORIES)
         lines = [
             f"Column {field.name} is {kind}, of type {field.dataType.typeName()}.",
             f"It has {fact.n_rows} rows, {fact.n_missing} missing and {n_distinct} distinct values.",
-            *(_value_lines(fact, entries[1:]) if show_values else []),
+            *(_value_lines(fact, examples) if show_values else []),
             _FOCUS[kind],
             _TASK,
             # Last, because it is the only part that can outgrow the limit.
@@ -71,6 +64,21 @@ def column_prompts(table: DataFrame, *, show_values: bool = True) -> DataFrame:
     return local_table(table.sparkSession, rows, schema)
 
 
+def _distinct_and_examples(table: DataFrame, n_present: Mapping[str, int]) -> dict[str, tuple[int, list[dict]]]:
+    """Count each column's distinct values and choose frequent ones to show, without sorting them all.
+
+    A value is a candidate with a chance in proportion to its count, decided by its hash. That makes about
+    ``_CANDIDATES`` per column, among them every value with at least that fraction of the rows.
+    """
+    sizes = ", ".join(f"{literal(name)}, {literal(n)}" for name, n in n_present.items())
+    is_candidate = f"pmod(fingerprint, map({sizes})[column_name]) < n * {_CANDIDATES}"
+    candidate = f"IF({is_candidate}, {struct({'n': 'n', 'value': shorten('value', _VALUE_WIDTH)})}, NULL)"
+    commonest = f"slice(sort_array(collect_list(candidate), false), 1, {_N_EXAMPLES})"
+    marked = value_counts(table).selectExpr("column_name", f"{candidate} AS candidate")
+    found = aggregate(marked, ["column_name"], "count(*) AS n_distinct", f"{commonest} AS examples")
+    return {name: (n_distinct, examples) for name, n_distinct, examples in collect_small(found)}
+
+
 def _figures(field: StructField) -> dict[str, Sql]:
     name = quote(field.name)
     extremes = {
@@ -79,14 +87,14 @@ def _figures(field: StructField) -> dict[str, Sql]:
     }
     return {
         "n_rows": "count(*)",
-        "n_missing": f"count_if({missing(field)})",
+        "n_missing": count_where(missing(field)),
         "mostly_dates": mostly(f"count({spelled_date(name)})", f"count({name})") if is_text(field) else "false",
         **extremes,
     }
 
 
-def _value_lines(fact: Row, examples: Sequence[Row]) -> list[str]:
+def _value_lines(fact: Row, examples: Sequence[dict]) -> list[str]:
     lines = [] if fact.min is None else [f'The smallest value is "{fact.min}" and the largest "{fact.max}".']
     if examples:
-        lines.append("The commonest values are " + ", ".join(f'"{row.value}" ({row.n}x)' for row in examples) + ".")
+        lines.append("Typical values are " + ", ".join(map('"{value}" ({n}x)'.format_map, examples)) + ".")
     return lines

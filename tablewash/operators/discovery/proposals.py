@@ -11,16 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablewash.frames import local_table
+from tablewash.functions.shares import at_most_share
+from tablewash.functions.text import shape_pattern
 from tablewash.functions.values import is_number, is_scalar, is_temporal
+from tablewash.operators.discovery.structure import plausible_keys
+from tablewash.operators.profiling.frequencies import common_patterns, common_values
 from tablewash.operators.profiling.outliers import fences
+from tablewash.operators.profiling.types import MAX_CATEGORIES
 from tablewash.operators.ranks import QUARTILES, column_ranks
-from tablewash.operators.validation import (
-    DEFAULT_TOLERANCE,
-    Evidence,
-    at_most_share,
-    gather_evidence,
-    measure_rules,
-)
+from tablewash.operators.validation import DEFAULT_TOLERANCE, Evidence, gather_evidence, measure_rules
 from tablewash.plans.rules import Rule, make_rule
 
 HEURISTIC = "heuristic"
@@ -34,6 +33,8 @@ def describe_rules(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
             rule.kind,
             ",".join(rule.column_names),
             *(None if bound is None else float(bound) for bound in (rule.lo, rule.hi)),
+            rule.pattern,
+            ",".join(filter(None, rule.allowed_values)) if rule.allowed_values else None,
             ",".join(rule.sources),
             len(rule.sources),
             rule.status,
@@ -42,7 +43,7 @@ def describe_rules(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
     ]
     schema = (
         "rule_id string, kind string, column_names string, lo double, hi double, "
-        "sources string, votes int, status string"
+        "pattern string, allowed_values string, sources string, votes int, status string"
     )
     return local_table(spark, rows, schema)
 
@@ -76,6 +77,19 @@ def range_candidates(table: DataFrame, columns: Sequence[str], reach: float = 3.
     return rules
 
 
+def text_candidates(table: DataFrame, columns: Sequence[str], tolerance: float = DEFAULT_TOLERANCE) -> list[Rule]:
+    """List, per text column, its common values if those are few and cover it, or else its common shapes."""
+    rules = []
+    for name, shares in common_values(table, columns).items() if columns else ():
+        if len(shares) <= MAX_CATEGORIES and sum(shares.values()) >= 1 - tolerance:
+            rules.append(make_rule("allowed_values", name, allowed_values=sorted(shares)))
+    free = [name for name in columns if all(rule.column_names != (name,) for rule in rules)]
+    for name, shapes in common_patterns(table, free).items() if free else ():
+        if shapes:
+            rules.append(make_rule("pattern", name, pattern="|".join(map(shape_pattern, shapes))))
+    return rules
+
+
 def discover_sanity(table: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
     """Measure every sanity check in one scan, and mark as ``proposed`` those that mostly hold."""
     return _judged(table, sanity_candidates(table.schema), tolerance, ["kind", "column_names"])
@@ -89,11 +103,18 @@ def discover_ranges(
     return _judged(table, range_candidates(table, columns, reach), tolerance, shown)
 
 
+def discover_text_rules(table: DataFrame, columns: Sequence[str], tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
+    """Measure ``text_candidates``, and mark as ``proposed`` those that mostly hold."""
+    shown = ["column_names AS column_name", "kind", "allowed_values", "pattern"]
+    return _judged(table, text_candidates(table, columns, tolerance), tolerance, shown)
+
+
 def discover_rules(
     table: DataFrame,
     suggested: Sequence[Rule] = (),
     *,
     measures: Sequence[str] | None = None,
+    texts: Sequence[str] = (),
     history: tuple[str, str] | None = None,
     row_key: str | None = None,
     tolerance: float = DEFAULT_TOLERANCE,
@@ -101,16 +122,18 @@ def discover_rules(
     """Merge the heuristic rules that mostly hold with all ``suggested`` ones, measured together.
 
     ``measures`` are the numbers that get sign, range and trend rules (all numbers by default), and
-    ``history`` is the group and time column along which they might only rise. Suggestions stay even if the
-    data contradicts them, so that a person sees the evidence.
+    ``history`` is the group and time column along which they might only rise. ``texts`` get value lists or
+    patterns. Suggestions stay even if the data contradicts them, so that a person sees the evidence.
     """
     if measures is None:
         measures = [field.name for field in table.schema if is_number(field)]
+    columns = [(field.name,) for field in table.schema if is_scalar(field)]
     tried = [
         *sanity_candidates(table.schema, measures),
-        *(make_rule("unique", field.name) for field in table.schema if is_scalar(field)),
+        *(make_rule("unique", *key) for key in plausible_keys(table, columns, 1 - tolerance)),
         *(make_rule("monotonic", name, *history) for name in (measures if history else ())),
         *range_candidates(table, measures),
+        *text_candidates(table, texts, tolerance),
     ]
     tried_ids = {rule.rule_id for rule in tried}
     candidates = {rule.rule_id: rule for rule in (*tried, *suggested)}

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import date
-from fractions import Fraction
 from itertools import batched
 from typing import NamedTuple
 
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import DateType
 
 from tablewash.frames import aggregate, collect_small, fields_of, with_columns
+from tablewash.functions.shares import share_of
 from tablewash.functions.sql import array, literal, quote, typed_literal
 from tablewash.functions.times import week_of
 from tablewash.functions.values import finite_double
@@ -120,6 +120,6 @@ def _advance(rule: WeekEvidence | None, own: Row, tails: Sequence[Row], toleranc
         total_n=rule.total_n + own.n,
         total_violations=rule.total_violations + below + above,
     )
-    if counted.n_violations <= Fraction(str(tolerance)) * own.n:
+    if counted.n_violations <= share_of(own.n, tolerance):
         return counted
     return counted._replace(status="proposed", lo=min(rule.lo, own.lo), hi=max(rule.hi, own.hi))

@@ -6,17 +6,19 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField
 
-from tablewash.frames import fields_of, local_table, only_row, pin
-from tablewash.functions.sql import all_of, any_of, literal
+from tablewash.frames import fields_of, local_table, only_row, pin, with_columns
+from tablewash.functions.shares import at_most_share
+from tablewash.functions.sql import all_of, any_of, array, count_where, literal, quote, struct
 from tablewash.functions.values import finite, is_scalar
 from tablewash.operators.discovery.proposals import measured_rules
 from tablewash.operators.reshape import summarize
 from tablewash.operators.sampling import sample_rows
-from tablewash.operators.validation import DEFAULT_TOLERANCE, at_most_share, gather_evidence, measure_rules
-from tablewash.plans.expressions import alters, breaks, drops
+from tablewash.operators.validation import DEFAULT_TOLERANCE, gather_evidence, measure_rules
+from tablewash.plans.expressions import alters, breaks, drops, repairs
 from tablewash.plans.rules import Rule, make_rule
-from tablewash.plans.usability import usable_rules
+from tablewash.plans.usability import usable_row_rules, usable_rules
 
 
 def confidence(table: DataFrame, rules: Sequence[Rule], n_sources: int, row_key: str | None = None) -> DataFrame:
@@ -59,8 +61,8 @@ def agreement(table: DataFrame, rules: Sequence[Rule], row_key: str | None = Non
         if len(variants) > 1:
             broken = [breaks(rule, table.schema) for rule in variants]
             rivalries[topic] = {
-                "n_disputed": f"count_if({any_of(broken)} AND NOT {all_of(broken)})",
-                "n_unanimous": f"count_if({all_of(broken)})",
+                "n_disputed": count_where(f"{any_of(broken)} AND NOT {all_of(broken)}"),
+                "n_unanimous": count_where(all_of(broken)),
             }
     if rivalries:
         counts = counts.unionByName(summarize(table, rivalries, "rule_id"))
@@ -73,8 +75,8 @@ def trial(sample: DataFrame, rules: Iterable[Rule], max_share: float = 0.1) -> D
     figures = {
         rule.rule_id: {
             "n_sampled": "count(*)",
-            "n_dropped": f"count_if({drops(rule, sample.schema)})",
-            "n_changed": f"count_if({alters(rule, sample.schema)})",
+            "n_dropped": count_where(drops(rule, sample.schema)),
+            "n_changed": count_where(alters(rule, sample.schema)),
         }
         for rule in usable_rules(rules, sample.schema)
     }
@@ -88,6 +90,32 @@ def trial(sample: DataFrame, rules: Iterable[Rule], max_share: float = 0.1) -> D
     )
 
 
+def side_effects(table: DataFrame, proposed: Iterable[Rule], accepted: Iterable[Rule]) -> DataFrame:
+    """Count what each proposed repair, run alone, would do to the accepted row rules on the same columns.
+
+    Returns ``rule_id``, ``affected_rule_id``, ``n_cured`` (rows that would stop breaking the accepted rule)
+    and ``n_caused`` (rows that would start to).
+    """
+    before = {field.name: field for field in table.schema}
+    watched = usable_row_rules(accepted, table.schema)
+    repaired, tallies = {}, []
+    for rule in usable_row_rules(proposed, table.schema):
+        after = dict(before)
+        for name, value in repairs(rule, before).items():
+            after[name] = StructField(f"_repaired{len(repaired)}", before[name].dataType)
+            repaired[after[name].name] = f"IF({breaks(rule, before)}, {value}, {quote(name)})"
+        for other in watched:
+            was, will = breaks(other, before), breaks(other, after)
+            if was != will:
+                ids = {"rule_id": literal(rule.rule_id), "affected_rule_id": literal(other.rule_id)}
+                cured, caused = count_where(f"{was} AND NOT {will}"), count_where(f"{will} AND NOT {was}")
+                tallies.append(struct(ids | {"n_cured": cured, "n_caused": caused}))
+    if not tallies:
+        schema = "rule_id string, affected_rule_id string, n_cured bigint, n_caused bigint"
+        return local_table(table.sparkSession, [], schema)
+    return with_columns(table, repaired).selectExpr(f"{array(tallies)} AS tallies").selectExpr("inline(tallies)")
+
+
 def generalization(
     table: DataFrame,
     row_key: str,

@@ -3,44 +3,64 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 
 from tablewash.frames import aggregate, collect_small, fields_of, local_table
-from tablewash.functions.sql import literal, quote
-from tablewash.functions.values import finite_double
+from tablewash.functions.shares import at_most_share, share_of
+from tablewash.functions.sql import count_where, literal, quote
+from tablewash.functions.values import HLL_PRECISION, finite_double, none_missing
 from tablewash.operators.reshape import count_keys, summarize
-from tablewash.operators.validation import DEFAULT_TOLERANCE, at_most_share, with_steps
+from tablewash.operators.validation import DEFAULT_TOLERANCE, with_steps
 
+Key = tuple[str, ...]
 
-def discover_keys(
-    table: DataFrame, columns: Sequence[str], max_size: int = 3, min_support: float = 0.95
-) -> DataFrame:
+# An estimate this far below the truth would be twelve standard errors out.
+_SKETCH_MARGIN = 0.9
+
+
+def plausible_keys(table: DataFrame, keys: Sequence[Key], min_support: float) -> list[Key]:
+    """Keep the keys whose distinct values may be ``min_support`` of their rows, judging by sketches.
+
+    This scan shuffles nothing, and spares the exact count of keys that are plainly not unique.
+    """
+    figures = {}
+    for number, key in enumerate(keys):
+        whole = none_missing(fields_of(table, key))
+        sketch = f"hll_sketch_agg(IF({whole}, xxhash64({', '.join(map(quote, key))}), NULL), {HLL_PRECISION})"
+        figures[str(number)] = {"n": count_where(whole), "estimate": f"hll_sketch_estimate({sketch})"}
+    estimates = collect_small(summarize(table, figures, "key_no")) if keys else []
+    return [keys[int(no)] for no, n, estimate in estimates if n and estimate + 2 >= _SKETCH_MARGIN * min_support * n]
+
+
+def discover_keys(table: DataFrame, columns: Sequence[str], max_size: int = 3, min_support: float = 0.95) -> DataFrame:
     """Find the smallest sets of columns that are nearly unique over the rows where none is missing.
 
-    Returns ``column_names``, ``n_applicable``, the exact ``n_distinct`` and their ratio ``support``. Sets
-    are tried size by size, one shuffle each, and a set that contains a key is never counted.
+    Returns ``column_names``, ``n_applicable``, the exact ``n_distinct`` and their ratio ``support``. A set
+    is counted exactly only if it is plausible and all its subsets are known to fall short.
     """
-    keys: dict[tuple[str, ...], tuple[int, int]] = {}
-    for size in range(1, max_size + 1):
-        candidates = [
-            names for names in combinations(sorted(columns), size) if not any(set(key) < set(names) for key in keys)
-        ]
-        if not candidates:
-            break
-        counts = aggregate(count_keys(table, candidates), ["key_no"], "sum(n) AS n", "count(*) AS n_distinct")
+    every_set = [key for size in range(1, max_size + 1) for key in combinations(sorted(columns), size)]
+    undecided = plausible_keys(table, every_set, min_support)
+    found: dict[Key, tuple[int, int]] = {}
+    while undecided:
+        smallest = [key for key in undecided if not _contains_any(key, undecided)]
+        counts = aggregate(count_keys(table, smallest), ["key_no"], "sum(n) AS n", "count(*) AS n_distinct")
         for key_no, n_applicable, n_distinct in collect_small(counts):
-            if n_distinct >= Fraction(str(min_support)) * n_applicable:
-                keys[candidates[key_no]] = (n_applicable, n_distinct)
-    rows = [(",".join(key), n, n_distinct, n_distinct / n) for key, (n, n_distinct) in keys.items()]
+            if n_distinct >= share_of(n_applicable, min_support):
+                found[smallest[key_no]] = (n_applicable, n_distinct)
+        undecided = [key for key in undecided if key not in smallest and not _contains_any(key, found)]
+    rows = [(",".join(key), n, n_distinct, n_distinct / n) for key, (n, n_distinct) in found.items()]
     schema = "column_names string, n_applicable bigint, n_distinct bigint, support double"
     return local_table(table.sparkSession, rows, schema)
 
 
+def _contains_any(key: Key, others: Iterable[Key]) -> bool:
+    return any(set(other) < set(key) for other in others)
+
+
 def discover_monotonic(
     table: DataFrame,
     columns: Sequence[str],
@@ -57,8 +77,8 @@ def discover_monotonic(
     figures = {
         name: {
             "n_steps": f"count({earlier}, {current})",
-            "n_up": f"count_if({current} > {earlier})",
-            "n_down": f"count_if({current} < {earlier})",
+            "n_up": count_where(f"{current} > {earlier}"),
+            "n_down": count_where(f"{current} < {earlier}"),
         }
         for name, (earlier, current) in steps.items()
     }

@@ -9,11 +9,9 @@ the same rule, until every bucket is small. No pair is lost at any level.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
-from tablewash.frames import aggregate
+from tablewash.frames import aggregate, stack
 from tablewash.functions.sql import all_of, rows_of
 from tablewash.operators.skew import lookup_join, materialize
 from tablewash.workspace import checkpoint
@@ -41,7 +39,7 @@ def similar_texts(texts: DataFrame, max_distance: int, max_bucket: int = _MAX_BU
         sizes = aggregate(entries.where(f"filed AND length(rest) > {max_distance}"), ["bucket"], "count(*) AS n")
         crowded = materialize(sizes.where(f"n > {max_bucket}").select("bucket"))
         if crowded.n_rows == 0:
-            return _compare(reduce(DataFrame.unionByName, settled, entries), max_distance)
+            return _compare(stack([*settled, entries]), max_distance)
         settled.append(lookup_join(entries, crowded, ["bucket"], "anti"))
         entries = checkpoint(lookup_join(entries, crowded, ["bucket"], "semi"))
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, StructType
 
 from tablewash.frames import local_table, only_row, with_columns
 from tablewash.functions.spelling import spelled
-from tablewash.functions.sql import Sql, any_of, array, literal, quote, struct
+from tablewash.functions.sql import Sql, any_of, array, count_where, literal, quote, struct
 from tablewash.functions.values import is_scalar, is_text
 from tablewash.operators.duplicates.exact import keep_latest
 from tablewash.operators.fixes.formats import fix_types
@@ -130,7 +130,7 @@ def _count_unconverted(table: DataFrame, rules: Sequence[Rule], conversions: Map
         for name, data_type in conversions.items()
     }
     counts = {
-        rule.rule_id: f"count_if({any_of(lost[name] for name in rule.column_names if name in lost)})"
+        rule.rule_id: count_where(any_of(lost[name] for name in rule.column_names if name in lost))
         for rule in rules
         if not lost.keys().isdisjoint(rule.column_names)
     }

@@ -12,7 +12,7 @@ from tablewash.frames import fields_of, only_row
 from tablewash.functions.sql import Sql, all_of, array, literal, quote
 from tablewash.functions.values import finite_double
 
-# Tukey's biweight gives no weight to residuals beyond this many median absolute residuals.
+# Tukey's biweight gives no weight to residuals beyond this many typical errors.
 _BIWEIGHT_REACH = 6.0
 _MAX_PASSES = 10
 # Fitting ends once a pass moves the predictions by less than this share of the typical error.
@@ -40,43 +40,49 @@ def fit_robust_line(table: DataFrame, target: str, features: Sequence[str]) -> L
     The first fit sees only rows in the middle 90% of every column. Later passes use all rows, weighted by
     how well they agree with the fit so far. Without rows the model predicts 0.
     """
-    names = [*features, target]
-    rows = table.selectExpr(*(f"{finite_double(f)} AS {quote(f.name)}" for f in fields_of(table, names)))
-    rows = rows.where(all_of(f"{quote(name)} IS NOT NULL" for name in names))
-    spans = only_row(rows.selectExpr(*(f"percentile_approx({quote(name)}, array(0.05, 0.95), 500)" for name in names)))
+    numbers = (f"{finite_double(field)} AS {quote(field.name)}" for field in fields_of(table, [*features, target]))
+    rows = table.selectExpr(*numbers).dropna().persist()
+    try:
+        return _model(target, features, _reweighted_fit(rows, target, features))
+    finally:
+        rows.unpersist()
+
+
+def _reweighted_fit(rows: DataFrame, target: str, features: Sequence[str]) -> np.ndarray:
+    names = [quote(name) for name in rows.columns]
+    spans = only_row(rows.selectExpr(*(f"percentile_approx({name}, array(0.05, 0.95), 200)" for name in names)))
     if spans[0] is None:
-        return LinearModel(target, 0.0, dict.fromkeys(features, 0.0))
+        return np.zeros(len(names))
 
-    central = all_of(
-        f"{quote(name)} BETWEEN {literal(lo)} AND {literal(hi)}" for name, (lo, hi) in zip(names, spans, strict=True)
-    )
+    central = all_of(f"{x} BETWEEN {literal(lo)} AND {literal(hi)}" for x, (lo, hi) in zip(names, spans, strict=True))
     solution, _, _ = _weighted_fit(rows, target, features, f"IF({central}, 1D, 0D)", "0D")
-    scale = (spans[-1][1] - spans[-1][0]) / _BIWEIGHT_REACH**2
+    lowest, highest = spans[-1]
+    reach = (highest - lowest) / _BIWEIGHT_REACH
     for _ in range(_MAX_PASSES):
-        if scale == 0:
-            break
         error = f"abs({quote(target)} - {_model(target, features, solution).prediction})"
-        weight = f"pow(greatest(1 - pow({error} / {literal(_BIWEIGHT_REACH * scale)}, 2), 0), 2)"
-        refit, moments, typical_error = _weighted_fit(rows, target, features, weight, error)
-        if moments[0, 0] > 0:
-            move, solution = refit - solution, refit
-            if move @ moments @ move <= moments[0, 0] * (_SETTLED * typical_error) ** 2:
-                break
-        scale = typical_error
-    return _model(target, features, solution)
+        weight = f"IF(_error < {literal(reach)}, pow(1 - pow(_error / {literal(reach)}, 2), 2), 0)"
+        refit, moments, total_error = _weighted_fit(rows, target, features, weight, error)
+        total_weight = moments[0, 0]
+        if total_weight == 0:
+            break
+        move, solution, typical_error = refit - solution, refit, total_error / total_weight
+        if move @ moments @ move <= total_weight * (_SETTLED * typical_error) ** 2:
+            break
+        reach = _BIWEIGHT_REACH * typical_error
+    return solution
 
 
 def _weighted_fit(
     rows: DataFrame, target: str, features: Sequence[str], weight: Sql, error: Sql
 ) -> tuple[np.ndarray, np.ndarray, float]:
-    """Return the weighted least-squares solution, its moment matrix and the median ``error``, in one pass."""
+    """Return the weighted least-squares solution, its moment matrix and the weighted sum of ``error``, in one pass."""
     terms = ["1D", *map(quote, features)]
     sums = array(array(f"sum(_weight * {a} * {b})" for b in (*terms, quote(target))) for a in terms)
-    weighted = rows.selectExpr("*", f"{weight} AS _weight")
-    totals, median_error = only_row(weighted.selectExpr(sums, f"percentile_approx({error}, 0.5, 500)"))
+    weighted = rows.selectExpr("*", f"{error} AS _error").selectExpr("*", f"{weight} AS _weight")
+    totals, total_error = only_row(weighted.selectExpr(sums, "sum(IF(_weight > 0, _weight * _error, 0))"))
     system = np.nan_to_num(np.array(totals), posinf=0.0, neginf=0.0)
     moments = system[:, :-1]
-    return np.linalg.lstsq(moments, system[:, -1], rcond=None)[0], moments, median_error
+    return np.linalg.lstsq(moments, system[:, -1], rcond=None)[0], moments, total_error
 
 
 def _model(target: str, features: Sequence[str], solution: np.ndarray) -> LinearModel:

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewash.frames import aggregate, with_columns
-from tablewash.functions.sql import Sql, any_of, literal, quote
+from tablewash.functions.shares import at_most_share
+from tablewash.functions.sql import Sql, any_of, count_where, literal, quote
 from tablewash.functions.times import day_of
-from tablewash.operators.reshape import summarize
-from tablewash.operators.validation import at_most_share
+from tablewash.operators.reshape import melt, summarize
 from tablewash.plans.expressions import applies, breaks
 from tablewash.plans.rules import Rule
 from tablewash.plans.usability import require_usable
@@ -33,7 +33,7 @@ def daily_violations(table: DataFrame, rules: Sequence[Rule], time: str) -> Data
     require_usable(rules, table.schema)
     conditions = {rule.rule_id: (applies(rule, table.schema), breaks(rule, table.schema)) for rule in rules}
     figures = {
-        rule_id: {"n_rows": "count(*)", "n_applicable": f"count_if({tested})", "n_violations": f"count_if({broken})"}
+        rule_id: {"n_rows": "count(*)", "n_applicable": count_where(tested), "n_violations": count_where(broken)}
         for rule_id, (tested, broken) in (conditions or {"": ("false", "false")}).items()
     }
     timed = table.where(f"{quote(time)} IS NOT NULL")
@@ -88,3 +88,20 @@ def forecast_rates(daily: DataFrame, history_days: int = 7, threshold: float = 0
     return trends.where(f"n_days = {history_days}").selectExpr(
         "rule_id", "forecast_date", f"{expected} AS expected", "actual", f"{expected} > {literal(threshold)} AS alert"
     )
+
+
+def hotspots(
+    table: DataFrame, faults: Sequence[Rule], segments: Mapping[str, Sql], min_rows: int = 20, min_z: float = 4.0
+) -> DataFrame:
+    """Find where faults bunch: the values of each segment (a vehicle, a day) with far too many faulty rows.
+
+    Returns ``segment``, ``value``, ``n_rows``, ``n_faulty`` and ``z_score``, the excess over the table's own
+    fault rate in binomial standard deviations. A cause at the source is cheaper to fix than its rows.
+    """
+    marked = with_columns(table, {"_faulty": breaks_any(faults, table.schema)})
+    cells = melt(marked, {name: f"string({sql})" for name, sql in segments.items()}, ["_faulty"])
+    counts = aggregate(cells, ["column_name", "value"], "count(*) AS n_rows", "count_if(_faulty) AS n_faulty")
+    rated = counts.where(f"n_rows >= {min_rows}").withColumn("rate", marked.selectExpr("avg(int(_faulty))").scalar())
+    z_score = "try_divide(n_faulty - n_rows * rate, sqrt(n_rows * rate * (1 - rate)))"
+    scored = rated.selectExpr("column_name AS segment", "value", "n_rows", "n_faulty", f"{z_score} AS z_score")
+    return scored.where(f"z_score >= {literal(float(min_z))}")

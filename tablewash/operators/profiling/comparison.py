@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tablewash.frames import aggregate, fields_of, with_columns
-from tablewash.functions.sql import array, literal, struct
+from tablewash.functions.sql import array, count_where, literal, struct
 from tablewash.functions.values import finite_double, missing
 from tablewash.operators.profiling.distributions import Axis, fit_axes
 from tablewash.operators.profiling.frequencies import value_counts
@@ -63,7 +63,7 @@ def _metric_terms(table: DataFrame, axes: Mapping[str, Axis]) -> DataFrame:
     """Return ``column_name``, ``metric`` and ``term``; a metric's value is the sum of its terms."""
     figures = {}
     for field in table.schema:
-        metrics = {"n_rows": "count(*)", "n_missing": f"count_if({missing(field)})", "n_distinct": "0"}
+        metrics = {"n_rows": "count(*)", "n_missing": count_where(missing(field)), "n_distinct": "0"}
         if axis := axes.get(field.name):
             metrics |= {"min": f"min({axis.value})", "max": f"max({axis.value})", "mean": f"avg({axis.value})"}
             metrics |= {f"bin_{number}": "0" for number in range(axis.n_bins)}

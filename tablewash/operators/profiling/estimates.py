@@ -10,14 +10,12 @@ from pyspark.sql import DataFrame
 from tablewash.frames import aggregate, fields_of, local_table, pick, with_columns
 from tablewash.functions.sql import array, literal, quote
 from tablewash.functions.times import month_name
-from tablewash.functions.values import finite_double, is_scalar, missing, present, value_hash
+from tablewash.functions.values import HLL_PRECISION, finite_double, is_scalar, missing, present, value_hash
 from tablewash.operators.ranks import rank_at, values_at_ranks
 from tablewash.operators.reshape import melt, summarize
 from tablewash.operators.sampling import sample_stratified
 from tablewash.operators.skew import materialize
 
-# 2^14 registers give a standard error of 0.8%, so an estimate 5% off would be six deviations out.
-HLL_PRECISION = 14
 # Sample weights are scaled to integers so that their sums do not depend on the order of addition.
 _WEIGHT_UNITS = 1000
 

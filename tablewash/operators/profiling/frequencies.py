@@ -7,23 +7,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.frames import aggregate, fields_of, with_columns
-from tablewash.functions.sql import array, count_true, literal, quote
+from tablewash.frames import aggregate, collect_small, fields_of, with_columns
+from tablewash.functions.shares import at_least_share
+from tablewash.functions.sql import array, count_true, literal
 from tablewash.functions.text import shape
-from tablewash.functions.values import missing, missing_names, present
-from tablewash.operators.reshape import count_keys, for_every_column, melt, summarize
-from tablewash.operators.validation import under_share
+from tablewash.functions.values import is_scalar, missing, missing_names, present
+from tablewash.operators.reshape import count_keys, for_every_column, summarize
+
+# A value or shape is rare if less than this share of a column's values has it.
+RARE_SHARE = 0.01
 
 
 def value_counts(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Return ``column_name``, ``value`` and ``n`` for each distinct present value.
+    """Return ``column_name``, ``value``, ``n`` and a 64-bit ``fingerprint`` for each distinct present value.
 
     Values are grouped in their own type, so 0.0 equals -0.0, and only then written as text.
     """
     names = [field.name for field in fields_of(table, columns)]
     counts = count_keys(table, [[name] for name in names])
-    as_text = ", ".join(f"string({slot})" for slot in counts.columns if slot not in ("key_no", "n"))
-    return counts.selectExpr(f"{array(map(literal, names))}[key_no] AS column_name", f"coalesce({as_text}) AS value", "n")
+    slots = [slot for slot in counts.columns if slot not in ("key_no", "n")]
+    return counts.selectExpr(
+        f"{array(map(literal, names))}[key_no] AS column_name",
+        f"coalesce({', '.join(f'string({slot})' for slot in slots)}) AS value",
+        "n",
+        f"xxhash64({', '.join(slot if is_scalar(counts.schema[slot]) else f'string({slot})' for slot in slots)})"
+        " AS fingerprint",
+    )
 
 
 def distinct_counts(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -41,28 +50,36 @@ def distinct_counts(table: DataFrame, columns: Sequence[str] | None = None) -> D
 
 def top_values(table: DataFrame, columns: Sequence[str], k: int = 10) -> DataFrame:
     """Return ``position``, ``value``, ``n`` and ``share`` of each column's ``k`` commonest values."""
-    leading = _with_totals(commonest(value_counts(table, columns), k), table, columns)
+    position = "row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value)"
+    # Spark applies the limit in every task before the shuffle, so no column's values gather in one place.
+    ranked = with_columns(value_counts(table, columns), {"position": position}).where(f"position <= {k}")
+    leading = _with_totals(ranked, table, columns)
     return leading.selectExpr("column_name", "position", "value", "n", "n / n_present AS share")
 
 
-def commonest(counts: DataFrame, k: int) -> DataFrame:
-    """Keep the first ``k`` of ``value_counts`` per column, ties by value, and add their ``position``.
-
-    Spark applies the limit in every task before the shuffle, so no column's values gather in one place.
-    """
-    position = "row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value)"
-    return with_columns(counts, {"position": position}).where(f"position <= {k}")
+def common_values(table: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, float]]:
+    """Map each column to its values that are not rare, with their shares. There are at most a hundred."""
+    counts = _with_totals(value_counts(table, columns), table, columns)
+    common = counts.where(at_least_share("n", "n_present", RARE_SHARE))
+    rows = sorted(collect_small(common.selectExpr("column_name", "value", "n / n_present AS share")))
+    return {name: {row.value: row.share for row in rows if row.column_name == name} for name in columns}
 
 
-def patterns(table: DataFrame, columns: Sequence[str], rare_share: float = 0.01) -> DataFrame:
+def patterns(table: DataFrame, columns: Sequence[str], rare_share: float = RARE_SHARE) -> DataFrame:
     """Return each ``pattern`` (see ``shape``) of the text columns, with ``n``, ``is_rare`` and an ``example``."""
-    shaped = with_columns(melt(table, {name: quote(name) for name in columns}), {"pattern": shape("value")})
-    counts = aggregate(shaped, ["column_name", "pattern"], "count(*) AS n", "min(value) AS example")
+    shaped = with_columns(value_counts(table, columns), {"pattern": shape("value")})
+    counts = aggregate(shaped, ["column_name", "pattern"], "sum(n) AS n", "min(value) AS example")
     return _with_totals(counts, table, columns).selectExpr(
-        "column_name", "pattern", "n", f"{under_share('n', 'n_present', rare_share)} AS is_rare", "example"
+        "column_name", "pattern", "n", f"NOT {at_least_share('n', 'n_present', rare_share)} AS is_rare", "example"
     )
 
 
+def common_patterns(table: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Map each text column to its shapes that are not rare. There are at most a hundred."""
+    rows = sorted(collect_small(patterns(table, columns).where("NOT is_rare").select("column_name", "pattern")))
+    return {name: [row.pattern for row in rows if row.column_name == name] for name in columns}
+
+
 def missing_patterns(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Return each set of ``missing_columns`` that occurs, with ``n_columns``, ``n`` and its ``share`` of rows."""
     fields = fields_of(table, columns)

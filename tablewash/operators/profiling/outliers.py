@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tablewash.frames import aggregate, fields_of
-from tablewash.functions.sql import literal, quote, rows_of
+from tablewash.functions.sql import count_where, literal, quote, rows_of
 from tablewash.functions.values import finite_double, none_missing, present
 from tablewash.operators.ranks import QUARTILES, column_ranks
 from tablewash.operators.reshape import summarize
@@ -33,8 +33,8 @@ def count_outliers(table: DataFrame, columns: Sequence[str], reach: float = 1.5)
             "n": literal(found.n if found else 0),
             "lo": lo,
             "hi": hi,
-            "n_low": f"count_if({present(field)} < {lo})",
-            "n_high": f"count_if({present(field)} > {hi})",
+            "n_low": count_where(f"{present(field)} < {lo}"),
+            "n_high": count_where(f"{present(field)} > {hi}"),
         }
     return summarize(table, figures)
 

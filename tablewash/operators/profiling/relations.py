@@ -8,9 +8,9 @@ from itertools import combinations, permutations
 from pyspark.sql import DataFrame
 
 from tablewash.frames import aggregate, fields_of, local_table
-from tablewash.functions.sql import Sql, rows_of
-from tablewash.functions.values import finite_double
-from tablewash.operators.reshape import count_keys, key_slots
+from tablewash.functions.sql import Sql, quote, rows_of
+from tablewash.functions.values import finite_double, none_missing
+from tablewash.operators.reshape import count_keys, expand, key_slots
 
 
 def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -55,16 +55,30 @@ def dependencies(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     def by_key(values: Sequence[object]) -> Sql:
         return f"CASE key_no {' '.join(f'WHEN {key_no} THEN {value}' for key_no, value in enumerate(values))} END"
 
+    # The left value moves to the slot that it would have as a key of its own, and so keeps its type.
+    own_slot = {name: key_slots(table, [name])[0] for name in columns}
     directions = [
-        {
-            "pair": by_key([numbers[key[side], key[1 - side]] for key in keys]),
-            "lhs_value": by_key([f"string({key_slots(table, key)[side]})" for key in keys]),
+        {"pair": by_key([numbers[key[side], key[1 - side]] for key in keys])}
+        | {
+            slot: by_key([key_slots(table, key)[side] if own_slot[key[side]] == slot else "NULL" for key in keys])
+            for slot in own_slot.values()
         }
         for side in (0, 1)
     ]
-    cells = count_keys(table, keys).selectExpr("n", rows_of(directions))
-    groups = aggregate(cells, ["pair", "lhs_value"], "sum(n) AS n", "max(n) AS n_usual")
+    cells = expand(count_keys(table, keys), directions, ["n"])
+    groups = aggregate(cells, list(directions[0]), "sum(n) AS n", "max(n) AS n_usual")
     measured = aggregate(groups, ["pair"], "sum(n) AS n", "count(*) AS n_groups", "sum(n_usual) / sum(n) AS strength")
     names = [(number, *pair) for pair, number in numbers.items()]
     named = local_table(table.sparkSession, names, "pair int, lhs string, rhs string")
     return named.join(measured, "pair", "left").drop("pair").fillna(0, ["n", "n_groups"])
+
+
+def usual_values(table: DataFrame, lhs: str, rhs: str) -> DataFrame:
+    """Give each ``lhs`` value its ``expected`` (commonest, then smallest) ``rhs`` and that one's ``support``."""
+    complete = table.where(none_missing(fields_of(table, [lhs, rhs])))
+    return aggregate(
+        aggregate(complete, [lhs, rhs], "count(*) AS _n"),
+        [lhs],
+        f"min_by({quote(rhs)}, struct(-_n, {quote(rhs)})) AS expected",
+        "max(_n) / sum(_n) AS support",
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, StructField
 
 from tablewash.frames import aggregate, collect_small, pin
-from tablewash.functions.sql import Sql, literal, quote
+from tablewash.functions.sql import Sql, count_where, literal, quote
 from tablewash.functions.times import epoch_seconds
 from tablewash.functions.values import finite, finite_double, is_number, is_temporal, is_text, missing
 from tablewash.operators.profiling.distributions import Axis, count_bins
@@ -48,7 +48,7 @@ def profile(table: DataFrame, n_bins: int = 10) -> DataFrame:
             {"data_type": literal(field.dataType.simpleString()), "n_rows": "count(*)"}
             | _missing_figures(field)
             | _extreme_figures(field)
-            | {"histogram_of": literal(unit), "_lo": f"min({position})", "_hi": f"max({position})"}
+            | {"histogram_of": literal(unit), "_lo": _end("min", field, position), "_hi": _end("max", field, position)}
         )
     columns = pin(summarize(table, figures))
 
@@ -63,7 +63,7 @@ def profile(table: DataFrame, n_bins: int = 10) -> DataFrame:
 
 
 def _missing_figures(field: StructField) -> dict[str, Sql]:
-    n_missing = f"count_if({missing(field)})"
+    n_missing = count_where(missing(field))
     return {"n_missing": n_missing, "pct_missing": f"try_divide(100 * {n_missing}, count(*))"}
 
 
@@ -77,6 +77,13 @@ def _extreme_figures(field: StructField) -> dict[str, Sql]:
     }
 
 
+def _end(extreme: str, field: StructField, position: Sql) -> Sql:
+    """Aggregate to one end of a column's scale, reusing the column's own extreme where the two agree."""
+    if is_temporal(field):
+        return epoch_seconds(f"{extreme}({finite(field)})", field.dataType)
+    return f"double({extreme}({finite(field) if is_number(field) else position}))"
+
+
 def _scale(field: StructField) -> tuple[str, Sql]:
     """Name what a column's histogram measures, and give each value's position on that scale."""
     if is_number(field):

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, DataType, DoubleType, StructField, TimestampNTZType
 
-from tablewash.frames import aggregate, collect_small, fields_of, local_table, with_columns
+from tablewash.frames import aggregate, collect_small, local_table, with_columns
+from tablewash.functions.shares import at_least_share
 from tablewash.functions.spelling import DATE_FORMATS, INFERRED_TYPES, spelled, spelled_date, spelled_type
-from tablewash.functions.sql import Sql, literal, quote, struct
+from tablewash.functions.sql import Sql, count_where, literal, quote, struct
 from tablewash.functions.values import is_integer, is_number, is_temporal, is_text, missing, value_hash
 from tablewash.operators.profiling.frequencies import distinct_counts
 from tablewash.operators.reshape import for_every_column, melt, summarize
-from tablewash.operators.validation import under_share
 
 # The share of a text column's values that must agree on a type; stray bad cells do not decide it.
 MIN_TYPE_SHARE = 0.95
@@ -45,7 +45,7 @@ def infer_types(table: DataFrame, min_share: float = MIN_TYPE_SHARE) -> DataFram
     for name, data_type in INFERRED_TYPES.items():
         spelling = ["bigint", "double"] if data_type == DoubleType() else [name]
         verdict = _verdict(name, f"{total(spelling)} / {n_present}", total(spelling, "min(lo)"), total(spelling, "max(hi)"))
-        verdicts.append(f"WHEN NOT {under_share(total(spelling), n_present, min_share)} THEN {verdict}")
+        verdicts.append(f"WHEN {at_least_share(total(spelling), n_present, min_share)} THEN {verdict}")
     fallback = _verdict("string", f"IF({n_present} > 0, 1D, NULL)", "NULL", "NULL")
     inferred = aggregate(
         by_type,
@@ -104,29 +104,29 @@ def date_formats(table: DataFrame, columns: Sequence[str], formats: Sequence[str
     )
 
 
-def column_kinds(table: DataFrame, max_categories: int = MAX_CATEGORIES) -> DataFrame:
+def column_kinds(table: DataFrame) -> DataFrame:
     """Return each column's ``kind`` (see ``kind_of``) and ``n_missing``.
 
-    A sketch rules out the columns with far too many values to be categories, so that only cheap ones are
-    counted exactly.
+    Every value sets one of 64 bits by its hash. More set bits than ``MAX_CATEGORIES`` prove that many
+    distinct values, so only columns with few values are ever counted exactly.
     """
     figures = {}
     for field in table.schema:
         name = quote(field.name)
-        countable = is_text(field) or is_integer(field)
         a_time = f"{spelled_date(name)} IS NOT NULL OR {spelled(name, TimestampNTZType())} IS NOT NULL"
+        few_bits = f"coalesce(bit_count(bit_or(shiftleft(1L, int({value_hash(name)} & 63)))), 0) <= {MAX_CATEGORIES}"
         figures[field.name] = {
-            "n_missing": f"count_if({missing(field)})",
-            "mostly_times": mostly(f"count_if({a_time})", f"count({name})") if is_text(field) else "false",
-            "estimate": f"hll_sketch_estimate(hll_sketch_agg({value_hash(name)}))" if countable else "bigint(NULL)",
+            "n_missing": count_where(missing(field)),
+            "mostly_times": mostly(count_where(a_time), f"count({name})") if is_text(field) else "false",
+            "maybe_few": few_bits if is_text(field) or is_integer(field) else "false",
         }
-    found = {row.column_name: row for row in collect_small(summarize(table, figures))}
-    suspects = [name for name, row in found.items() if row.estimate is not None and row.estimate <= 2 * max_categories + 10]
+    found = collect_small(summarize(table, figures))
+    suspects = [row.column_name for row in found if row.maybe_few]
     counted = collect_small(distinct_counts(table, suspects)) if suspects else []
-    few = {row.column_name for row in counted if row.n_distinct <= max_categories}
+    few = {row.column_name for row in counted if row.n_distinct <= MAX_CATEGORIES}
     kinds = [
-        (field.name, kind_of(field, found[field.name].mostly_times, field.name in few), found[field.name].n_missing)
-        for field in fields_of(table)
+        (name, kind_of(table.schema[name], mostly_times, name in few), n_missing)
+        for name, n_missing, mostly_times, _ in found
     ]
     return local_table(table.sparkSession, kinds, "column_name string, kind string, n_missing bigint")
 
@@ -144,7 +144,7 @@ def kind_of(field: StructField, mostly_times: bool, few_values: bool) -> str:
 
 def mostly(part: Sql, whole: Sql) -> Sql:
     """Hold where there are values and enough of them agree on a type."""
-    return f"({whole} > 0 AND NOT {under_share(part, whole, MIN_TYPE_SHARE)})"
+    return f"({whole} > 0 AND {at_least_share(part, whole, MIN_TYPE_SHARE)})"
 
 
 def _typed_cells(table: DataFrame, columns: Sequence[str]) -> DataFrame:

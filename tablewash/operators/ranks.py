@@ -10,23 +10,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 
-from tablewash.frames import aggregate, collect_small, fields_of, pick, with_columns
+from tablewash.frames import aggregate, collect_small, fields_of, pick, stack, with_columns
 from tablewash.functions.sql import Sql, literal, quote, rows_of
 from tablewash.functions.values import finite_double
 from tablewash.operators.reshape import melt
-from tablewash.operators.skew import lookup_join, materialize
+from tablewash.operators.skew import Sized, lookup_join, materialize
 
 _FAN_OUT = 4096
 # A bucket with no more rows than this is resolved by counting each of its values.
 _RESOLVABLE_ROWS = 200_000
-
-# Order-preserving and independent of the data, so that wild outliers cannot crowd all other values into
-# one bucket. The offset makes the logarithm of the smallest double positive.
-_LOG_BUCKET = f"IF(value = 0, 0, floor(signum(value) * (log2(abs(CAST(value AS DOUBLE))) + 1100) * {_FAN_OUT}))"
 _LINEAR_BUCKET = f"floor(CAST(value - _lo AS DOUBLE) / CAST(_hi - _lo AS DOUBLE) * {_FAN_OUT})"
 
 
@@ -52,11 +47,10 @@ def values_at_ranks(
     is an expression of the group's size ``n``, from 1 to ``n``. A row counts ``weight`` times, a
     positive integer. Returns ``by``, ``n`` and one column per rank, in the type of ``value``.
     """
-    values = values.selectExpr(*map(quote, by), "value", f"{weight} AS _weight")
+    values = values.selectExpr(*map(quote, by), "value", f"{weight} AS _weight", f"{_cell('value')} AS _cell")
     targets = rows_of({"_target": literal(name), "_rank": f"bigint({rank})"} for name, rank in ranks.items())
-    histogram = _histogram(with_columns(values, {"_bucket": _LOG_BUCKET}), by, ["_bucket"])
-    sized = histogram.selectExpr("*", f"sum(_size) OVER (PARTITION BY {', '.join(map(quote, by))}) AS n")
-    brackets = _holding_rank(sized.selectExpr("*", targets), by)
+    group_size = f"sum(_size) OVER (PARTITION BY {', '.join(map(quote, by))}) AS n"
+    brackets = _holding_rank(_histogram(values, by, ["_cell"]).selectExpr("*", group_size).selectExpr("*", targets), by)
 
     settled = []
     while True:
@@ -64,17 +58,15 @@ def values_at_ranks(
         settled.append(state.table.where("_lo = _hi"))
         if state.figures["largest_open"] is None:
             break
-        still_open = replace(state, table=state.table.where("_lo < _hi"))
-        inside = lookup_join(values, still_open, by, "inner", match_nulls=True).where("value BETWEEN _lo AND _hi")
         finer = {"_bucket": _LINEAR_BUCKET, "_exact": f"IF(_size <= {resolvable_rows}, value, NULL)"}
-        histogram = _histogram(with_columns(inside, finer), [*by, "n", "_target", "_rank"], list(finer))
-        brackets = _holding_rank(histogram, by)
+        inside = with_columns(_inside_open_brackets(values, state, by), finer)
+        brackets = _holding_rank(_histogram(inside, [*by, "n", "_target", "_rank"], list(finer)), by)
         if state.figures["largest_open"] <= resolvable_rows:
             settled.append(brackets)
             break
 
     found = (f"max(IF(_target = {literal(name)}, _lo, NULL)) AS {quote(name)}" for name in ranks)
-    return aggregate(reduce(DataFrame.unionByName, settled), [*by, "n"], *found)
+    return aggregate(stack(settled), [*by, "n"], *found)
 
 
 def column_ranks(table: DataFrame, columns: Sequence[str], ranks: Mapping[str, Sql]) -> dict[str, Row]:
@@ -83,6 +75,25 @@ def column_ranks(table: DataFrame, columns: Sequence[str], ranks: Mapping[str, S
     return {row.column_name: row for row in collect_small(values_at_ranks(values, ["column_name"], ranks))}
 
 
+def _cell(value: Sql) -> Sql:
+    """Give the first pass's bucket: logarithmic, so that outliers cannot crowd all else into one bucket.
+
+    The offset makes the logarithm of the smallest double positive, which keeps the cells in order.
+    """
+    return f"IF({value} = 0, 0, floor(signum({value}) * (log2(abs(double({value}))) + 1100) * {_FAN_OUT}))"
+
+
+def _inside_open_brackets(values: DataFrame, state: Sized, by: Sequence[str]) -> DataFrame:
+    """Pair each bracket that still holds different values with those values."""
+    still_open = state.table.where("_lo < _hi")
+    if state.fits_broadcast:
+        # Probing one integer discards nearly all values for far less than the join on the groups costs.
+        cells = replace(state, table=still_open.selectExpr(f"{_cell('_lo')} AS _cell"))
+        values = lookup_join(values, cells, ["_cell"], "semi")
+    paired = lookup_join(values, replace(state, table=still_open), by, "inner", match_nulls=True)
+    return paired.where("value BETWEEN _lo AND _hi")
+
+
 def _histogram(values: DataFrame, scope: Sequence[str], bucket: Sequence[str]) -> DataFrame:
     """Give each bucket's size and extremes, and the number of values ``_below`` it within its scope."""
     buckets = aggregate(values, [*scope, *bucket], "sum(_weight) AS _size", "min(value) AS _lo", "max(value) AS _hi")

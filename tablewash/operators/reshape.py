@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tablewash.frames import aggregate, fields_of, local_table
-from tablewash.functions.sql import Sql, literal, quote, rows_of
+from tablewash.frames import aggregate, fields_of, local_table, stack
+from tablewash.functions.sql import Sql, literal, quote, rows_of, struct
 from tablewash.functions.values import is_integer, none_missing
 
 
@@ -42,11 +43,22 @@ def melt(
     """Turn named expressions of one type into rows of ``keep``, ``column_name`` and ``value``."""
     if not values:
         raise ValueError("at least one column is needed")
-    records = [{"column_name": literal(name), "value": sql} for name, sql in values.items()]
-    long = table.selectExpr(*map(quote, keep), rows_of(records))
+    named = [F.expr(f"{sql} AS {quote(name)}") for name, sql in values.items()]
+    long = table.unpivot([quote(name) for name in keep], named, "column_name", "value")
     return long if keep_nulls else long.where("value IS NOT NULL")
 
 
+def expand(table: DataFrame, records: Iterable[Mapping[str, Sql]], keep: Sequence[str] = ()) -> DataFrame:
+    """Turn each row into one row per record, after the ``keep`` columns. All records have the same names.
+
+    Unlike exploding an array, unpivoting generates a method per record, so it stays fast however many
+    records there are.
+    """
+    packed = [F.expr(f"{struct(record)} AS _record{number}") for number, record in enumerate(records)]
+    kept = [quote(name) for name in keep]
+    return table.unpivot(kept, packed, "_record_name", "_record").selectExpr(*kept, "_record.*")
+
+
 def for_every_column(report: DataFrame, columns: Iterable[str], zeros: Sequence[str] = ()) -> DataFrame:
     """Give a per-column report a row for each of ``columns``; counts in ``zeros`` default to 0."""
     names = local_table(report.sparkSession, [(name,) for name in columns], "column_name string")
@@ -55,22 +67,20 @@ def for_every_column(report: DataFrame, columns: Iterable[str], zeros: Sequence[
 
 
 def count_keys(table: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
-    """Count the rows per value of several single or composite keys, in one scan and one shuffle.
+    """Count the rows per value of several single or composite keys.
 
-    Returns ``key_no`` (the index into ``keys``), the value and ``n``. Rows that miss a part of a key do
-    not count for it. Values keep their type, so they compare exactly: each lies in the column that
-    ``key_slots`` names, and keys of the same types share those columns to keep the shuffle narrow.
+    Returns ``key_no`` (the index into ``keys``), ``n`` and the value, in the columns that ``key_slots``
+    names. Rows that miss a part of a key do not count for it. Values keep their type, so they compare
+    exactly, and all keys of the same types share one scan and one narrow shuffle.
     """
-    key_fields = [fields_of(table, key) for key in keys]
-    layouts = [dict(zip(key_slots(table, key), map(quote, key), strict=True)) for key in keys]
-    slots = sorted({slot for layout in layouts for slot in layout})
-    records = [
-        {"key_no": f"IF({none_missing(fields)}, {number}, NULL)"}
-        | {slot: layout.get(slot, "NULL") for slot in slots}
-        for number, (fields, layout) in enumerate(zip(key_fields, layouts, strict=True))
-    ]
-    values = table.selectExpr(rows_of(records)).where("key_no IS NOT NULL")
-    return aggregate(values, ["key_no", *slots], "count(*) AS n")
+    alike = defaultdict(list)
+    for number, key in enumerate(keys):
+        parts = dict(sorted(zip(key_slots(table, key), map(quote, key), strict=True)))
+        alike[tuple(parts)].append({"key_no": f"IF({none_missing(fields_of(table, key))}, {number}, NULL)"} | parts)
+    return stack(
+        aggregate(expand(table, records).where("key_no IS NOT NULL"), ["key_no", *slots], "count(*) AS n")
+        for slots, records in alike.items()
+    )
 
 
 def key_slots(table: DataFrame, key: Sequence[str]) -> list[str]:

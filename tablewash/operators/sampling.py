@@ -5,28 +5,30 @@ Every sample is decided by each row's ``draw``, so it does not depend on row ord
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
-from tablewash.frames import aggregate, collect_small, fields_of, only_row, pick, with_columns
+from tablewash.frames import aggregate, fields_of, only_row, pick, with_columns
 from tablewash.functions.draws import DEFAULT_SEED, draw
-from tablewash.functions.sql import Sql, count_true, literal, quote, rows_of, struct
+from tablewash.functions.sql import Sql, count_true, is_among, literal, quote, struct
 from tablewash.functions.text import shape
-from tablewash.functions.values import finite_double, missing_names
-from tablewash.operators.profiling.frequencies import patterns
+from tablewash.functions.values import finite_double, missing
+from tablewash.operators.profiling.frequencies import common_patterns
 from tablewash.operators.profiling.outliers import fences
 from tablewash.operators.ranks import QUARTILES, column_ranks, rank_at
-from tablewash.operators.reshape import for_every_column, melt
+from tablewash.operators.reshape import expand, for_every_column, melt
 from tablewash.operators.sequences import with_earlier_total
 from tablewash.operators.skew import lookup_join, materialize
 
 
 def sample_rows(table: DataFrame, row_key: str, n_rows: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Return the ``n_rows`` rows with the smallest draws."""
-    drawn = with_columns(table, {"_draw": draw(row_key, seed)})
-    return drawn.orderBy("_draw", quote(row_key)).limit(n_rows).drop("_draw")
+    """Return the ``n_rows`` rows with the smallest draws. They are chosen from the key column alone."""
+    drawn = table.selectExpr(quote(row_key), f"{draw(row_key, seed)} AS _draw")
+    chosen = materialize(drawn.orderBy("_draw", quote(row_key)).limit(n_rows).drop("_draw"))
+    return lookup_join(table, chosen, [row_key], "semi")
 
 
 def sample_fraction(table: DataFrame, row_key: str, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -82,7 +84,7 @@ def sample_rare(
     * ``shape``: the first ``per_reason`` rows of each rare shape of a ``texts`` column;
     * ``stratum``: the first row of each value of ``strata``.
     """
-    groups = [_group("missing", "", f"nullif({missing_names(table.schema)}, '')", 1)]
+    groups = [_group("missing", "", _gap_code(table.schema), 1)]
     if strata:
         stratum = f"to_json({struct({name: f'string({quote(name)})' for name in strata})})"
         groups.append(_group("stratum", "", stratum, 1))
@@ -92,7 +94,7 @@ def sample_rare(
         groups += _shape_groups(table, texts, per_reason)
 
     drawn = with_columns(table, {"_draw": draw(row_key, seed)})
-    candidates = drawn.selectExpr(quote(row_key), "_draw", rows_of(groups)).where("_group IS NOT NULL")
+    candidates = expand(drawn, groups, [row_key, "_draw"]).where("_group IS NOT NULL")
     place = f"row_number() OVER (PARTITION BY _group, _column, _reason ORDER BY _draw, {quote(row_key)})"
     # The constant limit lets Spark cut every group down before the shuffle.
     leading = with_columns(candidates, {"_place": place}).where(f"_place <= {max(per_reason, 1)}")
@@ -147,6 +149,15 @@ def _group(reason: str, column: str, group: Sql, quota: int) -> dict[str, Sql]:
     return {"_reason": literal(reason), "_column": literal(column), "_group": group, "_quota": str(quota)}
 
 
+def _gap_code(fields: Iterable[StructField]) -> Sql:
+    """Encode a row's set of missing columns as bits, which sort faster than names; null for a complete row."""
+    words = [
+        " + ".join(f"IF({missing(field)}, {1 << bit}L, 0L)" for bit, field in enumerate(batch))
+        for batch in batched(fields, 63)
+    ]
+    return f"nullif(concat_ws(',', {', '.join(f'string({word})' for word in words)}), '{','.join('0' * len(words))}')"
+
+
 def _number_groups(table: DataFrame, numbers: Sequence[str], per_reason: int) -> list[Mapping[str, Sql]]:
     groups = []
     for name, ranks in column_ranks(table, numbers, QUARTILES | {"least": "1", "most": "n"}).items():
@@ -159,13 +170,10 @@ def _number_groups(table: DataFrame, numbers: Sequence[str], per_reason: int) ->
 
 
 def _shape_groups(table: DataFrame, texts: Sequence[str], per_reason: int) -> list[Mapping[str, Sql]]:
-    # A column has any number of rare shapes but at most a hundred common ones.
-    common = collect_small(patterns(table, texts).where("NOT is_rare").select("column_name", "pattern"))
     groups = []
-    for name in texts:
+    for name, common in common_patterns(table, texts).items():
         found = shape(quote(name))
-        usual = ", ".join(literal(row.pattern) for row in common if row.column_name == name)
-        groups.append(_group("shape", name, f"IF({found} IN ({usual}), NULL, {found})" if usual else found, per_reason))
+        groups.append(_group("shape", name, f"IF({is_among(found, map(literal, common))}, NULL, {found})", per_reason))
     return groups
 
 

@@ -21,7 +21,7 @@ from tablewash.workspace import checkpoint
 
 BROADCAST_BYTES = "spark.tablewash.broadcastBytes"
 MIN_PIECE_ROWS = "spark.tablewash.minPieceRows"
-_DEFAULTS = {BROADCAST_BYTES: 32 * 2**20, MIN_PIECE_ROWS: 20_000}
+_DEFAULTS = {BROADCAST_BYTES: 32 * 2**20, MIN_PIECE_ROWS: 1000}
 
 # A table is thought of as at most this many equal pieces, which bounds every sample and list of hot keys.
 _MAX_PIECES = 32_768

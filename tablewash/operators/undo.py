@@ -10,7 +10,7 @@ from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 
-from tablewash.frames import pick
+from tablewash.frames import only_row, pick, where_after
 from tablewash.functions.sql import any_of, differs, quote
 from tablewash.operators.skew import lookup_join, measure
 from tablewash.plans.cleaning import CleaningPlan
@@ -26,7 +26,15 @@ def undo_log(plan: CleaningPlan, row_key: str) -> DataFrame:
     if row_key not in plan.final or row_key in plan.changes:
         raise ValueError(f"a reversible run needs a row key that no rule edits; {row_key!r} is not one")
     operation = f"IF({plan.survives}, 'update', 'delete') AS {OPERATION}"
-    return plan.trace.where(plan.affected).selectExpr(*map(quote, plan.schema.names), operation)
+    return where_after(plan.trace, plan.affected).selectExpr(*map(quote, plan.schema.names), operation)
+
+
+def require_identifying(table: DataFrame, undo: DataFrame, row_key: str) -> None:
+    """Raise if a logged row's key is missing or shared, as restoring would then lose or double rows."""
+    logged = measure(pick(undo, [row_key]))
+    holders = lookup_join(pick(table, [row_key]), logged, [row_key], "semi")
+    if set(only_row(holders.selectExpr("count(*)", f"count(DISTINCT {quote(row_key)})"))) != {logged.n_rows}:
+        raise ValueError(f"{row_key!r} does not identify every changed row, so the run could not be reversed")
 
 
 def restore(clean: DataFrame, undo: DataFrame, row_key: str) -> DataFrame:

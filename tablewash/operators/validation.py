@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from tablewash.frames import aggregate, collect_small, fields_of, local_table, pick
-from tablewash.functions.sql import Sql, array, literal, quote
+from tablewash.frames import aggregate, collect_small, fields_of, local_table, pick, stack
+from tablewash.functions.shares import share_of
+from tablewash.functions.sql import Sql, array, count_where, literal, quote
 from tablewash.functions.values import none_missing, present
 from tablewash.operators.reshape import count_keys, summarize
 from tablewash.operators.sequences import with_previous
@@ -33,19 +32,7 @@ class Evidence:
 
     def holds(self, tolerance: float = DEFAULT_TOLERANCE) -> bool:
         """Tell whether the rule applies somewhere and at most that share of those rows break it."""
-        return self.n_applicable > 0 and self.n_violations <= Fraction(str(tolerance)) * self.n_applicable
-
-
-def at_most_share(part: Sql, whole: Sql, share: float) -> Sql:
-    """Hold where the count ``part`` is at most ``share`` of ``whole``, with no rounding at the border."""
-    exact = Fraction(str(share))
-    return f"({part} * {exact.denominator}BD <= {whole} * {exact.numerator}BD)"
-
-
-def under_share(part: Sql, whole: Sql, share: float) -> Sql:
-    """Hold where the count ``part`` is strictly less than ``share`` of ``whole``."""
-    exact = Fraction(str(share))
-    return f"({part} * {exact.denominator}BD < {whole} * {exact.numerator}BD)"
+        return self.n_applicable > 0 and self.n_violations <= share_of(self.n_applicable, tolerance)
 
 
 def validate(table: DataFrame, rules: Sequence[Rule], row_key: str | None = None) -> DataFrame:
@@ -66,7 +53,7 @@ def validate(table: DataFrame, rules: Sequence[Rule], row_key: str | None = None
 def measure_rules(table: DataFrame, rules: Sequence[Rule], row_key: str | None = None) -> DataFrame:
     """Return ``rule_id``, ``n_rows``, ``n_applicable`` and ``n_violations`` for rules that fit the table.
 
-    All row rules share one scan, all unique rules one shuffle, and monotonic rules one sort per distinct
+    All row rules share one scan, unique rules on like types one shuffle, and monotonic rules one sort per distinct
     group and time. ``row_key`` orders rows that a monotonic rule finds at the same time.
     """
     require_usable(rules, table.schema)
@@ -85,13 +72,11 @@ def count_repeats(table: DataFrame, keys: Mapping[str, Sequence[str]], label: st
     return repeated.selectExpr(f"{array(map(literal, keys))}[key_no] AS {label}", "n AS n_violations")
 
 
-def add_up(parts: Iterable[DataFrame], label: str) -> DataFrame:
+def add_up(parts: Sequence[DataFrame], label: str) -> DataFrame:
     """Merge partial counts per check. The first part has every check and all three counts."""
-    first, *others = parts
-    if not others:
-        return first
-    united = reduce(lambda whole, part: whole.unionByName(part, allowMissingColumns=True), others, first)
-    return aggregate(united, [label], *(f"sum({n}) AS {n}" for n in ("n_rows", "n_applicable", "n_violations")))
+    if len(parts) == 1:
+        return parts[0]
+    return aggregate(stack(parts), [label], *(f"sum({n}) AS {n}" for n in ("n_rows", "n_applicable", "n_violations")))
 
 
 def with_steps(
@@ -112,8 +97,8 @@ def _count(table: DataFrame, rules: Sequence[Rule], unusable: Sequence[str], row
     figures = {
         rule.rule_id: {
             "n_rows": "count(*)",
-            "n_applicable": f"count_if({applies(rule, table.schema)})",
-            "n_violations": f"count_if({breaks(rule, table.schema)})" if rule.is_row_rule else "0L",
+            "n_applicable": count_where(applies(rule, table.schema)),
+            "n_violations": count_where(breaks(rule, table.schema)) if rule.is_row_rule else "0L",
         }
         for rule in rules
     }
@@ -140,5 +125,5 @@ def _count_backward_steps(table: DataFrame, rules: Sequence[Rule], row_key: str
     _, group, time = rules[0].column_names
     columns = list(dict.fromkeys(rule.column_names[0] for rule in rules))
     rows, steps = with_steps(table, columns, [group], [time, row_key])
-    falls = {name: f"count_if({current} < {earlier})" for name, (earlier, current) in steps.items()}
+    falls = {name: count_where(f"{current} < {earlier}") for name, (earlier, current) in steps.items()}
     return summarize(rows, {rule.rule_id: {"n_violations": falls[rule.column_names[0]]} for rule in rules}, "rule_id")

@@ -6,12 +6,13 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewash.functions.times import day_of
 from tablewash.jobs.feeds import MergeTarget
 from tablewash.operators.evolution import MergePolicy, compare_schemas, revalidate
-from tablewash.operators.monitoring import daily_violations, forecast_rates
+from tablewash.operators.monitoring import daily_violations, forecast_rates, hotspots
 from tablewash.plans.rules import with_status
 from tablewash.plans.usability import usable_row_rules
-from tablewash.queries.tables import ROW_KEY, load, stored_rules
+from tablewash.queries.tables import FAULTS, ROW_KEY, load, stored_rules
 from tablewash.sources import files
 from tablewash.workspace import new_folder
 
@@ -25,6 +26,12 @@ def quality_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_rates(daily_violations(trips, rules, "received_at"))
 
 
+def violation_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicles, zones and days of arrival on which faulty rides bunch."""
+    segments = {"vehicle": "vehicle_id", "zone": "zone_id", "day": day_of("received_at")}
+    return hotspots(load(spark, data_dir, "trips"), FAULTS, segments)
+
+
 def schema_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted rules measured on both trip feeds; the changed columns are written to a report."""
     old, new = load(spark, data_dir, "trips"), load(spark, data_dir, "trips_v2")

@@ -1,6 +1,6 @@
 """DuckDB statements for the results in ``change``."""
 
-from tablewash.queries.common_sql import ACCEPTED, ACCEPTED_ROW_RULES, SURGE_RANGE, HandRule, spelled, union_all
+from tablewash.queries.common_sql import ACCEPTED, ACCEPTED_ROW_RULES, FAULTY, SURGE_RANGE, HandRule, spelled, union_all
 
 _DAILY_RATES = union_all(
     f"SELECT '{rule_id}' AS rule_id, received_at::DATE AS day, avg({rule.breaks}::INT) AS rate FROM trips GROUP BY day"
@@ -52,3 +52,15 @@ FROM (
 WHERE trip_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY received_at DESC, source_table DESC, row_id DESC) = 1
 """
+
+VIOLATION_HOTSPOTS = f"""
+WITH marked AS (SELECT *, {FAULTY}::INT AS faulty, avg({FAULTY}::INT) OVER () AS rate FROM trips)
+SELECT segment, value, count(*) AS n_rows, sum(faulty)::BIGINT AS n_faulty,
+    (n_faulty - n_rows * rate) / nullif(sqrt(n_rows * rate * (1 - rate)), 0) AS z_score
+FROM (
+    SELECT faulty, rate, unnest(['vehicle', 'zone', 'day']) AS segment,
+        unnest([vehicle_id::VARCHAR, zone_id::VARCHAR, received_at::DATE::VARCHAR]) AS value
+    FROM marked
+)
+WHERE value IS NOT NULL GROUP BY segment, value, rate HAVING n_rows >= 20 AND z_score >= 4
+"""

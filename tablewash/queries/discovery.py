@@ -38,6 +38,11 @@ def discover_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return proposals.discover_ranges(load(spark, data_dir, "trips"), MEASURES)
 
 
+def discover_text_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A list of allowed values or a pattern for each typed text column of trips, and how well it holds."""
+    return proposals.discover_text_rules(load(spark, data_dir, "trips"), ["payment_type", "zone_name", "trip_date", "rating"])
+
+
 def discover_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest keys of up to three trip columns that are at least 95% unique."""
     columns = ["trip_id", "rider_id", "vehicle_id", "start_time", "fare", "zone_id"]
@@ -84,6 +89,13 @@ def rule_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.trial(sample, with_status(stored_rules(spark, data_dir), "proposed"))
 
 
+def rule_side_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many violations of the accepted rules each proposed repair would cure, and how many it would cause."""
+    rules = stored_rules(spark, data_dir)
+    proposed, accepted = with_status(rules, "proposed"), with_status(rules, "accepted")
+    return scoring.side_effects(load(spark, data_dir, "trips"), proposed, accepted)
+
+
 def rule_generalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules that 200 sampled trips keep perfectly, and whether they hold on all trips."""
     return scoring.generalization(load(spark, data_dir, "trips"), ROW_KEY, MEASURES)

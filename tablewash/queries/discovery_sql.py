@@ -3,11 +3,13 @@
 from itertools import combinations, permutations
 
 from tablewash.queries.common_sql import (
+    ACCEPTED_ROW_RULES,
     DRAW,
     PROPOSED,
     TRIP_COLUMNS,
     HandRule,
     at_rank,
+    cleaning_steps,
     count_where,
     finite_values,
     is_missing,
@@ -125,6 +127,17 @@ RULE_TRIAL = union_all(
     for rule_id, rule in PROPOSED.items()
 )
 
+SIDE_EFFECTS = union_all(
+    f"""WITH {cleaning_steps([rule])}
+    SELECT '{rule_id}' AS rule_id, '{other_id}' AS affected_rule_id,
+        {count_where("was AND NOT will")} AS n_cured, {count_where("will AND NOT was")} AS n_caused
+    FROM (SELECT row_id, {other.breaks} AS was FROM trips)
+    JOIN (SELECT row_id, {other.breaks} AS will FROM clean) USING (row_id)"""
+    for rule_id, rule in PROPOSED.items()
+    for other_id, other in ACCEPTED_ROW_RULES.items()
+    if any(name in other.broken for name in rule.writes)
+)
+
 
 def _perfect_in_sample(kind: str, name: str, rule: HandRule, lo: str = "NULL", hi: str = "NULL") -> str:
     return f"""SELECT '{kind}' AS kind, '{name}' AS column_name, {lo}::DOUBLE AS lo, {hi}::DOUBLE AS hi, *,

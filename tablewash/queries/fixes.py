@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType, IntegerType
 
 from tablewash.functions.sql import differs
 from tablewash.jobs.customers import standardize
-from tablewash.operators.fixes import fills, formats, values
+from tablewash.operators.fixes import fills, formats, majority, values
 from tablewash.queries.tables import ROW_KEY, load
 from tablewash.workspace import new_folder
 
@@ -65,6 +65,20 @@ def fix_text_format(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard.selectExpr(ROW_KEY, "payment_type", f"{differs('payment_type', 'as_typed')} AS changed")
 
 
+def fix_label_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip's payment type with misspellings corrected to the nearest common one; no list is needed."""
+    typed = load(spark, data_dir, "trips").selectExpr(ROW_KEY, "payment_type", "payment_type AS as_typed")
+    corrected = majority.fix_typos(typed, "payment_type")
+    return corrected.selectExpr(ROW_KEY, "payment_type", f"{differs('payment_type', 'as_typed')} AS changed")
+
+
+def fix_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip's zone name set to the one that at least 80% of its zone's trips have; no map is needed."""
+    named = load(spark, data_dir, "trips").selectExpr(ROW_KEY, "zone_id", "zone_name", "zone_name AS as_sent")
+    repaired = majority.fix_dependency(named, "zone_id", "zone_name")
+    return repaired.selectExpr(ROW_KEY, "zone_id", "zone_name", f"{differs('zone_name', 'as_sent')} AS changed")
+
+
 def fix_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newer feed's passenger counts and ratings as numbers, with how many of the two each row lost."""
     texts = load(spark, data_dir, "trips_v2").select(ROW_KEY, "passenger_count", "rating")

@@ -1,6 +1,16 @@
 """DuckDB statements for the results in ``sampling``."""
 
-from tablewash.queries.common_sql import DRAW, TRIP_COLUMNS, TRIP_LIST, at_rank, count_where, finite_values, is_missing, shape_of, union_all
+from tablewash.queries.common_sql import (
+    DRAW,
+    TRIP_COLUMNS,
+    TRIP_LIST,
+    at_rank,
+    count_where,
+    finite_values,
+    is_missing,
+    shape_of,
+    union_all,
+)
 
 RANDOM_SAMPLE = f"SELECT * FROM trips ORDER BY {DRAW}, row_id LIMIT 500"
 

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tablewash.frames import stack
 from tablewash.functions.sql import literal
 from tablewash.plans.rules import Rule, make_rule
 from tablewash.sources.csv import CsvRecords
@@ -76,4 +75,4 @@ def fleet_records(spark: SparkSession, data_dir: str) -> CsvRecords:
 
 def by_table(reports: dict[str, DataFrame]) -> DataFrame:
     """Stack like reports on several tables, with ``table_name`` first."""
-    return reduce(DataFrame.union, (report.selectExpr(f"{literal(name)} AS table_name", "*") for name, report in reports.items()))
+    return stack(report.selectExpr(f"{literal(name)} AS table_name", "*") for name, report in reports.items())

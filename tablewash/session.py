@@ -12,6 +12,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets Spark release the checkpoints that iterative operators no longer use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # HotSpot never compiles a longer method, so very wide tables run faster without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site for every column operation costs a dozen JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

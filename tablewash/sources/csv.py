@@ -136,15 +136,13 @@ def _detect_header(spark: SparkSession, path: str) -> str:
 
 
 def _fields(line: Sql, width: int) -> Sql:
-    """Cut a line into its fields, still quoted. Most lines have no quote and need only a plain split."""
+    """Cut a line into its unquoted fields. Most lines have no quote and need only a plain split."""
     well_quoted = matches(line, f"(?>{_FIELD})(?:,(?>{_FIELD})){{{width - 1}}}+")
-    return (
-        f"CASE WHEN NOT contains({line}, '\"') THEN split({line}, ',') "
-        f"WHEN {well_quoted} THEN regexp_extract_all(concat({line}, ','), {literal(f'({_FIELD}),')}, 1) END"
-    )
+    quoted = f"regexp_extract_all(concat({line}, ','), {literal(f'({_FIELD}),')}, 1)"
+    unquote = """f -> IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
+    plain = f"""NOT contains({line}, '"')"""
+    return f"CASE WHEN {plain} THEN split({line}, ',') WHEN {well_quoted} THEN transform({quoted}, {unquote}) END"
 
 
 def _cell(index: int) -> Sql:
-    field = f"get(_fields, {index})"
-    unquoted = f"replace(substr({field}, 2, length({field}) - 2), '\"\"', '\"')"
-    return f"CASE WHEN {field} IN ('', '\"\"') THEN NULL WHEN startswith({field}, '\"') THEN {unquoted} ELSE {field} END"
+    return f"nullif(get(_fields, {index}), '')"

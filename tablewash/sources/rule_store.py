@@ -29,6 +29,7 @@ from tablewash.sources import files
 
 _FIELDS = [field.name for field in fields(Rule)]
 _REQUIRED = ("rule_id", "kind", "column_names")
+_LISTS = ("column_names", "allowed_values", "sources")
 _WHOLE_NUMBERS = ("priority", "decision_id")
 
 
@@ -58,10 +59,11 @@ def save_rules(spark: SparkSession, rules: Iterable[Rule], path: str) -> None:
 def load_rules(spark: SparkSession, path: str) -> list[Rule]:
     """Read a rule file, in run order. Misspelled fields and repeated ids are refused."""
     text = files.read_text(spark, path)
-    if path.endswith(".json"):
-        documents = json.loads(text, parse_int=str, parse_float=str)
-    else:
-        documents = yaml.load(text, _TextLoader)
+    try:
+        is_json = path.endswith(".json")
+        documents = json.loads(text, parse_int=str, parse_float=str) if is_json else yaml.load(text, _TextLoader)
+    except (json.JSONDecodeError, yaml.YAMLError) as error:
+        raise ValueError(f"{path} is not valid: {error}") from None
     if not isinstance(documents, list) or not all(isinstance(document, dict) for document in documents):
         raise ValueError(f"{path} must hold a list of rules")
     return _distinctly_named(map(_from_document, documents))
@@ -89,6 +91,8 @@ def _from_document(document: dict[str, object]) -> Rule:
         raise ValueError(f"rule {given.get('rule_id')!r} has unknown fields {unknown}")
     if absent := [name for name in _REQUIRED if name not in given]:
         raise ValueError(f"rule {given.get('rule_id')!r} lacks the fields {absent}")
+    if nested := [name for name, value in given.items() if name not in _LISTS and isinstance(value, list | dict)]:
+        raise ValueError(f"rule {given['rule_id']!r} needs a single value in each of {nested}")
     if isinstance(given.get("fill_value"), bool):
         given["fill_value"] = json.dumps(given["fill_value"])
     return Rule(**given | {name: int(given[name]) for name in _WHOLE_NUMBERS if name in given})

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.frames import fields_of, local_table
-from tablewash.functions.values import finite, finite_double, missing, value_hash
-from tablewash.operators.profiling.estimates import HLL_PRECISION
+from tablewash.functions.sql import count_where
+from tablewash.functions.values import HLL_PRECISION, finite, finite_double, missing, value_hash
 from tablewash.operators.reshape import summarize
 from tablewash.streaming.chunks import ChunkJob, Feed
 
@@ -23,7 +23,7 @@ def profile_state(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         value = finite_double(field)
         figures[field.name] = {
             "n_rows": "count(*)",
-            "n_missing": f"count_if({missing(field)})",
+            "n_missing": count_where(missing(field)),
             "n_finite": f"count({value})",
             "min_value": f"min({value})",
             "max_value": f"max({value})",

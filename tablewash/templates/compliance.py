@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tablewash.functions.contacts import count_emails, count_phones
-from tablewash.functions.sql import array, literal, quote, struct
+from tablewash.functions.sql import array, count_where, literal, quote, struct
 from tablewash.operators.reshape import summarize
 
 _IDENTIFIERS = {"email": count_emails, "phone": count_phones}
@@ -29,8 +29,8 @@ def personal_identifiers(table: DataFrame, columns: Sequence[str]) -> DataFrame:
             tally = {
                 "check_name": literal(check),
                 "n_rows": "count(*)",
-                "n_applicable": f"count_if(given{number})",
-                "n_violations": f"count_if({finds} > 0)",
+                "n_applicable": count_where(f"given{number}"),
+                "n_violations": count_where(f"{finds} > 0"),
                 "n_matches": f"coalesce(sum({finds}), 0)",
             }
             checks.append(struct(tally))

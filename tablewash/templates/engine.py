@@ -18,7 +18,7 @@ import yaml
 from pyspark.sql import DataFrame
 
 from tablewash.frames import fields_of
-from tablewash.functions.sql import Sql, literal, quote
+from tablewash.functions.sql import Sql, count_where, literal, quote
 from tablewash.functions.values import none_missing, present
 from tablewash.operators.checks import Condition
 from tablewash.operators.reshape import summarize
@@ -99,7 +99,7 @@ def run_template(template: Template, binding: Binding, table: DataFrame, lookup:
         joined = lookup_join(rows, measure(entries), template.lookup_roles[:1])
         enriched = joined.selectExpr("*", "_found IS NOT NULL AS found")
 
-    figures = {each.name: _tally(each.applies, f"count_if({each.fails})") for each in template.conditions}
+    figures = {each.name: _tally(each.applies, count_where(each.fails)) for each in template.conditions}
     for name, key in template.unique_keys.items():
         figures[name] = _tally(none_missing(fields_of(rows, key)), "0L")
     repeats = [count_repeats(rows, template.unique_keys, "check_name")] if template.unique_keys else []
@@ -107,7 +107,7 @@ def run_template(template: Template, binding: Binding, table: DataFrame, lookup:
 
 
 def _tally(applies: Sql, n_violations: Sql) -> dict[str, Sql]:
-    return {"n_rows": "count(*)", "n_applicable": f"count_if({applies})", "n_violations": n_violations}
+    return {"n_rows": "count(*)", "n_applicable": count_where(applies), "n_violations": n_violations}
 
 
 def _in_roles(table: DataFrame, roles: Sequence[str], columns: Mapping[str, str]) -> DataFrame:

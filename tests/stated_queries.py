@@ -59,6 +59,7 @@ STATED = {
     discovery.discover_monotonic: discovery_sql.VEHICLE_TRENDS,
     discovery.discover_ranges_trimmed: discovery_sql.TRIMMED_RANGES,
     discovery.rule_trial: discovery_sql.RULE_TRIAL,
+    discovery.rule_side_effects: discovery_sql.SIDE_EFFECTS,
     discovery.rule_generalization: discovery_sql.GENERALIZATION,
     discovery.rule_refine: discovery_sql.REFINED_RANGES,
     discovery.save_reviewed_rules: discovery_sql.DECIDED_RULES,
@@ -90,6 +91,8 @@ STATED = {
     fixes.fix_amounts: fixes_sql.PAID_AMOUNTS,
     fixes.fix_dates: fixes_sql.PARSED_DATES,
     fixes.fix_text_format: fixes_sql.STANDARD_PAYMENT_TYPES,
+    fixes.fix_label_typos: fixes_sql.CORRECTED_PAYMENT_TYPES,
+    fixes.fix_dependency: fixes_sql.REPAIRED_ZONE_NAMES,
     fixes.fix_types: fixes_sql.CONVERTED_NUMBERS,
     fixes.standardize_riders: fixes_sql.STANDARD_RIDERS,
     fixes.fix_fill_statistic: fixes_sql.ZONE_STATISTIC_FILLS,
@@ -113,6 +116,7 @@ STATED = {
     cleaning.rollback_rules: cleaning_sql.TRIPS_AFTER_WITHDRAWAL,
     learning.learned_row_anomalies: learning_sql.ODD_RIDES,
     change.quality_forecast: change_sql.RATE_FORECAST,
+    change.violation_hotspots: change_sql.VIOLATION_HOTSPOTS,
     change.schema_evolve: change_sql.REVALIDATED_RULES,
     change.merge_new_feed: change_sql.MERGED_TRIPS,
 }
