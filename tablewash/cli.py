@@ -65,8 +65,8 @@ def _discover(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 def _decide(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Merge a decision log into a Parquet rule table and save the accepted rules."""
-    decided = rules.record_decisions(scan_parquet(spark, given.input), scan_parquet(spark, given.decisions), given.output)
-    return decided.select("rule_id", "status", "decision_id")
+    rule_table, decisions = scan_parquet(spark, given.input), scan_parquet(spark, given.decisions)
+    return rules.record_decisions(rule_table, decisions, given.output).select("rule_id", "status", "decision_id")
 
 
 def _validate(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -96,7 +96,9 @@ def _clean(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 def _clean_csv(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Load, profile, clean and compare a folder of CSV files in one go."""
     schema, decisions = StructType.fromDDL(given.schema), scan_parquet(spark, given.decisions)
-    return csv_workflow.clean_csv_folder(spark, given.input, schema, load_rules(spark, given.rules), decisions, given.output)
+    return csv_workflow.clean_csv_folder(
+        spark, given.input, schema, load_rules(spark, given.rules), decisions, given.output
+    )
 
 
 def _rollback(spark: SparkSession, given: argparse.Namespace) -> None:

@@ -22,7 +22,7 @@ from tablewash.plans.rules import Rule, make_rule, with_status
 from tablewash.plans.usability import unusable_rules, usable_row_rules
 from tablewash.sources import files
 from tablewash.sources.parquet import PartedTable, export_parquet, scan_parquet
-from tablewash.sources.rule_store import rules_from_table, save_rules
+from tablewash.sources.rule_store import RULE_FIELDS, rules_from_table, save_rules
 
 _log = logging.getLogger(__name__)
 
@@ -110,7 +110,7 @@ def record_decisions(rule_table: DataFrame, decisions: DataFrame, output: str) -
     for extension in ("yaml", "json"):
         save_rules(spark, with_status(review.rules, "accepted"), f"{output}/accepted_rules.{extension}")
 
-    kept = [field for field in rule_table.schema if field.name in Rule.__dataclass_fields__ and field.name != "decision_id"]
+    kept = [field for field in rule_table.schema if field.name in RULE_FIELDS and field.name != "decision_id"]
     schema = StructType([*kept, StructField("decision_id", LongType())])
     rows = [[getattr(rule, name) for name in schema.names] for rule in review.rules]
     return export_parquet(local_table(spark, rows, schema).coalesce(1), f"{output}/rule_table")

@@ -101,8 +101,9 @@ def _count_tails(
     first, last = (typed_literal(own.week, DateType()) for own in (backlog[0], backlog[-1]))
     outlying = values.where(f"week BETWEEN {first} AND {last} AND {is_outside}")
     placed = with_columns(outlying, {"under_lo": under_lo, "over_hi": over_hi})
+    tallies = aggregate(placed, ["column_name", "week", "under_lo", "over_hi"], "count(*) AS n")
     tails = defaultdict(list)
-    for row in collect_small(aggregate(placed, ["column_name", "week", "under_lo", "over_hi"], "count(*) AS n")):
+    for row in collect_small(tallies, limit=len(possible) * 2 * (_WEEKS_PER_SCAN + 2) ** 2):
         tails[row.column_name, row.week].append(row)
     return tails
 

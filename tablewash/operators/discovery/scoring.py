@@ -50,7 +50,9 @@ def agreement(table: DataFrame, rules: Sequence[Rule], row_key: str | None = Non
     for rule in rules:
         topics[rule.kind, rule.column_names].append(rule)
     undisputed = [variants[0] for variants in topics.values() if len(variants) == 1]
-    counts = measure_rules(table, undisputed, row_key).selectExpr("rule_id", "0L AS n_disputed", "n_violations AS n_unanimous")
+    counts = measure_rules(table, undisputed, row_key).selectExpr(
+        "rule_id", "0L AS n_disputed", "n_violations AS n_unanimous"
+    )
 
     rivalries, described = {}, []
     for (kind, columns), variants in topics.items():

@@ -86,7 +86,9 @@ def _parse(replies: DataFrame) -> DataFrame:
         .selectExpr("reply_id", "model_name", f"IF({whole}, {_items('get(parts, 0)')}, NULL) AS items")
         .selectExpr("reply_id", "model_name", f"{computed_once(f'IF({objects}, items, NULL)')} AS items")
     )
-    items = readable.where("items IS NULL OR size(items) > 0").selectExpr("*", "posexplode_outer(items) AS (place, item)")
+    items = readable.where("items IS NULL OR size(items) > 0").selectExpr(
+        "*", "posexplode_outer(items) AS (place, item)"
+    )
 
     def member(key: str) -> Sql:
         return f"try_variant_get(item, '$.{key}')"

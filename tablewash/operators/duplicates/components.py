@@ -8,13 +8,12 @@ See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from tablewash.frames import aggregate, with_columns
 from tablewash.functions.sql import Sql
 from tablewash.operators.skew import Sized, lookup_join, materialize
+from tablewash.workspace import checkpoint, store
 
 
 def connected_components(edges: DataFrame) -> Sized:
@@ -22,19 +21,19 @@ def connected_components(edges: DataFrame) -> Sized:
 
     Returns ``node``, ``component`` (its smallest node) and ``size`` for every node linked to another.
     """
-    graph = materialize(edges.select("id_a", "id_b").where("id_a != id_b"))
+    graph = materialize(edges.select("id_a", "id_b").where("id_a != id_b"), keep=store)
     passes: list[Sized] = []
     while graph.n_rows or not passes:
         passes.append(materialize(_choose_leaders(graph.table, len(passes))))
-        contracted = _follow(_follow(graph.table, "id_a", passes[-1]), "id_b", passes[-1])
-        links = contracted.where("id_a != id_b")
-        graph = materialize(links.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b").distinct())
+        links = _follow(_follow(graph.table, "id_a", passes[-1]), "id_b", passes[-1]).where("id_a != id_b")
+        ordered = links.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
+        graph = materialize(ordered.distinct(), keep=store)
 
     # Composing from the last, smallest pass backwards touches each pass's nodes once.
     final = passes.pop()
     for earlier in reversed(passes):
-        final = replace(earlier, table=_follow(earlier.table, "leader", final))
-    members = materialize(final.table).table
+        final = earlier.bounding(_follow(earlier.table, "leader", final))
+    members = checkpoint(final.table)
     groups = materialize(aggregate(members, ["leader"], "min(node) AS component", "count(*) AS size"))
     return materialize(lookup_join(members, groups, ["leader"], "inner").drop("leader"))
 
@@ -57,5 +56,5 @@ def _choose_leaders(edges: DataFrame, pass_number: int) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, leaders: Sized) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders; a node without one stays."""
-    renamed = replace(leaders, table=leaders.table.toDF(column, "_next"))
-    return with_columns(lookup_join(rows, renamed, [column]), {column: f"coalesce(_next, {column})"}).drop("_next")
+    joined = lookup_join(rows, leaders.renamed(column, "_next"), [column])
+    return with_columns(joined, {column: f"coalesce(_next, {column})"}).drop("_next")

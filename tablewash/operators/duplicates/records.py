@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +14,7 @@ from tablewash.operators.duplicates.components import connected_components
 from tablewash.operators.duplicates.similar import similar_texts
 from tablewash.operators.reshape import melt
 from tablewash.operators.skew import Sized, lookup_join, materialize
-from tablewash.workspace import checkpoint
+from tablewash.workspace import checkpoint, store
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ def matching_pairs(table: DataFrame, match: NearMatch) -> DataFrame:
     of the answer. To merge duplicates use ``near_duplicate_groups``, which never lists a group's pairs.
     """
     records = _comparable(table, match)
-    spellings = _spellings(records)
+    spellings = _spellings(records).table
     repeated = spellings.where("n > 1").selectExpr("block", "text AS text_a", "text AS text_b", "0 AS distance")
     links = similar_texts(spellings.select("block", "text"), match.max_distance).unionByName(repeated)
     halves = lookup_join(records.toDF("id_b", "block", "text_b"), materialize(links), ["block", "text_b"], "inner")
@@ -55,13 +55,11 @@ def near_duplicate_groups(table: DataFrame, match: NearMatch) -> Sized:
     the number of links stays linear however many copies there are.
     """
     records = _comparable(table, match)
-    spellings = materialize(aggregate(records, ["block", "text"], "min(id) AS first_id"))
+    spellings = _spellings(records)
     copies = lookup_join(records, spellings, ["block", "text"], "inner").selectExpr("first_id AS id_a", "id AS id_b")
-    links = similar_texts(spellings.table.select("block", "text"), match.max_distance)
-    if not spellings.fits_broadcast:
-        links = checkpoint(links)
+    links = checkpoint(similar_texts(spellings.table.select("block", "text"), match.max_distance))
     for side in "ab":
-        firsts = replace(spellings, table=spellings.table.toDF("block", f"text_{side}", f"id_{side}"))
+        firsts = spellings.bounding(spellings.table.drop("n")).renamed("block", f"text_{side}", f"id_{side}")
         links = lookup_join(links, firsts, ["block", f"text_{side}"], "inner")
     return connected_components(copies.unionByName(links.select("id_a", "id_b")))
 
@@ -80,7 +78,7 @@ def shared_value_groups(table: DataFrame, key: str, values: Mapping[str, Sql]) -
 
 def with_groups(table: DataFrame, key: str, groups: Sized) -> DataFrame:
     """Add ``cluster_id`` (the group's smallest key) and ``cluster_size``; an unlinked record stands alone."""
-    named = replace(groups, table=groups.table.toDF(key, "_component", "_size"))
+    named = groups.renamed(key, "_component", "_size")
     return lookup_join(table, named, [key]).selectExpr(
         *map(quote, table.columns),
         f"coalesce(_component, {quote(key)}) AS cluster_id",
@@ -92,23 +90,23 @@ def merge_groups(table: DataFrame, key: str, groups: Sized, recency: str) -> Dat
     """Merge each group into one record with its smallest integer ``key``, and add ``n_records``.
 
     Every other column takes its first non-null value among the members, latest ``recency`` first (nulls
-    last), then by ascending key. Records that stand alone are not shuffled.
+    last), then by ascending key. Records that stand alone are not aggregated.
     """
     others = [quote(name) for name in table.columns if name != key]
-    named = replace(groups, table=groups.table.toDF(key, "_component", "_size"))
+    named = groups.renamed(key, "_component", "_size")
     # The bitwise complement reverses the key's order and, unlike negation, cannot overflow.
     precedence = f"struct({quote(recency)}, ~{quote(key)})"
     best = (f"max_by({name}, IF({name} IS NULL, NULL, {precedence})) AS {name}" for name in others)
     merged = aggregate(lookup_join(table, named, [key], "inner"), ["_component"], "count(*) AS n_records", *best)
-    alone = lookup_join(table, replace(named, table=pick(named.table, [key])), [key], "anti")
+    alone = lookup_join(table, named.bounding(pick(named.table, [key])), [key], "anti")
     return alone.selectExpr(quote(key), "1L AS n_records", *others).union(merged)
 
 
 def _comparable(table: DataFrame, match: NearMatch) -> DataFrame:
     block, text = match_key(quote(match.block)), match_key(quote(match.text))
     filled = table.where(f"trim({quote(match.block)}) != '' AND trim({quote(match.text)}) != ''")
-    return checkpoint(filled.selectExpr(f"{quote(match.key)} AS id", f"{block} AS block", f"{text} AS text"))
+    return store(filled.selectExpr(f"{quote(match.key)} AS id", f"{block} AS block", f"{text} AS text"))
 
 
-def _spellings(records: DataFrame) -> DataFrame:
-    return checkpoint(aggregate(records, ["block", "text"], "count(*) AS n"))
+def _spellings(records: DataFrame) -> Sized:
+    return materialize(aggregate(records, ["block", "text"], "min(id) AS first_id", "count(*) AS n"), keep=store)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tablewash.frames import aggregate, stack
 from tablewash.functions.sql import all_of, rows_of
 from tablewash.operators.skew import lookup_join, materialize
-from tablewash.workspace import checkpoint
+from tablewash.workspace import store
 
 _MAX_BUCKET = 128
 
@@ -41,7 +41,7 @@ def similar_texts(texts: DataFrame, max_distance: int, max_bucket: int = _MAX_BU
         if crowded.n_rows == 0:
             return _compare(stack([*settled, entries]), max_distance)
         settled.append(lookup_join(entries, crowded, ["bucket"], "anti"))
-        entries = checkpoint(lookup_join(entries, crowded, ["bucket"], "semi"))
+        entries = store(lookup_join(entries, crowded, ["bucket"], "semi"))
 
 
 def _by_segment(entries: DataFrame, max_distance: int) -> DataFrame:

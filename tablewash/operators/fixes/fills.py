@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
@@ -64,7 +63,7 @@ def _in_both_scopes(table: DataFrame, field: StructField, by: Sequence[str]) ->
 
 
 def _fill_column(table: DataFrame, field: StructField, fills: Sized, by: Sequence[str]) -> DataFrame:
-    of_groups = replace(fills, table=pick(fills.table.where("NOT _whole"), [*by, "_fill"]))
+    of_groups = fills.bounding(pick(fills.table.where("NOT _whole"), [*by, "_fill"]))
     if not by:
         offered = with_columns(table, {"_fill": "NULL"})
     elif of_groups.fits_broadcast:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tablewash.frames import only_row
+from tablewash.frames import only_row, with_columns
 from tablewash.functions.sql import Sql, all_of, array, literal, quote
 
 # A correlation matrix whose smallest eigenvalue is below this is singular but for rounding.
@@ -21,7 +21,7 @@ def joint_outliers(table: DataFrame, features: Sequence[Sql], keep: Sequence[str
     few rows or a singular covariance there is no shape to deviate from, and nothing is returned.
     """
     names = [f"_x{number}" for number in range(len(features))]
-    points = table.selectExpr(*map(quote, keep), *(f"{sql} AS {name}" for sql, name in zip(features, names, strict=True)))
+    points = with_columns(table, dict(zip(names, features, strict=True)))
     moments = only_row(
         points.selectExpr(
             "count(*) AS n",

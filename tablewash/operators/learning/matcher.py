@@ -7,7 +7,7 @@ to counts per combination of levels, from which a logistic regression is fitted
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from tablewash.functions.spelling import spelled_date
 from tablewash.functions.sql import Sql, array, literal, quote
 from tablewash.functions.text import match_key
 from tablewash.operators.skew import lookup_join, materialize
-from tablewash.workspace import checkpoint
+from tablewash.workspace import checkpoint, store
 
 _N_FOLDS = 10
 _RIDGE = 1.0
@@ -83,7 +83,9 @@ def score_pairs(
     pairs = _compared(aggregate(listed, ["id_a", "id_b"], "max(label) AS label"), records, key, comparisons)
     levels = [f"level{number}" for number in range(len(comparisons))]
     sizes = [comparison.n_levels for comparison in comparisons.values()]
-    counts = aggregate(pairs.where("label IS NOT NULL"), ["fold", *levels], "count(*) AS n", "count_if(label) AS n_same")
+    counts = aggregate(
+        pairs.where("label IS NOT NULL"), ["fold", *levels], "count(*) AS n", "count_if(label) AS n_same"
+    )
     weights = _fit_folds(np.array(collect_small(counts), dtype=np.int64).reshape(-1, len(levels) + 3), sizes)
 
     terms = []
@@ -96,11 +98,11 @@ def score_pairs(
 def _compared(pairs: DataFrame, records: DataFrame, key: str, comparisons: Mapping[str, Comparison]) -> DataFrame:
     """Add each pair's ``fold`` and the level of every comparison."""
     normal = (f"{how.normalize(quote(name))} AS field{i}" for i, (name, how) in enumerate(comparisons.items()))
-    fields = materialize(records.selectExpr(quote(key), *normal))
+    fields = materialize(records.selectExpr(quote(key), *normal), keep=store)
+    pairs = checkpoint(pairs)
     for side in "ab":
-        named = fields.table.toDF(f"id_{side}", *(f"{side}{number}" for number in range(len(comparisons))))
-        stable = pairs if fields.fits_broadcast else checkpoint(pairs)
-        pairs = lookup_join(stable, replace(fields, table=named), [f"id_{side}"], "inner")
+        named = fields.renamed(f"id_{side}", *(f"{side}{number}" for number in range(len(comparisons))))
+        pairs = lookup_join(pairs, named, [f"id_{side}"], "inner")
     levels = (f"{how.level(f'a{i}', f'b{i}')} AS level{i}" for i, how in enumerate(comparisons.values()))
     fold = f"int(pmod(xxhash64(id_a, id_b), {_N_FOLDS})) AS fold"
     return checkpoint(pairs.selectExpr("id_a", "id_b", "label", fold, *levels))

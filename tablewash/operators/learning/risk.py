@@ -29,7 +29,8 @@ class RiskModel:
         """Add ``risk``, a probability. A level that was never seen shifts nothing."""
         scored = with_columns(table, {"_log_odds": literal(self.log_odds)})
         for factor, shifts in self.factors.items():
-            joined = lookup_join(with_columns(scored, {"_level": f"string({factor})"}), shifts, ["_level"], match_nulls=True)
+            levelled = with_columns(scored, {"_level": f"string({factor})"})
+            joined = lookup_join(levelled, shifts, ["_level"], match_nulls=True)
             scored = with_columns(joined, {"_log_odds": "_log_odds + coalesce(_shift, 0)"}).drop("_level", "_shift")
         return scored.selectExpr(*map(quote, table.columns), "1 / (1 + exp(-_log_odds)) AS risk")
 
@@ -42,7 +43,8 @@ def fit_risk(history: DataFrame, faulty: Sql, factors: Mapping[str, Sql]) -> Ris
     """
     labelled = with_columns(history, {"_faulty": faulty})
     cells = melt(labelled, {name: f"string({sql})" for name, sql in factors.items()}, ["_faulty"], keep_nulls=True)
-    levels = checkpoint(aggregate(cells, ["column_name", "value"], "double(count(*)) AS n", "double(count_if(_faulty)) AS k"))
+    counts = ("double(count(*)) AS n", "double(count_if(_faulty)) AS k")
+    levels = checkpoint(aggregate(cells, ["column_name", "value"], *counts))
     spreads = collect_small(
         aggregate(
             levels,

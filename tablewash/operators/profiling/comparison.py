@@ -29,11 +29,10 @@ def compare_profiles(before: DataFrame, after: DataFrame, measures: Sequence[str
         field.name: fitted.get(field.name, Axis(finite_double(field), 0.0, 0.0, n_bins))
         for field in fields_of(before, measures)
     }
-    sides = _metric_terms(before, axes).selectExpr("*", "true AS is_before").unionByName(
-        _metric_terms(after, axes).selectExpr("*", "false AS is_before")
-    )
+    earlier = _metric_terms(before, axes).selectExpr("*", "true AS is_before")
+    later = _metric_terms(after, axes).selectExpr("*", "false AS is_before")
     return aggregate(
-        sides,
+        earlier.union(later),
         ["column_name", "metric"],
         "sum(term) FILTER (WHERE is_before) AS before_value",
         "sum(term) FILTER (WHERE NOT is_before) AS after_value",
@@ -55,7 +54,9 @@ def anomalies_removed(
     )
     counted_twice = with_columns(sides, {"rule_id": f"explode(array(rule_id, {literal(ALL_RULES)}))"})
     no_rule = before.sparkSession.sql(f"SELECT {literal(ALL_RULES)}, 0L, 0L")
-    totals = aggregate(counted_twice.union(no_rule), ["rule_id"], "sum(n_before) AS n_before", "sum(n_after) AS n_after")
+    totals = aggregate(
+        counted_twice.union(no_rule), ["rule_id"], "sum(n_before) AS n_before", "sum(n_after) AS n_after"
+    )
     return totals.selectExpr("*", "try_divide(100 * (n_before - n_after), n_before) AS pct_removed")
 
 
@@ -73,5 +74,6 @@ def _metric_terms(table: DataFrame, axes: Mapping[str, Axis]) -> DataFrame:
     united = scalars.union(value_counts(table).selectExpr("column_name", "'n_distinct'", "1D"))
     if not axes:
         return united
-    binned = aggregate(melt(table, {name: axis.bin for name, axis in axes.items()}), ["column_name", "value"], "count(*) AS n")
+    placed = melt(table, {name: axis.bin for name, axis in axes.items()})
+    binned = aggregate(placed, ["column_name", "value"], "count(*) AS n")
     return united.union(binned.selectExpr("column_name", "concat('bin_', string(value))", "double(n)"))

@@ -31,7 +31,9 @@ def approximate_distinct(table: DataFrame, time: str) -> DataFrame:
         sketch = f"hll_sketch_agg({value_hash(value)}, {HLL_PRECISION})"
         figures[field.name] = {"n": f"count({value})", "sketch": sketch}
     monthly = summarize(with_columns(table, {"_month": f"trunc(date({quote(time)}), 'MONTH')"}), figures, by=["_month"])
-    periods = monthly.selectExpr("column_name", "n", "sketch", f"explode(array({month_name('_month')}, 'all')) AS period")
+    periods = monthly.selectExpr(
+        "column_name", "n", "sketch", f"explode(array({month_name('_month')}, 'all')) AS period"
+    )
     whole = local_table(table.sparkSession, [(name, "all") for name in figures], "column_name string, period string")
     return aggregate(
         periods.where("period IS NOT NULL").unionByName(whole, allowMissingColumns=True),

@@ -69,7 +69,9 @@ def _missing_figures(field: StructField) -> dict[str, Sql]:
 
 def _extreme_figures(field: StructField) -> dict[str, Sql]:
     wordy = is_text(field) or isinstance(field.dataType, BooleanType)
-    pairs = (("number", "DOUBLE", is_number(field)), ("time", "TIMESTAMP_NTZ", is_temporal(field)), ("text", "STRING", wordy))
+    pairs = (
+        ("number", "DOUBLE", is_number(field)), ("time", "TIMESTAMP_NTZ", is_temporal(field)), ("text", "STRING", wordy)
+    )
     return {
         f"{end}_{family}": f"CAST({f'{end}({finite(field)})' if fits else 'NULL'} AS {data_type})"
         for family, data_type, fits in pairs

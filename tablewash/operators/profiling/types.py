@@ -44,7 +44,8 @@ def infer_types(table: DataFrame, min_share: float = MIN_TYPE_SHARE) -> DataFram
     verdicts = []
     for name, data_type in INFERRED_TYPES.items():
         spelling = ["bigint", "double"] if data_type == DoubleType() else [name]
-        verdict = _verdict(name, f"{total(spelling)} / {n_present}", total(spelling, "min(lo)"), total(spelling, "max(hi)"))
+        share = f"{total(spelling)} / {n_present}"
+        verdict = _verdict(name, share, total(spelling, "min(lo)"), total(spelling, "max(hi)"))
         verdicts.append(f"WHEN {at_least_share(total(spelling), n_present, min_share)} THEN {verdict}")
     fallback = _verdict("string", f"IF({n_present} > 0, 1D, NULL)", "NULL", "NULL")
     inferred = aggregate(
@@ -76,7 +77,9 @@ def column_types(table: DataFrame, min_share: float = MIN_TYPE_SHARE) -> DataFra
 
 def type_conflicts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return the mix of each text column: every ``value_type`` in it, with ``n`` and an ``example``."""
-    return aggregate(_typed_cells(table, columns), ["column_name", "value_type"], "count(*) AS n", "min(value) AS example")
+    return aggregate(
+        _typed_cells(table, columns), ["column_name", "value_type"], "count(*) AS n", "min(value) AS example"
+    )
 
 
 def date_formats(table: DataFrame, columns: Sequence[str], formats: Sequence[str] = DATE_FORMATS) -> DataFrame:

@@ -9,7 +9,6 @@ can need, as each pass narrows a bucket 4,096-fold.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row
 
@@ -88,9 +87,9 @@ def _inside_open_brackets(values: DataFrame, state: Sized, by: Sequence[str]) ->
     still_open = state.table.where("_lo < _hi")
     if state.fits_broadcast:
         # Probing one integer discards nearly all values for far less than the join on the groups costs.
-        cells = replace(state, table=still_open.selectExpr(f"{_cell('_lo')} AS _cell"))
+        cells = state.bounding(still_open.selectExpr(f"{_cell('_lo')} AS _cell"))
         values = lookup_join(values, cells, ["_cell"], "semi")
-    paired = lookup_join(values, replace(state, table=still_open), by, "inner", match_nulls=True)
+    paired = lookup_join(values, state.bounding(still_open), by, "inner", match_nulls=True)
     return paired.where("value BETWEEN _lo AND _hi")
 
 

@@ -8,7 +8,7 @@ Two session settings tune this module:
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -38,7 +38,7 @@ class Sized:
 
     @property
     def n_rows(self) -> int:
-        """The exact number of rows."""
+        """The number of rows that were measured."""
         return self.figures["n_rows"]
 
     @property
@@ -46,16 +46,24 @@ class Sized:
         """Whether every executor can hold a copy."""
         return self.figures["n_bytes"] <= _setting(self.table, BROADCAST_BYTES)
 
+    def renamed(self, *names: str) -> Sized:
+        """Return the same table with new column names, in order."""
+        return Sized(self.table.toDF(*names), self.figures)
+
+    def bounding(self, derived: DataFrame) -> Sized:
+        """Let this size stand for a table that is no larger, such as some of these rows or columns."""
+        return Sized(derived, self.figures)
+
 
 def measure(table: DataFrame) -> Sized:
     """Measure a stored table with one scan of the selected columns."""
     return Sized(table, only_row(table.selectExpr(*_size_figures(table))).asDict())
 
 
-def materialize(table: DataFrame, *figures: Sql) -> Sized:
+def materialize(table: DataFrame, *figures: Sql, keep: Callable[[DataFrame], DataFrame] = checkpoint) -> Sized:
     """Compute a derived table once into the shared folder, measuring its size and ``figures`` on the way."""
     watched, observation = observed(table, *_size_figures(table), *figures)
-    return Sized(checkpoint(watched), observation.get)
+    return Sized(keep(watched), observation.get)
 
 
 def lookup_join(

@@ -35,7 +35,8 @@ def violation_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted rules measured on both trip feeds; the changed columns are written to a report."""
     old, new = load(spark, data_dir, "trips"), load(spark, data_dir, "trips_v2")
-    files.write_json(spark, f"{new_folder(spark, 'schema')}/changes.json", asdict(compare_schemas(old.schema, new.schema)))
+    changes = compare_schemas(old.schema, new.schema)
+    files.write_json(spark, f"{new_folder(spark, 'schema')}/changes.json", asdict(changes))
     return revalidate(old, new, with_status(stored_rules(spark, data_dir), "accepted"), ROW_KEY)
 
 

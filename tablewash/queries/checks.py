@@ -67,7 +67,8 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_monotonic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows where a vehicle's odometer steps backwards."""
-    steps = checks.check_monotonic(load(spark, data_dir, "trips"), "odometer_km", ROW_KEY, ["vehicle_id"], ["start_time"])
+    trips = load(spark, data_dir, "trips")
+    steps = checks.check_monotonic(trips, "odometer_km", ROW_KEY, ["vehicle_id"], ["start_time"])
     return steps.withColumnsRenamed({"previous_key": "previous_row_id", "previous_value": "previous_km"})
 
 

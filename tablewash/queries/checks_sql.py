@@ -4,7 +4,8 @@ from tablewash.queries.common_sql import ACCEPTED, ACCEPTED_ROW_RULES, PROPOSED,
 from tablewash.queries.tables import FLEET_CSV_COLUMNS
 
 _RULE_COUNTS = union_all(
-    f"SELECT '{rule_id}' AS rule_id, * FROM {rule.counts()}" for rule_id, rule in (ACCEPTED | PROPOSED | REJECTED).items()
+    f"SELECT '{rule_id}' AS rule_id, * FROM {rule.counts()}"
+    for rule_id, rule in (ACCEPTED | PROPOSED | REJECTED).items()
 )
 
 RULE_VIOLATIONS = f"""

@@ -40,7 +40,9 @@ def discover_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_text_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """A list of allowed values or a pattern for each typed text column of trips, and how well it holds."""
-    return proposals.discover_text_rules(load(spark, data_dir, "trips"), ["payment_type", "zone_name", "trip_date", "rating"])
+    return proposals.discover_text_rules(
+        load(spark, data_dir, "trips"), ["payment_type", "zone_name", "trip_date", "rating"]
+    )
 
 
 def discover_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +54,9 @@ def discover_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_monotonic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that only rise or only fall over each vehicle's history."""
     columns = ["odometer_km", "end_time", "received_at", "trip_id", "fare"]
-    return structure.discover_monotonic(load(spark, data_dir, "trips"), columns, ["vehicle_id"], ["start_time", ROW_KEY])
+    return structure.discover_monotonic(
+        load(spark, data_dir, "trips"), columns, ["vehicle_id"], ["start_time", ROW_KEY]
+    )
 
 
 def discover_ranges_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -158,7 +158,9 @@ GENERALIZATION = f"WITH few AS MATERIALIZED (SELECT * FROM trips ORDER BY {DRAW}
     ]
 )
 
-_WEEKLY_VALUES = finite_values(["fare", "tip", "distance_km"], keep="date_trunc('week', received_at)::DATE AS week_start,")
+_WEEKLY_VALUES = finite_values(
+    ["fare", "tip", "distance_km"], keep="date_trunc('week', received_at)::DATE AS week_start,"
+)
 
 REFINED_RANGES = f"""
 WITH RECURSIVE weeks AS MATERIALIZED (

@@ -44,7 +44,8 @@ def fix_drop_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 def fix_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ledger entry's printed amount as an exact decimal, and whether it could not be read."""
     printed = load(spark, data_dir, "ledger_entries").selectExpr("entry_id", "paid_text AS paid").distinct()
-    return formats.fix_amounts(printed, "paid", count_lost="n_lost").selectExpr("entry_id", "paid", "n_lost > 0 AS unparsed")
+    exact = formats.fix_amounts(printed, "paid", count_lost="n_lost")
+    return exact.selectExpr("entry_id", "paid", "n_lost > 0 AS unparsed")
 
 
 def fix_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,14 @@ def fix_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rider accounts with names, addresses, contacts and birth dates in standard form."""
-    forms = {"full_name": "text", "email": "email", "phone": "phone", "birth_date": "date", "street": "text", "postcode": "code"}
+    forms = {
+        "full_name": "text",
+        "email": "email",
+        "phone": "phone",
+        "birth_date": "date",
+        "street": "text",
+        "postcode": "code",
+    }
     return standardize(load(spark, data_dir, "riders"), forms, new_folder(spark, "riders"))
 
 

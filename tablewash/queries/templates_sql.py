@@ -14,7 +14,9 @@ FINANCIAL_CHECKS = _report(
     "ledger_entries",
     amounts_present=HandRule("", "net + tax + gross IS NULL"),
     non_negative=HandRule("coalesce(net,tax,gross)", "net < 0 OR tax < 0 OR gross < 0"),
-    whole_cents=HandRule("coalesce(net,tax,gross)", "net != round(net, 2) OR tax != round(tax, 2) OR gross != round(gross, 2)"),
+    whole_cents=HandRule(
+        "coalesce(net,tax,gross)", "net != round(net, 2) OR tax != round(tax, 2) OR gross != round(gross, 2)"
+    ),
     adds_up=HandRule("net tax gross", "gross != net + tax"),
     unique_entry=HandRule("", shares_key("entry_id")),
 )

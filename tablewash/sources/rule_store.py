@@ -27,7 +27,7 @@ from tablewash.frames import collect_small, pick
 from tablewash.plans.rules import Rule, in_run_order
 from tablewash.sources import files
 
-_FIELDS = [field.name for field in fields(Rule)]
+RULE_FIELDS = [field.name for field in fields(Rule)]
 _REQUIRED = ("rule_id", "kind", "column_names")
 _LISTS = ("column_names", "allowed_values", "sources")
 _WHOLE_NUMBERS = ("priority", "decision_id")
@@ -43,7 +43,7 @@ for _tag in ("bool", "int", "float", "timestamp"):
 
 def rules_from_table(table: DataFrame) -> list[Rule]:
     """Read a rule table, whose columns are named like the fields of ``Rule``, in run order."""
-    rows = collect_small(pick(table, [name for name in _FIELDS if name in table.columns]))
+    rows = collect_small(pick(table, [name for name in RULE_FIELDS if name in table.columns]))
     return _distinctly_named(Rule(**row.asDict()) for row in rows)
 
 
@@ -87,7 +87,7 @@ def _plain(value: object) -> object:
 
 def _from_document(document: dict[str, object]) -> Rule:
     given = {name: value for name, value in document.items() if value is not None}
-    if unknown := [name for name in given if name not in _FIELDS]:
+    if unknown := [name for name in given if name not in RULE_FIELDS]:
         raise ValueError(f"rule {given.get('rule_id')!r} has unknown fields {unknown}")
     if absent := [name for name in _REQUIRED if name not in given]:
         raise ValueError(f"rule {given.get('rule_id')!r} lacks the fields {absent}")

@@ -42,7 +42,9 @@ class ChunkCleaner(ChunkJob):
         staged = self._parts.stage(plan.cleaned(trace))
         counts = read_run_figures(plan, observation.get)
         # The log is published by the same rename as the rows, so the two cannot disagree.
-        entry = {CHUNK: number, "rows_in": counts.rows_in, "rows_out": counts.rows_out, "rows_changed": counts.rows_changed}
+        entry = {
+            CHUNK: number, "rows_in": counts.rows_in, "rows_out": counts.rows_out, "rows_changed": counts.rows_changed
+        }
         files.write_json(self._spark, f"{staged}/_log.json", entry)
         self._parts.publish(number, staged)
 

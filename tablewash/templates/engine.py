@@ -66,7 +66,9 @@ def parse_template(text: str) -> Template:
         raise ValueError(f"the checks of template {document['name']!r} need distinct names")
     lookup = document.get("lookup")
     lookup_roles = [lookup["key"], *lookup.get("roles", [])] if lookup else []
-    return Template(document["name"], document["roles"], document.get("parameters", {}), conditions, unique_keys, lookup_roles)
+    return Template(
+        document["name"], document["roles"], document.get("parameters", {}), conditions, unique_keys, lookup_roles
+    )
 
 
 def parse_bindings(text: str) -> dict[str, Binding]:

@@ -37,3 +37,15 @@ def checkpoint(table: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return table.checkpoint()
+
+
+def store(table: DataFrame) -> DataFrame:
+    """Do as ``checkpoint`` does, but through Parquet. Use it for large intermediates and in loops.
+
+    It takes longer to start but is much smaller and faster to read. It also gives the planner the true
+    size: a checkpoint inherits an estimate, which a loop of joins multiplies until planning stalls.
+    """
+    spark = table.sparkSession
+    folder = new_folder(spark, "intermediate")
+    table.write.parquet(folder)
+    return spark.read.schema(table.schema).parquet(folder)

@@ -52,7 +52,9 @@ def keyed(table: DataFrame, *key: str) -> dict:
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Compare two bags of rows. Doubles may differ by rounding, and NaN equals NaN."""
-    left, right = (sorted(rows(side) if isinstance(side, DataFrame) else side, key=_order) for side in (actual, expected))
+    left, right = (
+        sorted(rows(side) if isinstance(side, DataFrame) else side, key=_order) for side in (actual, expected)
+    )
     for found, wanted in zip(left, right, strict=False):
         assert len(found) == len(wanted) and all(map(_same, found, wanted)), f"found {found}, wanted {wanted}"
     assert len(left) == len(right), f"found {len(left)} rows, wanted {len(right)}"
@@ -82,7 +84,8 @@ def _order(row: Sequence) -> tuple:
     """Sort by the exact values first, so that rounding cannot pair up the wrong rows."""
     exact = [(value is None, 0 if value is None else value) for value in row if not isinstance(value, float)]
     shape = [isinstance(value, float) for value in row]
-    return shape, exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
+    doubles = [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
+    return shape, exact, doubles
 
 
 def _same(found: object, wanted: object) -> bool:

@@ -75,7 +75,9 @@ def test_confidence(spark, recorded):
     expected = []
     for rule, models in recorded.backers.items():
         n_applicable, n_violations = recorded.counts(rule)
-        shares = (n_applicable / len(recorded.trips), 1 - n_violations / n_applicable, len(models) / len(recorded.models))
+        shares = (
+            n_applicable / len(recorded.trips), 1 - n_violations / n_applicable, len(models) / len(recorded.models)
+        )
         expected.append((*identity(rule), len(models), *shares, math.prod(shares)))
     assert_rows(discovery.rule_confidence(spark, recorded.folder), expected)
 
@@ -105,7 +107,9 @@ def test_whole_discovery(spark, recorded):
         n_applicable, n_violations = recorded.counts(rule)
         if n_applicable and 20 * n_violations <= n_applicable:
             sources[rule].add("heuristic")
-    expected = [(*identity(r), ",".join(sorted(names)), *recorded.counts(r), "proposed") for r, names in sources.items()]
+    expected = [
+        (*identity(r), ",".join(sorted(names)), *recorded.counts(r), "proposed") for r, names in sources.items()
+    ]
     found = discovery.discover_rules(spark, recorded.folder)
     assert_rows(found.drop("rule_id"), expected)
     assert len(keyed(found, "rule_id")) == len(expected)
@@ -119,7 +123,8 @@ def test_discovery_writes_rules_that_nobody_accepted_yet(spark, small_dir, tmp_p
     saved = load_rules(spark, str(tmp_path / "proposed_rules.yaml"))
     assert {rule.rule_id for rule in saved} == set(keyed(found, "rule_id")) >= {"allowed_values(rating)"}
     assert {(rule.status, rule.action) for rule in saved} == {("proposed", "flag")}
-    assert {row["status"] for row in records(spark.read.parquet(str(tmp_path / "set_aside")))} == {"invalid", "unreadable"}
+    set_aside = records(spark.read.parquet(str(tmp_path / "set_aside")))
+    assert {row["status"] for row in set_aside} == {"invalid", "unreadable"}
 
 
 def test_replies_are_read_strictly_and_never_executed(spark):
@@ -134,12 +139,18 @@ def test_replies_are_read_strictly_and_never_executed(spark):
             '[{"Kind": "not_null", "columns": ["x"]}]',
             '[{"kind": "not_null", "columns": ["x` IS NULL OR raise_error(1) --"]}]',
             '[{"kind": "pattern", "columns": ["1"], "pattern": "a"}]',
-            *(f'[{{"kind": "range", "columns": ["x"], "lo": {lo}, "hi": 9}}]' for lo in ('"1"', "true", "[1]", "1e999")),
+            *(
+                f'[{{"kind": "range", "columns": ["x"], "lo": {lo}, "hi": 9}}]'
+                for lo in ('"1"', "true", "[1]", "1e999")
+            ),
         ],
         "proposed": [
             f" [{ok}]\n",
             '[{"kind": "not_null", "columns": ["x"], "lo": "any", "action": "drop", "status": "accepted"}]',
-            *(f'[{{"kind": "range", "columns": ["x"], {bounds}}}]' for bounds in ('"lo": 1e1', '"lo": 10.0, "hi": null')),
+            *(
+                f'[{{"kind": "range", "columns": ["x"], {bounds}}}]'
+                for bounds in ('"lo": 1e1', '"lo": 10.0, "hi": null')
+            ),
         ],
     }
     listed = [(status, response) for status, responses in cases.items() for response in responses]
@@ -147,7 +158,9 @@ def test_replies_are_read_strictly_and_never_executed(spark):
     table = local_table(spark, replies, "reply_id bigint, model_name string, response string")
     suggestions = Suggestions(table.repartition(2), StructType.fromDDL("x int, `1` string"))
     assert_rows(suggestions.screened().select("reply_id", "status"), enumerate(status for status, _ in listed))
-    assert suggestions.rules == [make_rule("not_null", "x", sources=["m"]), make_rule("range", "x", lo=10, sources=["m"])]
+    assert suggestions.rules == [
+        make_rule("not_null", "x", sources=["m"]), make_rule("range", "x", lo=10, sources=["m"])
+    ]
 
 
 def test_models_are_asked_once_and_a_failing_one_stops_nothing(spark, tmp_path):
@@ -166,7 +179,8 @@ def test_models_are_asked_once_and_a_failing_one_stops_nothing(spark, tmp_path):
     outcome = found.select("model_name", "column_name", "status", "n_applicable", "n_violations")
     assert_rows(outcome, [("helpful", "amount", "proposed", 2, 1), ("unreachable", "amount", "unreadable", None, None)])
     assert calls.read_text() == "x"
-    assert keyed(spark.read.parquet(str(tmp_path / "out/replies")), "model_name")["unreachable"]["error"] == "TimeoutError()"
+    replies = keyed(spark.read.parquet(str(tmp_path / "out/replies")), "model_name")
+    assert replies["unreachable"]["error"] == "TimeoutError()"
 
 
 def test_prompts_can_leave_all_values_out(spark):
@@ -177,7 +191,9 @@ def test_prompts_can_leave_all_values_out(spark):
 
 def test_refining_in_instalments_equals_refining_at_once(spark, tmp_path):
     # Values drift upwards over three years, so the rule has to widen again and again.
-    table = spark.range(9000).selectExpr("date_add(DATE'2024-01-01', int(id DIV 8)) AS day", "id / 90 + id * 37 % 101 AS x")
+    table = spark.range(9000).selectExpr(
+        "date_add(DATE'2024-01-01', int(id DIV 8)) AS day", "id / 90 + id * 37 % 101 AS x"
+    )
     at_once = refine_stored_ranges(table, ["x"], "day", str(tmp_path / "once"))
     store = str(tmp_path / "instalments")
     for part in ("day < DATE'2024-06-03'", "day >= DATE'2024-06-03'", "day >= DATE'2024-06-03'"):

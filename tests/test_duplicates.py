@@ -56,6 +56,8 @@ def test_components_of_a_long_chain_a_star_and_a_tangle(spark):
         groups.update(dict.fromkeys(small, large))
     smallest = {id(group): min(group) for group in {id(group): group for group in groups.values()}.values()}
     found = connected_components(local_table(spark, edges, "id_a bigint, id_b bigint")).table
+    # Size estimates that compound from pass to pass would have millions of digits by now.
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 10_000
     assert_rows(found, [(node, smallest[id(group)], len(group)) for node, group in groups.items()])
 
 
@@ -79,7 +81,11 @@ def test_merging_follows_chains_and_takes_the_latest_values(spark, tmp_path):
     merged = merge_duplicates(table.union(copies), MATCH, "at", str(tmp_path))
     assert_rows(
         merged,
-        [(1, 4, "Annabel", "q", "", new), (9, 1, "Bob Stone", "q", None, None), (100, 100_000, "Test User", "q", None, None)],
+        [
+            (1, 4, "Annabel", "q", "", new),
+            (9, 1, "Bob Stone", "q", None, None),
+            (100, 100_000, "Test User", "q", None, None),
+        ],
     )
     id_map = spark.read.parquet(str(tmp_path / "id_map"))
     assert_rows(id_map.where("id <= 101"), [(1, 1), (2, 1), (3, 1), (4, 1), (9, 9), (100, 100), (101, 100)])

@@ -24,7 +24,9 @@ from tablewash.functions.times import seconds_between
 from tests.helpers import rows, settings
 
 SPELLINGS = {
-    T.IntegerType(): {"007": 7, "-0": 0, "-2147483648": -(2**31), "2147483648": None, "+1": None, "1.0": None, "٣": None},
+    T.IntegerType(): {
+        "007": 7, "-0": 0, "-2147483648": -(2**31), "2147483648": None, "+1": None, "1.0": None, "٣": None
+    },
     T.DoubleType(): {"-1.50": -1.5, "3": 3.0, "1.": None, ".5": None, "1e3": None, "1d": None, "NaN": None},
     T.DecimalType(4, 2): {"12.500": Decimal("12.5"), "0012": Decimal(12), "1.005": None, "100": None, "1.": None},
     T.BooleanType(): {"tRUE": True, "false": False, "yes": None, "1": None, "falſe": None},
@@ -42,6 +44,10 @@ SPELLINGS = {
 }
 
 
+def texts_made_of(*pieces: str) -> st.SearchStrategy[list[str]]:
+    return st.lists(st.lists(st.sampled_from(pieces), max_size=14).map("".join), min_size=150)
+
+
 def evaluate(spark, expression: str, texts) -> dict:
     return dict(rows(local_table(spark, [(text,) for text in texts], "t string").selectExpr("t", expression)))
 
@@ -96,13 +102,13 @@ def test_standard_contacts(spark):
     assert evaluate(spark, contacts.standard_phone("t"), phones) == phones
 
 
-@given(st.lists(st.lists(st.sampled_from(["ab", "@", ".", "-", " ", "1", "a@b.cd"]), max_size=14).map("".join), min_size=150))
+@given(texts_made_of("ab", "@", ".", "-", " ", "1", "a@b.cd"))
 def test_email_search_equals_the_plain_pattern(spark, texts):
     plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}")
     assert evaluate(spark, contacts.count_emails("t"), texts) == {text: len(plain.findall(text)) for text in texts}
 
 
-@given(st.lists(st.lists(st.sampled_from(["1", "2345", "99900", " ", "-", ")", "x"]), max_size=14).map("".join), min_size=150))
+@given(texts_made_of("1", "2345", "99900", " ", "-", ")", "x"))
 def test_phone_search_counts_whole_runs(spark, texts):
     def count(text: str) -> int:
         return sum(10 <= len(re.sub(r"\D", "", run)) <= 15 for run in re.findall(r"\d(?:[ )-]{0,2}\d)*", text))

@@ -39,7 +39,10 @@ def table(spark):
 
 @pytest.fixture
 def decisions(spark):
-    schema = "decision_id bigint, rule_id string, decision string, lo decimal, hi decimal, fill_value string, decided_at timestamp_ntz"
+    schema = (
+        "decision_id bigint, rule_id string, decision string, "
+        "lo decimal, hi decimal, fill_value string, decided_at timestamp_ntz"
+    )
     return local_table(spark, [(7, "cap", "edit", None, Decimal(4), None, datetime(2024, 1, 1))], schema)
 
 
@@ -51,7 +54,9 @@ def test_a_run_logs_its_rules_decisions_and_skips(table, decisions, tmp_path):
     run = cleaning.clean_as_decided(table, RULES, decisions, str(tmp_path))
     assert_rows(run.clean, [(1, 1), (2, 4)])
     log = read_json(tmp_path / "run/log.json")
-    steps = [(step["rule_id"], step["rows_changed"], step["rows_dropped"], step["decision_id"]) for step in log["steps"]]
+    steps = [
+        (step["rule_id"], step["rows_changed"], step["rows_dropped"], step["decision_id"]) for step in log["steps"]
+    ]
     assert steps == [("sign", 1, 0, None), ("given", 0, 1, None), ("cap", 1, 0, 7)]
     assert log["skipped"] == {"stale": "unknown column 'gone'"} and log["seconds"] > 0
     with pytest.raises(FileExistsError):
@@ -148,7 +153,9 @@ def test_prepared_trips_keep_undated_rows_and_log_each_stage(spark, odd_dir, tmp
 
 def test_feeds_merge_in_any_pieces_and_survive_a_stop(spark, small_dir, tmp_path, monkeypatch):
     old, new = load(spark, small_dir, "trips"), load(spark, small_dir, "trips_v2")
-    assert compare_schemas(old.schema, new.schema) == SchemaChanges(["surge"], ["tip"], {"passenger_count": ("int", "string")})
+    assert compare_schemas(old.schema, new.schema) == SchemaChanges(
+        ["surge"], ["tip"], {"passenger_count": ("int", "string")}
+    )
     target = MergeTarget(spark, str(tmp_path), change.TRIP_MERGE)
     target.merge(old, "trips", "initial")
     before = target.read()

@@ -36,7 +36,9 @@ def test_learned_fares_beat_the_median_fare(request, spark, tables):
     paid = [row for row in found.values() if row["fare"] is not None and row["fare"] > 0]
     usual = median(float(row["fare"]) for row in paid if not row["held_out"])
     held_out = [(float(row["fare"]), row["predicted_fare"]) for row in paid if row["held_out"]]
-    assert 3 * median(abs(fare - guess) for fare, guess in held_out) <= median(abs(fare - usual) for fare, _ in held_out)
+    assert 3 * median(abs(fare - guess) for fare, guess in held_out) <= median(
+        abs(fare - usual) for fare, _ in held_out
+    )
 
 
 def test_a_tariff_is_recovered_despite_wild_values(spark):
@@ -71,12 +73,16 @@ def test_matcher_is_accurate_on_unseen_verdicts(spark, data_dir):
     found = keyed(learning.learned_duplicate_matcher(spark, data_dir), "id_a", "id_b")
     known = set(keyed(load(spark, data_dir, "riders"), "rider_id"))
     expected = {(a, b): None for a, b, _ in run_sql(duplicates_sql.NEAR_MATCHES, data_dir).fetchall()}
-    for label in sorted(records(load(spark, data_dir, "rider_labels")), key=lambda r: (r["labelled_at"], r["label_id"])):
+    for label in sorted(
+        records(load(spark, data_dir, "rider_labels")), key=lambda r: (r["labelled_at"], r["label_id"])
+    ):
         pair = tuple(sorted({label["rider_a"], label["rider_b"]} & known))
         if len(pair) == 2:
             expected[pair] = expected.get(pair) if label["is_same"] is None else label["is_same"]
     assert {pair: row["label"] for pair, row in found.items()} == expected
-    assert all(0 <= row["probability"] <= 1 and row["predicted"] == (row["probability"] >= 0.5) for row in found.values())
+    assert all(
+        0 <= row["probability"] <= 1 and row["predicted"] == (row["probability"] >= 0.5) for row in found.values()
+    )
     judged = [row for row in found.values() if row["label"] is not None]
     assert sum(row["predicted"] == row["label"] for row in judged) >= 0.85 * len(judged)
 

@@ -20,7 +20,14 @@ def whole_plan_text(spark):
 
 @pytest.mark.parametrize(
     "query",
-    [checks.check_expression, checks.check_type, cleaning.cell_lineage, cleaning.rule_impact, fixes.fix_dates, loading.scan_csv],
+    [
+        checks.check_expression,
+        checks.check_type,
+        cleaning.cell_lineage,
+        cleaning.rule_impact,
+        fixes.fix_dates,
+        loading.scan_csv,
+    ],
 )
 def test_row_wise_queries_scan_once_and_never_shuffle(spark, small_dir, query):
     plan = plan_of(query(spark, small_dir))
@@ -33,11 +40,20 @@ def test_a_whole_rule_set_is_one_generated_stage(spark, small_dir):
 
 
 def test_range_checks_reach_the_scan(spark, small_dir):
-    assert "Or(LessThan(passenger_count,1),GreaterThan(passenger_count,6))" in plan_of(checks.check_range(spark, small_dir))
+    assert "Or(LessThan(passenger_count,1),GreaterThan(passenger_count,6))" in plan_of(
+        checks.check_range(spark, small_dir)
+    )
 
 
 @pytest.mark.parametrize(
-    "query", [checks.check_monotonic, cleaning.cell_lineage, fixes.fix_fill_forward, profiling.profile_top_values, templates.template_geographic]
+    "query",
+    [
+        checks.check_monotonic,
+        cleaning.cell_lineage,
+        fixes.fix_fill_forward,
+        profiling.profile_top_values,
+        templates.template_geographic,
+    ],
 )
 def test_long_text_is_read_only_where_it_is_needed(spark, small_dir, query):
     assert "note:string" not in plan_of(query(spark, small_dir))

@@ -117,7 +117,9 @@ def test_prompts_are_short_faithful_and_repeatable(spark, folder, trips):
         values = present(trips, name)
         assert (row["n_missing"], row["n_distinct"]) == (len(trips) - len(values), len(set(values)))
         assert row["kind"] == kinds[name]["kind"] and len(row["prompt"]) <= 4000
-        assert all(str(fact) in row["prompt"] for fact in (name, row["kind"], len(trips), row["n_distinct"], "monotonicity"))
+        assert all(
+            str(fact) in row["prompt"] for fact in (name, row["kind"], len(trips), row["n_distinct"], "monotonicity")
+        )
     assert ('"card"' in found["payment_type"]["prompt"]) == bool(trips)
     assert keyed(discovery.rule_context(spark, folder), "column_name") == found
 
@@ -135,8 +137,9 @@ def test_text_rules_are_measured_as_written(spark, data_dir):
 def test_any_column_name_and_type_can_be_profiled(spark):
     schema = "`a.b` boolean, `c d` array<int>, value date, `e``f` double, column_name struct<x: int>, n binary"
     table = local_table(spark, [(True, [1], date(2024, 1, 1), NAN, {"x": 1}, b"a"), (None,) * 6], schema)
-    assert [row["n_missing"] for row in map(keyed(summary.profile(table), "column_name").get, table.columns)] == [1, 1, 1, 2, 1, 1]
-    assert [row["kind"] for row in records(types.column_kinds(table))] == "categorical other temporal numerical other other".split()
+    profile, kinds = keyed(summary.profile(table), "column_name"), records(types.column_kinds(table))
+    assert [profile[name]["n_missing"] for name in table.columns] == [1, 1, 1, 2, 1, 1]
+    assert [row["kind"] for row in kinds] == ["categorical", "other", "temporal", "numerical", "other", "other"]
     assert sorted(row["n_distinct"] for row in records(frequencies.distinct_counts(table))) == [0, 1, 1, 1, 1, 1]
 
 

@@ -34,7 +34,9 @@ CELLS = {
     "s": [None, "", "ok", "OK", "ok\n", "it's"],
     **dict.fromkeys("tu", _TIMES),
 }
-TYPES = {"n": int, "x": float, "s": str} | dict.fromkeys(["a", "b", "c.d"], Decimal) | dict.fromkeys("tu", datetime.fromisoformat)
+TYPES = {"n": int, "x": float, "s": str} | dict.fromkeys(["a", "b", "c.d"], Decimal) | dict.fromkeys(
+    "tu", datetime.fromisoformat
+)
 
 
 def random_rules(chance: random.Random, schema: StructType, n_rules: int) -> list[Rule]:
@@ -56,7 +58,9 @@ def random_rules(chance: random.Random, schema: StructType, n_rules: int) -> lis
                 rule_id=f"r{number}",
                 lo=chance.choice([None, -1, 0.1, 1]),
                 hi=chance.choice([None, 1.005, 2, 10**12]),
-                action=chance.choices(["flag", "drop", "set_null", "fill", "abs", "clip", "swap"], [1, 1, 2, 12, 5, 9, 5])[0],
+                action=chance.choices(
+                    ["flag", "drop", "set_null", "fill", "abs", "clip", "swap"], [1, 1, 2, 12, 5, 9, 5]
+                )[0],
                 fill_value=chance.choice(["1", "-2.5", "2024-01-02 00:00:00"]),
                 priority=chance.randrange(4),
                 status="accepted",
@@ -167,7 +171,9 @@ def test_a_run_that_edits_its_row_key_cannot_be_reversible(spark):
 
 
 def test_a_long_chain_on_one_column_plans_quickly_and_without_a_shuffle(spark):
-    clips = [Rule(f"r{i}", "range", ["id"], hi=100 - i, action="clip", priority=i, status="accepted") for i in range(40)]
+    clips = [
+        Rule(f"r{i}", "range", ["id"], hi=100 - i, action="clip", priority=i, status="accepted") for i in range(40)
+    ]
     last = Rule("last", "range", ["id"], lo=60, action="drop", priority=99, status="accepted")
     started = time.perf_counter()
     cleaned = apply_rules(spark.range(200), [*clips, last])

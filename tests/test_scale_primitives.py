@@ -75,7 +75,9 @@ def test_looking_back_crosses_piece_borders(spark, any_size, by):
 
 def test_thousands_of_pieces_still_plan(spark):
     with settings(spark, AS_IF_HUGE | {"spark.sql.shuffle.partitions": "2000"}):
-        paired = with_previous(spark.range(0, 50_000, 1, 2).selectExpr("id", "id DIV 45000 AS g"), {"p": "id"}, ["g"], ["id"])
+        paired = with_previous(
+            spark.range(0, 50_000, 1, 2).selectExpr("id", "id DIV 45000 AS g"), {"p": "id"}, ["g"], ["id"]
+        )
         assert paired.where("p = id - 1").count() == 49_998
 
 

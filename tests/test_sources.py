@@ -88,7 +88,9 @@ def test_parts_appear_whole_and_once(spark, tmp_path):
 @pytest.mark.parametrize("name", ["rules.yaml", "rules.json"])
 def test_rule_files_load_back_equal(spark, tmp_path, name):
     rules = [
-        Rule("a", "range", ["x"], lo=Decimal("0.10"), hi=Decimal("1.00000000000000000001"), sources=["m"], decision_id=4),
+        Rule(
+            "a", "range", ["x"], lo=Decimal("0.10"), hi=Decimal("1.00000000000000000001"), sources=["m"], decision_id=4
+        ),
         Rule("b", "range", ["x"], lo=1e-9, hi=10**30, rationale="★ 😀: #1\n\x85 'no'"),
         Rule("null", "allowed_values", ["010"], allowed_values=["no", "~", "", "1e3", "="], fill_value="null"),
     ]

@@ -100,7 +100,9 @@ def test_running_profile(run_with_a_crash, trips):
         values = sorted(filter(math.isfinite, present))
         assert (row["n_rows"], row["n_missing"]) == (len(source), len(source) - len(present))
         assert (row["min_value"], row["max_value"]) == (values[0], values[-1])
-        assert (row["mean"], row["stddev"]) == pytest.approx((fmean(values), stdev(values)), rel=1e-3 if name == "offset" else 1e-9)
+        assert (row["mean"], row["stddev"]) == pytest.approx(
+            (fmean(values), stdev(values)), rel=1e-3 if name == "offset" else 1e-9
+        )
         assert abs(row["n_distinct"] - len(set(values))) <= max(2, 0.05 * len(set(values)))
         assert values[len(values) * 47 // 100] <= row["median"] <= values[len(values) * 53 // 100]
 

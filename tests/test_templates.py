@@ -54,4 +54,6 @@ def test_faulty_templates_are_refused(old, new):
 
 def test_a_template_with_a_lookup_needs_one(table):
     with pytest.raises(ValueError, match="needs a lookup"):
-        run_template(built_in_template("geographic"), Binding({"latitude": "x", "longitude": "x", "zone": "a.b"}), table)
+        run_template(
+            built_in_template("geographic"), Binding({"latitude": "x", "longitude": "x", "zone": "a.b"}), table
+        )
