@@ -6,17 +6,19 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablewash.frames import local_table
-from tablewash.jobs import cleaning, csv_workflow, loading, profiling, rules
+from tablewash.jobs import cleaning, csv_workflow, loading, profiling, rules, templates
 from tablewash.operators.audit import STEP_COUNTS_SCHEMA, preview
 from tablewash.plans.cleaning import CleaningPlan
 from tablewash.session import build_session
 from tablewash.sources.parquet import scan_parquet
 from tablewash.sources.rule_store import load_rules
+from tablewash.templates.engine import BUILT_IN
 
 _SHOWN_ROWS = 100
 
@@ -45,7 +47,7 @@ def _profile(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, given: argparse.Namespace) -> None:
     """Convert CSV files to Parquet under a schema, quarantining bad records."""
-    loading.ingest_csv(spark, given.input, StructType.fromDDL(given.schema), given.output)
+    loading.ingest_csv(spark, given.input, _schema(given), given.output)
 
 
 def _discover(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -71,31 +73,38 @@ def _decide(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 def _validate(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Count each rule's violations, changing nothing."""
-    table = loading.open_dataset(spark, given.input)
+    table = _open(spark, given)
     return rules.write_validation(table, load_rules(spark, given.rules), given.output, given.row_key)
 
 
+def _template(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Check a dataset with a ready-made or custom template."""
+    return templates.check_with_template(_open(spark, given), given.template, given.binding, given.output, given.lookup)
+
+
 def _quarantine(spark: SparkSession, given: argparse.Namespace) -> None:
     """Split a dataset into rows that pass the accepted rules and rows that do not."""
-    rules.quarantine_rows(loading.open_dataset(spark, given.input), load_rules(spark, given.rules), given.output)
+    rules.quarantine_dataset(spark, given.input, load_rules(spark, given.rules), given.output, _schema(given))
 
 
 def _preview(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Show the first rows that the accepted rules would affect, writing nothing."""
-    plan = CleaningPlan(loading.open_dataset(spark, given.input), load_rules(spark, given.rules))
+    stored = load_rules(spark, given.rules)
+    tried = [replace(rule, status="accepted") if rule.rule_id in (given.trying or ()) else rule for rule in stored]
+    plan = CleaningPlan(_open(spark, given), tried)
     return preview(plan, given.row_key, list(plan.changes))
 
 
 def _clean(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Apply the accepted rules; with a row key the run can be rolled back."""
-    run = cleaning.clean_dataset(spark, given.input, given.rules, given.output, given.row_key)
+    run = cleaning.clean_dataset(spark, given.input, given.rules, given.output, given.row_key, _schema(given))
     print(f"run folder: {run.folder}")
     return local_table(spark, run.counts.steps, STEP_COUNTS_SCHEMA)
 
 
 def _clean_csv(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Load, profile, clean and compare a folder of CSV files in one go."""
-    schema, decisions = StructType.fromDDL(given.schema), scan_parquet(spark, given.decisions)
+    schema, decisions = _schema(given), scan_parquet(spark, given.decisions)
     return csv_workflow.clean_csv_folder(
         spark, given.input, schema, load_rules(spark, given.rules), decisions, given.output
     )
@@ -109,15 +118,27 @@ def _rollback(spark: SparkSession, given: argparse.Namespace) -> None:
         cleaning.roll_back(spark, given.input, given.output)
 
 
+def _schema(given: argparse.Namespace) -> StructType | None:
+    return StructType.fromDDL(given.schema) if given.schema else None
+
+
+def _open(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    return loading.open_dataset(spark, given.input, _schema(given))
+
+
 _OPTIONS = {
     "--rules": {"help": "YAML or JSON rule file"},
     "--row-key": {"help": "column that identifies a row"},
-    "--schema": {"help": "columns and types, such as 'id bigint, fare decimal(12,2)'"},
+    "--schema": {"help": "columns and types of CSV input, such as 'id bigint, fare decimal(12,2)'"},
     "--decisions": {"help": "Parquet log of accept, edit and reject decisions"},
     "--replies": {"help": "Parquet table of recorded model replies"},
     "--measures": {"help": "numeric columns that get range rules (default: all)", "nargs": "+"},
     "--texts": {"help": "text columns that get value lists or patterns", "nargs": "+"},
     "--history": {"help": "columns along which measures might only rise", "nargs": 2, "metavar": ("GROUP", "TIME")},
+    "--template": {"help": f"YAML file, or one of {', '.join(BUILT_IN)}"},
+    "--binding": {"help": "YAML file that gives each role its column"},
+    "--lookup": {"help": "the template's second table, such as zones or orders"},
+    "--trying": {"help": "ids of rules to show as if they were accepted", "nargs": "+"},
     "--only": {"help": "ids of the rules to withdraw", "nargs": "+"},
 }
 
@@ -140,10 +161,11 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest", _ingest, ["--schema"])
     add("discover", _discover, optional=["--replies", "--measures", "--texts", "--history", "--row-key"])
     add("decide", _decide, ["--decisions"])
-    add("validate", _validate, ["--rules"], ["--row-key"])
-    add("quarantine", _quarantine, ["--rules"])
-    add("preview", _preview, ["--rules", "--row-key"])
-    add("clean", _clean, ["--rules"], ["--row-key"])
+    add("validate", _validate, ["--rules"], ["--row-key", "--schema"])
+    add("template", _template, ["--template", "--binding"], ["--lookup", "--schema"])
+    add("quarantine", _quarantine, ["--rules"], ["--schema"])
+    add("preview", _preview, ["--rules", "--row-key"], ["--trying", "--schema"])
+    add("clean", _clean, ["--rules"], ["--row-key", "--schema"])
     add("clean-csv", _clean_csv, ["--schema", "--rules", "--decisions"])
     add("rollback", _rollback, optional=["--only"])
     return parser

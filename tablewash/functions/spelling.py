@@ -68,10 +68,10 @@ def spelled_date(text: Sql, formats: Sequence[str] = DATE_FORMATS) -> Sql:
 
 def spelled_type(text: Sql) -> Sql:
     """Name the first of ``INFERRED_TYPES`` that ``text`` spells, else ``string``; ``missing`` for null."""
-    branches = " ".join(
-        f"WHEN {spelled(text, data_type)} IS NOT NULL THEN {literal(name)}"
-        for name, data_type in INFERRED_TYPES.items()
-    )
+    tests = {name: f"{spelled(text, data_type)} IS NOT NULL" for name, data_type in INFERRED_TYPES.items()}
+    # Any text of a double's form is one, so its costly parsing can be spared.
+    tests["double"] = matches(text, _form(T.DoubleType()))
+    branches = " ".join(f"WHEN {test} THEN {literal(name)}" for name, test in tests.items())
     return f"CASE WHEN {text} IS NULL THEN 'missing' {branches} ELSE 'string' END"
 
 

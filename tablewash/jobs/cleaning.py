@@ -84,11 +84,21 @@ def clean_table(
     return run
 
 
-def clean_dataset(spark: SparkSession, path: str, rule_file: str, output: str, row_key: str | None = None) -> Run:
-    """Clean a CSV or Parquet path with a YAML or JSON rule file, into ``<output>/<run id>``."""
+def clean_dataset(
+    spark: SparkSession,
+    path: str,
+    rule_file: str,
+    output: str,
+    row_key: str | None = None,
+    csv_schema: StructType | None = None,
+) -> Run:
+    """Clean a CSV or Parquet path with a YAML or JSON rule file, into ``<output>/<run id>``.
+
+    CSV records that do not load whole are kept in ``<output>/quarantine``; see ``open_dataset``.
+    """
     files.require_unused(spark, output)
     rules = load_rules(spark, rule_file)
-    table = open_dataset(spark, path, quarantine=f"{output}/quarantine")
+    table = open_dataset(spark, path, csv_schema, quarantine=f"{output}/quarantine")
     run_id = new_run_id()
     return clean_table(table, rules, f"{output}/{run_id}", row_key=row_key, run_id=run_id)
 

@@ -16,7 +16,7 @@ from tablewash.operators.discovery.scoring import trial
 from tablewash.operators.profiling.comparison import anomalies_removed
 from tablewash.operators.review import apply_decisions
 from tablewash.plans.rules import Rule, with_status
-from tablewash.plans.usability import usable_row_rules
+from tablewash.plans.usability import unusable_rules, usable_row_rules
 from tablewash.sources import files
 from tablewash.sources.csv import scan_csv
 from tablewash.sources.parquet import export_counted
@@ -52,7 +52,8 @@ def clean_csv_folder(
     loaded, n_loaded = export_counted(records.typed(), f"{output}/loaded")
     before = write_profile(loaded, f"{output}/profile_before")
 
-    confirmed = usable_row_rules(with_status(apply_decisions(rules, decisions).rules, "accepted"), schema)
+    accepted = with_status(apply_decisions(rules, decisions).rules, "accepted")
+    confirmed = usable_row_rules(accepted, schema)
     save_rules(spark, confirmed, f"{output}/confirmed_rules.yaml")
     sample = loaded.sample(fraction=_TRIAL_ROWS / max(n_loaded, _TRIAL_ROWS), seed=0)
     failed = _try_rules(sample, confirmed, f"{output}/trial.json")
@@ -68,6 +69,7 @@ def clean_csv_folder(
         "n_malformed": n_malformed,
         "n_loaded": n_loaded,
         "n_clean": run.counts.rows_out,
+        "skipped_rules": unusable_rules(accepted, schema),
         "anomalies_removed": [row.asDict() for row in anomalies],
     }
     files.write_json(spark, f"{output}/report.json", report)

@@ -14,6 +14,7 @@ from tablewash.operators.profiling.types import infer_types, inferred_conversion
 from tablewash.sources import files
 from tablewash.sources.csv import scan_csv
 from tablewash.sources.parquet import export_counted, is_parquet, scan_parquet
+from tablewash.workspace import store
 
 _log = logging.getLogger(__name__)
 
@@ -25,21 +26,26 @@ class Ingested(NamedTuple):
     quarantined: DataFrame
 
 
-def open_dataset(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+def open_dataset(
+    spark: SparkSession, path: str, csv_schema: StructType | None = None, quarantine: str | None = None
+) -> DataFrame:
     """Read a Parquet or CSV path as a typed table, telling the two apart by content.
 
-    CSV columns get their inferred types, and a stray cell that does not fit becomes null. Malformed records
-    cannot be rows at all. Both sorts of record are written unchanged to ``quarantine``, if that is given.
+    CSV columns get the types of ``csv_schema``, or else inferred ones; declare them for money and for codes
+    with leading zeros. A cell that does not fit becomes null, and a malformed record cannot be a row at
+    all. Both sorts of record are written unchanged to ``quarantine``, if that is given. As jobs read their
+    input more than once, CSV is converted to Parquet in the shared folder.
     """
     if is_parquet(spark, path):
         return scan_parquet(spark, path)
-    records = scan_csv(spark, path)
-    text = records.as_text()
-    typed = fix_types(text, inferred_conversions(infer_types(text)))
+    records = scan_csv(spark, path, csv_schema)
+    if csv_schema is None:
+        text = records.as_text()
+        records = records.with_schema(fix_types(text, inferred_conversions(infer_types(text))).schema)
     if quarantine:
-        _, n_rejected = export_counted(records.with_schema(typed.schema).rejects(), quarantine)
+        _, n_rejected = export_counted(records.rejects(), quarantine)
         _log.info("%d records of %s did not load whole; see %s", n_rejected, path, quarantine)
-    return typed
+    return store(records.typed())
 
 
 def ingest_csv(

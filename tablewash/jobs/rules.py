@@ -124,9 +124,15 @@ def write_validation(table: DataFrame, rules: Sequence[Rule], output: str, row_k
     return export_parquet(validate(table, rules, row_key), f"{output}/report")
 
 
-def quarantine_rows(table: DataFrame, rules: Sequence[Rule], output: str) -> DataFrame:
-    """Split a table by the accepted row rules into ``passing/`` and ``quarantine/``, and return the latter."""
-    files.require_unused(table.sparkSession, output)
+def quarantine_dataset(
+    spark: SparkSession, path: str, rules: Sequence[Rule], output: str, csv_schema: StructType | None = None
+) -> DataFrame:
+    """Split a dataset by the accepted row rules into ``passing/`` and ``quarantine/``, and return the latter.
+
+    CSV records that do not load whole are kept in ``unreadable/``.
+    """
+    files.require_unused(spark, output)
+    table = open_dataset(spark, path, csv_schema, quarantine=f"{output}/unreadable")
     passing, failing = split_by_rules(table, usable_row_rules(with_status(rules, "accepted"), table.schema))
     quarantined = export_parquet(failing, f"{output}/quarantine")
     export_parquet(passing, f"{output}/passing")

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tablewash.frames import local_table, only_row, with_columns
+from tablewash.frames import local_table, only_row, pick, stack, with_columns
 from tablewash.functions.spelling import spelled
 from tablewash.functions.sql import Sql, any_of, array, count_where, literal, quote, struct
 from tablewash.functions.values import is_scalar, is_text
 from tablewash.operators.duplicates.exact import keep_latest
 from tablewash.operators.fixes.formats import fix_types
+from tablewash.operators.skew import lookup_join, measure
 from tablewash.operators.validation import gather_evidence
 from tablewash.plans.rules import Rule
 from tablewash.plans.usability import usable_rules
@@ -100,22 +101,31 @@ def upsert(stored: DataFrame, feed: DataFrame, source: str, policy: MergePolicy)
     merged again or in any order. Columns that the feed adds are null for stored winners, and columns
     that it lacks always keep their stored value.
     """
-    incoming = latest_records(align(feed, stored.schema), source, policy)
+    aligned = align(feed, stored.schema)
+    incoming = latest_records(aligned, source, policy)
+    keys = measure(pick(aligned, [policy.key]))
+    if not keys.fits_broadcast:
+        return _pick_winners(stored, incoming, policy)
+    # A small feed touches few records, so the others need not be shuffled.
+    touched, untouched = (lookup_join(stored, keys, [policy.key], how) for how in ("semi", "anti"))
+    return stack([_pick_winners(touched, incoming, policy), untouched])
 
-    def precedence(side: str) -> Sql:
-        rank = f"array_position({array(map(literal, policy.sources))}, {side}.{SOURCE})"
-        return struct({"time": f"{side}.{quote(policy.time)}", "rank": rank, "row": f"{side}.{quote(policy.row_key)}"})
 
-    key = quote(policy.key)
-    feed_wins = f"stored.{key} IS NULL OR (feed.{key} IS NOT NULL AND {precedence('feed')} > {precedence('stored')})"
+def _pick_winners(stored: DataFrame, incoming: DataFrame, policy: MergePolicy) -> DataFrame:
+    def precedence(side: str) -> Sql:
+        time, row = (f"{side}.{quote(name)}" for name in (policy.time, policy.row_key))
+        source_rank = f"array_position({array(map(literal, policy.sources))}, {side}.{SOURCE})"
+        return struct({"exists": f"{side}.{SOURCE} IS NOT NULL", "time": time, "source": source_rank, "row": row})
 
     def merged(name: str) -> Sql:
         kept = f"stored.{quote(name)}" if name in stored.columns else "NULL"
         return f"IF(_feed_wins, feed.{quote(name)}, {kept})" if name in incoming.columns else kept
 
+    same_key = F.expr(f"stored.{quote(policy.key)} = feed.{quote(policy.key)}")
+    paired = stored.alias("stored").join(incoming.alias("feed"), same_key, "full")
+    judged = with_columns(paired, {"_feed_wins": f"{precedence('feed')} > {precedence('stored')}"})
     names = [*dict.fromkeys(name for name in (*stored.columns, *incoming.columns) if name != SOURCE), SOURCE]
-    paired = stored.alias("stored").join(incoming.alias("feed"), F.expr(f"stored.{key} = feed.{key}"), "full")
-    return with_columns(paired, {"_feed_wins": feed_wins}).selectExpr(*(f"{merged(n)} AS {quote(n)}" for n in names))
+    return judged.selectExpr(*(f"{merged(name)} AS {quote(name)}" for name in names))
 
 
 def _conversions(given: StructType, wanted: StructType) -> dict[str, DataType]:

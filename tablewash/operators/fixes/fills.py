@@ -28,9 +28,9 @@ def fill_from_group(table: DataFrame, statistics: Mapping[str, str], by: Sequenc
         raise ValueError("a column cannot be filled from groups that it defines itself")
     filled = table
     for field in fields_of(table, statistics):
-        compute = _STATISTICS[statistics[field.name]]
-        fills = materialize(compute(_in_both_scopes(table, field, by), ["_whole", *by]))
-        filled = _fill_column(filled, field, fills, by)
+        values = _in_both_scopes(table, field, by)
+        fills = materialize(_STATISTICS[statistics[field.name]](values, values.columns[:-1]))
+        filled = _fill_column(filled, field, fills.renamed("_whole", *by, "_fill"), by)
     return filled
 
 
@@ -58,7 +58,7 @@ def _in_both_scopes(table: DataFrame, field: StructField, by: Sequence[str]) ->
     scoped = table.where(f"{finite(field)} IS NOT NULL").selectExpr(
         "*", f"explode(IF({grouped}, array(true, false), array(true))) AS _whole"
     )
-    group = (f"IF(_whole, NULL, {quote(name)}) AS {quote(name)}" for name in by)
+    group = (f"IF(_whole, NULL, {quote(name)}) AS _group{number}" for number, name in enumerate(by))
     return scoped.selectExpr("_whole", *group, f"{quote(field.name)} AS value")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,17 @@ from tablewash.plans.rules import Rule
 from tablewash.plans.usability import require_usable
 
 
+@dataclass(frozen=True)
+class AlertPolicy:
+    """Alert on windows with at least ``min_rows`` rows, of which over ``max_share`` break any of ``faults``."""
+
+    faults: Sequence[Rule]
+    length: str = "24 hours"
+    slide: str = "6 hours"
+    min_rows: int = 20
+    max_share: float = 0.1
+
+
 def breaks_any(rules: Sequence[Rule], schema: StructType) -> Sql:
     """Hold on the rows that break at least one of the row rules. Never null."""
     require_usable(rules, schema)
@@ -42,26 +54,12 @@ def daily_violations(table: DataFrame, rules: Sequence[Rule], time: str) -> Data
     return counts if rules else counts.where("rule_id != ''")
 
 
-def sliding_alerts(
-    table: DataFrame,
-    faults: Sequence[Rule],
-    time: str,
-    by: Sequence[str],
-    *,
-    length: str = "24 hours",
-    slide: str = "6 hours",
-    min_rows: int = 20,
-    max_share: float = 0.1,
-) -> DataFrame:
-    """Count the rows that break any of ``faults`` per sliding window of ``time`` and group.
-
-    ``alert`` is true where a window has at least ``min_rows`` rows and more than ``max_share`` of them
-    are faulty. Returns ``window_start``, ``by``, ``n_rows``, ``n_faulty`` and ``alert``.
-    """
-    counts = table.groupBy(F.window(quote(time), length, slide), *map(quote, by)).agg(
-        F.expr("count(*) AS n_rows"), F.expr(f"count_if({breaks_any(faults, table.schema)}) AS n_faulty")
+def sliding_alerts(table: DataFrame, policy: AlertPolicy, time: str, by: Sequence[str]) -> DataFrame:
+    """Return ``window_start``, ``by``, ``n_rows``, ``n_faulty`` and ``alert`` per sliding window and group."""
+    counts = table.groupBy(F.window(quote(time), policy.length, policy.slide), *map(quote, by)).agg(
+        F.expr("count(*) AS n_rows"), F.expr(f"{count_where(breaks_any(policy.faults, table.schema))} AS n_faulty")
     )
-    alert = f"n_rows >= {min_rows} AND NOT {at_most_share('n_faulty', 'n_rows', max_share)}"
+    alert = f"n_rows >= {policy.min_rows} AND NOT {at_most_share('n_faulty', 'n_rows', policy.max_share)}"
     return counts.selectExpr("window.start AS window_start", *map(quote, by), "n_rows", "n_faulty", f"{alert} AS alert")
 
 

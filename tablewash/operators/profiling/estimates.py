@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tablewash.frames import aggregate, fields_of, local_table, pick, with_columns
 from tablewash.functions.sql import array, literal, quote
-from tablewash.functions.times import month_name
+from tablewash.functions.times import day_of, month_name
 from tablewash.functions.values import HLL_PRECISION, finite_double, is_scalar, missing, present, value_hash
 from tablewash.operators.ranks import rank_at, values_at_ranks
 from tablewash.operators.reshape import melt, summarize
@@ -25,12 +25,12 @@ def approximate_distinct(table: DataFrame, time: str) -> DataFrame:
 
     The monthly sketches are merged for ``all``, so the table is read once. ``n_present`` is exact.
     """
-    figures = {}
-    for field in table.schema:
-        value = present(field) if is_scalar(field) else f"string({quote(field.name)})"
-        sketch = f"hll_sketch_agg({value_hash(value)}, {HLL_PRECISION})"
-        figures[field.name] = {"n": f"count({value})", "sketch": sketch}
-    monthly = summarize(with_columns(table, {"_month": f"trunc(date({quote(time)}), 'MONTH')"}), figures, by=["_month"])
+    inputs, figures = {"_month": f"trunc({day_of(quote(time))}, 'MONTH')"}, {}
+    for number, field in enumerate(table.schema):
+        name = f"_hash{number}"
+        inputs[name] = value_hash(present(field) if is_scalar(field) else f"string({quote(field.name)})")
+        figures[field.name] = {"n": f"count({name})", "sketch": f"hll_sketch_agg({name}, {HLL_PRECISION})"}
+    monthly = summarize(with_columns(table, inputs), figures, by=["_month"])
     periods = monthly.selectExpr(
         "column_name", "n", "sketch", f"explode(array({month_name('_month')}, 'all')) AS period"
     )

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType
 
-from tablewash.frames import aggregate, fields_of
-from tablewash.functions.sql import count_where, literal, quote, rows_of
-from tablewash.functions.values import finite_double, none_missing, present
+from tablewash.frames import aggregate, collect_small, fields_of
+from tablewash.functions.sql import count_where, literal, quote, rows_of, typed_literal
+from tablewash.functions.values import finite, finite_double, none_missing, present
 from tablewash.operators.ranks import QUARTILES, column_ranks
 from tablewash.operators.reshape import summarize
 from tablewash.operators.skew import lookup_join, materialize
@@ -25,18 +26,15 @@ def count_outliers(table: DataFrame, columns: Sequence[str], reach: float = 1.5)
     The quartiles are exact. Infinities do not shape the fences but do count as outliers.
     """
     quartiles = column_ranks(table, columns, QUARTILES)
-    figures = {}
-    for field in fields_of(table, columns):
-        found = quartiles.get(field.name)
-        lo, hi = map(literal, fences(found.q1, found.q3, reach)) if found else ["double(NULL)"] * 2
-        figures[field.name] = {
-            "n": literal(found.n if found else 0),
-            "lo": lo,
-            "hi": hi,
-            "n_low": count_where(f"{present(field)} < {lo}"),
-            "n_high": count_where(f"{present(field)} > {hi}"),
-        }
-    return summarize(table, figures)
+    return _count_beyond(table, columns, {name: fences(row.q1, row.q3, reach) for name, row in quartiles.items()})
+
+
+def count_deviants(table: DataFrame, columns: Sequence[str], reach: float = 3.0) -> DataFrame:
+    """Do as ``count_outliers`` does, with bounds ``reach`` sample standard deviations from the mean."""
+    values = {field.name: finite_double(field) for field in fields_of(table, columns)}
+    moments = summarize(table, {name: {"mean": f"avg({x})", "sd": f"stddev_samp({x})"} for name, x in values.items()})
+    spans = {name: (mean - reach * sd, mean + reach * sd) for name, mean, sd in collect_small(moments.dropna())}
+    return _count_beyond(table, columns, spans)
 
 
 def group_outliers(
@@ -60,3 +58,17 @@ def group_outliers(
     scored = lookup_join(rows, materialize(aggregate(rows, by, *moments)), by, "inner").selectExpr("*", scores)
     unusual = scored.where(f"abs(z_score) > {literal(float(max_z))} AND NOT isnan(z_score)")
     return unusual.selectExpr(quote(row_key), "column_name", *map(quote, by), "value", "z_score")
+
+
+def _count_beyond(table: DataFrame, columns: Sequence[str], spans: Mapping[str, tuple[float, float]]) -> DataFrame:
+    figures = {}
+    for field in fields_of(table, columns):
+        lo, hi = (typed_literal(bound, DoubleType()) for bound in spans.get(field.name, (None, None)))
+        figures[field.name] = {
+            "n": f"count({finite(field)})",
+            "lo": lo,
+            "hi": hi,
+            "n_low": count_where(f"{present(field)} < {lo}"),
+            "n_high": count_where(f"{present(field)} > {hi}"),
+        }
+    return summarize(table, figures)

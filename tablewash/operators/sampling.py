@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField
 
 from tablewash.frames import aggregate, fields_of, only_row, pick, with_columns
 from tablewash.functions.draws import DEFAULT_SEED, draw
-from tablewash.functions.sql import Sql, count_true, is_among, literal, quote, struct
+from tablewash.functions.sql import Sql, count_true, is_among, literal, quote
 from tablewash.functions.text import shape
 from tablewash.functions.values import finite_double, missing
 from tablewash.operators.profiling.frequencies import common_patterns
@@ -86,8 +86,7 @@ def sample_rare(
     """
     groups = [_group("missing", "", _gap_code(table.schema), 1)]
     if strata:
-        stratum = f"to_json({struct({name: f'string({quote(name)})' for name in strata})})"
-        groups.append(_group("stratum", "", stratum, 1))
+        groups.append(_group("stratum", "", _stratum_code(strata), 1))
     if numbers:
         groups += _number_groups(table, numbers, per_reason)
     if texts:
@@ -149,6 +148,13 @@ def _group(reason: str, column: str, group: Sql, quota: int) -> dict[str, Sql]:
     return {"_reason": literal(reason), "_column": literal(column), "_group": group, "_quota": str(quota)}
 
 
+def _stratum_code(strata: Sequence[str]) -> Sql:
+    """Encode a row's stratum as text. Each part carries its length, so that no two strata share a code."""
+    texts = (f"string({quote(name)})" for name in strata)
+    parts = (f"coalesce(concat(string(length({text})), ':', {text}), '-')" for text in texts)
+    return f"concat({', '.join(parts)})"
+
+
 def _gap_code(fields: Iterable[StructField]) -> Sql:
     """Encode a row's set of missing columns as bits, which sort faster than names; null for a complete row."""
     words = [

@@ -80,6 +80,8 @@ def lookup_join(
     tasks and only their lookup rows are replicated. A stream cannot be sampled for hot keys, but its chunks
     are bounded anyway.
     """
+    if not on:
+        raise ValueError("a lookup needs at least one key column")
     if lookup.fits_broadcast:
         return join_on(rows, F.broadcast(lookup.table), on, how, match_nulls=match_nulls)
     hot = None if rows.isStreaming else _hot_keys(rows, on)

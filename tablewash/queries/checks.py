@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, IntegerType
 
 from tablewash.functions.times import seconds_between
-from tablewash.jobs.rules import quarantine_rows, write_validation
+from tablewash.jobs.rules import quarantine_dataset, write_validation
 from tablewash.operators import checks
 from tablewash.operators.checks import Condition
-from tablewash.queries.tables import PAYMENT_TYPES, ROW_KEY, load, stored_rules
+from tablewash.queries.tables import PAYMENT_TYPES, ROW_KEY, load, stored_rules, table_path
 from tablewash.workspace import new_folder
 
 TRIP_CONDITIONS = (
@@ -32,7 +32,8 @@ def validate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split trips into those that pass the accepted checks and a quarantine, which is returned."""
-    return quarantine_rows(load(spark, data_dir, "trips"), stored_rules(spark, data_dir), new_folder(spark, "split"))
+    path, rules = table_path(data_dir, "trips"), stored_rules(spark, data_dir)
+    return quarantine_dataset(spark, path, rules, new_folder(spark, "split"))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

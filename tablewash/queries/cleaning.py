@@ -12,7 +12,7 @@ from tablewash.plans.cleaning import CleaningPlan, apply_rules
 from tablewash.plans.rules import with_status
 from tablewash.queries.tables import MEASURES, ROW_KEY, load, stored_rules, table_path
 from tablewash.sources.rule_store import save_rules
-from tablewash.workspace import new_folder
+from tablewash.workspace import new_folder, shared_folder
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +45,9 @@ def rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted rules in run order with the rows that each met, changed and dropped, as stored."""
+    """The accepted rules in run order with the rows that each met, changed and dropped, added to the audit table."""
     steps = audit.count_steps(_plan(spark, data_dir), ROW_KEY)
-    return cleaning.append_audit(spark, new_folder(spark, "audit"), cleaning.new_run_id(), steps)
+    return cleaning.append_audit(spark, f"{shared_folder(spark)}/cleaning-audit", cleaning.new_run_id(), steps)
 
 
 def change_log(spark: SparkSession, data_dir: str) -> DataFrame:

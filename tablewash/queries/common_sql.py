@@ -6,7 +6,7 @@ by hand, so that a mistake in reading or ordering rules shows up as a difference
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from tablewash.queries.tables import FLEET_CSV_COLUMNS
@@ -239,16 +239,16 @@ CSV_MISFIT = "CASE {} END".format(
 )
 
 
-def inferred_types(table: str, columns: Iterable[str]) -> str:
+def inferred_types(table: str, columns: Collection[str]) -> str:
     """Select each text column's counts, inferred type, share and numeric extremes."""
     types = {"bigint": "bigint", "double": "double", "boolean": "boolean", "date": "date", "timestamp": "timestamp_ntz"}
-    cells = union_all(f"SELECT '{name}' AS column_name, {name} AS v FROM {table}" for name in columns)
+    cells = union_all(f"SELECT '{name}' AS column_name, {name} AS v, true AS is_cell FROM {table}" for name in columns)
     options = union_all(
-        f"""SELECT column_name, {place} AS place, count(*) AS n_rows, count(*) - count(v) AS n_missing,
+        f"""SELECT column_name, {place} AS place, count(is_cell) AS n_rows, n_rows - count(v) AS n_missing,
             '{name}' AS inferred_type, count({spelled("v", data_type)}) / nullif(count(v), 0) AS share,
             min({spelled("v", data_type) if place < 2 else "NULL"})::DOUBLE AS min_number,
             max({spelled("v", data_type) if place < 2 else "NULL"})::DOUBLE AS max_number
-        FROM cells GROUP BY column_name"""
+        FROM unnest({list(columns)}) AS names(column_name) LEFT JOIN cells USING (column_name) GROUP BY column_name"""
         for place, (name, data_type) in enumerate((types | {"string": "string"}).items())
     )
     return f"""(WITH cells AS MATERIALIZED ({cells})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from tablewash.plans.usability import usable_row_rules
 from tablewash.sources import files
 from tablewash.streaming.chunks import CHUNK, ChunkJob, Feed
 
+_log = logging.getLogger(__name__)
+
 
 class ChunkCleaner(ChunkJob):
     """Applies the accepted row rules to every chunk, so the output equals that of one batch run."""
@@ -47,6 +50,7 @@ class ChunkCleaner(ChunkJob):
         }
         files.write_json(self._spark, f"{staged}/_log.json", entry)
         self._parts.publish(number, staged)
+        _log.info("chunk %d kept %d of %d rows", number, counts.rows_out, counts.rows_in)
 
 
 class ChunkDeduplicator(ChunkJob):

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewash.frames import aggregate
-from tablewash.functions.sql import quote
-from tablewash.operators.monitoring import daily_violations, sliding_alerts
+from tablewash.frames import aggregate, with_columns
+from tablewash.functions.sql import literal, quote
+from tablewash.operators.monitoring import AlertPolicy, daily_violations, sliding_alerts
+from tablewash.operators.skew import lookup_join, measure
 from tablewash.plans.rules import Rule, with_status
 from tablewash.plans.usability import usable_row_rules
 from tablewash.streaming.chunks import CHUNK, ChunkJob, Feed
 
+UNKNOWN_GROUP = "(unknown)"
+# Rows are counted before the shuffle, so these partitions only add up a few totals per window.
+_STATE_PARTITIONS = 4
+
 
 class _RevisedCounts(ChunkJob):
     """A streaming aggregate whose stored table gets, per chunk, the new totals of the keys that it touched.
@@ -23,8 +28,8 @@ class _RevisedCounts(ChunkJob):
 
     _output_mode = "update"
 
-    def __init__(self, feed: Feed, folder: str, counts: DataFrame, key: Sequence[str]) -> None:
-        super().__init__(counts.sparkSession, feed, folder)
+    def __init__(self, spark: SparkSession, feed: Feed, folder: str, counts: DataFrame, key: Sequence[str]) -> None:
+        super().__init__(spark, feed, folder)
         self._counts = counts
         self._key = list(key)
 
@@ -52,27 +57,33 @@ class DailyMonitor(_RevisedCounts):
 
     def __init__(self, spark: SparkSession, feed: Feed, folder: str, rules: Sequence[Rule], time: str) -> None:
         watched = usable_row_rules(with_status(rules, "accepted"), feed.schema)
-        super().__init__(feed, folder, daily_violations(feed.open(spark), watched, time), ["window_start", "rule_id"])
+        counts = daily_violations(feed.open(_small_state_session(spark)), watched, time)
+        super().__init__(spark, feed, folder, counts, ["window_start", "rule_id"])
         self._freeze(watched)
 
 
 class AlertMonitor(_RevisedCounts):
-    """The share of faulty rows per sliding window and group; see ``sliding_alerts`` for ``settings``.
+    """The share of faulty rows per sliding window of ``time`` and group; see ``sliding_alerts``.
 
-    ``prepare`` may add columns to the stream first, such as a group from a lookup table.
+    ``groups`` has two columns: a key of the feed, once each, and its group, such as a zone and its
+    district. Rows whose key is null or not listed count under ``UNKNOWN_GROUP``.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        feed: Feed,
-        folder: str,
-        faults: Sequence[Rule],
-        time: str,
-        by: Sequence[str],
-        prepare: Callable[[DataFrame], DataFrame] | None = None,
-        **settings: object,
+        self, spark: SparkSession, feed: Feed, folder: str, policy: AlertPolicy, time: str, groups: DataFrame
     ) -> None:
-        rows = prepare(feed.open(spark)) if prepare else feed.open(spark)
-        super().__init__(feed, folder, sliding_alerts(rows, faults, time, by, **settings), ["window_start", *by])
-        self._freeze(faults)
+        key, group = groups.columns
+        listed = lookup_join(feed.open(_small_state_session(spark)), measure(groups), [key])
+        grouped = with_columns(listed, {group: f"coalesce({quote(group)}, {literal(UNKNOWN_GROUP)})"})
+        super().__init__(spark, feed, folder, sliding_alerts(grouped, policy, time, [group]), ["window_start", group])
+        self._freeze(policy.faults)
+
+
+def _small_state_session(spark: SparkSession) -> SparkSession:
+    """Copy a session with few shuffle partitions, as each would keep its own state files for every chunk."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
+    return session

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewash.frames import fields_of, local_table
+from tablewash.frames import fields_of, local_table, with_columns
 from tablewash.functions.sql import count_where
 from tablewash.functions.values import HLL_PRECISION, finite, finite_double, missing, value_hash
 from tablewash.operators.reshape import summarize
@@ -18,9 +18,10 @@ _KLL_SIZE = 800
 
 def profile_state(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Summarize numeric columns in one mergeable row each, of bounded size: counts, moments and sketches."""
-    figures = {}
-    for field in fields_of(table, columns):
-        value = finite_double(field)
+    inputs, figures = {}, {}
+    for number, field in enumerate(fields_of(table, columns)):
+        value, hashed = f"_value{number}", f"_hash{number}"
+        inputs |= {value: finite_double(field), hashed: value_hash(finite(field))}
         figures[field.name] = {
             "n_rows": "count(*)",
             "n_missing": count_where(missing(field)),
@@ -29,10 +30,10 @@ def profile_state(table: DataFrame, columns: Sequence[str]) -> DataFrame:
             "max_value": f"max({value})",
             "mean": f"avg({value})",
             "squared_deviations": f"coalesce(var_pop({value}) * count({value}), 0)",
-            "distinct_sketch": f"hll_sketch_agg({value_hash(finite(field))}, {HLL_PRECISION})",
+            "distinct_sketch": f"hll_sketch_agg({hashed}, {HLL_PRECISION})",
             "rank_sketch": f"kll_sketch_agg_double({value}, {_KLL_SIZE})",
         }
-    return summarize(table, figures)
+    return summarize(with_columns(table, inputs), figures)
 
 
 def merge_states(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -40,7 +41,8 @@ def merge_states(first: DataFrame, second: DataFrame) -> DataFrame:
     share = "try_divide(b.n_finite, a.n_finite + b.n_finite)"
     gap = "(b.mean - a.mean)"
     between = f"coalesce({gap} * {gap} * a.n_finite * {share}, 0)"
-    return first.alias("a").join(second.alias("b"), "column_name").selectExpr(
+    paired = first.alias("a").join(second.alias("b"), "column_name")
+    return paired.selectExpr(
         "column_name",
         *(f"a.{count} + b.{count} AS {count}" for count in ("n_rows", "n_missing", "n_finite")),
         "least(a.min_value, b.min_value) AS min_value",

@@ -71,9 +71,14 @@ def parse_template(text: str) -> Template:
     )
 
 
+def parse_binding(text: str) -> Binding:
+    """Read YAML with the fields of a ``Binding``."""
+    return _binding(yaml.safe_load(text))
+
+
 def parse_bindings(text: str) -> dict[str, Binding]:
     """Read YAML that maps each table's name to the fields of its ``Binding``."""
-    return {table_name: Binding(**binding) for table_name, binding in yaml.safe_load(text).items()}
+    return {table_name: _binding(document) for table_name, document in yaml.safe_load(text).items()}
 
 
 def built_in_template(name: str) -> Template:
@@ -108,6 +113,13 @@ def run_template(template: Template, binding: Binding, table: DataFrame, lookup:
     return add_up([summarize(enriched, figures, "check_name"), *repeats], "check_name")
 
 
+def _binding(document: object) -> Binding:
+    try:
+        return Binding(**document)
+    except TypeError:
+        raise ValueError(f"a binding has roles and optionally parameters and lookup_roles, not {document}") from None
+
+
 def _tally(applies: Sql, n_violations: Sql) -> dict[str, Sql]:
     return {"n_rows": "count(*)", "n_applicable": count_where(applies), "n_violations": n_violations}
 

@@ -43,3 +43,20 @@ def test_mistakes_end_with_a_message(run, tmp_path, capsys):
     assert run("profile", tmp_path / "absent", tmp_path / "out") == 1
     assert run("profile", tmp_path / "taken", tmp_path) == 1
     assert "already holds data" in capsys.readouterr().err
+
+
+def test_declared_csv_types_reach_templates_and_quarantine(spark, run, tmp_path):
+    # Made-up bookings; the last line is deliberately cut.
+    data = tmp_path / "in.csv"
+    data.write_text("code,net,tax,gross\n007,0.10,0.20,0.30\n008,1,1,3\n009,1\n")
+    schema = ("--schema", "code string, net decimal(9,2), tax decimal(9,2), gross decimal(9,2)")
+    binding, rules = tmp_path / "binding.yaml", tmp_path / "rules.yaml"
+    binding.write_text("roles: {entry: code, net: net, tax: tax, gross: gross}")
+    rules.write_text("- {rule_id: total, kind: sum, column_names: [gross, net, tax], status: accepted}")
+
+    assert run("template", data, tmp_path / "checked", "--template", "financial", "--binding", binding, *schema) == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "checked/report")).where("n_violations > 0"), [("adds_up", 2, 2, 1)])
+    assert run("quarantine", data, tmp_path / "split", "--rules", rules, *schema) == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "split/passing")).select("code"), [("007",)])
+    assert_rows(spark.read.parquet(str(tmp_path / "split/unreadable")).select("line"), [("009,1",)])
+    assert run("ingest", data, tmp_path / "loaded", *schema) == 0

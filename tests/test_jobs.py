@@ -13,7 +13,7 @@ from tablewash.frames import local_table
 from tablewash.jobs import cleaning, customers, profiling
 from tablewash.jobs.csv_workflow import clean_csv_folder
 from tablewash.jobs.feeds import MergeTarget
-from tablewash.jobs.rules import quarantine_rows, record_decisions
+from tablewash.jobs.rules import quarantine_dataset, record_decisions
 from tablewash.jobs.trips import prepare_trips
 from tablewash.operators.audit import StepCounts
 from tablewash.operators.evolution import SchemaChanges, compare_schemas
@@ -103,8 +103,9 @@ def test_the_audit_table_keeps_earlier_runs_and_doubles_none(spark, tmp_path):
 
 
 def test_passing_and_quarantined_rows_are_the_input(spark, table, tmp_path):
-    failing = quarantine_rows(table, RULES, str(tmp_path))
-    assert_rows(spark.read.parquet(str(tmp_path / "passing")).union(failing.select(*table.columns)), table)
+    table.write.parquet(str(tmp_path / "in"))
+    failing = quarantine_dataset(spark, str(tmp_path / "in"), RULES, str(tmp_path / "out"))
+    assert_rows(spark.read.parquet(str(tmp_path / "out/passing")).union(failing.select(*table.columns)), table)
 
 
 def test_decisions_are_saved_twice_and_merge_idempotently(spark, small_dir, tmp_path):

@@ -8,14 +8,14 @@ from statistics import fmean, stdev
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tablewash.operators.monitoring import daily_violations, sliding_alerts
+from tablewash.operators.monitoring import AlertPolicy, daily_violations, sliding_alerts
 from tablewash.plans.cleaning import apply_rules
 from tablewash.plans.rules import with_status
 from tablewash.plans.usability import usable_row_rules
 from tablewash.queries.tables import FAULTS, load, stored_rules
 from tablewash.streaming.chunks import Feed
 from tablewash.streaming.cleaning import ChunkCleaner, ChunkDeduplicator
-from tablewash.streaming.monitors import AlertMonitor, DailyMonitor
+from tablewash.streaming.monitors import UNKNOWN_GROUP, AlertMonitor, DailyMonitor
 from tablewash.streaming.profile import RunningProfile
 from tests.helpers import assert_rows, keyed, records, rows
 from tests.plain_rules import is_missing
@@ -113,7 +113,9 @@ def test_late_rows_revise_their_day(run_with_a_crash, trips, rules):
     assert_rows(job.result(), daily_violations(trips, watched, "start_time"))
 
 
-def test_alerts_are_not_doubled(run_with_a_crash, trips):
-    job = run_with_a_crash(trips, AlertMonitor, FAULTS, "received_at", ["zone_id"])
-    assert_rows(job.result(), sliding_alerts(trips, FAULTS, "received_at", ["zone_id"]))
+def test_alerts_are_not_doubled(spark, any_size, run_with_a_crash, trips, odd_dir):
+    districts = load(spark, odd_dir, "zones").select("zone_id", "district")
+    job = run_with_a_crash(trips, AlertMonitor, AlertPolicy(FAULTS), "received_at", districts)
+    placed = trips.join(districts, "zone_id", "left").fillna(UNKNOWN_GROUP, ["district"])
+    assert_rows(job.result(), sliding_alerts(placed, AlertPolicy(FAULTS), "received_at", ["district"]))
     assert sum(row["n_rows"] for row in records(job.result())) == 4 * trips.count()
