@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -32,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tablewash").setLevel(logging.INFO)
     try:
         report = arguments.run(build_session(arguments.local_cores), arguments)
-    except (ValueError, FileExistsError, FileNotFoundError) as error:
+    except (ValueError, FileExistsError, FileNotFoundError, ParseException) as error:
         print(f"tablewash: {type(error).__name__}: {error}", file=sys.stderr)
         return 1
     if report is not None:

@@ -15,6 +15,7 @@ from tablewash.jobs.profiling import write_profile
 from tablewash.operators.discovery.scoring import trial
 from tablewash.operators.profiling.comparison import anomalies_removed
 from tablewash.operators.review import apply_decisions
+from tablewash.overlap import concurrently
 from tablewash.plans.rules import Rule, with_status
 from tablewash.plans.usability import unusable_rules, usable_row_rules
 from tablewash.sources import files
@@ -47,22 +48,32 @@ def clean_csv_folder(
     started = time.perf_counter()
     files.require_unused(spark, output)
     records = scan_csv(spark, path, schema)
-    _, n_malformed = export_counted(records.malformed(), f"{output}/quarantine")
-    # Every later step reads a few columns of this copy instead of parsing the text again.
-    loaded, n_loaded = export_counted(records.typed(), f"{output}/loaded")
-    before = write_profile(loaded, f"{output}/profile_before")
-
-    accepted = with_status(apply_decisions(rules, decisions).rules, "accepted")
+    # Every later step reads a few columns of the loaded copy instead of parsing the text again.
+    (loaded, n_loaded), (_, n_malformed), review = concurrently(
+        spark,
+        lambda: export_counted(records.typed(), f"{output}/loaded"),
+        lambda: export_counted(records.malformed(), f"{output}/quarantine"),
+        lambda: apply_decisions(rules, decisions),
+    )
+    accepted = with_status(review.rules, "accepted")
     confirmed = usable_row_rules(accepted, schema)
     save_rules(spark, confirmed, f"{output}/confirmed_rules.yaml")
+
     sample = loaded.sample(fraction=_TRIAL_ROWS / max(n_loaded, _TRIAL_ROWS), seed=0)
-    failed = _try_rules(sample, confirmed, f"{output}/trial.json")
+    before, failed = concurrently(
+        spark,
+        lambda: write_profile(loaded, f"{output}/profile_before"),
+        lambda: _try_rules(sample, confirmed, f"{output}/trial.json"),
+    )
     if failed and stop_on_failed_trial:
         raise ValueError(f"rules {failed} affect too much of the trial sample; nothing was cleaned")
 
     run = clean_table(loaded, confirmed, f"{output}/run")
-    after = write_profile(run.clean, f"{output}/profile_after")
-    anomalies = sorted(collect_small(anomalies_removed(loaded, run.clean, confirmed)))
+    after, anomalies = concurrently(
+        spark,
+        lambda: write_profile(run.clean, f"{output}/profile_after"),
+        lambda: sorted(collect_small(anomalies_removed(loaded, run.clean, confirmed))),
+    )
     report = {
         "input_bytes": files.total_bytes(spark, path),
         "seconds": time.perf_counter() - started,

@@ -11,6 +11,7 @@ from tablewash.frames import observed, pick
 from tablewash.functions.sql import count_where, quote
 from tablewash.operators.duplicates.records import NearMatch, merge_groups, near_duplicate_groups, with_groups
 from tablewash.operators.fixes.formats import standard_forms, with_losses
+from tablewash.overlap import concurrently
 from tablewash.sources import files
 from tablewash.sources.parquet import export_parquet
 
@@ -42,5 +43,9 @@ def merge_duplicates(table: DataFrame, match: NearMatch, recency: str, output: s
     files.require_unused(table.sparkSession, output)
     groups = near_duplicate_groups(table, match)
     id_map = with_groups(pick(table, [match.key]), match.key, groups)
-    export_parquet(id_map.selectExpr(quote(match.key), "cluster_id AS surviving_id"), f"{output}/id_map")
-    return export_parquet(merge_groups(table, match.key, groups, recency), f"{output}/merged")
+    merged, _ = concurrently(
+        table.sparkSession,
+        lambda: export_parquet(merge_groups(table, match.key, groups, recency), f"{output}/merged"),
+        lambda: export_parquet(id_map.selectExpr(quote(match.key), "cluster_id AS surviving_id"), f"{output}/id_map"),
+    )
+    return merged

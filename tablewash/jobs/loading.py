@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tablewash.operators.fixes.formats import fix_types
 from tablewash.operators.profiling.types import infer_types, inferred_conversions
+from tablewash.overlap import concurrently
 from tablewash.sources import files
 from tablewash.sources.csv import scan_csv
 from tablewash.sources.parquet import export_counted, is_parquet, scan_parquet
@@ -53,13 +54,16 @@ def ingest_csv(
 ) -> Ingested:
     """Load CSV files under a declared schema without losing or altering a record.
 
-    Writes ``good/``, ``quarantine/`` and ``report.json``. ``origin`` names what good records keep of where
-    they came from: ``file``, or the columns of ``name=value`` folders.
+    Writes ``good/``, ``quarantine/`` and, last, ``report.json``. ``origin`` names what good records keep of
+    where they came from: ``file``, or the columns of ``name=value`` folders.
     """
     files.require_unused(spark, output)
     records = scan_csv(spark, path, schema)
-    quarantined, n_quarantined = export_counted(records.rejects(), f"{output}/quarantine")
-    good, n_good = export_counted(records.good(origin), f"{output}/good")
+    (good, n_good), (quarantined, n_quarantined) = concurrently(
+        spark,
+        lambda: export_counted(records.good(origin), f"{output}/good"),
+        lambda: export_counted(records.rejects(), f"{output}/quarantine"),
+    )
     files.write_json(spark, f"{output}/report.json", {"input": path, "n_good": n_good, "n_quarantined": n_quarantined})
     _log.info("loaded %d records of %s and quarantined %d", n_good, path, n_quarantined)
     return Ingested(good, quarantined)

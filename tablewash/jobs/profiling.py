@@ -11,6 +11,7 @@ from tablewash.frames import collect_small, pin
 from tablewash.jobs.loading import open_dataset
 from tablewash.operators.profiling.summary import profile
 from tablewash.operators.profiling.types import infer_types
+from tablewash.overlap import concurrently
 from tablewash.sources import files
 from tablewash.sources.csv import scan_csv
 
@@ -38,11 +39,11 @@ def profile_csv(spark: SparkSession, path: str, output: str) -> DataFrame:
     """
     files.require_unused(spark, output)
     records = scan_csv(spark, path)
-    inferred = pin(infer_types(records.as_text()))
+    inferred, n_malformed = concurrently(spark, lambda: pin(infer_types(records.as_text())), records.malformed().count)
     columns = collect_small(inferred)
     for column in columns:
         files.write_json(spark, _column_file(f"{output}/columns", column.column_name), column.asDict())
-    report = {"input": path, "n_well_formed": columns[0].n_rows, "n_malformed": records.malformed().count()}
+    report = {"input": path, "n_well_formed": columns[0].n_rows, "n_malformed": n_malformed}
     files.write_json(spark, f"{output}/report.json", report)
     _log.info("%(input)s has %(n_well_formed)d well-formed and %(n_malformed)d malformed records", report)
     return inferred

@@ -18,6 +18,7 @@ from tablewash.operators.discovery.refinement import WEEK_EVIDENCE_SCHEMA, WeekE
 from tablewash.operators.discovery.suggestions import Suggestions
 from tablewash.operators.review import apply_decisions
 from tablewash.operators.validation import validate
+from tablewash.overlap import concurrently
 from tablewash.plans.rules import Rule, make_rule, with_status
 from tablewash.plans.usability import unusable_rules, usable_row_rules
 from tablewash.sources import files
@@ -134,6 +135,9 @@ def quarantine_dataset(
     files.require_unused(spark, output)
     table = open_dataset(spark, path, csv_schema, quarantine=f"{output}/unreadable")
     passing, failing = split_by_rules(table, usable_row_rules(with_status(rules, "accepted"), table.schema))
-    quarantined = export_parquet(failing, f"{output}/quarantine")
-    export_parquet(passing, f"{output}/passing")
+    quarantined, _ = concurrently(
+        spark,
+        lambda: export_parquet(failing, f"{output}/quarantine"),
+        lambda: export_parquet(passing, f"{output}/passing"),
+    )
     return quarantined

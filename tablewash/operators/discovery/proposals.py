@@ -20,6 +20,7 @@ from tablewash.operators.profiling.outliers import fences
 from tablewash.operators.profiling.types import MAX_CATEGORIES
 from tablewash.operators.ranks import QUARTILES, column_ranks
 from tablewash.operators.validation import DEFAULT_TOLERANCE, Evidence, gather_evidence, measure_rules
+from tablewash.overlap import concurrently
 from tablewash.plans.rules import Rule, make_rule
 
 HEURISTIC = "heuristic"
@@ -128,12 +129,18 @@ def discover_rules(
     if measures is None:
         measures = [field.name for field in table.schema if is_number(field)]
     columns = [(field.name,) for field in table.schema if is_scalar(field)]
+    keys, ranges, text_rules = concurrently(
+        table.sparkSession,
+        lambda: plausible_keys(table, columns, 1 - tolerance),
+        lambda: range_candidates(table, measures),
+        lambda: text_candidates(table, texts, tolerance),
+    )
     tried = [
         *sanity_candidates(table.schema, measures),
-        *(make_rule("unique", *key) for key in plausible_keys(table, columns, 1 - tolerance)),
+        *(make_rule("unique", *key) for key in keys),
         *(make_rule("monotonic", name, *history) for name in (measures if history else ())),
-        *range_candidates(table, measures),
-        *text_candidates(table, texts, tolerance),
+        *ranges,
+        *text_rules,
     ]
     tried_ids = {rule.rule_id for rule in tried}
     candidates = {rule.rule_id: rule for rule in (*tried, *suggested)}

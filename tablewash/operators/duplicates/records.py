@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tablewash.frames import aggregate, pick
+from tablewash.frames import aggregate, pick, with_columns
 from tablewash.functions.sql import Sql, quote
 from tablewash.functions.text import match_key
 from tablewash.operators.duplicates.components import connected_components
@@ -16,6 +16,9 @@ from tablewash.operators.reshape import melt
 from tablewash.operators.skew import Sized, lookup_join, materialize
 from tablewash.workspace import checkpoint, store
 
+_SPELLING = ("block", "text")
+_TILE_RECORDS = 128
+
 
 @dataclass(frozen=True)
 class NearMatch:
@@ -37,15 +40,13 @@ def matching_pairs(table: DataFrame, match: NearMatch) -> DataFrame:
     of the answer. To merge duplicates use ``near_duplicate_groups``, which never lists a group's pairs.
     """
     records = _comparable(table, match)
-    spellings = _spellings(records).table
-    repeated = spellings.where("n > 1").selectExpr("block", "text AS text_a", "text AS text_b", "0 AS distance")
-    links = similar_texts(spellings.select("block", "text"), match.max_distance).unionByName(repeated)
-    halves = lookup_join(records.toDF("id_b", "block", "text_b"), materialize(links), ["block", "text_b"], "inner")
-    partners = materialize(halves.select("block", "text_a", "id_b", "distance"))
-    pairs = lookup_join(records.toDF("id_a", "block", "text_a"), partners, ["block", "text_a"], "inner")
-    return pairs.where("distance > 0 OR id_a < id_b").selectExpr(
-        "least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "distance"
-    )
+    spellings = _spellings(records)
+    repeated = spellings.table.where("n > 1").selectExpr("block", "text AS text_a", "text AS text_b", "0 AS distance")
+    links = similar_texts(spellings.table.select("block", "text"), match.max_distance).unionByName(repeated)
+    halves = lookup_join(records.toDF("partner", "block", "text_b"), materialize(links), ["block", "text_b"], "inner")
+    partners = materialize(halves.selectExpr("block", "text_a AS text", "partner", "distance"))
+    pairs = _with_partners(records, partners, spellings).where("distance > 0 OR id < partner")
+    return pairs.selectExpr("least(id, partner) AS id_a", "greatest(id, partner) AS id_b", "distance")
 
 
 def near_duplicate_groups(table: DataFrame, match: NearMatch) -> Sized:
@@ -56,7 +57,7 @@ def near_duplicate_groups(table: DataFrame, match: NearMatch) -> Sized:
     """
     records = _comparable(table, match)
     spellings = _spellings(records)
-    copies = lookup_join(records, spellings, ["block", "text"], "inner").selectExpr("first_id AS id_a", "id AS id_b")
+    copies = lookup_join(records, spellings, _SPELLING, "inner").selectExpr("first_id AS id_a", "id AS id_b")
     links = checkpoint(similar_texts(spellings.table.select("block", "text"), match.max_distance))
     for side in "ab":
         firsts = spellings.bounding(spellings.table.drop("n")).renamed("block", f"text_{side}", f"id_{side}")
@@ -109,4 +110,25 @@ def _comparable(table: DataFrame, match: NearMatch) -> DataFrame:
 
 
 def _spellings(records: DataFrame) -> Sized:
-    return materialize(aggregate(records, ["block", "text"], "min(id) AS first_id", "count(*) AS n"), keep=store)
+    counts = aggregate(records, _SPELLING, "min(id) AS first_id", "count(*) AS n")
+    return materialize(counts, "coalesce(max(n), 0) AS most_copies", keep=store)
+
+
+def _with_partners(records: DataFrame, partners: Sized, spellings: Sized) -> DataFrame:
+    """Pair every record with all partners of its spelling.
+
+    A much-repeated spelling turns few rows into very many, which Spark cannot foresee from their size. Its
+    records are therefore dealt into tiles, and the tiles over a fixed number of tasks.
+    """
+    if spellings.figures["most_copies"] <= _TILE_RECORDS:
+        return lookup_join(records, partners, _SPELLING, "inner")
+    crowded = spellings.table.where(f"n > {_TILE_RECORDS}")
+    tiles = materialize(crowded.selectExpr(*_SPELLING, f"n DIV {_TILE_RECORDS} AS last_tile"))
+    n_tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(side: DataFrame, tile: Sql) -> DataFrame:
+        counted = lookup_join(side, tiles, _SPELLING).fillna(0, ["last_tile"])
+        return with_columns(counted, {"tile": tile}).drop("last_tile").repartition(n_tasks, *_SPELLING, "tile")
+
+    dealt = tiled(records, "pmod(xxhash64(id), last_tile + 1)")
+    return dealt.join(tiled(partners.table, "explode(sequence(0L, last_tile))"), [*_SPELLING, "tile"])

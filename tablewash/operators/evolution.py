@@ -17,6 +17,7 @@ from tablewash.operators.duplicates.exact import keep_latest
 from tablewash.operators.fixes.formats import fix_types
 from tablewash.operators.skew import lookup_join, measure
 from tablewash.operators.validation import gather_evidence
+from tablewash.overlap import concurrently
 from tablewash.plans.rules import Rule
 from tablewash.plans.usability import usable_rules
 
@@ -66,8 +67,11 @@ def revalidate(old: DataFrame, new: DataFrame, rules: Iterable[Rule], row_key: s
     rules = list(rules)
     conversions = _conversions(new.schema, old.schema)
     aligned = fix_types(new, conversions)
-    on_old = gather_evidence(old, usable_rules(rules, old.schema), row_key)
-    on_new = gather_evidence(aligned, usable_rules(rules, aligned.schema), row_key)
+    on_old, on_new = concurrently(
+        old.sparkSession,
+        lambda: gather_evidence(old, usable_rules(rules, old.schema), row_key),
+        lambda: gather_evidence(aligned, usable_rules(rules, aligned.schema), row_key),
+    )
     fitting = [rule for rule in rules if rule.rule_id in on_old or rule.rule_id in on_new]
     unconverted = _count_unconverted(new, fitting, conversions)
 

@@ -13,6 +13,7 @@ from tablewash.operators.profiling.distributions import Axis, fit_axes
 from tablewash.operators.profiling.frequencies import value_counts
 from tablewash.operators.reshape import melt, summarize
 from tablewash.operators.validation import measure_rules
+from tablewash.overlap import concurrently
 from tablewash.plans.rules import Rule
 
 ALL_RULES = "(all)"
@@ -47,11 +48,12 @@ def anomalies_removed(
     An anomaly is one row breaking one rule. The percentage is negative where fixing one thing broke
     another, and null where there was nothing to remove.
     """
-    sides = (
-        measure_rules(before, rules, row_key)
-        .selectExpr("rule_id", "n_violations AS n_before", "0L AS n_after")
-        .union(measure_rules(after, rules, row_key).selectExpr("rule_id", "0L", "n_violations"))
+    earlier, later = concurrently(
+        before.sparkSession,
+        lambda: measure_rules(before, rules, row_key).selectExpr("rule_id", "n_violations", "0L"),
+        lambda: measure_rules(after, rules, row_key).selectExpr("rule_id", "0L", "n_violations"),
     )
+    sides = earlier.union(later).toDF("rule_id", "n_before", "n_after")
     counted_twice = with_columns(sides, {"rule_id": f"explode(array(rule_id, {literal(ALL_RULES)}))"})
     no_rule = before.sparkSession.sql(f"SELECT {literal(ALL_RULES)}, 0L, 0L")
     totals = aggregate(

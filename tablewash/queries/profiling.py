@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.jobs.profiling import profile_dataset
 from tablewash.operators.profiling import distributions, estimates, frequencies, outliers, relations, summary, types
+from tablewash.overlap import concurrently
 from tablewash.queries.tables import MEASURES, ROW_KEY, by_table, fleet_records, load, table_path
 from tablewash.workspace import new_folder
 
@@ -65,7 +68,8 @@ def profile_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_column_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of six tables classed as temporal, categorical, numerical, textual or other."""
     names = ["trips", "riders", "admissions", "ledger_entries", "lineitem", "embeddings"]
-    return by_table({name: types.column_kinds(load(spark, data_dir, name)) for name in names})
+    kinds = concurrently(spark, *(partial(types.column_kinds, load(spark, data_dir, name)) for name in names))
+    return by_table(dict(zip(names, kinds, strict=True)))
 
 
 def profile_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,7 @@ def test_discover_accept_clean_and_roll_back(spark, run, tmp_path, capsys):
 def test_mistakes_end_with_a_message(run, tmp_path, capsys):
     (tmp_path / "taken").write_text("x")
     assert run("profile", tmp_path / "absent", tmp_path / "out") == 1
+    assert run("ingest", tmp_path / "taken", tmp_path / "out", "--schema", "a nonsense(") == 1
     assert run("profile", tmp_path / "taken", tmp_path) == 1
     assert "already holds data" in capsys.readouterr().err
 

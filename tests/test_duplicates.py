@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import datetime
 from itertools import combinations, pairwise
+from math import comb
 
 import pytest
 
@@ -45,6 +46,15 @@ def test_matching_ignores_case_and_spaces_but_not_accents(spark, any_size):
     assert_rows(matching_pairs(table, MATCH), [(1, 2, 0), (1, 3, 1), (2, 3, 1)])
 
 
+def test_the_pairs_of_a_much_repeated_name_are_whole_and_spread_over_tasks(spark, any_size):
+    table = spark.range(2000).selectExpr("id", "IF(id < 1990, 'Test User', 'Test Usr') AS name", "'q' AS postcode")
+    pairs = matching_pairs(table, MATCH)
+    counts = pairs.distinct().where("id_a < id_b").groupBy("distance").count()
+    assert_rows(counts, [(0, comb(1990, 2) + comb(10, 2)), (1, 1990 * 10)])
+    per_task = [n for _, n in rows(pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert sum(per_task) == comb(2000, 2) and len(per_task) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_components_of_a_long_chain_a_star_and_a_tangle(spark):
     chance = random.Random(3)
     edges = [*pairwise(range(3000)), *((9999, leaf) for leaf in range(5000, 7000))]

@@ -15,6 +15,7 @@ from tablewash.frames import collect_small, local_table
 from tablewash.operators.ranks import rank_at, values_at_ranks
 from tablewash.operators.sequences import with_earlier_total, with_previous
 from tablewash.operators.skew import lookup_join, measure
+from tablewash.overlap import concurrently
 from tests.helpers import AS_IF_HUGE, assert_rows, plan_of, settings
 
 # Fixed partitions, so that a task's share of the rows can be read off the result.
@@ -119,3 +120,14 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(cluster)
     cluster.conf.get.return_value = "hdfs:///shared/"
     assert workspace.new_folder(cluster, "run").startswith("hdfs:///shared/run-")
+
+
+def test_overlapped_actions_keep_the_job_group_and_finish_before_a_failure(spark):
+    context, seen = spark.sparkContext, []
+    context.setLocalProperty("spark.jobGroup.id", "nightly")
+    try:
+        with pytest.raises(ZeroDivisionError):
+            concurrently(spark, lambda: 1 / 0, lambda: seen.append(context.getLocalProperty("spark.jobGroup.id")))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert seen == ["nightly"]
