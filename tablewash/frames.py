@@ -15,6 +15,7 @@ from tablewash.functions.sql import Sql, computed_once, quote
 
 # Rule sets and per-column reports are far below this; anything larger is data and stays in Spark.
 MAX_LOCAL_ROWS = 200_000
+_MAX_MERGED_TASKS = 16_384
 
 
 def fields_of(table: DataFrame, columns: Iterable[str] | None = None) -> list[StructField]:
@@ -52,6 +53,15 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
 
 
+def in_bounded_tasks(table: DataFrame) -> DataFrame:
+    """Read a huge table in fewer, longer tasks, without a shuffle.
+
+    Use it before sketches and top-k lists: every task sends one to be merged in a single place, and a task
+    per file split would send hundreds of gigabytes.
+    """
+    return table.coalesce(_MAX_MERGED_TASKS)
+
+
 def observed(table: DataFrame, *figures: Sql) -> tuple[DataFrame, Observation]:
     """Have the next action on the returned table compute ``figures`` on the way, without another scan."""
     observation = Observation()

@@ -9,11 +9,11 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from tablewash.frames import aggregate, collect_small, fields_of, local_table, with_columns
+from tablewash.frames import aggregate, collect_small, fields_of, local_table
 from tablewash.functions.shares import at_most_share, share_of
 from tablewash.functions.sql import count_where, literal, quote
 from tablewash.functions.values import HLL_PRECISION, finite_double, none_missing
-from tablewash.operators.reshape import count_keys, summarize
+from tablewash.operators.reshape import count_keys, sketch, summarize
 from tablewash.operators.validation import DEFAULT_TOLERANCE, with_steps
 
 Key = tuple[str, ...]
@@ -33,8 +33,7 @@ def plausible_keys(table: DataFrame, keys: Sequence[Key], min_support: float) ->
         hashes[name] = f"IF({none_missing(fields_of(table, key))}, xxhash64({', '.join(map(quote, key))}), NULL)"
         estimate = f"hll_sketch_estimate(hll_sketch_agg({name}, {HLL_PRECISION}))"
         figures[str(number)] = {"n": f"count({name})", "estimate": estimate}
-    # Sketches interpret their argument, so the hashes are projected first, in generated code.
-    estimates = collect_small(summarize(with_columns(table, hashes), figures, "key_no")) if keys else []
+    estimates = collect_small(sketch(table, hashes, figures, "key_no")) if keys else []
     return [keys[int(no)] for no, n, estimate in estimates if n and estimate + 2 >= _SKETCH_MARGIN * min_support * n]
 
 

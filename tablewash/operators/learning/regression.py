@@ -17,6 +17,8 @@ _BIWEIGHT_REACH = 6.0
 _MAX_PASSES = 10
 # Fitting ends once a pass moves the predictions by less than this share of the typical error.
 _SETTLED = 0.05
+# Directions with less than this share of the largest moment hold only rounding noise.
+_NEGLIGIBLE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -55,34 +57,37 @@ def _reweighted_fit(rows: DataFrame, target: str, features: Sequence[str]) -> np
         return np.zeros(len(names))
 
     central = all_of(f"{x} BETWEEN {literal(lo)} AND {literal(hi)}" for x, (lo, hi) in zip(names, spans, strict=True))
-    solution, _, _ = _weighted_fit(rows, target, features, f"IF({central}, 1D, 0D)", "0D")
+    solution, _, _ = _fit_residuals(rows, features, quote(target), f"IF({central}, 1D, 0D)")
     lowest, highest = spans[-1]
     reach = (highest - lowest) / _BIWEIGHT_REACH
     for _ in range(_MAX_PASSES):
-        error = f"abs({quote(target)} - {_model(target, features, solution).prediction})"
-        weight = f"IF(_error < {literal(reach)}, pow(1 - pow(_error / {literal(reach)}, 2), 2), 0)"
-        refit, moments, total_error = _weighted_fit(rows, target, features, weight, error)
+        residual = f"{quote(target)} - {_model(target, features, solution).prediction}"
+        weight = f"IF(abs(_residual) < {literal(reach)}, pow(1 - pow(_residual / {literal(reach)}, 2), 2), 0)"
+        correction, moments, total_error = _fit_residuals(rows, features, residual, weight)
         total_weight = moments[0, 0]
         if total_weight == 0:
             break
-        move, solution, typical_error = refit - solution, refit, total_error / total_weight
-        if move @ moments @ move <= total_weight * (_SETTLED * typical_error) ** 2:
+        solution, typical_error = solution + correction, total_error / total_weight
+        if correction @ moments @ correction <= total_weight * (_SETTLED * typical_error) ** 2:
             break
         reach = _BIWEIGHT_REACH * typical_error
     return solution
 
 
-def _weighted_fit(
-    rows: DataFrame, target: str, features: Sequence[str], weight: Sql, error: Sql
+def _fit_residuals(
+    rows: DataFrame, features: Sequence[str], residual: Sql, weight: Sql
 ) -> tuple[np.ndarray, np.ndarray, float]:
-    """Return the weighted least-squares solution, its moment matrix and the weighted sum of ``error``, in one pass."""
+    """Return the weighted least-squares correction, its moment matrix and the weighted absolute error.
+
+    Fitting a correction, not the whole line, leaves alone whatever the weighted rows do not determine.
+    """
     terms = ["1D", *map(quote, features)]
-    sums = array(array(f"sum(_weight * {a} * {b})" for b in (*terms, quote(target))) for a in terms)
-    weighted = rows.selectExpr("*", f"{error} AS _error").selectExpr("*", f"{weight} AS _weight")
-    totals, total_error = only_row(weighted.selectExpr(sums, "sum(IF(_weight > 0, _weight * _error, 0))"))
+    sums = array(array(f"coalesce(sum(_weight * {a} * {b}), 0)" for b in (*terms, "_residual")) for a in terms)
+    weighted = rows.selectExpr("*", f"{residual} AS _residual").selectExpr("*", f"{weight} AS _weight")
+    totals, total_error = only_row(weighted.where("_weight > 0").selectExpr(sums, "sum(_weight * abs(_residual))"))
     system = np.nan_to_num(np.array(totals), posinf=0.0, neginf=0.0)
     moments = system[:, :-1]
-    return np.linalg.lstsq(moments, system[:, -1], rcond=None)[0], moments, total_error
+    return np.linalg.lstsq(moments, system[:, -1], rcond=_NEGLIGIBLE)[0], moments, total_error
 
 
 def _model(target: str, features: Sequence[str], solution: np.ndarray) -> LinearModel:

@@ -12,7 +12,7 @@ from tablewash.functions.sql import array, literal, quote
 from tablewash.functions.times import day_of, month_name
 from tablewash.functions.values import HLL_PRECISION, finite_double, is_scalar, missing, present, value_hash
 from tablewash.operators.ranks import rank_at, values_at_ranks
-from tablewash.operators.reshape import melt, summarize
+from tablewash.operators.reshape import melt, sketch, summarize
 from tablewash.operators.sampling import sample_stratified
 from tablewash.operators.skew import materialize
 
@@ -30,7 +30,7 @@ def approximate_distinct(table: DataFrame, time: str) -> DataFrame:
         name = f"_hash{number}"
         inputs[name] = value_hash(present(field) if is_scalar(field) else f"string({quote(field.name)})")
         figures[field.name] = {"n": f"count({name})", "sketch": f"hll_sketch_agg({name}, {HLL_PRECISION})"}
-    monthly = summarize(with_columns(table, inputs), figures, by=["_month"])
+    monthly = sketch(table, inputs, figures, by=["_month"])
     periods = monthly.selectExpr(
         "column_name", "n", "sketch", f"explode(array({month_name('_month')}, 'all')) AS period"
     )
@@ -50,11 +50,13 @@ def approximate_quantiles(
     shares = array(literal(percent / 100) for percent in percents)
     # Twice the accuracy asked for leaves room for the rounding of ranks when partial summaries merge.
     accuracy = math.ceil(2 / rank_error)
-    figures = {}
-    for field in fields_of(table, columns):
-        value = finite_double(field)
-        figures[field.name] = {"n": f"count({value})", "found": f"percentile_approx({value}, {shares}, {accuracy})"}
-    spread = summarize(table, figures).selectExpr("*", f"posexplode({array(map(str, percents))}) AS (place, pct)")
+    inputs = {field.name: finite_double(field) for field in fields_of(table, columns)}
+    figures = {
+        name: {"n": f"count({quote(name)})", "found": f"percentile_approx({quote(name)}, {shares}, {accuracy})"}
+        for name in inputs
+    }
+    each_percent = f"posexplode({array(map(str, percents))}) AS (place, pct)"
+    spread = sketch(table, inputs, figures).selectExpr("*", each_percent)
     return spread.selectExpr("column_name", "pct", "n", "get(found, place) AS value")
 
 
@@ -66,14 +68,12 @@ def frequent_values(table: DataFrame, columns: Sequence[str], min_share: float =
     quarter of ``min_share``, and the cut lies in the middle.
     """
     wanted, counters = math.ceil(2 / min_share) + 1, math.ceil(16 / min_share)
+    inputs = {field.name: present(field) for field in fields_of(table, columns)}
     figures = {
-        field.name: {
-            "n_present": f"count({present(field)})",
-            "leaders": f"approx_top_k({present(field)}, {wanted}, {counters})",
-        }
-        for field in fields_of(table, columns)
+        name: {"n_present": f"count({quote(name)})", "leaders": f"approx_top_k({quote(name)}, {wanted}, {counters})"}
+        for name in inputs
     }
-    leaders = summarize(table, figures).selectExpr("column_name", "inline(leaders) AS (value, n)", "n_present")
+    leaders = sketch(table, inputs, figures).selectExpr("column_name", "inline(leaders) AS (value, n)", "n_present")
     return leaders.where(f"value IS NOT NULL AND n >= n_present * {literal(0.75 * min_share)}")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tablewash.frames import aggregate, fields_of, local_table, stack
+from tablewash.frames import aggregate, fields_of, in_bounded_tasks, local_table, stack
 from tablewash.functions.sql import Sql, literal, quote, rows_of, struct
 from tablewash.functions.values import is_integer, none_missing
 
@@ -37,6 +37,21 @@ def summarize(
     return wide.selectExpr(*map(quote, by), rows_of(records))
 
 
+def sketch(
+    table: DataFrame,
+    inputs: Mapping[str, Sql],
+    figures: Mapping[str, Mapping[str, Sql]],
+    label: str = "column_name",
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Do as ``summarize`` does, for figures that build sketches over the named ``inputs``.
+
+    Sketch functions interpret their arguments row by row, so those are projected first, in generated code.
+    """
+    projected = table.selectExpr(*(f"{sql} AS {quote(name)}" for name, sql in inputs.items()))
+    return summarize(in_bounded_tasks(projected), figures, label, by)
+
+
 def melt(
     table: DataFrame, values: Mapping[str, Sql], keep: Sequence[str] = (), *, keep_nulls: bool = False
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
-from tablewash.frames import aggregate, fields_of, only_row, pick, with_columns
+from tablewash.frames import aggregate, fields_of, in_bounded_tasks, only_row, pick, with_columns
 from tablewash.functions.draws import DEFAULT_SEED, draw
 from tablewash.functions.sql import Sql, count_true, is_among, literal, quote
 from tablewash.functions.text import shape
@@ -27,7 +27,7 @@ from tablewash.operators.skew import lookup_join, materialize
 def sample_rows(table: DataFrame, row_key: str, n_rows: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Return the ``n_rows`` rows with the smallest draws. They are chosen from the key column alone."""
     drawn = table.selectExpr(quote(row_key), f"{draw(row_key, seed)} AS _draw")
-    chosen = materialize(drawn.orderBy("_draw", quote(row_key)).limit(n_rows).drop("_draw"))
+    chosen = materialize(in_bounded_tasks(drawn).orderBy("_draw", quote(row_key)).limit(n_rows).drop("_draw"))
     return lookup_join(table, chosen, [row_key], "semi")
 
 

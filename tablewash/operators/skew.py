@@ -92,8 +92,10 @@ def lookup_join(
         marked = join_on(side, F.broadcast(hot), on, "left", match_nulls=True)
         return with_columns(marked, {"_salt": salt}).drop("_salts")
 
-    # The content spreads a key's rows, the partition spreads exact copies, and a retry repeats both.
-    content = ", ".join(["spark_partition_id()", *(quote(f.name) for f in rows.schema if is_scalar(f))])
+    # The first other column, usually an id, spreads a key's rows, and the partition spreads exact copies.
+    # Unlike a random number, both are the same when a task runs again.
+    others = [quote(field.name) for field in rows.schema if is_scalar(field) and field.name not in on]
+    content = ", ".join(["spark_partition_id()", *others[:1]])
     spread = salted(rows, f"IF(_salts IS NULL, 0, pmod(xxhash64({content}), _salts))")
     replicated = salted(lookup.table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
     return join_on(spread, replicated, [*on, "_salt"], how, match_nulls=match_nulls).drop("_salt")

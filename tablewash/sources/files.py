@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject, is_instance_of
@@ -25,24 +25,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def data_files(spark: SparkSession, path: str) -> Iterator[str]:
-    """Yield the non-empty files at or below ``path``, lazily, skipping the hidden ones as Spark does."""
-    system, location = _locate(spark, path)
-    if not system.exists(location):
-        raise FileNotFoundError(path)
-    for status in system.listStatus(location):
-        child = status.getPath()
-        if child.getName().startswith(("_", ".")):
-            continue
-        if status.isDirectory():
-            yield from data_files(spark, child.toString())
-        elif status.getLen() > 0:
-            yield child.toString()
+    """Yield the non-empty files at or below a path or glob, lazily, skipping hidden ones as Spark does."""
+    system, found = _matching(spark, path)
+
+    def walk(statuses: Iterable[JavaObject]) -> Iterator[str]:
+        for status in statuses:
+            if status.isDirectory():
+                children = system.listStatus(status.getPath())
+                yield from walk(child for child in children if not child.getPath().getName().startswith(("_", ".")))
+            elif status.getLen() > 0:
+                yield status.getPath().toString()
+
+    return walk(found)
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
-    """Add up the sizes of the files at or below ``path``."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    """Add up the sizes of the files at or below a path or glob."""
+    system, found = _matching(spark, path)
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in found)
 
 
 def require_unused(spark: SparkSession, folder: str) -> None:
@@ -94,6 +94,14 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
+def _matching(spark: SparkSession, path: str) -> tuple[JavaObject, Iterable[JavaObject]]:
+    system, location = _locate(spark, path)
+    found = system.globStatus(location)
+    if not found:
+        raise FileNotFoundError(path)
+    return system, found
+
+
 def _locate_editable(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Bypass Hadoop's local checksum files, which would make a file unreadable once a person edits it."""
     system, location = _locate(spark, path)

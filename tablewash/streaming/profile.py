@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewash.frames import fields_of, local_table, with_columns
+from tablewash.frames import fields_of, local_table
 from tablewash.functions.sql import count_where
 from tablewash.functions.values import HLL_PRECISION, finite, finite_double, missing, value_hash
-from tablewash.operators.reshape import summarize
+from tablewash.operators.reshape import sketch
 from tablewash.streaming.chunks import ChunkJob, Feed
 
 # A KLL sketch of this size places the median within about half a percentile.
@@ -33,7 +33,7 @@ def profile_state(table: DataFrame, columns: Sequence[str]) -> DataFrame:
             "distinct_sketch": f"hll_sketch_agg({hashed}, {HLL_PRECISION})",
             "rank_sketch": f"kll_sketch_agg_double({value}, {_KLL_SIZE})",
         }
-    return summarize(with_columns(table, inputs), figures)
+    return sketch(table, inputs, figures)
 
 
 def merge_states(first: DataFrame, second: DataFrame) -> DataFrame:

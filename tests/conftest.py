@@ -24,13 +24,15 @@ hypothesis_settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    # A zone with daylight saving shows any result that depends on the session's zone.
+    # Tasks get a second attempt, as on a cluster. A zone with daylight saving shows any result that depends
+    # on the session's zone.
     config = {
+        "spark.master": "local[8, 2]",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
     }
-    session = build_session(8, config)
+    session = build_session(settings=config)
     session.sparkContext.setLogLevel("ERROR")
     if session.conf.get(CHECKPOINT_SETTING, None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

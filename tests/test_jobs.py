@@ -8,6 +8,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from tablewash.frames import local_table
 from tablewash.jobs import cleaning, customers, profiling
@@ -65,6 +66,21 @@ def test_a_run_logs_its_rules_decisions_and_skips(table, decisions, tmp_path):
         cleaning.roll_back(table.sparkSession, run.folder, str(tmp_path / "back"))
 
 
+def test_tasks_that_die_halfway_double_no_row_and_no_count(spark, tmp_path):
+    def die_on_the_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise InterruptedError
+            yield batch
+
+    source = spark.range(0, 100_000, 1, 2).selectExpr("id", "CASE id % 4 WHEN 0 THEN -1 WHEN 1 THEN 1 END AS n")
+    run = cleaning.clean_table(
+        source.mapInArrow(die_on_the_first_attempt, source.schema), RULES, str(tmp_path / "run"), row_key="id"
+    )
+    assert run.counts[:3] == (100_000, 50_000, 25_000)
+    assert_rows(cleaning.roll_back(spark, run.folder, str(tmp_path / "back")).drop("restored"), source)
+
+
 def test_the_undo_log_holds_only_affected_rows_and_is_written_first(spark, table, tmp_path, monkeypatch):
     write = cleaning.export_parquet
 

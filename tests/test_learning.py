@@ -50,6 +50,13 @@ def test_a_tariff_is_recovered_despite_wild_values(spark):
     assert fit_robust_line(table.where("false"), "fare", ["km"]).intercept == 0
 
 
+@pytest.mark.parametrize("n_copies", [2500, 45_000])
+def test_a_flood_of_one_ride_does_not_flatten_the_tariff(spark, n_copies):
+    rides = spark.range(5000).selectExpr("id % 47 AS km", "3 + 2 * (id % 47) + sin(id) AS fare")
+    model = fit_robust_line(rides.union(spark.range(n_copies).selectExpr("10", "23.5")), "fare", ["km"])
+    assert model.coefficients["km"] == pytest.approx(2, abs=0.1)
+
+
 def test_risk_ranks_held_out_rides(spark, data_dir):
     found = pd.DataFrame(records(learning.learned_violation_risk(spark, data_dir)))
     later = [trip for trip in records(load(spark, data_dir, "trips")) if trip["received_at"] >= MARCH]

@@ -93,6 +93,18 @@ def test_frequent_values(spark, folder, trips):
             assert row["n_present"] == total
 
 
+def test_sketches_keep_their_bounds_when_many_are_merged(spark):
+    n = 2_000_000
+    skewed = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END AS k"
+    table = spark.range(0, n, 1, 64).selectExpr("id", skewed, "date_add(DATE'2024-01-01', int(id % 60)) AS day")
+    for row in records(estimates.approximate_quantiles(table, ["id"], [1, 50, 99])):
+        assert abs(row["value"] + 1 - n * row["pct"] / 100) <= 0.001 * n + 1
+    (leader,) = records(estimates.frequent_values(table, ["k"]))
+    assert leader["value"] == -1 and abs(leader["n"] - n / 100) <= 0.005 * n
+    distinct = keyed(estimates.approximate_distinct(table, "day"), "column_name", "period")
+    assert distinct["id", "all"]["n_distinct"] == pytest.approx(n, rel=0.05)
+
+
 def test_a_small_table_is_its_own_sample(spark, folder, trips):
     def expected(name: str) -> tuple:
         values, n = finite(trips, name), len(trips)

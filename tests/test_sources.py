@@ -58,6 +58,7 @@ def test_schemaless_csv_gets_names_and_types(spark, tmp_path):
     table = open_dataset(spark, str(folder), quarantine=str(tmp_path / "bad"))
     assert table.dtypes == [("a.b", "bigint"), ("day", "date")]
     assert table.count() == 91
+    assert open_dataset(spark, f"{folder}/*.gz").count() == 30
     assert_rows(spark.read.parquet(str(tmp_path / "bad")).select("line"), [("EXPORT v2",), ("oops,",)])
 
 
