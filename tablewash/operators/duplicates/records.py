@@ -13,7 +13,7 @@ from tablewash.functions.text import match_key
 from tablewash.operators.duplicates.components import connected_components
 from tablewash.operators.duplicates.similar import similar_texts
 from tablewash.operators.reshape import melt
-from tablewash.operators.skew import Sized, lookup_join, materialize
+from tablewash.operators.skew import Sized, fan_out_join, lookup_join, materialize
 from tablewash.workspace import checkpoint, store
 
 _SPELLING = ("block", "text")
@@ -117,18 +117,17 @@ def _spellings(records: DataFrame) -> Sized:
 def _with_partners(records: DataFrame, partners: Sized, spellings: Sized) -> DataFrame:
     """Pair every record with all partners of its spelling.
 
-    A much-repeated spelling turns few rows into very many, which Spark cannot foresee from their size. Its
-    records are therefore dealt into tiles, and the tiles over a fixed number of tasks.
+    A much-repeated spelling turns few rows into very many, long before it is a hot key. Its records are
+    therefore dealt into tiles, which go to different tasks.
     """
     if spellings.figures["most_copies"] <= _TILE_RECORDS:
         return lookup_join(records, partners, _SPELLING, "inner")
     crowded = spellings.table.where(f"n > {_TILE_RECORDS}")
     tiles = materialize(crowded.selectExpr(*_SPELLING, f"n DIV {_TILE_RECORDS} AS last_tile"))
-    n_tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def tiled(side: DataFrame, tile: Sql) -> DataFrame:
         counted = lookup_join(side, tiles, _SPELLING).fillna(0, ["last_tile"])
-        return with_columns(counted, {"tile": tile}).drop("last_tile").repartition(n_tasks, *_SPELLING, "tile")
+        return with_columns(counted, {"tile": tile}).drop("last_tile")
 
     dealt = tiled(records, "pmod(xxhash64(id), last_tile + 1)")
-    return dealt.join(tiled(partners.table, "explode(sequence(0L, last_tile))"), [*_SPELLING, "tile"])
+    return fan_out_join(dealt, tiled(partners.table, "explode(sequence(0L, last_tile))"), [*_SPELLING, "tile"])

@@ -9,11 +9,13 @@ the same rule, until every bucket is small. No pair is lost at any level.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tablewash.frames import aggregate, stack
 from tablewash.functions.sql import all_of, rows_of
-from tablewash.operators.skew import lookup_join, materialize
+from tablewash.operators.skew import fan_out_join, lookup_join, materialize
 from tablewash.workspace import store
 
 _MAX_BUCKET = 128
@@ -39,7 +41,7 @@ def similar_texts(texts: DataFrame, max_distance: int, max_bucket: int = _MAX_BU
         sizes = aggregate(entries.where(f"filed AND length(rest) > {max_distance}"), ["bucket"], "count(*) AS n")
         crowded = materialize(sizes.where(f"n > {max_bucket}").select("bucket"))
         if crowded.n_rows == 0:
-            return _compare(stack([*settled, entries]), max_distance)
+            return _compare([*settled, entries], max_distance)
         settled.append(lookup_join(entries, crowded, ["bucket"], "anti"))
         entries = store(lookup_join(entries, crowded, ["bucket"], "semi"))
 
@@ -69,10 +71,13 @@ def _by_segment(entries: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
-def _compare(entries: DataFrame, max_distance: int) -> DataFrame:
-    filed = entries.where("filed").selectExpr("bucket", "block", "text AS text_a")
-    seeking = entries.selectExpr("bucket", "block", "text AS text_b", "surplus")
+def _compare(levels: Sequence[DataFrame], max_distance: int) -> DataFrame:
+    entries, keys = stack(levels), ["bucket", "block"]
+    filed = entries.where("filed").selectExpr(*keys, "text AS text_a")
+    seeking = entries.selectExpr(*keys, "text AS text_b", "surplus")
+    # Where buckets had to be split, many others are nearly full.
+    candidates = fan_out_join(seeking, filed, keys) if len(levels) > 1 else seeking.join(filed, keys)
     distance = f"levenshtein(text_a, text_b, {max_distance})"
     ordered = "IF(surplus = 0, text_a < text_b, true) AND length(text_b) - length(text_a) = surplus"
-    near = seeking.join(filed, ["bucket", "block"]).where(all_of([ordered, f"{distance} >= 0"]))
+    near = candidates.where(all_of([ordered, f"{distance} >= 0"]))
     return near.selectExpr("block", "text_a", "text_b", f"{distance} AS distance").distinct()

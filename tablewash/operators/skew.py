@@ -84,21 +84,19 @@ def lookup_join(
         raise ValueError("a lookup needs at least one key column")
     if lookup.fits_broadcast:
         return join_on(rows, F.broadcast(lookup.table), on, how, match_nulls=match_nulls)
-    hot = None if rows.isStreaming else _hot_keys(rows, on)
-    if hot is None:
-        return join_on(rows, lookup.table, on, how, match_nulls=match_nulls)
+    left, right, keys = (rows, lookup.table, on) if rows.isStreaming else _salted(rows, lookup.table, on)
+    return join_on(left, right, keys, how, match_nulls=match_nulls).drop("_salt")
 
-    def salted(side: DataFrame, salt: Sql) -> DataFrame:
-        marked = join_on(side, F.broadcast(hot), on, "left", match_nulls=True)
-        return with_columns(marked, {"_salt": salt}).drop("_salts")
 
-    # The first other column, usually an id, spreads a key's rows, and the partition spreads exact copies.
-    # Unlike a random number, both are the same when a task runs again.
-    others = [quote(field.name) for field in rows.schema if is_scalar(field) and field.name not in on]
-    content = ", ".join(["spark_partition_id()", *others[:1]])
-    spread = salted(rows, f"IF(_salts IS NULL, 0, pmod(xxhash64({content}), _salts))")
-    replicated = salted(lookup.table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    return join_on(spread, replicated, [*on, "_salt"], how, match_nulls=match_nulls).drop("_salt")
+def fan_out_join(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner-join tables whose pairs are far more work than their size suggests.
+
+    Spark would merge such small inputs into a few tasks. Here all shuffle partitions stay in use, and the
+    keys that are hot in ``rows`` are salted.
+    """
+    *sides, keys = _salted(rows, other, on)
+    left, right = (side.repartition(_shuffle_partitions(rows), *map(quote, keys)) for side in sides)
+    return join_on(left, right.hint("merge"), keys, "inner").drop("_salt")
 
 
 def join_on(
@@ -118,8 +116,7 @@ def sample_pieces(table: DataFrame) -> tuple[DataFrame, int] | None:
     The sample only steers how work is divided, never a result.
     """
     n_rows = table.count()
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_pieces = min(_MAX_PIECES, max(4 * partitions, n_rows // _TARGET_PIECE_ROWS))
+    n_pieces = min(_MAX_PIECES, max(4 * _shuffle_partitions(table), n_rows // _TARGET_PIECE_ROWS))
     piece_rows = max(_setting(table, MIN_PIECE_ROWS), n_rows // n_pieces + 1)
     if n_rows <= piece_rows:
         return None
@@ -127,6 +124,24 @@ def sample_pieces(table: DataFrame) -> tuple[DataFrame, int] | None:
     return table.sample(fraction=per_piece / piece_rows, seed=0), per_piece
 
 
+def _salted(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame, Sequence[str]]:
+    """Spread the hot keys of ``rows`` and replicate them in ``other``. Returns both and the keys to join on."""
+    hot = _hot_keys(rows, on)
+    if hot is None:
+        return rows, other, on
+
+    def with_salt(side: DataFrame, salt: Sql) -> DataFrame:
+        marked = join_on(side, F.broadcast(hot), on, "left", match_nulls=True)
+        return with_columns(marked, {"_salt": salt}).drop("_salts")
+
+    # The first other column, usually an id, spreads a key's rows, and the partition spreads exact copies.
+    # Unlike a random number, both are the same when a task runs again.
+    others = [quote(field.name) for field in rows.schema if is_scalar(field) and field.name not in on]
+    content = ", ".join(["spark_partition_id()", *others[:1]])
+    spread = with_salt(rows, f"IF(_salts IS NULL, 0, pmod(xxhash64({content}), _salts))")
+    return spread, with_salt(other, "explode(sequence(0L, coalesce(_salts, 1) - 1))"), [*on, "_salt"]
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
     """List the keys that fill more than one piece, with the number of ``_salts`` each needs."""
     sampled = sample_pieces(pick(rows, on))
@@ -145,5 +160,9 @@ def _size_figures(table: DataFrame) -> list[Sql]:
     return ["count(*) AS n_rows", f"coalesce(sum({row_bytes}), 0) AS n_bytes"]
 
 
+def _shuffle_partitions(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _setting(table: DataFrame, name: str) -> int:
     return int(table.sparkSession.conf.get(name, str(_DEFAULTS[name])))
