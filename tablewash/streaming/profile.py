@@ -20,11 +20,11 @@ def profile_state(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Summarize numeric columns in one mergeable row each, of bounded size: counts, moments and sketches."""
     inputs, figures = {}, {}
     for number, field in enumerate(fields_of(table, columns)):
-        value, hashed = f"_value{number}", f"_hash{number}"
-        inputs |= {value: finite_double(field), hashed: value_hash(finite(field))}
+        absent, value, hashed = f"_missing{number}", f"_value{number}", f"_hash{number}"
+        inputs |= {absent: missing(field), value: finite_double(field), hashed: value_hash(finite(field))}
         figures[field.name] = {
             "n_rows": "count(*)",
-            "n_missing": count_where(missing(field)),
+            "n_missing": count_where(absent),
             "n_finite": f"count({value})",
             "min_value": f"min({value})",
             "max_value": f"max({value})",
@@ -82,6 +82,10 @@ class RunningProfile(ChunkJob):
             return read_state(self._parts.read_part(stored[-1]))
         return read_state(profile_state(local_table(self._spark, [], self._feed.schema), self._columns))
 
+    def _stream(self) -> DataFrame:
+        # Columns are not pruned across foreachBatch, so they are chosen here.
+        return pick(super()._stream(), self._columns)
+
     def _store(self, chunk: DataFrame, number: int) -> None:
         state = profile_state(chunk, self._columns)
         if stored := self._parts.parts():

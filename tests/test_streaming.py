@@ -45,7 +45,7 @@ def run_with_a_crash(spark, tmp_path):
                 if number == 1:
                     raise InterruptedError
 
-        with pytest.raises(StreamingQueryException):
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
             Crashing(spark, feed, str(tmp_path / "job"), *arguments).catch_up()
         job = job_type(spark, feed, str(tmp_path / "job"), *arguments)
         job.catch_up()
