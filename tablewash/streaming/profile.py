@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewash.frames import fields_of, local_table
+from tablewash.frames import fields_of, local_table, pick
 from tablewash.functions.sql import count_where
 from tablewash.functions.values import HLL_PRECISION, finite, finite_double, missing, value_hash
 from tablewash.operators.reshape import sketch
