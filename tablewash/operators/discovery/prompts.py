@@ -14,7 +14,7 @@ from tablewash.functions.text import shorten
 from tablewash.functions.values import finite, is_scalar, is_text, missing
 from tablewash.operators.profiling.frequencies import value_counts
 from tablewash.operators.profiling.types import MAX_CATEGORIES, kind_of, mostly
-from tablewash.operators.reshape import summarize
+from tablewash.operators.reshape import summarize_columns
 
 MAX_PROMPT_LENGTH = 4000
 _N_EXAMPLES = 8
@@ -43,7 +43,7 @@ def column_prompts(table: DataFrame, *, show_values: bool = True) -> DataFrame:
     Prompts quote the extremes and a few frequent values. Turn ``show_values`` off for tables whose content
     must not leave the cluster. The same table always gives the same prompts.
     """
-    facts = collect_small(summarize(table, {field.name: _figures(field) for field in table.schema}))
+    facts = collect_small(summarize_columns(table, {field.name: _figures(field) for field in table.schema}))
     found = _distinct_and_examples(table, {fact.column_name: fact.n_rows - fact.n_missing for fact in facts})
     rows = []
     for fact in facts:

@@ -6,14 +6,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tablewash.frames import aggregate, fields_of, with_columns
-from tablewash.functions.sql import array, count_where, literal, struct
+from tablewash.frames import aggregate, fields_of, pick, with_columns
+from tablewash.functions.sql import array, count_where, literal, quote, struct
 from tablewash.functions.values import finite_double, missing
 from tablewash.operators.profiling.distributions import Axis, fit_axes
-from tablewash.operators.profiling.frequencies import value_counts
-from tablewash.operators.reshape import melt, summarize
+from tablewash.operators.reshape import count_keys, for_every_column, melt, summarize
 from tablewash.operators.validation import measure_rules
 from tablewash.overlap import concurrently
+from tablewash.plans.cleaning import CleaningPlan
 from tablewash.plans.rules import Rule
 
 ALL_RULES = "(all)"
@@ -25,19 +25,19 @@ def compare_profiles(before: DataFrame, after: DataFrame, measures: Sequence[str
     Every column has ``n_rows``, ``n_missing`` and the exact ``n_distinct``. The ``measures`` also have
     ``min``, ``max``, ``mean`` and ``bin_0`` onwards; both sides use the bins of ``before``.
     """
-    fitted = fit_axes(before, measures, n_bins) if measures else {}
-    axes = {
-        field.name: fitted.get(field.name, Axis(finite_double(field), 0.0, 0.0, n_bins))
-        for field in fields_of(before, measures)
-    }
-    earlier = _metric_terms(before, axes).selectExpr("*", "true AS is_before")
-    later = _metric_terms(after, axes).selectExpr("*", "false AS is_before")
-    return aggregate(
-        earlier.union(later),
-        ["column_name", "metric"],
-        "sum(term) FILTER (WHERE is_before) AS before_value",
-        "sum(term) FILTER (WHERE NOT is_before) AS after_value",
-    )
+    both = before.selectExpr("*", "false AS _after").unionByName(after.selectExpr("*", "true AS _after"))
+    return _compare_figures(before, after, measures, n_bins).union(_compare_distinct(both, before.columns))
+
+
+def compare_cleaning(plan: CleaningPlan, measures: Sequence[str], n_bins: int = 10) -> DataFrame:
+    """Do as ``compare_profiles`` does for a plan's input and output, with half the shuffle.
+
+    A row and its cleaned version come from the same task, so an unchanged value travels only once.
+    """
+    twice = plan.trace.selectExpr("*", f"explode(IF({plan.survives}, array(false, true), array(false))) AS _after")
+    both = with_columns(twice, {name: f"IF(_after, {plan.final[name]}, {quote(name)})" for name in plan.changes})
+    figures = _compare_figures(pick(plan.trace, plan.schema.names), plan.cleaned(), measures, n_bins)
+    return figures.union(_compare_distinct(both, plan.schema.names))
 
 
 def anomalies_removed(
@@ -62,20 +62,43 @@ def anomalies_removed(
     return totals.selectExpr("*", "try_divide(100 * (n_before - n_after), n_before) AS pct_removed")
 
 
+def _compare_distinct(both: DataFrame, columns: Sequence[str]) -> DataFrame:
+    values = count_keys(both, [[name] for name in columns], ["_after"])
+    counts = aggregate(values, ["key_no"], "count_if(_after < n) AS earlier", "count_if(_after > 0) AS later")
+    named = with_columns(counts, {"column_name": f"{array(map(literal, columns))}[key_no]"})
+    complete = for_every_column(named, columns, ["earlier", "later"])
+    return complete.selectExpr("column_name", "'n_distinct'", "double(earlier)", "double(later)")
+
+
+def _compare_figures(before: DataFrame, after: DataFrame, measures: Sequence[str], n_bins: int) -> DataFrame:
+    fitted = fit_axes(before, measures, n_bins) if measures else {}
+    axes = {
+        field.name: fitted.get(field.name, Axis(finite_double(field), 0.0, 0.0, n_bins))
+        for field in fields_of(before, measures)
+    }
+    earlier = _metric_terms(before, axes).selectExpr("*", "true AS is_before")
+    later = _metric_terms(after, axes).selectExpr("*", "false AS is_before")
+    return aggregate(
+        earlier.union(later),
+        ["column_name", "metric"],
+        "sum(term) FILTER (WHERE is_before) AS before_value",
+        "sum(term) FILTER (WHERE NOT is_before) AS after_value",
+    )
+
+
 def _metric_terms(table: DataFrame, axes: Mapping[str, Axis]) -> DataFrame:
     """Return ``column_name``, ``metric`` and ``term``; a metric's value is the sum of its terms."""
     figures = {}
     for field in table.schema:
-        metrics = {"n_rows": "count(*)", "n_missing": count_where(missing(field)), "n_distinct": "0"}
+        metrics = {"n_rows": "count(*)", "n_missing": count_where(missing(field))}
         if axis := axes.get(field.name):
             metrics |= {"min": f"min({axis.value})", "max": f"max({axis.value})", "mean": f"avg({axis.value})"}
             metrics |= {f"bin_{number}": "0" for number in range(axis.n_bins)}
         terms = (struct({"metric": literal(name), "term": f"double({sql})"}) for name, sql in metrics.items())
         figures[field.name] = {"terms": array(terms)}
     scalars = summarize(table, figures).selectExpr("column_name", "inline(terms)")
-    united = scalars.union(value_counts(table).selectExpr("column_name", "'n_distinct'", "1D"))
     if not axes:
-        return united
+        return scalars
     placed = melt(table, {name: axis.bin for name, axis in axes.items()})
     binned = aggregate(placed, ["column_name", "value"], "count(*) AS n")
-    return united.union(binned.selectExpr("column_name", "concat('bin_', string(value))", "double(n)"))
+    return scalars.union(binned.selectExpr("column_name", "concat('bin_', string(value))", "double(n)"))

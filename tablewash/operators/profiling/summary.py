@@ -10,7 +10,7 @@ from tablewash.functions.sql import Sql, count_where, literal, quote
 from tablewash.functions.times import epoch_seconds
 from tablewash.functions.values import finite, finite_double, is_number, is_temporal, is_text, missing
 from tablewash.operators.profiling.distributions import Axis, count_bins
-from tablewash.operators.reshape import summarize
+from tablewash.operators.reshape import summarize, summarize_columns
 
 _EXTREMES = ("min_number", "max_number", "min_time", "max_time", "min_text", "max_text")
 _FIGURES = ("column_name", "data_type", "n_rows", "n_missing", "pct_missing", *_EXTREMES)
@@ -31,7 +31,7 @@ def extremes(table: DataFrame) -> DataFrame:
 
     NaN and infinities are ignored, and text compares in code point order.
     """
-    return summarize(table, {field.name: _extreme_figures(field) for field in table.schema})
+    return summarize_columns(table, {field.name: _extreme_figures(field) for field in table.schema})
 
 
 def profile(table: DataFrame, n_bins: int = 10) -> DataFrame:
@@ -50,7 +50,7 @@ def profile(table: DataFrame, n_bins: int = 10) -> DataFrame:
             | _extreme_figures(field)
             | {"histogram_of": literal(unit), "_lo": _end("min", field, position), "_hi": _end("max", field, position)}
         )
-    columns = pin(summarize(table, figures))
+    columns = pin(summarize_columns(table, figures))
 
     spans = collect_small(columns.where("_lo IS NOT NULL").select("column_name", "_lo", "_hi"))
     axes = {name: Axis(scales[name][1], lo, hi, n_bins) for name, lo, hi in spans}

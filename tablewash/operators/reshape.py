@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tablewash.frames import aggregate, fields_of, in_bounded_tasks, local_table, stack
-from tablewash.functions.sql import Sql, literal, quote, rows_of, struct
-from tablewash.functions.values import is_integer, none_missing
+from tablewash.functions.sql import Sql, count_where, literal, quote, rows_of, struct
+from tablewash.functions.values import is_integer, is_text, none_missing
 
 
 def summarize(
@@ -37,6 +37,17 @@ def summarize(
     return wide.selectExpr(*map(quote, by), rows_of(records))
 
 
+def summarize_columns(table: DataFrame, figures: Mapping[str, Mapping[str, Sql]]) -> DataFrame:
+    """Do as ``summarize`` does, for figures per column that include the extremes of text.
+
+    Those keep a whole aggregate out of generated code, so the text columns get one of their own.
+    """
+    parts = defaultdict(dict)
+    for field in fields_of(table, figures):
+        parts[is_text(field)][field.name] = figures[field.name]
+    return stack(summarize(table, part) for part in parts.values())
+
+
 def sketch(
     table: DataFrame,
     inputs: Mapping[str, Sql],
@@ -81,19 +92,21 @@ def for_every_column(report: DataFrame, columns: Iterable[str], zeros: Sequence[
     return complete.fillna(0, list(zeros)) if zeros else complete
 
 
-def count_keys(table: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
+def count_keys(table: DataFrame, keys: Sequence[Sequence[str]], flags: Sequence[str] = ()) -> DataFrame:
     """Count the rows per value of several single or composite keys.
 
-    Returns ``key_no`` (the index into ``keys``), ``n`` and the value, in the columns that ``key_slots``
-    names. Rows that miss a part of a key do not count for it. Values keep their type, so they compare
-    exactly, and all keys of the same types share one scan and one narrow shuffle.
+    Returns ``key_no`` (the index into ``keys``), ``n``, the value in the columns that ``key_slots`` names,
+    and for each boolean column in ``flags`` how many of those rows have it set. Rows that miss a part of a
+    key do not count for it. Values keep their type, so they compare exactly, and all keys of the same
+    types share one scan and one narrow shuffle.
     """
     alike = defaultdict(list)
     for number, key in enumerate(keys):
         parts = dict(sorted(zip(key_slots(table, key), map(quote, key), strict=True)))
         alike[tuple(parts)].append({"key_no": f"IF({none_missing(fields_of(table, key))}, {number}, NULL)"} | parts)
+    counts = ["count(*) AS n", *(f"{count_where(flag)} AS {flag}" for flag in map(quote, flags))]
     return stack(
-        aggregate(expand(table, records).where("key_no IS NOT NULL"), ["key_no", *slots], "count(*) AS n")
+        aggregate(expand(table, records, flags).where("key_no IS NOT NULL"), ["key_no", *slots], *counts)
         for slots, records in alike.items()
     )
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewash.jobs import cleaning
 from tablewash.jobs.trips import prepare_trips
 from tablewash.operators import audit
-from tablewash.operators.profiling.comparison import compare_profiles
-from tablewash.plans.cleaning import CleaningPlan, apply_rules
+from tablewash.operators.profiling.comparison import compare_cleaning
+from tablewash.plans.cleaning import CleaningPlan
 from tablewash.plans.rules import with_status
 from tablewash.queries.tables import MEASURES, ROW_KEY, load, stored_rules, table_path
 from tablewash.sources.rule_store import save_rules
@@ -69,8 +69,7 @@ def anomalies_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reprofile_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip column's figures before and after cleaning."""
-    trips = load(spark, data_dir, "trips")
-    return compare_profiles(trips, apply_rules(trips, stored_rules(spark, data_dir)), MEASURES)
+    return compare_cleaning(_plan(spark, data_dir), MEASURES)
 
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

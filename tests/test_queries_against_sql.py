@@ -8,7 +8,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import SparkSession
 
+from tablewash.operators.profiling.comparison import compare_profiles
 from tablewash.queries import cleaning, cleaning_sql
+from tablewash.queries.tables import MEASURES, load
 from tests.helpers import AS_IF_HUGE, assert_matches_sql, plan_of, records
 from tests.stated_queries import STATED
 
@@ -42,6 +44,11 @@ def test_query_matches_sql(on_all_tables, query):
     on_all_tables(check)
 
 
+def test_two_stored_tables_compare_like_a_plan(spark, odd_dir):
+    compared = compare_profiles(load(spark, odd_dir, "trips"), cleaning.clean_trips(spark, odd_dir), MEASURES)
+    assert_matches_sql(compared, cleaning_sql.PROFILE_DIFFERENCES, odd_dir)
+
+
 def test_audit_log_matches_sql(on_all_tables):
     def check(spark, folder):
         log = cleaning.audit_log(spark, folder)
