@@ -65,11 +65,12 @@ def fingerprint_texts(texts: pa.Array, n_samples: int, seed: int) -> pa.Array:
     """Fingerprint a slice of texts. Texts that hold a word equally often share that term's random numbers."""
     characters = Characters(texts)
     starts, ends = characters.runs(characters.kinds != SPACE)
-    words = characters.spans(starts, ends).dictionary_encode()
+    written = characters.spans(starts, ends).dictionary_encode()
+    words = pc.utf8_lower(written.dictionary).dictionary_encode()
     owners = owners_of(np.searchsorted(starts, characters.offsets))
-    owners, codes, counts = counted_pairs(owners, words.indices.to_numpy())
+    owners, codes, counts = counted_pairs(owners, words.indices.take(written.indices).to_numpy())
     terms, term_of = np.unique(codes << 32 | counts, return_inverse=True)
-    hashes, weights = hash_texts(pc.utf8_lower(words.dictionary))[terms >> 32], 1 + np.log(terms & 0xFFFFFFFF)
+    hashes, weights = hash_texts(words.dictionary)[terms >> 32], 1 + np.log(terms & 0xFFFFFFFF)
     terms_by_text = np.split(term_of, np.searchsorted(owners, np.arange(1, len(texts))))
 
     samples = np.zeros((len(texts), n_samples), f">u{SAMPLE_BYTES}")
