@@ -35,7 +35,7 @@ class CoTraining:
 
     A view learns from at most ``per_label`` labelled documents of each label, and from at most
     ``per_exchange`` more of each label per exchange. It passes a label on if its calibrated chance, at even
-    prior odds, is at least ``confidence`` and the other view is not as sure of the opposite.
+    prior odds, is at least ``confidence``.
     """
 
     per_label: int = 3000
@@ -144,7 +144,7 @@ def _confident_labels(weighed: DataFrame, confidence: float) -> DataFrame:
     sure = float(np.log(confidence / (1 - confidence)))
     offers = [
         F.when(
-            (F.abs(teacher) >= sure) & (F.signum(teacher) * F.col(pupil) > -sure),
+            F.abs(teacher) >= sure,
             F.struct(F.lit(pupil).alias("pupil"), (F.col(teacher) > 0).cast("int").alias("label")),
         )
         for teacher, pupil in _PUPIL_OF.items()
