@@ -29,10 +29,11 @@ from pyspark.sql import functions as F
 
 from tablewash.frames import only_row
 from tablewash.llm.execution import (
+    BATCH_BYTES,
     SLICE_BYTES,
     arrow_function,
     bounded_ranges,
-    ship_library,
+    prepare_workers,
     shuffle_partitions,
     text_ranges,
     whole_text,
@@ -55,14 +56,14 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in filter(None, map(bytes.split, lines))}
 
 
-def encode_documents(docs: DataFrame, ranks: Ranks, block_bytes: int = 8 << 20) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: Ranks, block_bytes: int = BATCH_BYTES + SLICE_BYTES) -> DataFrame:
     """Encode every whole ``text`` without special tokens. Returns ``doc_id``, ``n_tokens`` and ``token_ids``.
 
     A task holds ``block_bytes`` of text at a time, or one longer text. Null and empty texts have no tokens.
     Each input row gives one row, also where ids are null or rows repeat, and no rows give none.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     texts = docs.select("doc_id", whole_text("text").alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     n_tasks = shuffle_partitions(spark)

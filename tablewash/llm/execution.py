@@ -5,6 +5,7 @@ from __future__ import annotations
 import shutil
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +16,24 @@ from pyspark.sql import functions as F
 
 # A kernel's working arrays are some tens of times its text, so this keeps them near the processor's cache.
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
+_SHIPPING = Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Have Spark hand this package to the executors, once per session, so that they need no installation."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Have Spark hand this package to the executors, and send Python small batches unless the session says otherwise.
+
+    A batch exists several times over, in the JVM and in the worker, and outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{_PACKAGE.name}.zip")
-    if _PACKAGE.is_dir() and not archive.exists():
-        made = shutil.make_archive(str(archive.with_suffix("")), "zip", _PACKAGE.parent, _PACKAGE.name)
-        spark.sparkContext.addPyFile(made)
+    with _SHIPPING:
+        if _PACKAGE.is_dir() and not archive.exists():
+            made = shutil.make_archive(str(archive.with_suffix("")), "zip", _PACKAGE.parent, _PACKAGE.name)
+            spark.sparkContext.addPyFile(made)
 
 
 def whole_text(column: Column | str) -> Column:
@@ -48,7 +58,7 @@ def text_ranges(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 def arrow_function(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """Turn a function of Arrow arrays into a function of columns."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def kernel(*arrays: pa.Array) -> pa.Array:
         return function(*arrays)

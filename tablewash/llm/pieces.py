@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tablewash.llm.execution import ship_library, text_ranges, whole_text
+from tablewash.llm.execution import prepare_workers, text_ranges, whole_text
 from tablewash.llm.text import bytes_of, cut_bytes, offsets_of, owners_of
 from tablewash.llm.tokens import ID_TYPE, pre_tokens
 
@@ -34,7 +34,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
         raise ValueError("a sequence must hold at least one token")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     _require_byte_level(json.loads(definition))
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select("doc_id", whole_text("text").alias("text"))
     return texts.mapInArrow(
         partial(_cut_batches, definition=definition, capacity=capacity, end_id=end_id),

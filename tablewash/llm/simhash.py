@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tablewash.llm import vantage
-from tablewash.llm.execution import map_texts, ship_library, shuffle_partitions
+from tablewash.llm.execution import map_texts, prepare_workers, shuffle_partitions
 from tablewash.operators.duplicates.components import connected_components
 from tablewash.operators.skew import Sized, lookup_join, materialize
 from tablewash.workspace import store
@@ -86,7 +86,7 @@ def close_links(prints: Sized, max_distance: int, shard_rows: int | None = None)
     if not 0 <= max_distance < vantage.BITS:
         raise ValueError(f"max_distance must lie between 0 and {vantage.BITS - 1}")
     table = prints.table.select("fingerprint")
-    ship_library(table.sparkSession)
+    prepare_workers(table.sparkSession)
     n_tasks = shuffle_partitions(table.sparkSession)
     shard_rows = shard_rows or min(max(prints.n_rows // n_tasks, _MIN_SHARD_ROWS), _MAX_SHARD_ROWS)
     stride = max(1, shard_rows // _SAMPLES_PER_SHARD, prints.n_rows // _MAX_SAMPLE)
