@@ -17,6 +17,7 @@ from tablewash.jobs import cleaning, csv_workflow, loading, profiling, rules, te
 from tablewash.operators.audit import STEP_COUNTS_SCHEMA, preview
 from tablewash.plans.cleaning import CleaningPlan
 from tablewash.session import build_session
+from tablewash.sources.csv_text import CsvFormat
 from tablewash.sources.parquet import scan_parquet
 from tablewash.sources.rule_store import load_rules
 from tablewash.templates.engine import BUILT_IN
@@ -48,7 +49,8 @@ def _profile(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, given: argparse.Namespace) -> None:
     """Convert CSV files to Parquet under a schema, quarantining bad records."""
-    loading.ingest_csv(spark, given.input, _schema(given), given.output)
+    form = CsvFormat(given.delimiter, given.encoding, given.multi_line, not given.no_header, given.exported)
+    loading.ingest_csv(spark, given.input, _schema(given), given.output, form=form)
 
 
 def _discover(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -131,6 +133,11 @@ _OPTIONS = {
     "--rules": {"help": "YAML or JSON rule file"},
     "--row-key": {"help": "column that identifies a row"},
     "--schema": {"help": "columns and types of CSV input, such as 'id bigint, fare decimal(12,2)'"},
+    "--delimiter": {"help": "character between CSV fields", "default": ","},
+    "--encoding": {"help": "encoding of the CSV files, such as utf-16 or latin-1", "default": "utf-8"},
+    "--multi-line": {"help": "let quoted CSV fields hold line breaks", "action": "store_true"},
+    "--no-header": {"help": "take CSV columns by position", "action": "store_true"},
+    "--exported": {"help": "read quoted empty text, exponents, NaN and fractions of seconds", "action": "store_true"},
     "--decisions": {"help": "Parquet log of accept, edit and reject decisions"},
     "--replies": {"help": "Parquet table of recorded model replies"},
     "--measures": {"help": "numeric columns that get range rules (default: all)", "nargs": "+"},
@@ -159,7 +166,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(option, required=option in required, **_OPTIONS[option])
 
     add("profile", _profile)
-    add("ingest", _ingest, ["--schema"])
+    add("ingest", _ingest, ["--schema"], ["--delimiter", "--encoding", "--multi-line", "--no-header", "--exported"])
     add("discover", _discover, optional=["--replies", "--measures", "--texts", "--history", "--row-key"])
     add("decide", _decide, ["--decisions"])
     add("validate", _validate, ["--rules"], ["--row-key", "--schema"])

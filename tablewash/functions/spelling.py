@@ -58,6 +58,17 @@ def spelled(text: Sql, data_type: T.DataType) -> Sql:
     return f"IF({fits}, try_cast({text} AS {data_type.simpleString()}), NULL)"
 
 
+def exported(text: Sql, data_type: T.DataType) -> Sql:
+    """Do as ``spelled`` does, but also read what programs write: exponents, NaN, infinities and microseconds."""
+    if isinstance(data_type, FLOATING):
+        form = f"{_form(data_type)}(?:[eE][+-]?[0-9]+)?|(?i:nan|-?inf(?:inity)?)"
+    elif isinstance(data_type, TIMESTAMPS):
+        form = rf"{_form(data_type)}(?:\.[0-9]{{1,6}})?"
+    else:
+        return spelled(text, data_type)
+    return f"IF({matches(text, form)}, try_cast({text} AS {data_type.simpleString()}), NULL)"
+
+
 def spelled_date(text: Sql, formats: Sequence[str] = DATE_FORMATS) -> Sql:
     """Give the date that ``text`` spells in the first format that fits, or null.
 

@@ -20,12 +20,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
-from tablewash.frames import local_table, observed
+from tablewash.frames import collect_small, local_table, observed
 from tablewash.functions.sql import literal
 from tablewash.jobs.loading import open_dataset
 from tablewash.operators import audit, undo
+from tablewash.operators.discovery.scoring import trial
 from tablewash.operators.profiling.comparison import anomalies_removed
 from tablewash.operators.review import apply_decisions
+from tablewash.operators.sampling import sample_by_content
 from tablewash.plans.cleaning import CleaningPlan
 from tablewash.plans.rules import Rule, with_status
 from tablewash.sources import files
@@ -34,6 +36,8 @@ from tablewash.sources.rule_store import load_rules, save_rules
 
 _log = logging.getLogger(__name__)
 
+TRIAL_FRACTION = 0.1
+
 
 @dataclass(frozen=True)
 class Run:
@@ -103,6 +107,16 @@ def clean_dataset(
     return clean_table(table, rules, f"{output}/{run_id}", row_key=row_key, run_id=run_id)
 
 
+def try_rules(table: DataFrame, rules: Sequence[Rule], report: str, fraction: float = TRIAL_FRACTION) -> list[str]:
+    """Try rules on a sample that is drawn by hash, write the JSON ``report`` and return the ids that failed."""
+    outcomes = collect_small(trial(sample_by_content(table, fraction), rules))
+    files.write_json(table.sparkSession, report, [row.asDict() for row in outcomes])
+    failed = [row.rule_id for row in outcomes if not row.passed]
+    if failed:
+        _log.warning("rules %s did not pass the trial; see %s", failed, report)
+    return failed
+
+
 def clean_as_decided(table: DataFrame, rules: Sequence[Rule], decisions: DataFrame, output: str) -> Run:
     """Save the rules that the latest decisions approve, as edited, and clean from that file into ``run/``."""
     spark = table.sparkSession

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import time
 from collections.abc import Sequence
 
@@ -10,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablewash.frames import collect_small, local_table
-from tablewash.jobs.cleaning import Run, clean_table
+from tablewash.jobs.cleaning import TRIAL_FRACTION, Run, clean_table, try_rules
 from tablewash.jobs.profiling import write_profile
-from tablewash.operators.discovery.scoring import trial
 from tablewash.operators.profiling.comparison import anomalies_removed
 from tablewash.operators.review import apply_decisions
 from tablewash.overlap import concurrently
@@ -20,13 +18,8 @@ from tablewash.plans.rules import Rule, with_status
 from tablewash.plans.usability import unusable_rules, usable_row_rules
 from tablewash.sources import files
 from tablewash.sources.csv import scan_csv
-from tablewash.sources.parquet import export_counted
 from tablewash.sources.rule_store import save_rules
 
-_log = logging.getLogger(__name__)
-
-_TRIAL_ROWS = 10_000
-
 
 def clean_csv_folder(
     spark: SparkSession,
@@ -36,34 +29,34 @@ def clean_csv_folder(
     decisions: DataFrame,
     output: str,
     *,
+    trial_fraction: float = TRIAL_FRACTION,
     stop_on_failed_trial: bool = False,
 ) -> DataFrame:
     """Clean CSV files with the row rules that ``decisions`` confirm, and compare each column before and after.
 
-    A field that does not fit its type is loaded as null. A rule that affects much of the trial sample is
-    reported, or with ``stop_on_failed_trial`` ends the job before anything is cleaned. Writes
-    ``quarantine/``, ``loaded/``, ``profile_before/``, ``confirmed_rules.yaml``, ``trial.json``, ``run/``,
-    ``profile_after/`` and ``report.json``.
+    A field that does not fit its type is loaded as null, and its record's text is kept. The rules are first
+    tried on ``trial_fraction`` of the rows; one that affects much of them is reported, or with
+    ``stop_on_failed_trial`` ends the job before anything is cleaned. Writes ``records/`` (with the malformed ones
+    quarantined in a folder of their own), ``profile_before/``, ``confirmed_rules.yaml``, ``trial.json``,
+    ``run/``, ``profile_after/`` and ``report.json``.
     """
     started = time.perf_counter()
     files.require_unused(spark, output)
-    records = scan_csv(spark, path, schema)
     # Every later step reads a few columns of the loaded copy instead of parsing the text again.
-    (loaded, n_loaded), (_, n_malformed), review = concurrently(
+    records, review = concurrently(
         spark,
-        lambda: export_counted(records.typed(), f"{output}/loaded"),
-        lambda: export_counted(records.malformed(), f"{output}/quarantine"),
+        lambda: scan_csv(spark, path, schema).write(f"{output}/records"),
         lambda: apply_decisions(rules, decisions),
     )
+    loaded = records.well_formed()
     accepted = with_status(review.rules, "accepted")
     confirmed = usable_row_rules(accepted, schema)
     save_rules(spark, confirmed, f"{output}/confirmed_rules.yaml")
 
-    sample = loaded.sample(fraction=_TRIAL_ROWS / max(n_loaded, _TRIAL_ROWS), seed=0)
     before, failed = concurrently(
         spark,
         lambda: write_profile(loaded, f"{output}/profile_before"),
-        lambda: _try_rules(sample, confirmed, f"{output}/trial.json"),
+        lambda: try_rules(loaded, confirmed, f"{output}/trial.json", trial_fraction),
     )
     if failed and stop_on_failed_trial:
         raise ValueError(f"rules {failed} affect too much of the trial sample; nothing was cleaned")
@@ -77,8 +70,9 @@ def clean_csv_folder(
     report = {
         "input_bytes": files.total_bytes(spark, path),
         "seconds": time.perf_counter() - started,
-        "n_malformed": n_malformed,
-        "n_loaded": n_loaded,
+        "n_malformed": records.n_malformed,
+        "n_loaded": records.n_good + records.n_mistyped,
+        "n_mistyped": records.n_mistyped,
         "n_clean": run.counts.rows_out,
         "skipped_rules": unusable_rules(accepted, schema),
         "anomalies_removed": [row.asDict() for row in anomalies],
@@ -87,16 +81,6 @@ def clean_csv_folder(
     return _side_by_side(before, after, run)
 
 
-def _try_rules(sample: DataFrame, rules: Sequence[Rule], report: str) -> list[str]:
-    """Write the trial's report and return the ids of the rules that failed it."""
-    outcomes = collect_small(trial(sample, rules))
-    files.write_json(sample.sparkSession, report, [row.asDict() for row in outcomes])
-    failed = [row.rule_id for row in outcomes if not row.passed]
-    if failed:
-        _log.warning("rules %s did not pass the trial; see %s", failed, report)
-    return failed
-
-
 def _side_by_side(before: DataFrame, after: DataFrame, run: Run) -> DataFrame:
     cleaned = {row.column_name: row for row in collect_small(after.drop("min_time", "max_time"))}
     rows = []

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
+from urllib.parse import quote as escape
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tablewash.frames import stack, with_columns
+from tablewash.functions.sql import literal
 from tablewash.operators.fixes.formats import fix_types
-from tablewash.operators.profiling.types import infer_types, inferred_conversions
+from tablewash.operators.profiling.types import lossless_types
 from tablewash.overlap import concurrently
 from tablewash.sources import files
 from tablewash.sources.csv import scan_csv
-from tablewash.sources.parquet import export_counted, is_parquet, scan_parquet
-from tablewash.workspace import store
+from tablewash.sources.csv_text import CsvFormat
+from tablewash.sources.parquet import export_parquet, is_parquet, scan_parquet
+from tablewash.workspace import new_folder
 
 _log = logging.getLogger(__name__)
 
@@ -27,43 +32,77 @@ class Ingested(NamedTuple):
     quarantined: DataFrame
 
 
+class Delivery(NamedTuple):
+    """A file or folder of CSV from one sender, and how that sender writes it."""
+
+    path: str
+    form: CsvFormat
+
+
 def open_dataset(
     spark: SparkSession, path: str, csv_schema: StructType | None = None, quarantine: str | None = None
 ) -> DataFrame:
-    """Read a Parquet or CSV path as a typed table, telling the two apart by content.
+    """Read a Parquet or comma-separated path as a typed table, telling the two apart by content.
 
-    CSV columns get the types of ``csv_schema``, or else inferred ones; declare them for money and for codes
-    with leading zeros. A cell that does not fit becomes null, and a malformed record cannot be a row at
-    all. Both sorts of record are written unchanged to ``quarantine``, if that is given. As jobs read their
-    input more than once, CSV is converted to Parquet in the shared folder.
+    No CSV value is altered. Without ``csv_schema`` a column stays text unless all of it converts without loss.
+    A record that is malformed or does not fit the declared types is no row. It goes unchanged to ``quarantine``,
+    by default in the shared folder, where ``_report.json`` has the counts and the columns that stayed text.
     """
     if is_parquet(spark, path):
         return scan_parquet(spark, path)
-    records = scan_csv(spark, path, csv_schema)
+    records = scan_csv(spark, path, csv_schema).write(new_folder(spark, "csv"))
+    table, kept_as_text = records.good(), {}
     if csv_schema is None:
-        text = records.as_text()
-        records = records.with_schema(fix_types(text, inferred_conversions(infer_types(text))).schema)
-    if quarantine:
-        _, n_rejected = export_counted(records.rejects(), quarantine)
-        _log.info("%d records of %s did not load whole; see %s", n_rejected, path, quarantine)
-    return store(records.typed())
+        types, kept_as_text = lossless_types(table)
+        table = fix_types(table, types)
+
+    quarantine = quarantine or new_folder(spark, "quarantine")
+    report = {"input": path, **records.account(), "kept_as_text": kept_as_text}
+    export_parquet(records.rejects(), quarantine)
+    files.write_json(spark, f"{quarantine}/_report.json", report)
+    if report["n_quarantined"]:
+        _log.warning("%d of %d records did not load; see %s", report["n_quarantined"], report["n_records"], quarantine)
+    for name, doubt in kept_as_text.items():
+        _log.warning("column %s stays text: %d values are no plain %s", name, doubt["n_unparsed"], doubt["mostly"])
+    return table
 
 
 def ingest_csv(
-    spark: SparkSession, path: str, schema: StructType, output: str, origin: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    output: str,
+    origin: Sequence[str] = (),
+    form: CsvFormat = CsvFormat(),
+) -> Ingested:
+    """Load CSV files under a declared schema without losing or altering a record, parsing each once.
+
+    Writes ``records/``, with the good and the quarantined ones in folders of their own, and last ``report.json``.
+    ``origin`` names what good records keep of where they came from: ``file``, or the columns of ``name=value``
+    folders.
+    """
+    files.require_unused(spark, output)
+    records = scan_csv(spark, path, schema, form).write(f"{output}/records", origin)
+    report = {"input": path, **records.account()}
+    files.write_json(spark, f"{output}/report.json", report)
+    _log.info("loaded %(n_good)d records of %(input)s and quarantined %(n_quarantined)d", report)
+    return Ingested(records.good(), records.rejects())
+
+
+def ingest_deliveries(
+    spark: SparkSession, deliveries: Mapping[str, Delivery], schema: StructType, output: str
 ) -> Ingested:
-    """Load CSV files under a declared schema without losing or altering a record.
+    """Load named deliveries of any dialects as one table, with each row's ``delivery`` last.
 
-    Writes ``good/``, ``quarantine/`` and, last, ``report.json``. ``origin`` names what good records keep of
-    where they came from: ``file``, or the columns of ``name=value`` folders.
+    Each gets its own records and report in ``<output>/<name>``; see ``ingest_csv``.
     """
     files.require_unused(spark, output)
-    records = scan_csv(spark, path, schema)
-    (good, n_good), (quarantined, n_quarantined) = concurrently(
-        spark,
-        lambda: export_counted(records.good(origin), f"{output}/good"),
-        lambda: export_counted(records.rejects(), f"{output}/quarantine"),
+    loads = (
+        partial(ingest_csv, spark, path, schema, f"{output}/{escape(name, safe='')}", form=form)
+        for name, (path, form) in deliveries.items()
     )
-    files.write_json(spark, f"{output}/report.json", {"input": path, "n_good": n_good, "n_quarantined": n_quarantined})
-    _log.info("loaded %d records of %s and quarantined %d", n_good, path, n_quarantined)
-    return Ingested(good, quarantined)
+    named = [
+        [with_columns(side, {"delivery": literal(name)}) for side in ingested]
+        for name, ingested in zip(deliveries, concurrently(spark, *loads), strict=True)
+    ]
+    return Ingested(*map(stack, zip(*named, strict=True)))

@@ -11,17 +11,20 @@ from tablewash.frames import collect_small, pin
 from tablewash.jobs.loading import open_dataset
 from tablewash.operators.profiling.summary import profile
 from tablewash.operators.profiling.types import infer_types
-from tablewash.overlap import concurrently
 from tablewash.sources import files
 from tablewash.sources.csv import scan_csv
+from tablewash.workspace import new_folder
 
 _log = logging.getLogger(__name__)
 
 
 def profile_dataset(spark: SparkSession, path: str, output: str) -> DataFrame:
-    """Profile any CSV or Parquet path, write ``<column>.json`` for each column and return the profile."""
+    """Profile any CSV or Parquet path, write ``<column>.json`` for each column and return the profile.
+
+    For CSV, ``unreadable/`` gets the records that are no rows, and the counts of those and of unparsed cells.
+    """
     files.require_unused(spark, output)
-    return write_profile(open_dataset(spark, path), output)
+    return write_profile(open_dataset(spark, path, quarantine=f"{output}/unreadable"), output)
 
 
 def write_profile(table: DataFrame, output: str) -> DataFrame:
@@ -38,12 +41,11 @@ def profile_csv(spark: SparkSession, path: str, output: str) -> DataFrame:
     Writes ``columns/<column>.json``, and ``report.json`` with the number of malformed records.
     """
     files.require_unused(spark, output)
-    records = scan_csv(spark, path)
-    inferred, n_malformed = concurrently(spark, lambda: pin(infer_types(records.as_text())), records.malformed().count)
-    columns = collect_small(inferred)
-    for column in columns:
+    records = scan_csv(spark, path).write(new_folder(spark, "csv"))
+    inferred = pin(infer_types(records.good()))
+    for column in collect_small(inferred):
         files.write_json(spark, _column_file(f"{output}/columns", column.column_name), column.asDict())
-    report = {"input": path, "n_well_formed": columns[0].n_rows, "n_malformed": n_malformed}
+    report = {"input": path, "n_well_formed": records.n_good, "n_malformed": records.n_malformed}
     files.write_json(spark, f"{output}/report.json", report)
     _log.info("%(input)s has %(n_well_formed)d well-formed and %(n_malformed)d malformed records", report)
     return inferred

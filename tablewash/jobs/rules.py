@@ -45,7 +45,7 @@ def discover_dataset(
     unreadable replies and invalid suggestions. See ``discover_rules`` for the other arguments.
     """
     files.require_unused(spark, output)
-    table = open_dataset(spark, path)
+    table = open_dataset(spark, path, quarantine=f"{output}/unreadable")
     suggested = []
     if replies_path:
         suggestions = Suggestions(scan_parquet(spark, replies_path), table.schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -59,10 +60,33 @@ def infer_types(table: DataFrame, min_share: float = MIN_TYPE_SHARE) -> DataFram
     return complete.select("column_name", "n_rows", "n_missing", "verdict.*").fillna("string", ["inferred_type"])
 
 
-def inferred_conversions(inferred: DataFrame) -> dict[str, DataType]:
-    """Turn the result of ``infer_types`` into the argument of ``fix_types``."""
-    rows = collect_small(inferred.where("inferred_type != 'string'").select("column_name", "inferred_type"))
-    return {name: INFERRED_TYPES[inferred_type] for name, inferred_type in rows}
+def lossless_types(table: DataFrame) -> tuple[dict[str, DataType], dict[str, dict[str, object]]]:
+    """Find the text columns that convert whole and without loss, as the argument of ``fix_types``.
+
+    A leading zero marks a code and a double holds 15 digits, so such numbers do not convert. The second result
+    has the columns that stay text although they are ``mostly`` of one type, with ``n_unparsed`` other values.
+    """
+    cells = _typed_cells(table, [field.name for field in table.schema if is_text(field)])
+    numeric = "value_type IN ('bigint', 'double')"
+    exact_type = (
+        f"CASE WHEN NOT {numeric} THEN value_type WHEN value RLIKE '^-?0[0-9]' THEN 'string' "
+        "WHEN length(translate(value, '-.', '')) <= 15 THEN IF(value_type = 'bigint', 'small', 'double') "
+        "ELSE IF(value_type = 'bigint', 'bigint', 'string') END"
+    )
+    typed = with_columns(cells.where("value IS NOT NULL"), {"value_type": exact_type})
+    counts = defaultdict(Counter)
+    for name, value_type, n in collect_small(aggregate(typed, ["column_name", "value_type"], "count(*) AS n")):
+        counts[name][value_type] = n
+
+    types, kept_as_text = {}, {}
+    for name, found in sorted(counts.items()):
+        fitting = {each: found[each] + found["small"] * (each in ("bigint", "double")) for each in INFERRED_TYPES}
+        best = max(fitting, key=fitting.get)
+        if fitting[best] == found.total():
+            types[name] = INFERRED_TYPES[best]
+        elif 2 * fitting[best] > found.total():
+            kept_as_text[name] = {"mostly": best, "n_unparsed": found.total() - fitting[best]}
+    return types, kept_as_text
 
 
 def column_types(table: DataFrame, min_share: float = MIN_TYPE_SHARE) -> DataFrame:

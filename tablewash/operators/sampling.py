@@ -15,7 +15,7 @@ from tablewash.frames import aggregate, fields_of, in_bounded_tasks, only_row, p
 from tablewash.functions.draws import DEFAULT_SEED, draw
 from tablewash.functions.sql import Sql, count_true, is_among, literal, quote
 from tablewash.functions.text import shape
-from tablewash.functions.values import finite_double, missing
+from tablewash.functions.values import finite_double, is_scalar, missing
 from tablewash.operators.profiling.frequencies import common_patterns
 from tablewash.operators.profiling.outliers import fences
 from tablewash.operators.ranks import QUARTILES, column_ranks, rank_at
@@ -36,6 +36,12 @@ def sample_fraction(table: DataFrame, row_key: str, fraction: float, seed: int =
     return table.where(f"{draw(row_key, seed)} < {literal(float(fraction))}")
 
 
+def sample_by_content(table: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Sample a table that has no key by a hash of each row's scalar values, so equal rows go together."""
+    content = ", ".join([literal(seed), *(quote(field.name) for field in table.schema if is_scalar(field))])
+    return table.where(f"shiftrightunsigned(xxhash64({content}), 32) < {literal(fraction * 2.0**32)}")
+
+
 def sample_stratified(
     table: DataFrame,
     row_key: str,

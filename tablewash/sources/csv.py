@@ -1,148 +1,201 @@
 """Messy CSV, read so that every line is accounted for.
 
 Spark's CSV reader repairs broken quoting silently, lets a lost quote swallow the rest of a line, and
-reports corrupt records only for the columns that a query happens to use. Here files are read as splittable
-text and cut into fields with built-in string functions.
+reports corrupt records only for the columns that a query happens to use. Here files are read as text and cut
+into fields with built-in string functions.
 
-A *header* is a line equal to the comma-joined column names, wherever it stands. Every other non-empty line
-is a *record*; none spans lines. A record is *well formed* if it has exactly one RFC 4180 field per column:
-a field may stand in double quotes, with inner quotes doubled, and backslashes mean nothing.
+A *header* is a line of exactly the column names, in any order and wherever it stands; each file's columns go by
+its own. Every other non-empty line is a *record*. A record is *well formed* if it has exactly one RFC 4180 field
+per column: a field may stand in double quotes, with inner quotes doubled, and backslashes mean nothing.
+
+A rejected record has one of these faults:
+
+* ``header``: its file has no header, or has headers that disagree;
+* ``encoding``: it holds bytes that are not text in the files' encoding;
+* ``structure``: it is not well formed;
+* ``type``: a field does not spell a value of its column's type.
 """
 
 from __future__ import annotations
 
 import csv
 from collections.abc import Sequence
-from itertools import islice
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tablewash.frames import aggregate, only_row, pick
-from tablewash.functions.spelling import spelled
-from tablewash.functions.sql import Sql, computed_once, literal, quote
+from tablewash.frames import aggregate, observed, only_row, pick
+from tablewash.functions.spelling import exported, spelled
+from tablewash.functions.sql import Sql, all_of, array, computed_once, literal, quote, struct
 from tablewash.functions.text import matches
 from tablewash.functions.values import is_text
+from tablewash.operators.skew import lookup_join, materialize
 from tablewash.sources import files
+from tablewash.sources.csv_text import CsvFormat, read_lines
+from tablewash.sources.parquet import export_parquet
+from tablewash.workspace import store
+
+# Written records lie in one folder per outcome: ``good``, ``mistyped`` or ``malformed`` (any other fault).
+OUTCOME = "csv_outcome"
+_REJECTION = "csv_rejection"
+
+
+@dataclass(frozen=True)
+class WrittenRecords:
+    """CSV records after their one parsing, read back. The three counts add up to all records."""
+
+    table: DataFrame
+    n_good: int
+    n_mistyped: int
+    n_malformed: int
+
+    def good(self) -> DataFrame:
+        """Return the records that loaded without any loss."""
+        return self.table.where(f"{OUTCOME} = 'good'").drop(OUTCOME, _REJECTION)
 
-# Possessive quantifiers keep Java's matcher from recursing once per character of a long field.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_FILES_ASKED_FOR_HEADER = 5
+    def well_formed(self) -> DataFrame:
+        """Return the good and the mistyped records; a field that does not fit its type is null."""
+        return self.table.where(f"{OUTCOME} != 'malformed'").drop(OUTCOME, _REJECTION)
+
+    def rejects(self) -> DataFrame:
+        """Return every record that is not good, as ``CsvRecords.rejects`` does."""
+        return self.table.where(f"{OUTCOME} != 'good'").select(f"{_REJECTION}.*")
+
+    def account(self) -> dict[str, int]:
+        """Count the records read, and those of them that are good and rejected."""
+        n_rejected = self.n_mistyped + self.n_malformed
+        return {"n_records": self.n_good + n_rejected, "n_good": self.n_good, "n_quarantined": n_rejected}
 
 
 class CsvRecords:
     """The records among lines of CSV text, under a schema.
 
-    ``lines`` has a ``line`` column. Its other columns, such as the file name, tell where a line came
-    from; they stay with every rejected record. ``header`` is needed only if it is not the plain
-    comma-joined names.
+    ``lines`` has a ``line`` column, and perhaps ``_order``: the place of each of the schema's columns in that
+    line, null for the schema's own order and empty if unknown. Its other columns, such as the file name, tell
+    where a line came from; they stay with every rejected record.
     """
 
-    def __init__(self, lines: DataFrame, schema: StructType, header: str | None = None) -> None:
+    def __init__(self, lines: DataFrame, schema: StructType, form: CsvFormat = CsvFormat()) -> None:
         self.schema = schema
-        self._lines = lines
-        self._header = header or ",".join(schema.names)
-        self._origin = [name for name in lines.columns if name != "line"]
-        records = lines.where(f"line NOT IN ('', {literal(self._header)})")
-        self._split = records.selectExpr("*", f"{computed_once(_fields('line', len(schema)))} AS _fields")
-        self._well_formed = f"(size(_fields) <=> {len(schema)})"
-
-    def with_schema(self, schema: StructType) -> CsvRecords:
-        """Return the same records under other types."""
-        return CsvRecords(self._lines, schema, self._header)
+        self._form = form
+        self._origin = [name for name in lines.columns if name not in ("line", "_order")]
+        self._reordered = "_order" in lines.columns
+        records = lines.where(f"line NOT IN ('', {literal(form.delimiter.join(schema.names))})")
+        self._split = records.selectExpr("*", f"{computed_once(_fields('line', len(schema), form))} AS _fields")
+        self._fault = (
+            f"CASE WHEN {'size(_order) = 0' if self._reordered else 'false'} THEN 'header' "
+            "WHEN NOT is_valid_utf8(line) THEN 'encoding' "
+            f"WHEN NOT size(_fields) <=> {len(schema)} THEN 'structure' END"
+        )
 
     def as_text(self) -> DataFrame:
         """Return the well-formed records with every field as unquoted text; empty fields are null."""
-        cells = (f"{_cell(index)} AS {quote(name)}" for index, name in enumerate(self.schema.names))
-        return self._split.where(self._well_formed).selectExpr(*cells)
-
-    def typed(self) -> DataFrame:
-        """Return the well-formed records in the schema's types; a field that does not fit is null."""
-        values = (f"{spelled(quote(field.name), field.dataType)} AS {quote(field.name)}" for field in self.schema)
-        return self.as_text().selectExpr(*values)
-
-    def malformed(self) -> DataFrame:
-        """Return the records that are not well formed, unchanged and with their origin."""
-        return pick(self._split.where(f"NOT {self._well_formed}"), [*self._origin, "line"])
+        cells = (f"{self._cell(index)} AS {quote(name)}" for index, name in enumerate(self.schema.names))
+        return self._split.where(f"{self._fault} IS NULL").selectExpr(*cells)
 
-    def good(self, origin: Sequence[str] = ()) -> DataFrame:
-        """Return the records that load without any loss, typed, after the ``origin`` columns asked for."""
-        values = (f"_value{index} AS {quote(name)}" for index, name in enumerate(self.schema.names))
-        judged = self._judged().where(f"{self._well_formed} AND _misfit IS NULL")
-        return judged.selectExpr(*map(quote, origin), *values)
+    def good(self) -> DataFrame:
+        """Return the records that load without any loss, typed."""
+        return pick(self._outcomes().where(f"{OUTCOME} = 'good'"), self.schema.names)
 
     def rejects(self) -> DataFrame:
-        """Return every record that is not good: its origin, ``line``, ``fault`` and ``column_name``.
+        """Return every record that is not good: its origin, its unchanged ``line``, ``fault`` and ``column_name``.
 
-        The fault is ``structure`` if the record is not well formed. Otherwise it is ``type``, and
-        ``column_name`` is the leftmost column whose field does not spell a value of its type.
+        The column is named for the fault ``type``: it is the first whose field does not spell a value.
         """
-        return (
-            self._judged()
-            .where(f"NOT {self._well_formed} OR _misfit IS NOT NULL")
-            .selectExpr(
-                *map(quote, self._origin),
-                "line",
-                f"IF({self._well_formed}, 'type', 'structure') AS fault",
-                f"IF({self._well_formed}, _misfit, NULL) AS column_name",
-            )
-        )
+        return self._outcomes().where(f"{OUTCOME} != 'good'").select(f"{_REJECTION}.*")
 
-    def _judged(self) -> DataFrame:
-        """Add every field as text and as a value, and name the leftmost ``_misfit``."""
-        fields = list(enumerate(self.schema))
+    def write(self, path: str, origin: Sequence[str] = ()) -> WrittenRecords:
+        """Parse all records once into a new Parquet folder. Loaded ones keep the ``origin`` columns asked for."""
+        counts = (f"count_if({OUTCOME} = '{outcome}') AS n_{outcome}" for outcome in ("good", "mistyped", "malformed"))
+        watched, observation = observed(self._outcomes(origin), *counts)
+        return WrittenRecords(export_parquet(watched, path, [OUTCOME]), **observation.get)
+
+    def _outcomes(self, origin: Sequence[str] = ()) -> DataFrame:
+        fields, read = list(enumerate(self.schema)), exported if self._form.exported else spelled
         misfits = [
             f"IF(_text{index} IS NOT NULL AND _value{index} IS NULL, {literal(field.name)}, NULL)"
             for index, field in fields
             if not is_text(field)
         ]
-        leftmost = f"coalesce({', '.join([*misfits, 'string(NULL)'])})"
+        first_misfit = f"coalesce({', '.join([*misfits, 'string(NULL)'])})"
+        rejection = {name: quote(name) for name in (*self._origin, "line")}
+        rejection |= {"fault": "coalesce(_fault, 'type')", "column_name": "_misfit"}
+        outcome = "CASE WHEN _fault IS NOT NULL THEN 'malformed' WHEN _misfit IS NULL THEN 'good' ELSE 'mistyped' END"
         return (
-            self._split.selectExpr("*", *(f"{_cell(index)} AS _text{index}" for index, _ in fields))
-            .selectExpr("*", *(f"{spelled(f'_text{i}', field.dataType)} AS _value{i}" for i, field in fields))
-            .selectExpr("*", f"{computed_once(leftmost)} AS _misfit")
+            self._split.selectExpr("*", f"{self._fault} AS _fault")
+            .selectExpr("*", *(f"IF(_fault IS NULL, {self._cell(i)}, NULL) AS _text{i}" for i, _ in fields))
+            .selectExpr("*", *(f"{read(f'_text{i}', field.dataType)} AS _value{i}" for i, field in fields))
+            .selectExpr("*", f"{computed_once(first_misfit)} AS _misfit")
+            .selectExpr(
+                *map(quote, origin),
+                *(f"_value{index} AS {quote(field.name)}" for index, field in fields),
+                f"IF(coalesce(_fault, _misfit) IS NULL, NULL, {struct(rejection)}) AS {_REJECTION}",
+                f"{outcome} AS {OUTCOME}",
+            )
         )
 
-
-def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> CsvRecords:
-    """Read a CSV file or folder. Without a schema, the header names the columns and all are text."""
-    if schema is not None:
-        return CsvRecords(read_lines(spark, path), schema)
-    header = _detect_header(spark, path)
-    names = next(csv.reader([header]), [])
-    if not names or "" in names or len({name.lower() for name in names}) < len(names):
-        raise ValueError(f"{path} does not start with a header of distinct column names: {header!r}")
-    text_schema = StructType([StructField(name, StringType()) for name in names])
-    return CsvRecords(read_lines(spark, path), text_schema, header)
+    def _cell(self, index: int) -> Sql:
+        field = f"get(_fields, {f'coalesce(get(_order, {index}), {index})' if self._reordered else index})"
+        return field if self._form.exported else f"nullif({field}, '')"
 
 
-def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read text files as ``file``, any ``name=value`` folder columns, and ``line`` without its line end."""
-    text = spark.read.text(path, lineSep="\n")
-    folder_columns = [quote(name) for name in text.columns if name != "value"]
-    line = "IF(endswith(value, char(13)), left(value, length(value) - 1), value)"
-    return text.selectExpr("_metadata.file_path AS file", *folder_columns, f"{line} AS line")
+def scan_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, form: CsvFormat = CsvFormat()
+) -> CsvRecords:
+    """Read a CSV file or folder. Without a schema, the commonest first line names the columns and all are text.
 
-
-def _detect_header(spark: SparkSession, path: str) -> str:
-    """Return the commonest first line of a few files, so that one file with a banner cannot mislead."""
-    asked = list(islice(files.data_files(spark, path), _FILES_ASKED_FOR_HEADER))
-    if not asked:
+    Finding every file's header takes one scan that parses nothing else.
+    """
+    if next(files.data_files(spark, path), None) is None and schema is None:
         raise ValueError(f"{path} holds no CSV text")
-    lines = read_lines(spark, asked).where("_metadata.file_block_start = 0 AND line != ''")
-    numbered = lines.selectExpr("file", "line", "monotonically_increasing_id() AS place")
-    first_lines = aggregate(numbered, ["file"], "min_by(line, place) AS line")
-    return only_row(first_lines.selectExpr("coalesce(mode(line, true), '') AS header")).header
+    lines = read_lines(spark, path, form)
+    if not form.header:
+        if schema is None:
+            raise ValueError("files without a header need a schema")
+        return CsvRecords(lines.drop("_place"), schema, form)
+
+    if form.multi_line or form.encoding != "utf-8":
+        lines = store(lines)
+    schema = schema or _name_columns(lines, form)
+    marked = lines.drop("_place").selectExpr("*", f"{_header_order('line', schema.names, form)} AS _header")
+    seen = marked.where("line != ''").select("file", "_header").distinct()
+    orders = aggregate(seen, ["file"], "IF(count(_header) = 1, max(_header), array()) AS _order")
+    unusual = materialize(orders.where(f"_order != {array(map(str, range(len(schema))))}"))
+    records = marked.where("_header IS NULL").drop("_header")
+    return CsvRecords(lookup_join(records, unusual, ["file"]) if unusual.n_rows else records, schema, form)
+
+
+def _name_columns(lines: DataFrame, form: CsvFormat) -> StructType:
+    """Take the names from the commonest first line of all files, so that a file with a banner cannot mislead."""
+    first_lines = aggregate(lines.where("line != ''"), ["file"], "min_by(line, _place) AS line")
+    (header,) = only_row(first_lines.selectExpr("make_valid_utf8(coalesce(mode(line, true), ''))"))
+    try:
+        names = next(csv.reader([header], delimiter=form.delimiter), [])
+    except csv.Error:
+        names = []
+    if not names or "" in names or len({name.lower() for name in names}) < len(names):
+        raise ValueError(f"the files do not start with a header of distinct column names: {header[:200]!r}")
+    return StructType([StructField(name, StringType()) for name in names])
 
 
-def _fields(line: Sql, width: int) -> Sql:
-    """Cut a line into its unquoted fields. Most lines have no quote and need only a plain split."""
-    well_quoted = matches(line, f"(?>{_FIELD})(?:,(?>{_FIELD})){{{width - 1}}}+")
-    quoted = f"regexp_extract_all(concat({line}, ','), {literal(f'({_FIELD}),')}, 1)"
-    unquote = """f -> IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    plain = f"""NOT contains({line}, '"')"""
-    return f"CASE WHEN {plain} THEN split({line}, ',') WHEN {well_quoted} THEN transform({quoted}, {unquote}) END"
+def _header_order(line: Sql, names: Sequence[str], form: CsvFormat) -> Sql:
+    """Give the place of each name if the line is a header, else null. A search for one name rules out the rest."""
+    places = f"transform({array(map(literal, names))}, name -> int(array_position(fields, name)) - 1)"
+    fits = all_of([f"size(fields) = {len(names)}", f"NOT array_contains({places}, -1)"])
+    order = f"transform(array({_fields(line, len(names), form)}), fields -> IF({fits}, {places}, NULL))[0]"
+    return f"IF(contains({line}, {literal(max(names, key=len).replace('"', '""'))}), {order}, NULL)"
 
 
-def _cell(index: int) -> Sql:
-    return f"nullif(get(_fields, {index}), '')"
+def _fields(line: Sql, width: int, form: CsvFormat) -> Sql:
+    """Cut a line into its unquoted fields. Most lines have no quote and need only a plain split."""
+    field, delimiter = form.field_pattern, form.delimiter_pattern
+    well_quoted = matches(line, f"{field}(?:{delimiter}{field}){{{width - 1}}}+")
+    plain = f"split({line}, {literal(delimiter)})"
+    quoted = f"regexp_extract_all(concat({line}, {literal(form.delimiter)}), {literal(f'({field}){delimiter}')}, 1)"
+    bare = "nullif(f, '')" if form.exported else "f"
+    unquote = f"""f -> IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), {bare})"""
+    if form.exported:
+        plain = f"transform({plain}, f -> {bare})"
+    no_quote = f"""NOT contains({line}, '"')"""
+    return f"CASE WHEN {no_quote} THEN {plain} WHEN {well_quoted} THEN transform({quoted}, {unquote}) END"

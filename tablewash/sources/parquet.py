@@ -10,7 +10,7 @@ from urllib.parse import unquote as unescape
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, LongType, StructField, StructType
 
-from tablewash.frames import local_table, observed, pick
+from tablewash.frames import local_table, pick
 from tablewash.sources import files
 
 _MAGIC = b"PAR1"
@@ -35,12 +35,6 @@ def export_parquet(table: DataFrame, path: str, partition_by: Sequence[str] = ()
     return pick(written, table.columns) if partition_by else written
 
 
-def export_counted(table: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Do as ``export_parquet`` does, and also return the number of rows written."""
-    watched, observation = observed(table, "count(*) AS n")
-    return export_parquet(watched, path), observation.get["n"]
-
-
 class PartedTable:
     """A Parquet folder that grows by whole parts, ``<part_column>=<value>``, each written once.
 
@@ -71,9 +65,13 @@ class PartedTable:
         """Give the folder of a part."""
         return f"{self._path}/{self._part.name}={escape(str(part), safe='')}"
 
+    def new_stage(self) -> str:
+        """Name an unused folder where readers do not look, to be filled and handed to ``publish``."""
+        return f"{self._path}/_staged-{uuid.uuid4().hex}"
+
     def stage(self, rows: DataFrame) -> str:
-        """Write rows where readers do not look, and return that folder for ``publish``."""
-        staged = f"{self._path}/_staged-{uuid.uuid4().hex}"
+        """Write rows to a new stage and return it."""
+        staged = self.new_stage()
         rows.write.parquet(staged)
         return staged
 

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
+from threading import Lock
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_PACKAGE = Path(__file__).resolve().parent
+_SHIPPING = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as the session names it.
@@ -49,3 +56,12 @@ def store(table: DataFrame) -> DataFrame:
     folder = new_folder(spark, "intermediate")
     table.write.parquet(folder)
     return spark.read.schema(table.schema).parquet(folder)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Have Spark hand this package to the executors, once per session, so that they need no installation."""
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{_PACKAGE.name}.zip")
+    with _SHIPPING:
+        if _PACKAGE.is_dir() and not archive.exists():
+            made = shutil.make_archive(str(archive.with_suffix("")), "zip", _PACKAGE.parent, _PACKAGE.name)
+            spark.sparkContext.addPyFile(made)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import json
 from decimal import Decimal
 
 import pytest
@@ -13,11 +14,13 @@ from pyspark.sql.types import StringType, StructType
 
 from tablewash.frames import local_table
 from tablewash.jobs.loading import ingest_csv, open_dataset
+from tablewash.jobs.profiling import profile_dataset
 from tablewash.plans.rules import Rule
 from tablewash.sources.csv import CsvRecords, scan_csv
+from tablewash.sources.csv_text import CsvFormat
 from tablewash.sources.parquet import PartedTable, export_parquet
 from tablewash.sources.rule_store import load_rules, save_rules
-from tests.helpers import assert_rows, rows
+from tests.helpers import NAN, assert_rows, rows
 
 _FIELD = st.text(st.sampled_from('a ,"\\;\r\0é😀\N{BOM}'), max_size=5)
 
@@ -56,10 +59,54 @@ def test_schemaless_csv_gets_names_and_types(spark, tmp_path):
     (folder / "1.csv").write_text(body + "oops,\n")
     (folder / "2.csv.gz").write_bytes(gzip.compress(body.encode()))
     table = open_dataset(spark, str(folder), quarantine=str(tmp_path / "bad"))
-    assert table.dtypes == [("a.b", "bigint"), ("day", "date")]
+    assert table.dtypes == [("a.b", "string"), ("day", "date")]
     assert table.count() == 91
-    assert open_dataset(spark, f"{folder}/*.gz").count() == 30
-    assert_rows(spark.read.parquet(str(tmp_path / "bad")).select("line"), [("EXPORT v2",), ("oops,",)])
+    without_the_word = open_dataset(spark, f"{folder}/*.gz")
+    assert (without_the_word.count(), without_the_word.dtypes[0]) == (30, ("a.b", "bigint"))
+    assert_rows(spark.read.parquet(str(tmp_path / "bad")).select("line"), [("EXPORT v2",)])
+
+
+@pytest.mark.parametrize("schema", [None, "fare bigint, tip bigint"])
+def test_every_file_goes_by_its_own_header(spark, any_size, tmp_path, schema):
+    texts = [*["fare,tip\n10,1\n"] * 6, 'tip,"fare"\n2,20\n', "fare,toll\n30,3\n", "fare,tip\n40,4\ntip,fare\n5,50\n"]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_text(text)
+    table = open_dataset(spark, f"{tmp_path}/*.csv", schema and StructType.fromDDL(schema), str(tmp_path / "bad"))
+    assert_rows(table, [(10, 1)] * 6 + [(20, 2)])
+    rejects = spark.read.parquet(str(tmp_path / "bad")).select("line", "fault")
+    assert_rows(rejects, [(line, "header") for line in ("fare,toll", "30,3", "40,4", "5,50")])
+
+
+def test_a_profile_counts_malformed_records_and_loading_alters_no_cell(spark, tmp_path):
+    lines = [*(f"{n},{n},{n}.5,{n}" for n in range(96)), "007,two,0.12345678901234567,", "8,two,1,", "cut", '"open']
+    (tmp_path / "in.csv").write_text("\n".join(["code,n,x,plain", *lines]))
+    profile = profile_dataset(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"))
+    expected = [("code", "string", 0), ("n", "string", 0), ("x", "string", 0), ("plain", "bigint", 2)]
+    assert_rows(profile.select("column_name", "data_type", "n_missing"), expected)
+    report = json.loads((tmp_path / "out/unreadable/_report.json").read_text())
+    assert (report["n_records"], report["n_good"], report["n_quarantined"]) == (100, 98, 2)
+    assert report["kept_as_text"]["n"] == {"mostly": "bigint", "n_unparsed": 2}
+
+
+@pytest.mark.parametrize(("delimiter", "encoding"), [(";", "utf-8-sig"), ("\t", "utf-16"), ("|", "utf-16-be")])
+def test_quoted_line_breaks_and_a_lost_quote_in_other_dialects(spark, tmp_path, delimiter, encoding):
+    lines = ["s,x", '"first', "", "inner,7", 'last ""ਊ上""",1e3', '"lost,2', "after,NaN", '"",', '"two', 'lines",one']
+    (tmp_path / "in.csv").write_bytes("".join(f"{line}\r\n" for line in lines).replace(",", delimiter).encode(encoding))
+    form = CsvFormat(delimiter, encoding, multi_line=True, exported=True)
+    schema = StructType.fromDDL("x double, s string")
+    ingested = ingest_csv(spark, str(tmp_path / "in.csv"), schema, str(tmp_path / "out"), form=form)
+    assert_rows(ingested.good, [(1e3, f'first\r\n\r\ninner{delimiter}7\r\nlast "ਊ上"'), (NAN, "after"), (None, "")])
+    rejects = [(f'"lost{delimiter}2', "structure"), (f'"two\r\nlines"{delimiter}one', "type")]
+    assert_rows(ingested.quarantined.select("line", "fault"), rejects)
+
+
+@pytest.mark.parametrize(("encoding", "faults"), [("latin-1", []), ("utf-8", ["encoding"]), ("ascii", ["encoding"])])
+def test_bytes_outside_the_encoding_are_quarantined(spark, tmp_path, encoding, faults):
+    (tmp_path / "in.csv").write_bytes("plain\ncafé\n".encode("latin-1"))
+    form = CsvFormat(encoding=encoding, header=False)
+    records = scan_csv(spark, str(tmp_path / "in.csv"), StructType.fromDDL("s string"), form)
+    assert_rows(records.good(), [("plain",), ("café",)][: 2 - len(faults)])
+    assert_rows(records.rejects().select("fault"), zip(faults))
 
 
 def test_a_header_needs_distinct_names(spark, tmp_path):
