@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField
 
 from tablewash.frames import fields_of, local_table, only_row, pin, with_columns
 from tablewash.functions.shares import at_most_share
-from tablewash.functions.sql import all_of, any_of, array, count_where, literal, quote, struct
+from tablewash.functions.sql import array, count_where, literal, quote, struct
 from tablewash.functions.values import finite, is_scalar
 from tablewash.operators.discovery.proposals import measured_rules
 from tablewash.operators.reshape import summarize
@@ -61,10 +61,11 @@ def agreement(table: DataFrame, rules: Sequence[Rule], row_key: str | None = Non
         top_votes = max(len(rule.sources) for rule in variants)
         described.append((topic, kind, ",".join(columns), len(variants), n_sources, top_votes))
         if len(variants) > 1:
-            broken = [breaks(rule, table.schema) for rule in variants]
+            # An array stays flat however many variants there are; a chain of ORs would overflow the planner's stack.
+            broken = array(breaks(rule, table.schema) for rule in variants)
             rivalries[topic] = {
-                "n_disputed": count_where(f"{any_of(broken)} AND NOT {all_of(broken)}"),
-                "n_unanimous": count_where(all_of(broken)),
+                "n_disputed": count_where(f"array_max({broken}) AND NOT array_min({broken})"),
+                "n_unanimous": count_where(f"array_min({broken})"),
             }
     if rivalries:
         counts = counts.unionByName(summarize(table, rivalries, "rule_id"))

@@ -8,20 +8,27 @@ numbers, so no text from a model is ever executed and no suggestion can carry an
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablewash.frames import aggregate, collect_small, local_table, only_row, with_columns
-from tablewash.functions.sql import Sql, computed_once, struct
+from tablewash.frames import aggregate, local_table, only_row, with_columns
+from tablewash.functions.sql import Sql, all_of, computed_once, is_among, literal, struct
+from tablewash.functions.text import matches
 from tablewash.operators.validation import measure_rules
 from tablewash.plans.rules import Rule, make_rule
-from tablewash.plans.usability import why_unusable
+from tablewash.plans.usability import SIGNATURES, why_unusable
+from tablewash.workspace import checkpoint
 
-# Every distinct suggestion becomes expressions in one plan, so a flood of them is refused.
-MAX_DISTINCT_SUGGESTIONS = 5000
+# The kinds that need nothing but columns and bounds.
+_KINDS = ("not_null", "non_negative", "range", "column_order", "sum", "unique", "monotonic")
+_NUMBER = "-?[0-9]+(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+_PARSING = Lock()
 
 _UNREADABLE = "the reply is not one JSON array of objects"
 
@@ -29,20 +36,23 @@ _UNREADABLE = "the reply is not one JSON array of objects"
 class Suggestions:
     """The suggestions in a table of ``reply_id``, ``model_name`` and ``response``, judged against a schema.
 
-    Replies are parsed and counted in Spark. ``rules`` holds each distinct valid suggestion once, with the
-    models behind it as its sources.
+    Replies are parsed and judged in Spark, so any number of invalid suggestions is harmless. ``rules`` holds
+    each distinct valid suggestion once, with the models behind it as its sources.
     """
 
     def __init__(self, replies: DataFrame, schema: StructType) -> None:
         self._replies = replies
-        self._claims = _parse(replies)
-        distinct = aggregate(self._claims.where("position > 0"), ["claim"], "collect_set(model_name) AS models")
+        with _allowing_repeated_keys(replies.sparkSession):
+            self._claims = checkpoint(with_columns(_parse(replies), {"fault": _fault(schema)}))
+        fitting = self._claims.where("position > 0 AND fault IS NULL")
         self._verdicts = []
         merged: dict[str, Rule] = {}
-        for claim, models in collect_small(distinct, MAX_DISTINCT_SUGGESTIONS):
-            rule, reason = _judge(json.loads(claim), schema)
-            self._verdicts.append((claim, rule and rule.rule_id, reason))
-            if rule:
+        for claim, models in aggregate(fitting, ["claim"], "collect_set(model_name)").toLocalIterator():
+            rule = make_rule(claim.kind, *claim.names, lo=claim.lo, hi=claim.hi)
+            # Bounds that are equal as doubles can still be inverted as decimals.
+            reason = why_unusable(rule, schema)
+            self._verdicts.append((claim.asDict(), None if reason else rule.rule_id, reason))
+            if not reason:
                 known = merged.get(rule.rule_id, rule)
                 merged[rule.rule_id] = replace(known, sources=sorted({*known.sources, *models}))
         self.rules = [merged[rule_id] for rule_id in sorted(merged)]
@@ -56,7 +66,8 @@ class Suggestions:
 
         The columns are ``reply_id``, ``position``, ``model_name``, ``status``, ``rule_id`` and ``reason``.
         """
-        verdicts = local_table(self._claims.sparkSession, self._verdicts, "claim string, rule_id string, reason string")
+        schema = f"claim {self._claims.schema['claim'].dataType.simpleString()}, rule_id string, reason string"
+        verdicts = local_table(self._claims.sparkSession, self._verdicts, schema)
         status = "CASE WHEN position = 0 THEN 'unreadable' WHEN rule_id IS NULL THEN 'invalid' ELSE 'proposed' END"
         return self._claims.join(verdicts, "claim", "left").selectExpr(
             "reply_id",
@@ -64,7 +75,7 @@ class Suggestions:
             "model_name",
             f"{status} AS status",
             "rule_id",
-            f"IF(position = 0, '{_UNREADABLE}', reason) AS reason",
+            f"IF(position = 0, '{_UNREADABLE}', coalesce(fault, reason)) AS reason",
         )
 
     def measured(self, table: DataFrame, row_key: str | None = None) -> DataFrame:
@@ -75,7 +86,7 @@ class Suggestions:
 
 
 def _parse(replies: DataFrame) -> DataFrame:
-    """Return ``reply_id``, ``model_name``, ``position`` and the ``claim``: a suggestion's four keys as JSON."""
+    """Return ``reply_id``, ``model_name``, ``position`` and the ``claim``, whose bounds are JSON text."""
     # The parser ignores whatever follows the first value. Wrapping the reply in an array that ends with a
     # mark which the reply cannot contain makes trailing text fail.
     wrapped = "try_parse_json(concat('[', response, ',\"', md5(response), '\"]'))"
@@ -94,12 +105,12 @@ def _parse(replies: DataFrame) -> DataFrame:
         return f"try_variant_get(item, '$.{key}')"
 
     def bound(key: str) -> Sql:
-        return f"nullif(to_json({member(key)}), 'null')"
+        return f"IF({_text(member('kind'))} = 'range', nullif(to_json({member(key)}), 'null'), NULL)"
 
     columns = f"transform({_items(member('columns'))}, name -> {_text('name')})"
-    claim = struct({"kind": _text(member("kind")), "columns": columns, "lo": bound("lo"), "hi": bound("hi")})
-    claims = with_columns(items, {"position": "coalesce(place + 1, 0)", "claim": f"to_json({claim})"})
-    return claims.select("reply_id", "model_name", "position", "claim")
+    claim = struct({"kind": _text(member("kind")), "names": columns, "lo": bound("lo"), "hi": bound("hi")})
+    position = "coalesce(place + 1, 0) AS position"
+    return items.selectExpr("reply_id", "model_name", position, f"{computed_once(claim)} AS claim")
 
 
 def _items(value: Sql) -> Sql:
@@ -110,14 +121,37 @@ def _text(value: Sql) -> Sql:
     return f"IF(schema_of_variant({value}) = 'STRING', try_variant_get({value}, '$', 'string'), NULL)"
 
 
-def _judge(claim: dict, schema: StructType) -> tuple[Rule | None, str | None]:
-    """Return the rule that a claim makes, or the reason why it makes none. Bounds arrive as JSON text."""
-    if "kind" not in claim or "columns" not in claim or None in claim["columns"]:
-        return None, "a suggestion needs a kind and a list of column names"
-    bounds = {key: claim.get(key) for key in ("lo", "hi")} if claim["kind"] == "range" else {}
-    try:
-        rule = make_rule(claim["kind"], *claim["columns"], **bounds)
-    except ValueError:
-        return None, "bounds must be numbers"
-    reason = why_unusable(rule, schema)
-    return (None, reason) if reason else (rule, None)
+def _fault(schema: StructType) -> Sql:
+    """Say why a ``claim`` makes no rule that fits the schema; null if it does."""
+    tests = {
+        "a suggestion needs a kind and a list of column names": (
+            "claim.kind IS NULL OR coalesce(exists(claim.names, name -> name IS NULL), true)"
+        ),
+        "unknown kind": f"NOT {is_among('claim.kind', map(literal, _KINDS))}",
+        "unknown column": f"exists(claim.names, name -> NOT {is_among('name', map(literal, schema.names))})",
+    }
+    for kind in _KINDS:
+        types = SIGNATURES[kind].types
+        fits = [f"size(claim.names) = {len(types)}" if types else "size(claim.names) > 0"]
+        for place, wanted in enumerate(types or ()):
+            suitable = (literal(field.name) for field in schema if isinstance(field.dataType, wanted))
+            fits.append(is_among(f"get(claim.names, {place})", suitable))
+        tests[f"{kind} needs {SIGNATURES[kind].wording}"] = f"claim.kind = {literal(kind)} AND NOT {all_of(fits)}"
+    tests |= {
+        "bounds must be numbers": f"NOT {matches('claim.lo', _NUMBER)} OR NOT {matches('claim.hi', _NUMBER)}",
+        "range needs one or two finite bounds": "claim.kind = 'range' AND coalesce(claim.lo, claim.hi) IS NULL",
+        "lo exceeds hi": "try_cast(claim.lo AS DOUBLE) > try_cast(claim.hi AS DOUBLE)",
+    }
+    return f"CASE {' '.join(f'WHEN {test} THEN {literal(reason)}' for reason, test in tests.items())} END"
+
+
+@contextmanager
+def _allowing_repeated_keys(spark: SparkSession) -> Iterator[None]:
+    """Let the JSON parser take the last of an object's repeated keys, which only a session setting can do."""
+    with _PARSING:
+        before = spark.conf.get(_REPEATED_KEYS)
+        spark.conf.set(_REPEATED_KEYS, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(_REPEATED_KEYS, before)

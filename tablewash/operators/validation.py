@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +22,9 @@ from tablewash.plans.usability import require_usable, unusable_rules
 # The share of applicable rows that may break a rule which still "mostly holds".
 DEFAULT_TOLERANCE = 0.05
 
+_RULES_PER_PLAN = 256
+_COUNTS_SCHEMA = "rule_id string, n_rows bigint, n_applicable bigint, n_violations bigint"
+
 
 @dataclass(frozen=True)
 class Evidence:
@@ -53,16 +57,20 @@ def validate(table: DataFrame, rules: Sequence[Rule], row_key: str | None = None
 def measure_rules(table: DataFrame, rules: Sequence[Rule], row_key: str | None = None) -> DataFrame:
     """Return ``rule_id``, ``n_rows``, ``n_applicable`` and ``n_violations`` for rules that fit the table.
 
-    All row rules share one scan, unique rules on like types one shuffle, and monotonic rules one sort per distinct
-    group and time. ``row_key`` orders rows that a monotonic rule finds at the same time.
+    Row rules share one scan, unique rules on like types one shuffle, and monotonic rules one sort per distinct
+    group and time. ``row_key`` orders rows that a monotonic rule finds at the same time. More rules than one
+    plan can hold are measured batch by batch.
     """
     require_usable(rules, table.schema)
-    return _count(table, rules, [], row_key)
+    if len(rules) <= _RULES_PER_PLAN:
+        return _count(table, rules, [], row_key)
+    batches = (_count(table, batch, [], row_key) for batch in batched(rules, _RULES_PER_PLAN))
+    return local_table(table.sparkSession, chain.from_iterable(map(collect_small, batches)), _COUNTS_SCHEMA)
 
 
 def gather_evidence(table: DataFrame, rules: Sequence[Rule], row_key: str | None = None) -> dict[str, Evidence]:
     """Map each rule's id to its counts."""
-    counts = collect_small(measure_rules(table, rules, row_key))
+    counts = collect_small(measure_rules(table, rules, row_key), len(rules))
     return {row.rule_id: Evidence(row.n_rows, row.n_applicable, row.n_violations) for row in counts}
 
 
@@ -105,8 +113,7 @@ def _count(table: DataFrame, rules: Sequence[Rule], unusable: Sequence[str], row
     for rule_id in unusable:
         figures[rule_id] = {"n_rows": "count(*)", "n_applicable": "bigint(NULL)", "n_violations": "bigint(NULL)"}
     if not figures:
-        schema = "rule_id string, n_rows bigint, n_applicable bigint, n_violations bigint"
-        return local_table(table.sparkSession, [], schema)
+        return local_table(table.sparkSession, [], _COUNTS_SCHEMA)
 
     parts = [summarize(table, figures, "rule_id")]
     if keys := {rule.rule_id: rule.column_names for rule in rules if rule.kind == "unique"}:

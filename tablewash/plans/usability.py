@@ -16,7 +16,7 @@ _ROW_ACTIONS = ("flag", "drop", "set_null", "fill")
 
 
 @dataclass(frozen=True)
-class _Signature:
+class Signature:
     """The column types that a kind needs (``None``: one or more of any type) and the actions it allows."""
 
     wording: str
@@ -24,22 +24,22 @@ class _Signature:
     actions: tuple[str, ...]
 
 
-_SIGNATURES = {
-    "not_null": _Signature("one column", (T.DataType,), _ROW_ACTIONS),
-    "non_negative": _Signature("one number", (T.NumericType,), (*_ROW_ACTIONS, "abs")),
-    "range": _Signature("one number", (T.NumericType,), (*_ROW_ACTIONS, "clip")),
-    "column_order": _Signature("two timestamps or dates", (TEMPORAL, TEMPORAL), (*_ROW_ACTIONS, "swap")),
-    "sum": _Signature("three decimals", (T.DecimalType,) * 3, _ROW_ACTIONS),
-    "pattern": _Signature("one string", (T.StringType,), _ROW_ACTIONS),
-    "allowed_values": _Signature("one string", (T.StringType,), _ROW_ACTIONS),
-    "unique": _Signature("at least one column", None, ("flag",)),
-    "monotonic": _Signature("a number, a group and a time", (T.NumericType, T.DataType, TEMPORAL), ("flag",)),
+SIGNATURES = {
+    "not_null": Signature("one column", (T.DataType,), _ROW_ACTIONS),
+    "non_negative": Signature("one number", (T.NumericType,), (*_ROW_ACTIONS, "abs")),
+    "range": Signature("one number", (T.NumericType,), (*_ROW_ACTIONS, "clip")),
+    "column_order": Signature("two timestamps or dates", (TEMPORAL, TEMPORAL), (*_ROW_ACTIONS, "swap")),
+    "sum": Signature("three decimals", (T.DecimalType,) * 3, _ROW_ACTIONS),
+    "pattern": Signature("one string", (T.StringType,), _ROW_ACTIONS),
+    "allowed_values": Signature("one string", (T.StringType,), _ROW_ACTIONS),
+    "unique": Signature("at least one column", None, ("flag",)),
+    "monotonic": Signature("a number, a group and a time", (T.NumericType, T.DataType, TEMPORAL), ("flag",)),
 }
 
 
 def why_unusable(rule: Rule, schema: T.StructType) -> str | None:
     """Say why ``rule`` cannot run on a table with this schema, or return ``None`` if it can."""
-    signature = _SIGNATURES.get(rule.kind)
+    signature = SIGNATURES.get(rule.kind)
     if signature is None:
         return f"unknown kind {rule.kind!r}"
     if unknown := [name for name in rule.column_names if name not in schema.names]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections import defaultdict
 from itertools import permutations
 
@@ -13,9 +14,9 @@ from pyspark.sql.types import StructType
 from tablewash.frames import local_table
 from tablewash.jobs.rules import consult_models, discover_dataset, refine_stored_ranges
 from tablewash.operators.discovery.prompts import column_prompts
+from tablewash.operators.discovery.scoring import agreement
 from tablewash.operators.discovery.suggestions import Suggestions
 from tablewash.plans.rules import Rule, make_rule
-from tablewash.plans.usability import why_unusable
 from tablewash.queries import discovery
 from tablewash.queries.tables import MEASURES, load, table_path
 from tablewash.sources.rule_store import load_rules
@@ -40,6 +41,16 @@ class Recorded:
     def counts(self, rule: Rule | None) -> tuple:
         return (len(applicable(rule, self.trips)), len(breaking(rule, self.trips))) if rule else (None, None)
 
+    def _fits(self, rule: Rule) -> bool:
+        letters = {"long": "n", "integer": "n", "double": "n", "decimal": "d", "timestamp_ntz": "t", "string": "s"}
+        types = {field.name: letters[field.dataType.typeName()] for field in self.schema}
+        needs = {"not_null": "[ndts]", "non_negative": "[nd]", "column_order": "tt", "sum": "ddd", "unique": "[ndts]+"}
+        needs["monotonic"] = "[nd][ndts]t"
+        if (bounds := [bound for bound in (rule.lo, rule.hi) if bound is not None]) and bounds == sorted(bounds):
+            needs["range"] = "[nd]"
+        given = "".join(types.get(name, "?") for name in rule.column_names)
+        return rule.kind in needs and bool(re.fullmatch(needs[rule.kind], given))
+
     def _screen(self, response: str | None):
         try:
             items = json.loads(response)
@@ -52,7 +63,7 @@ class Recorded:
             bounds = {key: item.get(key) for key in ("lo", "hi")}
             numeric = not any(isinstance(bound, str) for bound in bounds.values())
             rule = make_rule(item.get("kind"), *item["columns"], **bounds) if numeric else None
-            valid = rule and why_unusable(rule, self.schema) is None
+            valid = rule and self._fits(rule)
             yield (position, "proposed", rule) if valid else (position, "invalid", None)
 
 
@@ -146,6 +157,7 @@ def test_replies_are_read_strictly_and_never_executed(spark):
         ],
         "proposed": [
             f" [{ok}]\n",
+            '[{"kind": "not_null", "columns": ["x"], "why": "a", "why": "b"}]',
             '[{"kind": "not_null", "columns": ["x"], "lo": "any", "action": "drop", "status": "accepted"}]',
             *(
                 f'[{{"kind": "range", "columns": ["x"], {bounds}}}]'
@@ -163,6 +175,20 @@ def test_replies_are_read_strictly_and_never_executed(spark):
     ]
 
 
+def test_a_runaway_reply_changes_no_other_reply_and_many_valid_rules_are_all_measured(spark):
+    flood = [{"kind": f"invented {n}", "columns": ["x"]} for n in range(10_000)]
+    flood += [{"kind": "range", "columns": ["x"], "lo": n + 1, "hi": n} for n in range(10_000)]
+    valid = [{"kind": "range", "columns": ["x"], "lo": n} for n in range(300)]
+    given = [(1, "runaway", json.dumps(flood)), (2, "eager", json.dumps(valid))]
+    table = spark.range(1000).toDF("x")
+    replies = local_table(spark, given, "reply_id int, model_name string, response string")
+    suggestions = Suggestions(replies, table.schema)
+    found = suggestions.measured(table).select("reply_id", "position", "status", "n_violations")
+    expected = [(1, n + 1, "invalid", None) for n in range(20_000)] + [(2, n + 1, "proposed", n) for n in range(300)]
+    assert_rows(found, expected)
+    assert_rows(agreement(table, suggestions.rules), [("range", "x", 300, 1, 1, 299, 0)])
+
+
 def test_models_are_asked_once_and_a_failing_one_stops_nothing(spark, tmp_path):
     calls = tmp_path / "calls"
 
