@@ -1,4 +1,4 @@
-"""The life of a rule set: discovered, suggested by models, refined, decided on and validated."""
+"""The life of a rule set: discovered, suggested by models, decided on and validated."""
 
 from __future__ import annotations
 
@@ -8,21 +8,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tablewash.frames import collect_small, local_table
+from tablewash.frames import local_table
 from tablewash.jobs.loading import open_dataset
 from tablewash.operators.checks import split_by_rules
 from tablewash.operators.discovery.models import Model, ask_models
 from tablewash.operators.discovery.prompts import column_prompts
 from tablewash.operators.discovery.proposals import describe_rules, discover_rules
-from tablewash.operators.discovery.refinement import WEEK_EVIDENCE_SCHEMA, WeekEvidence, refine_ranges
 from tablewash.operators.discovery.suggestions import Suggestions
 from tablewash.operators.review import apply_decisions
 from tablewash.operators.validation import validate
 from tablewash.overlap import concurrently
-from tablewash.plans.rules import Rule, make_rule, with_status
+from tablewash.plans.rules import Rule, with_status
 from tablewash.plans.usability import unusable_rules, usable_row_rules
 from tablewash.sources import files
-from tablewash.sources.parquet import PartedTable, export_parquet, scan_parquet
+from tablewash.sources.parquet import export_parquet, scan_parquet
 from tablewash.sources.rule_store import RULE_FIELDS, rules_from_table, save_rules
 
 _log = logging.getLogger(__name__)
@@ -76,26 +75,6 @@ def consult_models(
     return suggestions.measured(table, row_key).join(replies.select("reply_id", "column_name"), "reply_id")
 
 
-def refine_stored_ranges(table: DataFrame, columns: Sequence[str], time: str, store: str) -> DataFrame:
-    """Add the new weeks of ``table`` to the evidence in ``store``, and return all evidence.
-
-    Only the stored evidence is needed of earlier weeks. Every call that learns something adds a part to
-    ``evidence/`` and a file to ``rules/`` with the bounds as they then stand.
-    """
-    spark = table.sparkSession
-    schema = StructType.fromDDL(WEEK_EVIDENCE_SCHEMA)
-    evidence = PartedTable(spark, f"{store}/evidence", "part")
-    stored = sorted(collect_small(evidence.read(schema).drop("part")))
-    latest = {row.column_name: WeekEvidence(*row) for row in stored}
-    if learned := refine_ranges(table, columns, time, latest):
-        part = len(evidence.parts())
-        evidence.add(part, local_table(spark, learned, schema).coalesce(1))
-        latest |= {week.column_name: week for week in learned}
-        rules = [make_rule("range", name, lo=week.lo, hi=week.hi) for name, week in latest.items()]
-        save_rules(spark, rules, f"{store}/rules/{part:06d}.yaml")
-    return evidence.read(schema).drop("part")
-
-
 def record_decisions(rule_table: DataFrame, decisions: DataFrame, output: str) -> DataFrame:
     """Merge a decision log into a copy of a rule table, and return that copy as read back.
 

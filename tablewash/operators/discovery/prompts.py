@@ -56,14 +56,22 @@ def column_prompts(table: DataFrame, *, show_values: bool = True) -> DataFrame:
             *(_value_lines(fact, examples) if show_values else []),
             _FOCUS[kind],
             _TASK,
-            # Last, because it is the only part that can outgrow the limit.
-            f"The table's columns are {', '.join(table.columns)}.",
         ]
-        rows.append((field.name, kind, fact.n_missing, n_distinct, "\n".join(lines)[:MAX_PROMPT_LENGTH]))
+        rows.append((field.name, kind, fact.n_missing, n_distinct, _with_column_names("\n".join(lines), table.columns)))
     schema = "column_name string, kind string, n_missing bigint, n_distinct bigint, prompt string"
     return local_table(table.sparkSession, rows, schema)
 
 
+def _with_column_names(prompt: str, names: Sequence[str]) -> str:
+    """End a prompt with as many whole column names as fit its limit, and say how many are left out."""
+    for n_shown in range(len(names), -1, -1):
+        rest = [f"{len(names) - n_shown} more that are not listed"] if n_shown < len(names) else []
+        whole = f"{prompt}\nThe table's columns are {', '.join([*names[:n_shown], *rest])}."
+        if len(whole) <= MAX_PROMPT_LENGTH:
+            return whole
+    raise ValueError(f"a column's name is too long for a prompt of {MAX_PROMPT_LENGTH} characters")
+
+
 def _distinct_and_examples(table: DataFrame, n_present: Mapping[str, int]) -> dict[str, tuple[int, list[dict]]]:
     """Count each column's distinct values and choose frequent ones to show, without sorting them all.
 

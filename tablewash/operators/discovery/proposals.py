@@ -19,6 +19,7 @@ from tablewash.operators.profiling.frequencies import common_patterns, common_va
 from tablewash.operators.profiling.outliers import fences
 from tablewash.operators.profiling.types import MAX_CATEGORIES
 from tablewash.operators.ranks import QUARTILES, column_ranks
+from tablewash.operators.reshape import for_every_column
 from tablewash.operators.validation import DEFAULT_TOLERANCE, Evidence, gather_evidence, measure_rules
 from tablewash.overlap import concurrently
 from tablewash.plans.rules import Rule, make_rule
@@ -105,9 +106,13 @@ def discover_ranges(
 
 
 def discover_text_rules(table: DataFrame, columns: Sequence[str], tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
-    """Measure ``text_candidates``, and mark as ``proposed`` those that mostly hold."""
+    """Measure ``text_candidates``, and mark as ``proposed`` those that mostly hold.
+
+    Free text, which has neither common values nor a common shape, gets a row without a kind.
+    """
     shown = ["column_names AS column_name", "kind", "allowed_values", "pattern"]
-    return _judged(table, text_candidates(table, columns, tolerance), tolerance, shown)
+    judged = _judged(table, text_candidates(table, columns, tolerance), tolerance, shown)
+    return for_every_column(judged, columns).fillna(False, ["proposed"])
 
 
 def discover_rules(

@@ -56,8 +56,7 @@ def refine_ranges(
 
     The first week proposes its own range. Later the rule is ``kept`` while at most ``tolerance`` of a
     week's finite values break it; otherwise it widens to cover that week's own range and is ``proposed``
-    again. ``latest`` holds each column's last evidence from earlier calls. Weeks up to that one are final
-    and are passed over, so ``table`` should hold whole weeks.
+    again. ``latest`` holds each column's last evidence from weeks before all of those in ``table``.
     """
     latest = dict(latest or {})
     numbers = {field.name: finite_double(field) for field in fields_of(table, columns)}
@@ -65,8 +64,9 @@ def refine_ranges(
     values = melt(dated, numbers, ["_week"]).withColumnRenamed("_week", "week")
     own_ranges = defaultdict(list)
     for own in collect_small(values_at_ranks(values, ["column_name", "week"], _OWN_RANGE)):
-        if own.column_name not in latest or own.week > latest[own.column_name].week_start:
-            own_ranges[own.week].append(own)
+        if own.column_name in latest and own.week <= latest[own.column_name].week_start:
+            raise ValueError(f"{own.n} values of {own.column_name} fall into the settled week of {own.week}")
+        own_ranges[own.week].append(own)
 
     history = []
     for weeks in batched(sorted(own_ranges), _WEEKS_PER_SCAN):

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
-from tablewash.frames import with_columns
-from tablewash.functions.sql import array, is_among, literal, quote
-from tablewash.operators.profiling.frequencies import common_values
+from tablewash.frames import collect_small, with_columns
+from tablewash.functions.shares import at_least_share
+from tablewash.functions.sql import array, computed_once, is_among, literal, quote, struct
+from tablewash.operators.profiling.frequencies import value_counts
 from tablewash.operators.profiling.relations import usual_values
 from tablewash.operators.skew import lookup_join, materialize
 
@@ -21,21 +24,33 @@ def fix_dependency(table: DataFrame, lhs: str, rhs: str, min_support: float = 0.
     return with_columns(joined, {rhs: f"coalesce(_usual, {quote(rhs)})"}).drop("_usual")
 
 
-def fix_typos(table: DataFrame, column: str, max_distance: int = 2) -> DataFrame:
+def fix_typos(
+    table: DataFrame,
+    column: str,
+    known: Collection[str] = (),
+    *,
+    max_distance: int = 2,
+    min_ratio: int = 20,
+    min_share: float = 0.01,
+) -> DataFrame:
     """Replace a rare label by the one common label nearest to it, if that is within ``max_distance`` edits.
 
-    A label stays if two common ones are equally near, or if over half of the common one would be invented.
+    A label is common if it has ``min_share`` of the values. Common and ``known`` labels are never replaced; name
+    the real categories there, since by counts alone a rare one can look like a typo. A label also stays if two
+    common ones are equally near, if over half of the nearest would be invented, or if that one is not at least
+    ``min_ratio`` times as frequent for every edit between them.
     """
-    labels = common_values(table, [column])[column]
-    if not labels:
+    counts = materialize(value_counts(table, [column]).select("value", "n"), "coalesce(sum(n), 0) AS n_present")
+    is_common = at_least_share("n", literal(counts.figures["n_present"]), min_share)
+    common = collect_small(counts.table.where(is_common))
+    if not common:
         return table
-    value = quote(column)
-    is_rare = f"NOT {is_among(value, map(literal, labels))}"
-    edits = (
-        f"nullif(levenshtein({value}, {literal(label)}, {min(max_distance, len(label) // 2)}), -1)" for label in labels
-    )
-    first, last = (f"array_position({order}, array_min(_edits))" for order in ("_edits", "reverse(_edits)"))
-    nearest = f"element_at({array(map(literal, labels))}, int({first}))"
-    compared = with_columns(table, {"_edits": f"IF({is_rare}, {array(edits)}, NULL)"})
-    corrected = f"IF({first} + {last} = {len(labels) + 1}, {nearest}, {value})"
-    return with_columns(compared, {column: corrected}).drop("_edits")
+    offers = array(struct({"label": literal(label), "n": literal(n)}) for label, n in common)
+    edits = f"levenshtein(value, offer.label, least({max_distance}, int(length(offer.label) DIV 2)))"
+    near = f"array_sort(filter(transform({offers}, offer -> struct({edits} AS edits, offer)), each -> each.edits >= 0))"
+    rare = counts.table.where(f"NOT {is_common} AND NOT {is_among('value', map(literal, known))}")
+    ranked = with_columns(rare, {"near": computed_once(near)}).selectExpr("*", "get(near, 0) AS best")
+    clear = f"NOT best.edits <=> get(near, 1).edits AND best.offer.n >= n * pow({literal(min_ratio)}, best.edits)"
+    corrections = materialize(ranked.where(clear).selectExpr(f"value AS {quote(column)}", "best.offer.label AS _meant"))
+    corrected = lookup_join(table, corrections, [column])
+    return with_columns(corrected, {column: f"coalesce(_meant, {quote(column)})"}).drop("_meant")

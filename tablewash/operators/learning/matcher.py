@@ -22,7 +22,7 @@ from tablewash.workspace import checkpoint, store
 
 _N_FOLDS = 10
 _RIDGE = 1.0
-_MAX_NEWTON_STEPS = 50
+_MAX_NEWTON_STEPS = 500
 
 
 @dataclass(frozen=True)
@@ -126,6 +126,6 @@ def _fit_logistic(design: np.ndarray, n: np.ndarray, n_true: np.ndarray) -> np.n
         step = np.linalg.solve(curvature, gradient)
         longest = np.abs(step).max()
         weights += step / max(1.0, longest)
-        if longest < 1e-9:
-            break
-    return weights
+        if gradient @ step < 1e-14 * (1 + n.sum()):
+            return weights
+    raise ArithmeticError(f"the matcher's weights did not settle in {_MAX_NEWTON_STEPS} steps")

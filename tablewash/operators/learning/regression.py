@@ -14,7 +14,7 @@ from tablewash.functions.values import finite_double
 
 # Tukey's biweight gives no weight to residuals beyond this many typical errors.
 _BIWEIGHT_REACH = 6.0
-_MAX_PASSES = 10
+_MAX_PASSES = 200
 # Fitting ends once a pass moves the predictions by less than this share of the typical error.
 _SETTLED = 0.05
 # Directions with less than this share of the largest moment hold only rounding noise.
@@ -40,7 +40,7 @@ def fit_robust_line(table: DataFrame, target: str, features: Sequence[str]) -> L
     """Fit by iteratively reweighted least squares on the rows where all the columns are finite.
 
     The first fit sees only rows in the middle 90% of every column. Later passes use all rows, weighted by
-    how well they agree with the fit so far. Without rows the model predicts 0.
+    how well they agree with the fit so far. Without rows the model predicts 0. A fit that does not settle raises.
     """
     numbers = (f"{finite_double(field)} AS {quote(field.name)}" for field in fields_of(table, [*features, target]))
     rows = table.selectExpr(*numbers).dropna().persist()
@@ -66,12 +66,14 @@ def _reweighted_fit(rows: DataFrame, target: str, features: Sequence[str]) -> np
         correction, moments, total_error = _fit_residuals(rows, features, residual, weight)
         total_weight = moments[0, 0]
         if total_weight == 0:
-            break
+            return solution
         solution, typical_error = solution + correction, total_error / total_weight
         if correction @ moments @ correction <= total_weight * (_SETTLED * typical_error) ** 2:
-            break
+            return solution
         reach = _BIWEIGHT_REACH * typical_error
-    return solution
+        if reach <= _NEGLIGIBLE * max(abs(lowest), abs(highest)):
+            return solution
+    raise ArithmeticError(f"the fit of {target} did not settle in {_MAX_PASSES} passes")
 
 
 def _fit_residuals(

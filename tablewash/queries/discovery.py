@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewash.jobs.rules import discover_dataset, record_decisions, refine_stored_ranges
+from tablewash.functions.values import is_text
+from tablewash.jobs.refinement import refine_stored_ranges
+from tablewash.jobs.rules import discover_dataset, record_decisions
 from tablewash.operators.discovery import proposals, scoring, structure
 from tablewash.operators.discovery.prompts import column_prompts
 from tablewash.operators.discovery.suggestions import Suggestions
@@ -39,10 +41,9 @@ def discover_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_text_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A list of allowed values or a pattern for each typed text column of trips, and how well it holds."""
-    return proposals.discover_text_rules(
-        load(spark, data_dir, "trips"), ["payment_type", "zone_name", "trip_date", "rating"]
-    )
+    """A list of allowed values or a pattern for each text column of trips that has one, and how well it holds."""
+    trips = load(spark, data_dir, "trips")
+    return proposals.discover_text_rules(trips, [field.name for field in trips.schema if is_text(field)])
 
 
 def discover_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +108,8 @@ def rule_generalization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranges for fare, tip and distance, refined week by week of arrival and stored with their evidence."""
-    trips = load(spark, data_dir, "trips")
-    return refine_stored_ranges(trips, ["fare", "tip", "distance_km"], "received_at", new_folder(spark, "ranges"))
+    trips, store = load(spark, data_dir, "trips"), new_folder(spark, "ranges")
+    return refine_stored_ranges(trips, ["fare", "tip", "distance_km"], "received_at", store, delivery="trips")
 
 
 def save_reviewed_rules(spark: SparkSession, data_dir: str) -> DataFrame:

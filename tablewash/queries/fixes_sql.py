@@ -122,18 +122,20 @@ FROM trips t LEFT JOIN givers USING (row_id) JOIN trips s ON s.row_id = coalesce
 # DuckDB's levenshtein counts bytes. The common labels are ASCII, so any other character can stand as a ``?``.
 CORRECTED_PAYMENT_TYPES = """
 WITH counts AS (
-    SELECT payment_type AS label, 100 * count(*) >= sum(count(*)) OVER () AS common
+    SELECT payment_type AS label, count(*) AS n, 100 * count(*) >= sum(count(*)) OVER () AS common
     FROM trips WHERE payment_type IS NOT NULL GROUP BY 1
 ),
 nearest AS (
     SELECT r.label AS typed, c.label AS meant,
-        levenshtein(regexp_replace(r.label, '[^ -~]', '?', 'g'), c.label) AS edits
+        levenshtein(regexp_replace(r.label, '[^ -~]', '?', 'g'), c.label) AS edits,
+        c.n >= r.n * 20 ** edits AS outnumbered
     FROM counts r JOIN counts c ON c.common AND NOT r.common
     WHERE edits <= least(2, length(c.label) // 2) QUALIFY edits = min(edits) OVER (PARTITION BY typed)
 )
 SELECT row_id, coalesce(meant, payment_type) AS payment_type, meant IS NOT NULL AS changed
-FROM trips LEFT JOIN (SELECT typed, min(meant) AS meant FROM nearest GROUP BY typed HAVING count(*) = 1)
-    ON typed = payment_type
+FROM trips LEFT JOIN (
+    SELECT typed, min(meant) AS meant FROM nearest GROUP BY typed HAVING count(*) = 1 AND bool_and(outnumbered)
+) ON typed = payment_type
 """
 
 REPAIRED_ZONE_NAMES = """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewash.frames import local_table
 from tablewash.operators import checks, sampling
@@ -10,6 +11,7 @@ from tablewash.operators.discovery.structure import discover_keys, discover_trim
 from tablewash.operators.fixes.fills import fill_from_group
 from tablewash.operators.fixes.majority import fix_typos
 from tablewash.operators.profiling.outliers import count_deviants
+from tablewash.queries.tables import load
 from tests.helpers import INF, NAN, assert_rows, records
 
 
@@ -56,6 +58,15 @@ def test_only_unambiguous_typos_are_corrected(spark):
     assert_rows(fix_typos(table, "label").distinct(), [("card", "card"), ("cash", "cash"), *typed.items()])
 
 
+def test_real_categories_are_not_taken_for_typos(spark, data_dir):
+    names = [zone["zone_name"] for zone in records(load(spark, data_dir, "zones"))]
+    trips = load(spark, data_dir, "trips").selectExpr("zone_name", "zone_name AS typed")
+    assert fix_typos(trips, "zone_name").where("zone_name != typed").where(F.col("typed").isin(names)).isEmpty()
+    table = local_table(spark, zip(["card"] * 900 + ["cart"] * 5 + ["carts"] * 3), "label string")
+    assert_rows(fix_typos(table, "label").distinct(), [("card",), ("carts",)])
+    assert_rows(fix_typos(table, "label", known=["cart"]), table)
+
+
 def test_deviants_are_counted_on_each_side(spark):
     table = local_table(spark, [(x, None) for x in (-1.0, 0.0, 1.0, INF, NAN)], "x double, blank double")
     assert_rows(count_deviants(table, table.columns), [("x", 3, -3.0, 3.0, 0, 1), ("blank", 0, None, None, 0, 0)])

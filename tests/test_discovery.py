@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tablewash.frames import local_table
-from tablewash.jobs.rules import consult_models, discover_dataset, refine_stored_ranges
+from tablewash.jobs.refinement import refine_stored_ranges
+from tablewash.jobs.rules import consult_models, discover_dataset
 from tablewash.operators.discovery.prompts import column_prompts
 from tablewash.operators.discovery.scoring import agreement
 from tablewash.operators.discovery.suggestions import Suggestions
@@ -220,11 +221,26 @@ def test_refining_in_instalments_equals_refining_at_once(spark, tmp_path):
     table = spark.range(9000).selectExpr(
         "date_add(DATE'2024-01-01', int(id DIV 8)) AS day", "id / 90 + id * 37 % 101 AS x"
     )
-    at_once = refine_stored_ranges(table, ["x"], "day", str(tmp_path / "once"))
+    at_once = refine_stored_ranges(table, ["x"], "day", str(tmp_path / "once"), "all")
     store = str(tmp_path / "instalments")
-    for part in ("day < DATE'2024-06-03'", "day >= DATE'2024-06-03'", "day >= DATE'2024-06-03'"):
-        evidence = refine_stored_ranges(table.where(part), ["x"], "day", store)
+    # The cut falls on a Wednesday, and the second delivery comes twice.
+    for part in ("day < DATE'2024-06-05'", "day >= DATE'2024-06-05'", "day >= DATE'2024-06-05'"):
+        evidence = refine_stored_ranges(table.where(part), ["x"], "day", store, delivery=part)
     assert_rows(evidence, at_once)
     assert {row["status"] for row in records(evidence)} == {"kept", "proposed"}
-    (rule,) = load_rules(spark, f"{store}/rules/000001.yaml")
+    (rule,) = load_rules(spark, f"{store}/version=2/rules.yaml")
     assert float(rule.hi) == max(row["hi"] for row in records(evidence))
+    with pytest.raises(ValueError, match="16 rows of 'late' lie before the open week"):
+        refine_stored_ranges(table.where("day < DATE'2024-01-03'"), ["x"], "day", store, "late")
+
+
+def test_a_wide_table_is_listed_by_whole_names(spark):
+    names = [f"{letter * 600}_end" for letter in "abcdefgh"]
+    for row in records(column_prompts(spark.range(1).selectExpr(*(f"id AS {name}" for name in names)))):
+        assert len(row["prompt"]) <= 4000 and row["prompt"].endswith("_end, 4 more that are not listed.")
+
+
+def test_every_text_column_gets_a_row(spark, small_dir):
+    found = keyed(discovery.discover_text_rules(spark, small_dir), "column_name")
+    assert set(found) == {"payment_type", "zone_name", "note", "trip_date", "rating"}
+    assert (found["trip_date"]["kind"], found["note"]["proposed"]) == ("pattern", False)

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from tablewash.frames import local_table
-from tablewash.operators.learning import matcher
+from tablewash.operators.learning import matcher, regression
 from tablewash.operators.learning.anomalies import joint_outliers
 from tablewash.operators.learning.regression import fit_robust_line
 from tablewash.operators.learning.risk import fit_risk
@@ -57,10 +57,24 @@ def test_a_flood_of_one_ride_does_not_flatten_the_tariff(spark, n_copies):
     assert model.coefficients["km"] == pytest.approx(2, abs=0.1)
 
 
+def test_a_fit_that_does_not_settle_is_not_used(spark, monkeypatch):
+    monkeypatch.setattr(regression, "_MAX_PASSES", 1)
+    monkeypatch.setattr(matcher, "_MAX_NEWTON_STEPS", 1)
+    rides = spark.range(500).selectExpr("id", "id % 47 AS km", "IF(id % 4 = 0, 60, 2 * (id % 47)) AS fare")
+    with pytest.raises(ArithmeticError):
+        fit_robust_line(rides, "fare", ["km"])
+    pairs = rides.selectExpr("id AS id_a", "id + 1 AS id_b")
+    with pytest.raises(ArithmeticError):
+        matcher.score_pairs(rides, "id", {"km": matcher.TEXT}, pairs, pairs.selectExpr("*", "true AS label"))
+
+
 def test_risk_ranks_held_out_rides(spark, data_dir):
     found = pd.DataFrame(records(learning.learned_violation_risk(spark, data_dir)))
     later = [trip for trip in records(load(spark, data_dir, "trips")) if trip["received_at"] >= MARCH]
     assert sorted(found.row_id) == sorted(trip["row_id"] for trip in later)
+    faulty = "fare IS NULL OR fare < 0 OR passenger_count NOT BETWEEN 1 AND 6 OR start_time >= end_time"
+    expected = run_sql(f"SELECT row_id FROM trips WHERE received_at >= '{MARCH}' AND ({faulty})", data_dir).fetchall()
+    assert sorted(zip(found.row_id[found.faulty])) == sorted(expected)
     assert found.risk.between(0, 1).all()
     n_faulty, n_sound = found.faulty.sum(), (~found.faulty).sum()
     area = (found.risk.rank()[found.faulty].sum() - n_faulty * (n_faulty + 1) / 2) / (n_faulty * n_sound)
