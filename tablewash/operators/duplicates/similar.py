@@ -3,22 +3,24 @@
 Cut a text into k + 1 segments. Any text within k edits contains one of them unchanged, at nearly the same
 place, so only texts that share such a segment are compared (Li, Deng, Wang and Feng, "Pass-Join", VLDB
 2012). A popular segment, such as a common first name in a huge block, would still pair up many texts. But
-texts that share it must be within k edits on what remains of them, so a crowded bucket is split again by
-the same rule, until every bucket is small. No pair is lost at any level.
+texts that share it must be within k edits on what remains of them, so a crowded bucket sheds the prefix and
+suffix common to all its texts and is split again by the same rule. Each split that barely shrinks a bucket
+doubles the size at which it is compared as it is, in tiles. No pair is lost at any level.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from tablewash.frames import aggregate, stack
-from tablewash.functions.sql import all_of, rows_of
+from tablewash.frames import aggregate, stack, with_columns
+from tablewash.functions.sql import Sql, all_of, rows_of
 from tablewash.operators.skew import fan_out_join, lookup_join, materialize
 from tablewash.workspace import store
 
 _MAX_BUCKET = 128
+_BARELY_SHRUNK = 0.75
+# Seeking entries usually outnumber the filed ones a few times; far more of them make a hot key.
+_SEEKERS_PER_FILED = 64
 
 
 def similar_texts(texts: DataFrame, max_distance: int, max_bucket: int = _MAX_BUCKET) -> DataFrame:
@@ -34,16 +36,40 @@ def similar_texts(texts: DataFrame, max_distance: int, max_bucket: int = _MAX_BU
         .where("surplus <= length(text)")
         .selectExpr("*", "text AS rest", "xxhash64(block, length(text) - surplus) AS bucket", "surplus = 0 AS filed")
     )
-    settled = []
+    entries = with_columns(entries, {"allowed": f"{max_bucket}L", "parent_size": "bigint(NULL)"})
+    settled, uneven = [], False
     while True:
         entries = _by_segment(entries, max_distance)
         # Filed texts with no more than k characters left all match each other, so splitting gains nothing.
-        sizes = aggregate(entries.where(f"filed AND length(rest) > {max_distance}"), ["bucket"], "count(*) AS n")
-        crowded = materialize(sizes.where(f"n > {max_bucket}").select("bucket"))
-        if crowded.n_rows == 0:
-            return _compare([*settled, entries], max_distance)
+        counts = ["count(*) AS n_seeking", f"count_if(filed AND length(rest) > {max_distance}) AS size"]
+        sizes = aggregate(entries, ["bucket"], *counts, "max(allowed) AS allowed", "max(parent_size) AS parent_size")
+        sizes = with_columns(sizes, {"allowed": f"IF(size > {_BARELY_SHRUNK} * parent_size, 2, 1) * allowed"})
+        large = sizes.where(f"size > {max_bucket} OR n_seeking > {_SEEKERS_PER_FILED * max_bucket}")
+        large = materialize(large, "count_if(size > allowed) AS n_crowded")
+        uneven = uneven or large.n_rows > 0
+        if not large.figures["n_crowded"]:
+            return _compare(stack([*settled, entries]), max_distance, in_tiles=uneven)
+        crowded = large.bounding(large.table.where("size > allowed").select("bucket", "allowed", "size"))
         settled.append(lookup_join(entries, crowded, ["bucket"], "anti"))
-        entries = store(lookup_join(entries, crowded, ["bucket"], "semi"))
+        crowded = crowded.renamed("bucket", "allowed", "parent_size")
+        inside = lookup_join(entries.drop("allowed", "parent_size"), crowded, ["bucket"], "inner")
+        entries = _without_common_ends(store(inside.distinct()))
+
+
+def _without_common_ends(entries: DataFrame) -> DataFrame:
+    """Strip the prefix and suffix that all of a bucket's texts share, which changes no distance between them.
+
+    What all of some texts start with is what the first and the last of them in sort order start with.
+    """
+
+    def shared(text: Sql) -> Sql:
+        first, last = (f"split({end}({text}), '')" for end in ("min", "max"))
+        return f"int(array_position(array_append(zip_with({first}, {last}, (a, b) -> a <=> b), false), false)) - 1"
+
+    lengths = [f"{shared('rest')} AS head", f"{shared('reverse(rest)')} AS tail", "min(length(rest)) AS shortest"]
+    measured = lookup_join(entries, materialize(aggregate(entries, ["bucket"], *lengths)), ["bucket"], "inner")
+    stripped = "substr(rest, head + 1, length(rest) - least(head + tail, shortest))"
+    return with_columns(measured, {"rest": stripped}).drop("head", "tail", "shortest")
 
 
 def _by_segment(entries: DataFrame, max_distance: int) -> DataFrame:
@@ -65,18 +91,19 @@ def _by_segment(entries: DataFrame, max_distance: int) -> DataFrame:
         "block",
         "text",
         "surplus",
+        "allowed",
+        "parent_size",
         "concat(left(rest, skip), substr(rest, skip + width + 1)) AS rest",
         "xxhash64(bucket, segment, substr(rest, skip + 1, width)) AS bucket",
         "filed AND shift = 0 AS filed",
     )
 
 
-def _compare(levels: Sequence[DataFrame], max_distance: int) -> DataFrame:
-    entries, keys = stack(levels), ["bucket", "block"]
+def _compare(entries: DataFrame, max_distance: int, *, in_tiles: bool) -> DataFrame:
+    keys = ["bucket", "block"]
     filed = entries.where("filed").selectExpr(*keys, "text AS text_a")
     seeking = entries.selectExpr(*keys, "text AS text_b", "surplus")
-    # Where buckets had to be split, many others are nearly full.
-    candidates = fan_out_join(seeking, filed, keys) if len(levels) > 1 else seeking.join(filed, keys)
+    candidates = fan_out_join(seeking, filed, keys) if in_tiles else seeking.join(filed, keys)
     distance = f"levenshtein(text_a, text_b, {max_distance})"
     ordered = "IF(surplus = 0, text_a < text_b, true) AND length(text_b) - length(text_a) = surplus"
     near = candidates.where(all_of([ordered, f"{distance} >= 0"]))

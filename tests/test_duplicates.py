@@ -11,9 +11,11 @@ import pytest
 
 from tablewash.frames import local_table
 from tablewash.jobs.customers import merge_duplicates
+from tablewash.operators.duplicates import similar
 from tablewash.operators.duplicates.components import connected_components
 from tablewash.operators.duplicates.records import NearMatch, matching_pairs, shared_value_groups
 from tablewash.operators.duplicates.similar import similar_texts
+from tablewash.workspace import store
 from tests.helpers import assert_rows, rows
 
 MATCH = NearMatch(key="id", block="postcode", text="name")
@@ -39,6 +41,20 @@ def test_similar_texts_equal_all_pairs_compared(spark, max_distance, max_bucket)
     assert_rows(found, [pair for pair in compared if pair[2] <= max_distance])
 
 
+@pytest.mark.parametrize("alphabet", ["x", "abcdefghijklmnopqrstuvwxyz"])
+def test_a_longer_shared_stem_stores_no_more_entries(spark, monkeypatch, alphabet):
+    chance = random.Random(5)
+    endings = {"".join(chance.choices("0123456789", k=7)) for _ in range(300)}
+    n_pairs = sum(edit_distance(*pair) <= 2 for pair in combinations(endings, 2))
+    stored = {}
+    for length in (25, 200):
+        stem, sizes = "".join(chance.choices(alphabet, k=length)), stored.setdefault(length, [])
+        monkeypatch.setattr(similar, "store", lambda table, sizes=sizes: sizes.append(table.count()) or store(table))
+        table = local_table(spark, [("q", stem + ending) for ending in endings], "block string, text string")
+        assert similar_texts(table, 2).count() == n_pairs
+    assert sum(stored[200]) <= sum(stored[25]) <= 4 * len(endings)
+
+
 def test_matching_ignores_case_and_spaces_but_not_accents(spark, any_size):
     people = [(1, "Ann  Lee ", "q1"), (2, "ann lee", " Q1"), (3, "Änn Lee", "q1"), (4, "Ann Lee", "q2")]
     blanks = [(5, " ", "q1"), (6, "", "q1"), (7, "Ann Lee", None), (8, "Ann Lee", None)]
