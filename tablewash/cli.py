@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablewash.frames import local_table
-from tablewash.jobs import cleaning, csv_workflow, loading, profiling, rules, templates
-from tablewash.operators.audit import STEP_COUNTS_SCHEMA, preview
-from tablewash.plans.cleaning import CleaningPlan
+from tablewash.jobs import cleaning, csv_workflow, loading, profiling, repairs, rules, templates
+from tablewash.operators.audit import STEP_COUNTS_SCHEMA
 from tablewash.session import build_session
 from tablewash.sources.csv_text import CsvFormat
-from tablewash.sources.parquet import scan_parquet
+from tablewash.sources.parquet import is_parquet, scan_parquet
 from tablewash.sources.rule_store import load_rules
 from tablewash.templates.engine import BUILT_IN
 
@@ -68,10 +67,18 @@ def _discover(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return proposals.select("rule_id", "sources", "n_applicable", "n_violations")
 
 
-def _decide(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    """Merge a decision log into a Parquet rule table and save the accepted rules."""
-    rule_table, decisions = scan_parquet(spark, given.input), scan_parquet(spark, given.decisions)
-    return rules.record_decisions(rule_table, decisions, given.output).select("rule_id", "status", "decision_id")
+def _propose(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Propose rules with a repair each."""
+    print(f"rule file: {repairs.discover_repairs(spark, given.input, given.output, given.measures)}")
+
+
+def _decide(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Apply a decision log to a rule file or a Parquet rule table, and save the accepted rules."""
+    if is_parquet(spark, given.input):
+        rules.record_decisions(scan_parquet(spark, given.input), _decisions(spark, given), given.output)
+    else:
+        repairs.review_rule_file(given.input, _decisions(spark, given), given.output)
+    print(f"rule file: {given.output}/accepted_rules.yaml")
 
 
 def _validate(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -94,8 +101,7 @@ def _preview(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Show the first rows that the accepted rules would affect, writing nothing."""
     stored = load_rules(spark, given.rules)
     tried = [replace(rule, status="accepted") if rule.rule_id in (given.trying or ()) else rule for rule in stored]
-    plan = CleaningPlan(_open(spark, given), tried)
-    return preview(plan, given.row_key, list(plan.changes))
+    return cleaning.preview_dataset(spark, given.input, tried, given.row_key, _schema(given))
 
 
 def _clean(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -107,7 +113,7 @@ def _clean(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 def _clean_csv(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Load, profile, clean and compare a folder of CSV files in one go."""
-    schema, decisions = _schema(given), scan_parquet(spark, given.decisions)
+    schema, decisions = _schema(given), _decisions(spark, given)
     return csv_workflow.clean_csv_folder(
         spark, given.input, schema, load_rules(spark, given.rules), decisions, given.output
     )
@@ -121,6 +127,12 @@ def _rollback(spark: SparkSession, given: argparse.Namespace) -> None:
         cleaning.roll_back(spark, given.input, given.output)
 
 
+def _decisions(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Read the log as it is, except that a fill value stays text whatever it spells."""
+    log = loading.open_dataset(spark, given.decisions)
+    return log.withColumn("fill_value", log.fill_value.cast("string")) if "fill_value" in log.columns else log
+
+
 def _schema(given: argparse.Namespace) -> StructType | None:
     return StructType.fromDDL(given.schema) if given.schema else None
 
@@ -138,7 +150,7 @@ _OPTIONS = {
     "--multi-line": {"help": "let quoted CSV fields hold line breaks", "action": "store_true"},
     "--no-header": {"help": "take CSV columns by position", "action": "store_true"},
     "--exported": {"help": "read quoted empty text, exponents, NaN and fractions of seconds", "action": "store_true"},
-    "--decisions": {"help": "Parquet log of accept, edit and reject decisions"},
+    "--decisions": {"help": "Parquet or CSV log of accept, edit and reject decisions"},
     "--replies": {"help": "Parquet table of recorded model replies"},
     "--measures": {"help": "numeric columns that get range rules (default: all)", "nargs": "+"},
     "--texts": {"help": "text columns that get value lists or patterns", "nargs": "+"},
@@ -168,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     add("profile", _profile)
     add("ingest", _ingest, ["--schema"], ["--delimiter", "--encoding", "--multi-line", "--no-header", "--exported"])
     add("discover", _discover, optional=["--replies", "--measures", "--texts", "--history", "--row-key"])
+    add("propose", _propose, optional=["--measures"])
     add("decide", _decide, ["--decisions"])
     add("validate", _validate, ["--rules"], ["--row-key", "--schema"])
     add("template", _template, ["--template", "--binding"], ["--lookup", "--schema"])

@@ -46,6 +46,14 @@ _TIME_OF_DAY = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _INTEGER_BITS = {T.ByteType: 8, T.ShortType: 16, T.IntegerType: 32, T.LongType: 64}
 
 
+def named_type(name: str) -> T.DataType | None:
+    """Give the type that a rule names, such as ``int`` or ``decimal(12,2)``; ``None`` if text cannot spell it."""
+    if digits := re.fullmatch(r"decimal\(([0-9]{1,2}), ?([0-9]{1,2})\)", name):
+        precision, scale = map(int, digits.groups())
+        return T.DecimalType(precision, scale) if max(scale, 1) <= precision <= 38 else None
+    return (INFERRED_TYPES | {"int": T.IntegerType()}).get(name)
+
+
 def spelled(text: Sql, data_type: T.DataType) -> Sql:
     """Give the value of ``data_type`` that ``text`` spells, or null."""
     if isinstance(data_type, T.StringType):

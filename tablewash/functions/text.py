@@ -15,6 +15,7 @@ from tablewash.functions.sql import Sql, literal
 
 # Space, tab, line feed, carriage return and no-break space.
 _WHITE_SPACE = r"[ \t\n\r\xA0]+"
+_PADDING = " \t\N{NO-BREAK SPACE}"
 
 
 def anchored(pattern: str) -> str:
@@ -77,6 +78,11 @@ def tidy_label(text: Sql, case: str | None = "lower") -> Sql:
     return f"{case}({spaced})" if case else spaced
 
 
+def plain_label(text: Sql) -> Sql:
+    """Strip the spaces, tabs and no-break spaces around a label and lower-case it."""
+    return f"lower(btrim({text}, {literal(_PADDING)}))"
+
+
 def relabel(text: Sql, placeholders: Collection[str], variants: Mapping[str, str]) -> Sql:
     """Turn placeholders into null and known variants into their standard label; keep other text."""
     targets = {variant: literal(label) for variant, label in variants.items()}

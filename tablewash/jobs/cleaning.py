@@ -4,7 +4,7 @@ A run's folder is written in this order, so that a clean table never exists with
 
 * ``rules.yaml``: the rules that ran;
 * ``undo/``: the originals of changed and dropped rows, if the run has a row key;
-* ``clean/``: the clean table;
+* ``clean/``: the clean table, with a row key partitioned by whether the run changed a row;
 * ``log.json``: counts per rule, skipped rules and elapsed time. Its presence marks the run as finished.
 """
 
@@ -18,7 +18,7 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import BooleanType, StringType, StructType
 
 from tablewash.frames import collect_small, local_table, observed
 from tablewash.functions.sql import literal
@@ -30,6 +30,7 @@ from tablewash.operators.review import apply_decisions
 from tablewash.operators.sampling import sample_by_content
 from tablewash.plans.cleaning import CleaningPlan
 from tablewash.plans.rules import Rule, with_status
+from tablewash.plans.usability import usable_rules
 from tablewash.sources import files
 from tablewash.sources.parquet import PartedTable, export_parquet
 from tablewash.sources.rule_store import load_rules, save_rules
@@ -71,7 +72,7 @@ def clean_table(
     spark = table.sparkSession
     started = time.perf_counter()
     files.require_unused(spark, output)
-    plan = CleaningPlan(table, rules)
+    plan = CleaningPlan(table, rules, row_key)
     for rule_id, reason in plan.skipped.items():
         _log.warning("skipping rule %s: %s", rule_id, reason)
     undo_log = undo.undo_log(plan, row_key) if row_key else None
@@ -80,7 +81,10 @@ def clean_table(
     if undo_log is not None:
         undo.require_identifying(table, export_parquet(undo_log, f"{output}/undo"), row_key)
     trace, observation = observed(plan.trace, *audit.run_figures(plan))
-    clean = export_parquet(plan.cleaned(trace), f"{output}/clean")
+    if undo_log is None:
+        clean = export_parquet(plan.cleaned(trace), f"{output}/clean")
+    else:
+        clean = export_parquet(undo.marked_clean(plan, trace), f"{output}/clean", [undo.CHANGED]).drop(undo.CHANGED)
     counts = audit.read_run_figures(plan, observation.get)
     run = Run(run_id or new_run_id(), output, plan, clean, counts, time.perf_counter() - started)
     files.write_json(spark, f"{output}/log.json", _run_log(run, row_key))
@@ -107,6 +111,14 @@ def clean_dataset(
     return clean_table(table, rules, f"{output}/{run_id}", row_key=row_key, run_id=run_id)
 
 
+def preview_dataset(
+    spark: SparkSession, path: str, rules: Sequence[Rule], row_key: str, csv_schema: StructType | None = None
+) -> DataFrame:
+    """Show the first rows that the accepted rules would affect, before and after, writing no output."""
+    plan = CleaningPlan(open_dataset(spark, path, csv_schema), rules, row_key)
+    return audit.preview(plan, row_key, list(plan.changes))
+
+
 def try_rules(table: DataFrame, rules: Sequence[Rule], report: str, fraction: float = TRIAL_FRACTION) -> list[str]:
     """Try rules on a sample that is drawn by hash, write the JSON ``report`` and return the ids that failed."""
     outcomes = collect_small(trial(sample_by_content(table, fraction), rules))
@@ -133,7 +145,8 @@ def write_change_log(run: Run, row_key: str) -> DataFrame:
 
 def verify_run(run: Run, original: DataFrame, row_key: str | None = None) -> DataFrame:
     """Measure the run's rules on its input and on its written output, into ``anomalies_removed/``."""
-    report = anomalies_removed(original, run.clean, run.plan.rules, row_key)
+    measurable = usable_rules(usable_rules(run.plan.rules, original.schema), run.clean.schema)
+    report = anomalies_removed(original, run.clean, measurable, row_key)
     return export_parquet(report, f"{run.folder}/anomalies_removed")
 
 
@@ -150,8 +163,8 @@ def append_audit(spark: SparkSession, audit_table: str, run_id: str, steps: Sequ
 
 def roll_back(spark: SparkSession, run_folder: str, output: str) -> DataFrame:
     """Restore a run's input from its folder alone, into a new folder; see ``undo.restore``."""
-    clean, undo_log, log = _open_run(spark, run_folder)
-    return export_parquet(undo.restore(clean, undo_log, log["row_key"]), output)
+    clean, undo_log, _ = _open_run(spark, run_folder)
+    return export_parquet(undo.restore(clean, undo_log), output)
 
 
 def withdraw_rules(spark: SparkSession, run_folder: str, rule_ids: Collection[str], output: str) -> DataFrame:
@@ -192,17 +205,22 @@ def time_cleaning(spark: SparkSession, datasets: Mapping[str, str], rule_file: s
 
 
 def _run_log(run: Run, row_key: str | None) -> dict[str, object]:
-    steps = zip(run.counts.steps, run.plan.rules, strict=True)
+    steps = [
+        step._asdict()
+        | {"values_unconverted": step.rows_broken if rule.action == "convert" else 0, "decision_id": rule.decision_id}
+        for step, rule in zip(run.counts.steps, run.plan.rules, strict=True)
+    ]
     return {
         "run_id": run.run_id,
         "seconds": run.seconds,
         "rows_in": run.counts.rows_in,
         "rows_out": run.counts.rows_out,
         "rows_changed": run.counts.rows_changed,
-        "steps": [step._asdict() | {"decision_id": rule.decision_id} for step, rule in steps],
+        "steps": steps,
         "skipped": run.plan.skipped,
         "row_key": row_key,
         "schema": run.plan.schema.jsonValue(),
+        "clean_schema": run.plan.clean_schema.jsonValue(),
     }
 
 
@@ -211,7 +229,7 @@ def _open_run(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, d
     log = json.loads(files.read_text(spark, f"{folder}/log.json"))
     if log["row_key"] is None:
         raise ValueError(f"run {log['run_id']} was made without a row key and cannot be reversed")
-    schema = StructType.fromJson(log["schema"])
-    clean = spark.read.schema(schema).parquet(f"{folder}/clean")
-    undo_schema = StructType(list(schema)).add(undo.OPERATION, StringType())
+    clean_schema = StructType.fromJson(log["clean_schema"]).add(undo.CHANGED, BooleanType())
+    undo_schema = StructType.fromJson(log["schema"]).add(undo.OPERATION, StringType())
+    clean = spark.read.schema(clean_schema).parquet(f"{folder}/clean")
     return clean, spark.read.schema(undo_schema).parquet(f"{folder}/undo"), log

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tablewash.frames import local_table
 from tablewash.jobs.loading import open_dataset
@@ -15,14 +15,14 @@ from tablewash.operators.discovery.models import Model, ask_models
 from tablewash.operators.discovery.prompts import column_prompts
 from tablewash.operators.discovery.proposals import describe_rules, discover_rules
 from tablewash.operators.discovery.suggestions import Suggestions
-from tablewash.operators.review import apply_decisions
+from tablewash.operators.review import merge_decisions, undecidable
 from tablewash.operators.validation import validate
 from tablewash.overlap import concurrently
 from tablewash.plans.rules import Rule, with_status
 from tablewash.plans.usability import unusable_rules, usable_row_rules
 from tablewash.sources import files
 from tablewash.sources.parquet import export_parquet, scan_parquet
-from tablewash.sources.rule_store import RULE_FIELDS, rules_from_table, save_rules
+from tablewash.sources.rule_store import rules_from_table, save_rules
 
 _log = logging.getLogger(__name__)
 
@@ -83,17 +83,18 @@ def record_decisions(rule_table: DataFrame, decisions: DataFrame, output: str) -
     """
     spark = rule_table.sparkSession
     files.require_unused(spark, output)
-    review = apply_decisions(rules_from_table(rule_table), decisions)
-    if review.unknown_rule_ids:
-        _log.warning("decisions name unknown rules: %s", review.unknown_rule_ids)
-    files.write_json(spark, f"{output}/report.json", {"unknown_rule_ids": review.unknown_rule_ids})
+    decided, unknown = concurrently(
+        spark,
+        lambda: export_parquet(merge_decisions(rule_table, decisions), f"{output}/rule_table"),
+        lambda: sorted(row.rule_id for row in collect_small(undecidable(rule_table, decisions))),
+    )
+    if unknown:
+        _log.warning("decisions name unknown rules: %s", unknown)
+    files.write_json(spark, f"{output}/report.json", {"unknown_rule_ids": unknown})
+    accepted = rules_from_table(decided.where("status = 'accepted'"))
     for extension in ("yaml", "json"):
-        save_rules(spark, with_status(review.rules, "accepted"), f"{output}/accepted_rules.{extension}")
-
-    kept = [field for field in rule_table.schema if field.name in RULE_FIELDS and field.name != "decision_id"]
-    schema = StructType([*kept, StructField("decision_id", LongType())])
-    rows = [[getattr(rule, name) for name in schema.names] for rule in review.rules]
-    return export_parquet(local_table(spark, rows, schema).coalesce(1), f"{output}/rule_table")
+        save_rules(spark, accepted, f"{output}/accepted_rules.{extension}")
+    return decided
 
 
 def write_validation(table: DataFrame, rules: Sequence[Rule], output: str, row_key: str | None = None) -> DataFrame:

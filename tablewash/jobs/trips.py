@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType
 
 from tablewash.frames import observed, with_columns
 from tablewash.functions.spelling import spelled, spelled_date
-from tablewash.functions.sql import literal
+from tablewash.functions.text import plain_label
 from tablewash.functions.times import day_of, month_name
 from tablewash.operators.audit import read_run_figures, run_figures
 from tablewash.operators.duplicates.exact import keep_latest
@@ -22,9 +22,6 @@ from tablewash.sources.parquet import export_parquet
 
 _log = logging.getLogger(__name__)
 
-# Space, tab and no-break space.
-_PADDING = " \t\N{NO-BREAK SPACE}"
-
 
 def prepare_trips(trips: DataFrame, zones: DataFrame, rules: Sequence[Rule], output: str) -> DataFrame:
     """Deduplicate, tidy, repair zone names, apply the accepted rules and type the text columns.
@@ -37,7 +34,7 @@ def prepare_trips(trips: DataFrame, zones: DataFrame, rules: Sequence[Rule], out
     files.require_unused(spark, output)
     latest = keep_latest(trips, ["trip_id"], ["received_at", "row_id"])
     named = lookup_join(latest, measure(zones.selectExpr("zone_id", "zone_name AS _listed_name")), ["zone_id"])
-    tidy = {"payment_type": f"lower(btrim(payment_type, {literal(_PADDING)}))", "zone_name": "_listed_name"}
+    tidy = {"payment_type": plain_label("payment_type"), "zone_name": "_listed_name"}
     plan = CleaningPlan(with_columns(named, tidy).drop("_listed_name"), rules)
 
     trace, observation = observed(plan.trace, *run_figures(plan))

@@ -17,7 +17,7 @@ from tablewash.operators.validation import gather_evidence
 from tablewash.plans.cleaning import CleaningPlan, Edit, Step
 from tablewash.plans.expressions import alters, drops
 from tablewash.plans.rules import Rule
-from tablewash.plans.usability import usable_rules
+from tablewash.plans.usability import usable_row_wise
 
 _NO_VALUES = {
     "old_number": "double(NULL)",
@@ -75,7 +75,7 @@ def read_run_figures(plan: CleaningPlan, figures: Mapping[str, int]) -> RunCount
     for step in plan.steps:
         broken = figures.get(f"broken{step.number}")
         changed = figures.get(f"changed{step.number}", 0)
-        dropped = broken if step.rule.action == "drop" else 0
+        dropped = broken if step.rule.removes_rows else 0
         steps.append(StepCounts(step.number, step.rule.rule_id, step.rule.action, rows, broken, changed, dropped))
         rows -= dropped
     by_column = {name: figures[f"column{number}"] for number, name in enumerate(plan.changes)}
@@ -118,13 +118,13 @@ def preview(plan: CleaningPlan, row_key: str, show: Sequence[str], n_rows: int =
 
 
 def impact(table: DataFrame, rules: Iterable[Rule], keep: Sequence[str]) -> DataFrame:
-    """List the rows that each fitting rule, run alone, would ``drop`` or ``change``.
+    """List the rows that each fitting row-wise rule, run alone, would ``drop`` or ``change``.
 
     Returns ``rule_id``, the ``keep`` columns and ``effect``.
     """
     effects = {
         rule.rule_id: (drops(rule, table.schema), alters(rule, table.schema))
-        for rule in usable_rules(rules, table.schema)
+        for rule in usable_row_wise(rules, table.schema)
     }
     entries = [
         (any_of([dropped, changed]), {"rule_id": literal(rule_id), "effect": f"IF({dropped}, 'drop', 'change')"})
@@ -150,7 +150,7 @@ def change_log(plan: CleaningPlan, row_key: str) -> DataFrame:
         for edit in step.edits:
             update = entry(step.number, step.rule.rule_id, edit.column.name, "update") | _logged_values(edit)
             entries.append((step.altered(edit), update))
-        if step.rule.action == "drop":
+        if step.rule.removes_rows:
             entries.append((step.dropped, entry(step.number, step.rule.rule_id, "*", "delete")))
     listed = _list_entries(plan.trace, [row_key], entries, entry(0, "", "", ""))
     return listed.selectExpr("step", "rule_id", quote(row_key), "column_name", "op", *_NO_VALUES)

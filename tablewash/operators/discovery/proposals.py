@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from itertools import permutations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from tablewash.frames import local_table
@@ -67,16 +67,17 @@ def sanity_candidates(schema: StructType, signed: Sequence[str] | None = None) -
 
 
 def range_candidates(table: DataFrame, columns: Sequence[str], reach: float = 3.0) -> list[Rule]:
-    """List ranges ``reach`` interquartile ranges beyond the quartiles, widened to whole numbers.
+    """List the ``quartile_range`` of each column that has one."""
+    ranks = column_ranks(table, columns, QUARTILES) if columns else {}
+    return [rule for name in sorted(ranks) if (rule := quartile_range(name, ranks[name], reach))]
 
-    A column whose quartiles are equal gets none.
-    """
-    rules = []
-    for name, quartiles in sorted(column_ranks(table, columns, QUARTILES).items()) if columns else ():
-        lo, hi = fences(quartiles.q1, quartiles.q3, reach)
-        if quartiles.q1 < quartiles.q3 and math.isfinite(lo) and math.isfinite(hi):
-            rules.append(make_rule("range", name, lo=math.floor(lo), hi=math.ceil(hi)))
-    return rules
+
+def quartile_range(column: str, quartiles: Row, reach: float = 3.0) -> Rule | None:
+    """Reach so many interquartile ranges beyond the quartiles, widened to whole numbers; none if they are equal."""
+    lo, hi = fences(quartiles.q1, quartiles.q3, reach)
+    if quartiles.q1 < quartiles.q3 and math.isfinite(lo) and math.isfinite(hi):
+        return make_rule("range", column, lo=math.floor(lo), hi=math.ceil(hi))
+    return None
 
 
 def text_candidates(table: DataFrame, columns: Sequence[str], tolerance: float = DEFAULT_TOLERANCE) -> list[Rule]:
@@ -156,8 +157,7 @@ def discover_rules(
         found = evidence[rule_id]
         sources = {*rule.sources, *([HEURISTIC] if rule_id in tried_ids and found.holds(tolerance) else [])}
         if sources:
-            rationale = f"Broken by {found.n_violations} of the {found.n_applicable} rows that it applies to."
-            proposals[replace(rule, sources=sorted(sources), rationale=rationale, status="proposed")] = found
+            proposals[replace(rule, sources=sorted(sources), rationale=found.in_words(), status="proposed")] = found
     return proposals
 
 

@@ -18,7 +18,7 @@ from tablewash.operators.sampling import sample_rows
 from tablewash.operators.validation import DEFAULT_TOLERANCE, gather_evidence, measure_rules
 from tablewash.plans.expressions import alters, breaks, drops, repairs
 from tablewash.plans.rules import Rule, make_rule
-from tablewash.plans.usability import usable_row_rules, usable_rules
+from tablewash.plans.usability import usable_row_rules, usable_row_wise
 
 
 def confidence(table: DataFrame, rules: Sequence[Rule], n_sources: int, row_key: str | None = None) -> DataFrame:
@@ -74,14 +74,14 @@ def agreement(table: DataFrame, rules: Sequence[Rule], row_key: str | None = Non
 
 
 def trial(sample: DataFrame, rules: Iterable[Rule], max_share: float = 0.1) -> DataFrame:
-    """Try each fitting rule alone on a sample; it has ``passed`` if it affects at most ``max_share`` of it."""
+    """Try each fitting row-wise rule alone on a sample; it has ``passed`` if it affects at most ``max_share``."""
     figures = {
         rule.rule_id: {
             "n_sampled": "count(*)",
             "n_dropped": count_where(drops(rule, sample.schema)),
             "n_changed": count_where(alters(rule, sample.schema)),
         }
-        for rule in usable_rules(rules, sample.schema)
+        for rule in usable_row_wise(rules, sample.schema)
     }
     schema = "rule_id string, n_sampled bigint, n_dropped bigint, n_changed bigint"
     counts = summarize(sample, figures, "rule_id") if figures else local_table(sample.sparkSession, [], schema)
@@ -102,7 +102,7 @@ def side_effects(table: DataFrame, proposed: Iterable[Rule], accepted: Iterable[
     before = {field.name: field for field in table.schema}
     watched = usable_row_rules(accepted, table.schema)
     repaired, tallies = {}, []
-    for rule in usable_row_rules(proposed, table.schema):
+    for rule in usable_row_rules((rule for rule in proposed if rule.action != "convert"), table.schema):
         after = dict(before)
         for name, value in repairs(rule, before).items():
             after[name] = StructField(f"_repaired{len(repaired)}", before[name].dataType)

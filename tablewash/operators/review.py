@@ -1,4 +1,9 @@
-"""Turning a log of people's decisions into the rules that may run."""
+"""Turning a log of people's decisions into the rules that may run.
+
+A log has ``decision_id``, ``rule_id``, ``decision``, ``decided_at`` and any of the editable fields. Only a rule's
+latest ``accept``, ``edit`` or ``reject`` counts. An edit accepts the stored rule with its non-null values put in;
+earlier edits leave no trace. An undecided rule keeps its status, so a proposal never runs unseen.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +13,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
-from tablewash.frames import aggregate, collect_small
+from tablewash.frames import aggregate, collect_small, with_columns
 from tablewash.plans.rules import Rule
 
-_EDITABLE = ("lo", "hi", "fill_value")
+_EDITABLE = ("lo", "hi", "fill_value", "action")
 
 
 class Review(NamedTuple):
@@ -22,24 +27,46 @@ class Review(NamedTuple):
 
 
 def apply_decisions(rules: Iterable[Rule], decisions: DataFrame) -> Review:
-    """Give each rule the outcome of its latest ``accept``, ``edit`` or ``reject``.
-
-    ``decisions`` has ``decision_id``, ``rule_id``, ``decision``, ``lo``, ``hi``, ``fill_value`` and
-    ``decided_at``. An edit accepts the stored rule with its non-null values put in; earlier edits leave
-    no trace. An undecided rule keeps its status, so a proposal never runs unseen.
-    """
-    verdicts = decisions.where("decision IN ('accept', 'edit', 'reject')")
-    newest = f"max_by(struct(decision_id, decision, {', '.join(_EDITABLE)}), struct(decided_at, decision_id))"
-    rows = collect_small(aggregate(verdicts, ["rule_id"], f"{newest} AS latest").select("rule_id", "latest.*"))
-    latest = {row.rule_id: row for row in rows}
+    """Give each rule of a job's configuration the outcome of its latest decision."""
+    latest = {row.rule_id: row for row in collect_small(_latest(decisions).select("rule_id", "_latest.*"))}
     decided = [_decided(rule, latest.pop(rule.rule_id, None)) for rule in rules]
     return Review(decided, sorted(latest))
 
 
+def merge_decisions(rule_table: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Give each row of a rule table the outcome of its latest decision, and that one's ``decision_id``."""
+    outcome = {
+        name: f"coalesce(IF(_latest.decision = 'edit', _latest.{name}, NULL), {name})"
+        for name in _EDITABLE
+        if name in decisions.columns and name in rule_table.columns
+    }
+    verdict = "IF(_latest.decision = 'reject', 'rejected', 'accepted')"
+    earlier = "decision_id" if "decision_id" in rule_table.columns else "NULL"
+    outcome |= {
+        "status": f"IF(_latest IS NULL, status, {verdict})",
+        "decision_id": f"coalesce(_latest.decision_id, {earlier})",
+    }
+    joined = with_columns(rule_table.join(_latest(decisions), "rule_id", "left"), outcome)
+    return joined.select(*dict.fromkeys([*rule_table.columns, "decision_id"]))
+
+
+def undecidable(rule_table: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Return each ``rule_id`` that is decided on but not in the rule table."""
+    return _latest(decisions).join(rule_table, "rule_id", "anti").select("rule_id")
+
+
+def _latest(decisions: DataFrame) -> DataFrame:
+    fields = ", ".join(["decision_id", "decision", *(name for name in _EDITABLE if name in decisions.columns)])
+    verdicts = decisions.where("decision IN ('accept', 'edit', 'reject')")
+    return aggregate(verdicts, ["rule_id"], f"max_by(struct({fields}), struct(decided_at, decision_id)) AS _latest")
+
+
 def _decided(rule: Rule, decision: Row | None) -> Rule:
     if decision is None:
         return rule
+    if decision.decision == "edit":
+        edits = {name: value for name, value in decision.asDict().items() if name in _EDITABLE and value is not None}
+        unused_fill = {"fill_value": None} if edits.get("action", "fill") != "fill" else {}
+        rule = replace(rule, **edits | unused_fill)
     status = "rejected" if decision.decision == "reject" else "accepted"
-    edits = {name: decision[name] for name in _EDITABLE if decision[name] is not None}
-    edited = replace(rule, **edits) if decision.decision == "edit" else rule
-    return replace(edited, status=status, decision_id=decision.decision_id)
+    return replace(rule, status=status, decision_id=decision.decision_id)

@@ -1,24 +1,24 @@
 """Reversing a cleaning run from its output and its undo log alone.
 
 Clipping, filling and dropping lose information, so the log holds the typed original of every row that a run
-changed or dropped, and nothing else. Rows are matched by a unique, never-missing key that no rule edits.
+changed or dropped, and nothing else. The clean table is stored in two partitions, by whether the run changed a
+row. The original is then the unchanged partition together with the log, which takes no join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
 from tablewash.frames import only_row, pick, where_after
-from tablewash.functions.sql import any_of, differs, quote
+from tablewash.functions.sql import any_of, cast, differs, quote
 from tablewash.operators.skew import lookup_join, measure
 from tablewash.plans.cleaning import CleaningPlan
-from tablewash.plans.expressions import repairs
 from tablewash.plans.rules import Rule
-from tablewash.plans.usability import usable_rules
 
 OPERATION = "undo_operation"
+CHANGED = "changed_by_run"
 
 
 def undo_log(plan: CleaningPlan, row_key: str) -> DataFrame:
@@ -29,44 +29,49 @@ def undo_log(plan: CleaningPlan, row_key: str) -> DataFrame:
     return where_after(plan.trace, plan.affected).selectExpr(*map(quote, plan.schema.names), operation)
 
 
+def marked_clean(plan: CleaningPlan, trace: DataFrame | None = None) -> DataFrame:
+    """Return the clean rows with ``CHANGED`` last, the column to partition them by."""
+    return plan.cleaned(trace, {CHANGED: plan.changed})
+
+
 def require_identifying(table: DataFrame, undo: DataFrame, row_key: str) -> None:
-    """Raise if a logged row's key is missing or shared, as restoring would then lose or double rows."""
+    """Raise if a logged row's key is missing or shared, as the logs would then not say which row they mean."""
     logged = measure(pick(undo, [row_key]))
     holders = lookup_join(pick(table, [row_key]), logged, [row_key], "semi")
     if set(only_row(holders.selectExpr("count(*)", f"count(DISTINCT {quote(row_key)})"))) != {logged.n_rows}:
         raise ValueError(f"{row_key!r} does not identify every changed row, so the run could not be reversed")
 
 
-def restore(clean: DataFrame, undo: DataFrame, row_key: str) -> DataFrame:
-    """Return the run's input, with ``restored`` saying ``reinserted``, ``reverted`` or ``untouched``.
-
-    Restoring an already restored table gives the same rows.
-    """
-    columns = [quote(name) for name in undo.columns if name != OPERATION]
-    untouched = lookup_join(clean, measure(pick(undo, [row_key])), [row_key], "anti")
-    logged = undo.selectExpr(*columns, f"IF({OPERATION} = 'delete', 'reinserted', 'reverted') AS restored")
-    return untouched.selectExpr(*columns, "'untouched' AS restored").unionByName(logged)
+def restore(clean: DataFrame, undo: DataFrame) -> DataFrame:
+    """Return the run's input in its own types, with ``restored``: ``reinserted``, ``reverted`` or ``untouched``."""
+    untouched = _in_original_types(clean.where(f"NOT {CHANGED}"), undo).selectExpr("*", "'untouched' AS restored")
+    outcome = f"IF({OPERATION} = 'delete', 'reinserted', 'reverted') AS restored"
+    return untouched.unionByName(undo.selectExpr("*", outcome).drop(OPERATION))
 
 
 def withdraw(
-    clean: DataFrame, undo: DataFrame, rules: Iterable[Rule], withdrawn: Collection[str], row_key: str
+    clean: DataFrame, undo: DataFrame, rules: Sequence[Rule], withdrawn: Collection[str], row_key: str
 ) -> DataFrame:
-    """Return the table that the run would have made without the ``withdrawn`` rules.
+    """Return the table that the run would have made without the ``withdrawn`` rules. Only logged rows are joined.
 
     The remaining rules run again on the restored rows, since they may now meet other values. ``effect``
     compares each row with the first run: ``returned``, ``revised`` or ``same``.
     """
-    ran = usable_rules(rules, clean.schema)
-    edited = dict.fromkeys(name for rule in ran for name in repairs(rule, clean.schema))
-    first = {name: f"_first{number}" for number, name in enumerate(edited)}
+    edited = {name for rule in rules if rule.action != "flag" and not rule.removes_rows for name in rule.column_names}
+    first = {name: f"_first{number}" for number, name in enumerate(undo.columns) if name in edited}
     first_values = [f"{quote(name)} AS {alias}" for name, alias in first.items()]
 
-    logged_keys = measure(pick(undo, [row_key]))
-    untouched = lookup_join(clean, logged_keys, [row_key], "anti").selectExpr("*", *first_values)
-    updated = lookup_join(clean.selectExpr(quote(row_key), *first_values), logged_keys, [row_key], "semi")
+    untouched = _in_original_types(clean.where(f"NOT {CHANGED}"), undo).selectExpr("*", *first_values)
+    updated = _in_original_types(clean.where(CHANGED), undo).selectExpr(quote(row_key), *first_values)
     originals = untouched.unionByName(undo.join(updated, row_key, "left"), allowMissingColumns=True)
 
-    revised = any_of(differs(quote(name), alias) for name, alias in first.items())
+    revised = any_of(differs(cast(quote(name), undo.schema[name].dataType), alias) for name, alias in first.items())
     effect = f"CASE WHEN {OPERATION} = 'delete' THEN 'returned' WHEN {revised} THEN 'revised' ELSE 'same' END"
-    replayed = CleaningPlan(originals, [rule for rule in ran if rule.rule_id not in withdrawn]).cleaned()
-    return replayed.selectExpr(*map(quote, clean.columns), f"{effect} AS effect")
+    replayed = CleaningPlan(originals, [rule for rule in rules if rule.rule_id not in withdrawn], row_key).cleaned()
+    return replayed.selectExpr(*map(quote, undo.drop(OPERATION).columns), f"{effect} AS effect")
+
+
+def _in_original_types(clean: DataFrame, undo: DataFrame) -> DataFrame:
+    """Undo type conversions. A row counts as unchanged only if this gives its text back exactly."""
+    originals = undo.drop(OPERATION).schema
+    return clean.select(*(clean[quote(field.name)].cast(field.dataType).alias(field.name) for field in originals))

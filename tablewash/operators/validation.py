@@ -38,6 +38,10 @@ class Evidence:
         """Tell whether the rule applies somewhere and at most that share of those rows break it."""
         return self.n_applicable > 0 and self.n_violations <= share_of(self.n_applicable, tolerance)
 
+    def in_words(self) -> str:
+        """Put the counts as the rationale of a proposal."""
+        return f"Broken by {self.n_violations} of the {self.n_applicable} rows that it applies to."
+
 
 def validate(table: DataFrame, rules: Sequence[Rule], row_key: str | None = None) -> DataFrame:
     """Check the unchanged table against every rule, whatever its status.

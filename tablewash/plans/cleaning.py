@@ -1,8 +1,11 @@
-"""A rule set applied to a table, as one chain of projections with no shuffle.
+"""A rule set applied to a table, as one chain of projections.
 
 No column is overwritten. Each rule adds a flag for the rows that break it and a new version of each column
 it repairs, so one *trace* of the table yields the clean rows, the counts, the change log and the undo log.
 Catalyst prunes whatever a given output does not use.
+
+Row-wise rules need no shuffle. An action that looks at other rows is worked out on its own few columns, and
+only its findings for the affected rows are joined to the trace.
 """
 
 from __future__ import annotations
@@ -12,12 +15,14 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
-from tablewash.functions.sql import Sql, all_of, any_of, computed_once, differs, quote
-from tablewash.plans.expressions import breaks, repairs
-from tablewash.plans.rules import Rule, with_status
-from tablewash.plans.usability import unusable_rules, usable_rules
+from tablewash.functions.sql import Sql, all_of, any_of, cast, computed_once, differs, quote
+from tablewash.operators.fixes.from_others import repairs_from_other_rows
+from tablewash.operators.skew import lookup_join, materialize
+from tablewash.plans.expressions import breaks, converted_type, repairs
+from tablewash.plans.rules import Rule, in_run_order, with_status
+from tablewash.plans.usability import why_unusable
 
 # Each version of a column names the one before several times, so a filter pushed through many versions
 # grows exponentially. Every so many versions one is fenced off.
@@ -26,7 +31,7 @@ _VERSIONS_PER_FENCE = 4
 
 @dataclass(frozen=True)
 class Edit:
-    """One column just before and just after a step."""
+    """One column just before and just after a step. A converted value is shown in the column's old type."""
 
     column: StructField
     old: Sql
@@ -38,7 +43,7 @@ class Step:
     """One rule's turn. The expressions refer to columns of the plan's trace.
 
     ``reached`` holds for rows that no earlier step dropped, and ``values`` are the columns as the step
-    finds them. ``broken`` is ``None`` for rules that need other rows to be judged.
+    finds them. ``broken`` is ``None`` for rules that need other rows to be judged and only flag.
     """
 
     number: int
@@ -51,34 +56,46 @@ class Step:
     @property
     def dropped(self) -> Sql:
         """Holds for the rows that this step removes."""
-        return self.broken if self.rule.action == "drop" else "false"
+        return self.broken if self.rule.removes_rows else "false"
 
     def altered(self, edit: Edit) -> Sql:
         """Hold for the rows in which this step changes the edited column."""
-        return all_of([self.broken, differs(edit.old, edit.new)])
+        return all_of([self.reached if self.rule.action == "convert" else self.broken, differs(edit.old, edit.new)])
 
 
 class CleaningPlan:
-    """The accepted rules that fit a batch or streaming table, each seeing what earlier ones left.
+    """The accepted rules that fit a batch or streaming table, each seeing the values and types that earlier ones left.
 
-    Proposed and rejected rules never run. Accepted rules that do not fit are listed in ``skipped``.
+    Proposed and rejected rules never run. Accepted rules that do not fit are listed in ``skipped``, as are those
+    whose action looks at other rows if there is no ``row_key``, a column that identifies every row.
     """
 
-    def __init__(self, table: DataFrame, rules: Iterable[Rule]) -> None:
-        accepted = with_status(rules, "accepted")
+    def __init__(self, table: DataFrame, rules: Iterable[Rule], row_key: str | None = None) -> None:
         self.schema = table.schema
-        self.rules = usable_rules(accepted, table.schema)
-        self.skipped = unusable_rules(accepted, table.schema)
-        tracer = _Tracer(table)
-        self.steps = [tracer.add(number, rule) for number, rule in enumerate(self.rules, start=1)]
+        self.steps: list[Step] = []
+        self.skipped: dict[str, str] = {}
+        tracer = _Tracer(table, row_key)
+        for rule in in_run_order(with_status(rules, "accepted")):
+            if reason := why_unusable(rule, tracer.schema()):
+                self.skipped[rule.rule_id] = reason
+            elif rule.acts_across_rows and row_key is None:
+                self.skipped[rule.rule_id] = f"{rule.action} needs a row key"
+            else:
+                self.steps.append(tracer.add(len(self.steps) + 1, rule))
+        self.rules = [step.rule for step in self.steps]
+        self.clean_schema = tracer.schema()
         self.trace = tracer.flush()
         self.final = tracer.values()
         self.survives = tracer.alive()
 
     @property
     def changes(self) -> dict[str, Sql]:
-        """For each column that a rule may repair, where its final value differs from the original."""
-        return {name: differs(quote(name), last) for name, last in self.final.items() if last != quote(name)}
+        """For each column that a rule may repair, where its final value does not give the original back."""
+        return {
+            name: differs(quote(name), cast(last, self.schema[name].dataType))
+            for name, last in self.final.items()
+            if last != quote(name)
+        }
 
     @property
     def changed(self) -> Sql:
@@ -90,18 +107,18 @@ class CleaningPlan:
         """Holds for rows that are dropped or end up changed."""
         return any_of([f"NOT {self.survives}", self.changed])
 
-    def cleaned(self, trace: DataFrame | None = None) -> DataFrame:
-        """Return the surviving rows with their final values; ``trace`` may be an observed trace."""
-        return _state(self.trace if trace is None else trace, self.survives, self.final)
+    def cleaned(self, trace: DataFrame | None = None, extra: Mapping[str, Sql] | None = None) -> DataFrame:
+        """Return the surviving rows' final values and any ``extra`` columns; ``trace`` may be an observed trace."""
+        return _state(self.trace if trace is None else trace, self.survives, {**self.final, **(extra or {})})
 
     def before(self, step: Step) -> DataFrame:
         """Return the table as ``step`` finds it."""
         return _state(self.trace, step.reached, step.values)
 
 
-def apply_rules(table: DataFrame, rules: Iterable[Rule]) -> DataFrame:
+def apply_rules(table: DataFrame, rules: Iterable[Rule], row_key: str | None = None) -> DataFrame:
     """Clean a table with the accepted rules that fit it."""
-    return CleaningPlan(table, rules).cleaned()
+    return CleaningPlan(table, rules, row_key).cleaned()
 
 
 def _state(trace: DataFrame, alive: Sql, values: Mapping[str, Sql]) -> DataFrame:
@@ -111,14 +128,17 @@ def _state(trace: DataFrame, alive: Sql, values: Mapping[str, Sql]) -> DataFrame
 class _Tracer:
     """Builds the trace, putting rules that do not depend on each other into the same projection."""
 
-    def __init__(self, table: DataFrame) -> None:
+    def __init__(self, table: DataFrame, row_key: str | None) -> None:
         self._trace = table
-        self._schema = table.schema
+        self._row_key = row_key
         self._latest = {field.name: field for field in table.schema}
         self._depth: Counter[str] = Counter()
         self._pending: dict[str, Sql] = {}
         self._drop_flags: list[Sql] = []
 
+    def schema(self) -> StructType:
+        return StructType([StructField(name, field.dataType) for name, field in self._latest.items()])
+
     def values(self) -> dict[str, Sql]:
         return {name: quote(field.name) for name, field in self._latest.items()}
 
@@ -132,28 +152,47 @@ class _Tracer:
         return self._trace
 
     def add(self, number: int, rule: Rule) -> Step:
-        reached, values = self.alive(), self.values()
-        if not rule.is_row_rule:
+        reached, values, schema = self.alive(), self.values(), self.schema()
+        if rule.acts_across_rows:
+            condition, written = self._join_findings(number, rule)
+        elif rule.is_row_rule:
+            condition, written = breaks(rule, self._latest), repairs(rule, self._latest)
+        else:
             return Step(number, rule, reached, values, None, ())
         if any(self._latest[name].name in self._pending for name in rule.column_names):
             self.flush()
 
-        flag, condition = f"_broken{number}", breaks(rule, self._latest)
+        flag = f"_broken{number}"
         self._pending[flag] = condition
-        if rule.action == "drop":
+        if rule.removes_rows:
             self._drop_flags.append(flag)
         depth = 1 + max(self._depth[name] for name in rule.column_names)
         edits = []
-        for index, (name, repaired) in enumerate(repairs(rule, self._latest).items()):
-            version = f"_value{number}_{index}"
-            self._add_version(name, version, f"IF({condition}, {repaired}, {values[name]})", depth)
-            edits.append(Edit(self._schema[name], values[name], version))
+        for index, (name, repaired) in enumerate(written.items()):
+            version, old_type = f"_value{number}_{index}", schema[name].dataType
+            if rule.action == "convert":
+                self._add_version(name, StructField(version, converted_type(rule)), repaired, _VERSIONS_PER_FENCE)
+            else:
+                value = f"IF({condition}, {repaired}, {values[name]})"
+                self._add_version(name, StructField(version, old_type), value, depth)
+            edits.append(Edit(schema[name], values[name], cast(version, old_type)))
         return Step(number, rule, reached, values, all_of([reached, flag]), tuple(edits))
 
-    def _add_version(self, name: str, version: str, value: Sql, depth: int) -> None:
+    def _join_findings(self, number: int, rule: Rule) -> tuple[Sql, dict[str, Sql]]:
+        """Join what an action across rows finds; give the condition under which it acts, and what it writes."""
+        state = _state(self.flush(), self.alive(), self.values())
+        found = materialize(repairs_from_other_rows(state, rule, self._row_key))
+        key, finding = self._latest[self._row_key].name, f"_found{number}"
+        self._trace = lookup_join(self._trace, found.renamed(key, finding), [key])
+        if rule.removes_rows:
+            return f"{finding} IS NOT NULL", {}
+        target = rule.column_names[0]
+        return breaks(rule, self._latest), {target: f"coalesce({finding}, {self.values()[target]})"}
+
+    def _add_version(self, name: str, version: StructField, value: Sql, depth: int) -> None:
         if depth < _VERSIONS_PER_FENCE:
-            self._pending[version] = value
+            self._pending[version.name] = value
         else:
-            self._trace = self.flush().selectExpr("*", f"{computed_once(value)} AS {version}")
+            self._trace = self.flush().selectExpr("*", f"{computed_once(value)} AS {version.name}")
         self._depth[name] = depth % _VERSIONS_PER_FENCE
-        self._latest[name] = StructField(version, self._schema[name].dataType)
+        self._latest[name] = version

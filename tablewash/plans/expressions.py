@@ -9,9 +9,9 @@ from fractions import Fraction
 
 from pyspark.sql import types as T
 
-from tablewash.functions.spelling import exact_range, number_in_type, spelled_constant
+from tablewash.functions.spelling import exact_range, named_type, number_in_type, spelled, spelled_constant
 from tablewash.functions.sql import Sql, all_of, any_of, differs, literal, quote, typed_literal
-from tablewash.functions.text import matches
+from tablewash.functions.text import matches, plain_label
 from tablewash.functions.times import day_of
 from tablewash.functions.values import is_floating, is_integer, missing, none_missing
 from tablewash.plans.rules import Rule
@@ -31,7 +31,7 @@ def breaks(rule: Rule, fields: Fields) -> Sql:
 
 
 def repairs(rule: Rule, fields: Fields) -> dict[str, Sql]:
-    """Give the value that the rule's action writes to each column of a breaking row."""
+    """Give the value that a row-wise action writes to each column of a breaking row."""
     target = rule.column_names[0]
     field = fields[target]
     value = quote(field.name)
@@ -48,14 +48,25 @@ def repairs(rule: Rule, fields: Fields) -> dict[str, Sql]:
         case "clip":
             lo, hi = (_bound_literal(bound, field.dataType) for bound in (rule.lo, rule.hi))
             return {target: f"IF({_beyond(field, '<', rule.lo)}, {lo}, {hi})"}
+        case "tidy":
+            return {target: plain_label(value)}
+        case "convert":
+            return {target: spelled(value, converted_type(rule))}
         case "swap":
             other = rule.column_names[1]
             return {target: quote(fields[other].name), other: value}
     return {}
 
 
+def converted_type(rule: Rule) -> T.DataType:
+    """Give the type that a usable ``type`` rule names."""
+    return named_type(rule.data_type)
+
+
 def alters(rule: Rule, fields: Fields) -> Sql:
-    """Hold on the rows in which the rule's action would leave some value different."""
+    """Hold on the rows in which the rule's action would leave some value different, or lose it."""
+    if rule.action == "convert":
+        return breaks(rule, fields)
     changes = [differs(quote(fields[name].name), new) for name, new in repairs(rule, fields).items()]
     return all_of([breaks(rule, fields), any_of(changes)]) if changes else "false"
 
@@ -82,6 +93,10 @@ def _violation(rule: Rule, fields: list[T.StructField]) -> Sql:
             return differs(first, f"try_add({others[0]}, {others[1]})")
         case "pattern":
             return f"NOT {matches(first, rule.pattern)}"
+        case "label":
+            return f"{first} != {plain_label(first)}"
+        case "type":
+            return f"{spelled(first, converted_type(rule))} IS NULL"
         case "allowed_values":
             allowed = ", ".join(literal(value) for value in rule.allowed_values if value is not None)
             return f"{first} NOT IN ({allowed})"

@@ -13,13 +13,20 @@ column_order      two timestamps or dates     a is not before b (equal *dates* p
 sum               three decimals              a differs from b + c
 pattern           string                      a does not match the Java regular expression in full
 allowed_values    string                      a is not in the list
+label             string                      a has capitals, or spaces, tabs or no-break spaces around it
+type              string                      a does not spell a value of data_type
 unique            one or more                 another row has the same values
 monotonic         number, any, timestamp      a is below the previous a of the same b, in order of c
 ================  ==========================  ==========================================================
 
 All but the last two are *row rules*: one row is enough to judge them, and they can carry an action.
 ``flag`` changes nothing, ``drop`` removes the row, ``set_null`` and ``fill`` replace a, ``abs`` drops its
-sign, ``clip`` moves it to the bound it passed and ``swap`` exchanges a and b.
+sign, ``clip`` moves it to the bound it passed and ``swap`` exchanges a and b. ``tidy`` trims and lower-cases
+a label. ``convert`` gives the whole column its data_type, with null where the rule is broken.
+
+Three actions look at other rows. On ``not_null``, ``fill_median`` takes the lower median of the rows with the
+same ``group_by`` values and ``fill_forward`` their nearest earlier value by ``order_by``; a row that misses one
+of those neither gives nor takes. On ``unique``, ``keep_latest`` removes all but the last row by ``order_by``.
 """
 
 from __future__ import annotations
@@ -29,6 +36,7 @@ from dataclasses import dataclass, replace
 from decimal import Decimal, InvalidOperation
 
 TABLE_KINDS = ("unique", "monotonic")
+CROSS_ROW_ACTIONS = ("fill_median", "fill_forward", "keep_latest")
 
 
 @dataclass(frozen=True)
@@ -52,14 +60,17 @@ class Rule:
     rationale: str | None = None
     sources: tuple[str, ...] = ()
     decision_id: int | None = None
+    data_type: str | None = None
+    group_by: tuple[str, ...] = ()
+    order_by: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         """Accept lists and any kind of number, but store tuples and exact decimals."""
-        for name in ("column_names", "allowed_values", "sources"):
+        for name in ("column_names", "allowed_values", "sources", "group_by", "order_by"):
             items = getattr(self, name)
             if isinstance(items, str):
                 raise ValueError(f"rule {self.rule_id!r}: {name} must be a list, not the text {items!r}")
-            object.__setattr__(self, name, None if items is None else tuple(items))
+            object.__setattr__(self, name, None if items is None and name == "allowed_values" else tuple(items or ()))
         for name in ("lo", "hi"):
             bound = getattr(self, name)
             try:
@@ -72,6 +83,21 @@ class Rule:
         """Whether a row can be judged without looking at any other."""
         return self.kind not in TABLE_KINDS
 
+    @property
+    def acts_across_rows(self) -> bool:
+        """Whether what the action does to a row depends on other rows."""
+        return self.action in CROSS_ROW_ACTIONS
+
+    @property
+    def removes_rows(self) -> bool:
+        """Whether the action takes rows out of the table."""
+        return self.action in ("drop", "keep_latest")
+
+    @property
+    def used_columns(self) -> tuple[str, ...]:
+        """All columns that judging the rule or running its action reads."""
+        return (*self.column_names, *self.group_by, *self.order_by)
+
 
 def make_rule(kind: str, *column_names: str, **settings: object) -> Rule:
     """Make a rule named after its kind, columns and bounds, so that equal proposals get the same id."""

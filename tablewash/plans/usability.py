@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
-from tablewash.functions.spelling import number_in_type, spelled_constant
+from tablewash.functions.spelling import named_type, number_in_type, spelled_constant
 from tablewash.functions.text import is_valid_pattern
 from tablewash.functions.values import TEMPORAL
 from tablewash.plans.rules import Rule, in_run_order
@@ -25,14 +25,16 @@ class Signature:
 
 
 SIGNATURES = {
-    "not_null": Signature("one column", (T.DataType,), _ROW_ACTIONS),
+    "not_null": Signature("one column", (T.DataType,), (*_ROW_ACTIONS, "fill_median", "fill_forward")),
     "non_negative": Signature("one number", (T.NumericType,), (*_ROW_ACTIONS, "abs")),
     "range": Signature("one number", (T.NumericType,), (*_ROW_ACTIONS, "clip")),
     "column_order": Signature("two timestamps or dates", (TEMPORAL, TEMPORAL), (*_ROW_ACTIONS, "swap")),
     "sum": Signature("three decimals", (T.DecimalType,) * 3, _ROW_ACTIONS),
     "pattern": Signature("one string", (T.StringType,), _ROW_ACTIONS),
     "allowed_values": Signature("one string", (T.StringType,), _ROW_ACTIONS),
-    "unique": Signature("at least one column", None, ("flag",)),
+    "label": Signature("one string", (T.StringType,), (*_ROW_ACTIONS, "tidy")),
+    "type": Signature("one string", (T.StringType,), (*_ROW_ACTIONS, "convert")),
+    "unique": Signature("at least one column", None, ("flag", "keep_latest")),
     "monotonic": Signature("a number, a group and a time", (T.NumericType, T.DataType, TEMPORAL), ("flag",)),
 }
 
@@ -42,7 +44,7 @@ def why_unusable(rule: Rule, schema: T.StructType) -> str | None:
     signature = SIGNATURES.get(rule.kind)
     if signature is None:
         return f"unknown kind {rule.kind!r}"
-    if unknown := [name for name in rule.column_names if name not in schema.names]:
+    if unknown := [name for name in rule.used_columns if name not in schema.names]:
         return f"unknown column {unknown[0]!r}"
     types = [schema[name].dataType for name in rule.column_names]
     expected = signature.types or (T.DataType,) * max(1, len(types))
@@ -63,6 +65,11 @@ def usable_row_rules(rules: Iterable[Rule], schema: T.StructType) -> list[Rule]:
     return [rule for rule in usable_rules(rules, schema) if rule.is_row_rule]
 
 
+def usable_row_wise(rules: Iterable[Rule], schema: T.StructType) -> list[Rule]:
+    """Keep the fitting rules whose action can be tried on any row alone, in run order."""
+    return [rule for rule in usable_rules(rules, schema) if not rule.acts_across_rows]
+
+
 def unusable_rules(rules: Iterable[Rule], schema: T.StructType) -> dict[str, str]:
     """Map the id of each rule that does not fit the schema to the reason."""
     return {rule.rule_id: reason for rule in rules if (reason := why_unusable(rule, schema))}
@@ -85,6 +92,8 @@ def _parameter_fault(rule: Rule) -> str | None:
         return "pattern needs a valid regular expression"
     if rule.kind == "allowed_values" and all(value is None for value in rule.allowed_values or ()):
         return "allowed_values needs a list of values"
+    if rule.kind == "type" and named_type(rule.data_type or "") is None:
+        return "type needs a data_type that text can spell"
     return None
 
 
@@ -97,6 +106,8 @@ def _action_fault(rule: Rule, types: list[T.DataType]) -> str | None:
         for bound in (rule.lo, rule.hi):
             if bound is not None and number_in_type(bound, target) is None:
                 return f"bound {bound} is not a value of type {target.simpleString()}"
+    if rule.action == "fill_median" and not isinstance(target, T.NumericType):
+        return "fill_median needs a number"
     if rule.action == "swap" and types[1] != target:
         return "swap needs two columns of the same type"
     return None

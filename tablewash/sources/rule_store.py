@@ -29,7 +29,7 @@ from tablewash.sources import files
 
 RULE_FIELDS = [field.name for field in fields(Rule)]
 _REQUIRED = ("rule_id", "kind", "column_names")
-_LISTS = ("column_names", "allowed_values", "sources")
+_LISTS = ("column_names", "allowed_values", "sources", "group_by", "order_by")
 _WHOLE_NUMBERS = ("priority", "decision_id")
 
 
@@ -70,10 +70,8 @@ def load_rules(spark: SparkSession, path: str) -> list[Rule]:
 
 
 def _to_document(rule: Rule) -> dict[str, object]:
-    document = {name: _plain(value) for name, value in asdict(rule).items() if value is not None}
-    if not rule.sources:
-        del document["sources"]
-    return document
+    unset = {field.name: field.default for field in fields(Rule) if field.default == ()}
+    return {name: _plain(value) for name, value in asdict(rule).items() if value not in (None, unset.get(name))}
 
 
 def _plain(value: object) -> object:

@@ -20,12 +20,12 @@ def test_discover_accept_clean_and_roll_back(spark, run, tmp_path, capsys):
     data.write_text("id,n\n" + "".join(f"{i},{n}\n" for i, n in source))
     assert run("profile", data, tmp_path / "profile") == 0
     assert run("discover", data, tmp_path / "found", "--measures", "n") == 0
+    assert run("propose", data, tmp_path / "repairs", "--measures", "n") == 0
 
-    rules = tmp_path / "found/proposed_rules.yaml"
-    first, rest = rules.read_text().split("- rule_id: not_null(id)")
-    assert "non_negative(n)" in first
-    accepted = first.replace("action: flag", "action: abs").replace("status: proposed", "status: accepted")
-    rules.write_text(f"{accepted}- rule_id: not_null(id){rest}")
+    log = tmp_path / "decisions.csv"
+    log.write_text("decision_id,rule_id,decision,decided_at\n1,non_negative(n),accept,2024-01-01\n")
+    assert run("decide", tmp_path / "repairs/proposed_rules.yaml", tmp_path / "decided", "--decisions", log) == 0
+    rules = tmp_path / "decided/accepted_rules.yaml"
     options = ("--rules", rules, "--row-key", "id")
     assert run("validate", data, tmp_path / "report", *options) == 0
     assert run("preview", data, *options) == 0
@@ -33,7 +33,7 @@ def test_discover_accept_clean_and_roll_back(spark, run, tmp_path, capsys):
 
     assert run("clean", data, tmp_path / "out", *options) == 0
     folder = capsys.readouterr().out.splitlines()[0].removeprefix("run folder: ")
-    assert_rows(spark.read.parquet(f"{folder}/clean"), [(i, abs(n)) for i, n in source])
+    assert_rows(spark.read.parquet(f"{folder}/clean").select("id", "n"), [(i, abs(n)) for i, n in source])
     assert run("rollback", folder, tmp_path / "back") == 0
     assert_rows(spark.read.parquet(str(tmp_path / "back")).drop("restored"), source)
 

@@ -23,7 +23,7 @@ from tablewash.queries import change, change_sql
 from tablewash.queries.tables import load, stored_rules
 from tablewash.sources import files
 from tablewash.sources.rule_store import load_rules
-from tests.helpers import assert_matches_sql, assert_rows
+from tests.helpers import AS_IF_HUGE, assert_matches_sql, assert_rows, plan_of, settings
 
 RULES = [
     Rule("sign", "non_negative", ["n"], action="abs", priority=1, status="accepted"),
@@ -84,10 +84,10 @@ def test_tasks_that_die_halfway_double_no_row_and_no_count(spark, tmp_path):
 def test_the_undo_log_holds_only_affected_rows_and_is_written_first(spark, table, tmp_path, monkeypatch):
     write = cleaning.export_parquet
 
-    def stop_at_the_second_table(rows, path):
+    def stop_at_the_second_table(*arguments):
         if (tmp_path / "undo").exists() or (tmp_path / "clean").exists():
             raise InterruptedError
-        return write(rows, path)
+        return write(*arguments)
 
     monkeypatch.setattr(cleaning, "export_parquet", stop_at_the_second_table)
     with pytest.raises(InterruptedError):
@@ -104,6 +104,27 @@ def test_a_reversible_run_refuses_a_key_that_cannot_find_its_row(spark, tmp_path
     assert not (tmp_path / "clean").exists()
 
 
+def test_reversing_a_run_never_shuffles_its_untouched_rows(spark, table, tmp_path, monkeypatch):
+    run = cleaning.clean_table(table, RULES, str(tmp_path / "run"), row_key="id")
+    monkeypatch.setattr(cleaning, "export_parquet", lambda rows, path: rows)
+    with settings(spark, AS_IF_HUGE):
+        for _ in range(2):
+            restored = cleaning.roll_back(spark, run.folder, "unused")
+            assert "Exchange" not in plan_of(restored) and "Join" not in plan_of(restored)
+            assert_rows(restored.drop("restored"), table)
+        plan = plan_of(cleaning.withdraw_rules(spark, run.folder, ["sign"], str(tmp_path / "out")))
+    before_any_shuffle, shuffled = plan.split("Exchange", 1)
+    assert "NOT changed_by_run" in before_any_shuffle and "NOT changed_by_run" not in shuffled
+
+
+def test_the_trial_sample_survives_repartitioning(spark, tmp_path):
+    table = spark.range(20_000).selectExpr("id", "int(id % 50 - 1) AS n")
+    for name, layout in (("as_read", table), ("shuffled", table.repartition(7))):
+        assert cleaning.try_rules(layout, RULES[:1], str(tmp_path / name), fraction=0.05) == []
+    assert read_json(tmp_path / "as_read") == read_json(tmp_path / "shuffled")
+    assert read_json(tmp_path / "as_read")[0]["n_sampled"] == pytest.approx(1000, rel=0.1)
+
+
 def test_a_withdrawal_is_logged(spark, table, tmp_path):
     run = cleaning.clean_table(table, RULES, str(tmp_path / "run"), row_key="id")
     revised = cleaning.withdraw_rules(spark, run.folder, ["given", "never_ran"], str(tmp_path / "out"))

@@ -110,10 +110,9 @@ def test_undo_restores_the_input_and_withdraws_single_rules(case):
     table, source, rules = case
     plan = CleaningPlan(table, rules)
     log = undo.undo_log(plan, "row_id")
-    restored = undo.restore(plan.cleaned(), log, "row_id").drop("restored")
+    restored = undo.restore(undo.marked_clean(plan), log).drop("restored")
     assert_rows(restored, table)
-    assert_rows(undo.restore(restored, log, "row_id").drop("restored"), table)
-    revised = undo.withdraw(plan.cleaned(), log, rules, [rule.rule_id for rule in rules[::2]], "row_id")
+    revised = undo.withdraw(undo.marked_clean(plan), log, rules, [rule.rule_id for rule in rules[::2]], "row_id")
     assert_rows(revised.drop("effect"), as_tuples(plain_rules.clean(rules[1::2], source, TYPES)))
 
 
