@@ -5,49 +5,64 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
-from tablewash.functions.sql import quote
-from tablewash.operators.evolution import MergePolicy, compare_schemas, latest_records, upsert
+from tablewash.frames import stack, with_columns
+from tablewash.functions.sql import literal, quote
+from tablewash.operators.evolution import align, compare_schemas
+from tablewash.operators.upsert import SOURCE, MergePolicy, merge_versions, visible_columns
 from tablewash.sources.parquet import PartedTable
+from tablewash.sources.ranged import ROWS_PER_RANGE, RangedTable
 
 _log = logging.getLogger(__name__)
 
 
 class MergeTarget:
-    """A table with one row per key, kept as numbered versions in ``table/``.
+    """A table with one row per key, kept in ``table/`` as a ``RangedTable``; see ``merge_versions``.
 
-    A merge writes the next version and publishes it whole, so one that is stopped leaves the earlier
-    version readable and can simply be run again. Old versions are left for their owner to expire. Rows
-    without a key go to ``quarantine/``, once per delivery.
+    A merge rewrites only the key ranges that its feed touches and publishes them as one version, so one that is
+    stopped leaves the earlier version readable and can simply be run again. Rows without a key go to
+    ``quarantine/``, once per delivery.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, policy: MergePolicy) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, policy: MergePolicy, rows_per_range: int = ROWS_PER_RANGE
+    ) -> None:
         self._policy = policy
-        self._versions = PartedTable(spark, f"{folder}/table", "version")
+        self._open = lambda: RangedTable(spark, f"{folder}/table", [policy.key], rows_per_range)
         self._quarantine = PartedTable(spark, f"{folder}/quarantine", "delivery", StringType())
 
     def merge(self, feed: DataFrame, source: str, delivery: str) -> None:
-        """Update matching records and insert new ones; the first feed founds the table.
+        """Update matching records and insert new ones. Feeds may come again and in any order, with one exception.
 
-        ``delivery`` names this batch of rows, so that running it again does not quarantine them twice.
+        The sources must make their first delivery in the policy's order, since a column keeps the type that it
+        first came with. ``delivery`` names this batch of rows, so that running it again does not quarantine them
+        twice.
         """
-        versions = self._versions.parts()
-        if versions:
-            stored = self._versions.read_part(versions[-1])
-            _log.info("merging %s: %s", delivery, compare_schemas(stored.schema, feed.schema))
-            merged = upsert(stored, feed, source, self._policy)
-        else:
-            merged = latest_records(feed, source, self._policy)
+        table = self._open()
+        columns_of = {source: feed.columns} | table.notes.get("columns_of", {})
+        if set(columns_of) != set(self._policy.sources[: len(columns_of)]):
+            raise ValueError(f"source {source!r} is not the next of the policy's sources {list(self._policy.sources)}")
+        if set(feed.columns) != set(columns_of[source]):
+            raise ValueError(f"the columns of source {source!r} have changed; add it to the policy as a new source")
+
+        keyed = feed.where(f"{quote(self._policy.key)} IS NOT NULL")
+        schema = StructType.fromJson(table.notes["schema"]) if table.notes else feed.schema
+        incoming = with_columns(align(keyed, schema), {SOURCE: literal(source)})
+        touched = table.touched_by(incoming)
+        merged = merge_versions(stack([table.read(schema, touched), incoming]), columns_of, self._policy)
+        if retyped := compare_schemas(schema, merged.schema).retyped:
+            raise ValueError(f"{delivery!r} would change the types of stored columns: {retyped}")
         self._quarantine.add(delivery, feed.where(f"{quote(self._policy.key)} IS NULL"))
-        self._versions.publish(versions[-1] + 1 if versions else 0, self._versions.stage(merged))
+        table.replace(touched, merged, {"columns_of": columns_of, "schema": merged.schema.jsonValue()})
+        _log.info("merged %s into %d key ranges", delivery, len(touched.ranges))
 
     def read(self) -> DataFrame:
         """Return the latest version."""
-        versions = self._versions.parts()
-        if not versions:
+        table = self._open()
+        if not table.notes:
             raise FileNotFoundError("no feed has been merged yet")
-        return self._versions.read_part(versions[-1])
+        return visible_columns(table.read(StructType.fromJson(table.notes["schema"])))
 
     def quarantined(self, delivery: str) -> DataFrame:
         """Return a delivery's rows without a key, as they came."""

@@ -1,4 +1,4 @@
-"""Living with a changing schema: what changed, which rules still fit, and merging the new feed."""
+"""Living with a changing schema: what changed, and which rules still fit."""
 
 from __future__ import annotations
 
@@ -6,23 +6,18 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tablewash.frames import local_table, only_row, pick, stack, with_columns
+from tablewash.frames import local_table, only_row
 from tablewash.functions.spelling import spelled
-from tablewash.functions.sql import Sql, any_of, array, count_where, literal, quote, struct
+from tablewash.functions.sql import any_of, count_where, quote
 from tablewash.functions.values import is_scalar, is_text
-from tablewash.operators.duplicates.exact import keep_latest
 from tablewash.operators.fixes.formats import fix_types
-from tablewash.operators.skew import lookup_join, measure
 from tablewash.operators.validation import gather_evidence
 from tablewash.overlap import concurrently
 from tablewash.plans.rules import Rule
 from tablewash.plans.usability import usable_rules
 
-SOURCE = "source_table"
-
 
 @dataclass(frozen=True)
 class SchemaChanges:
@@ -33,16 +28,6 @@ class SchemaChanges:
     retyped: dict[str, tuple[str, str]]
 
 
-@dataclass(frozen=True)
-class MergePolicy:
-    """Which version of a record wins: the latest ``time``, then the later of ``sources``, then ``row_key``."""
-
-    key: str
-    time: str
-    row_key: str
-    sources: Sequence[str]
-
-
 def compare_schemas(old: StructType, new: StructType) -> SchemaChanges:
     """Find the added, removed and retyped columns, by name."""
     before, after = ({field.name: field.dataType.simpleString() for field in schema} for schema in (old, new))
@@ -90,48 +75,6 @@ def revalidate(old: DataFrame, new: DataFrame, rules: Iterable[Rule], row_key: s
     return local_table(old.sparkSession, rows, f"rule_id string, change string, {counts}")
 
 
-def latest_records(feed: DataFrame, source: str, policy: MergePolicy) -> DataFrame:
-    """Reduce a feed to its latest row per key, marked with its source. Rows without a key are left out."""
-    if source not in policy.sources:
-        raise ValueError(f"source {source!r} is not among the policy's sources {list(policy.sources)}")
-    keyed = feed.where(f"{quote(policy.key)} IS NOT NULL")
-    return with_columns(keep_latest(keyed, [policy.key], [policy.time, policy.row_key]), {SOURCE: literal(source)})
-
-
-def upsert(stored: DataFrame, feed: DataFrame, source: str, policy: MergePolicy) -> DataFrame:
-    """Merge a feed into a table with one row per key, as ``latest_records`` makes it.
-
-    The winning version supplies the whole row, so a stale correction changes nothing and feeds may be
-    merged again or in any order. Columns that the feed adds are null for stored winners, and columns
-    that it lacks always keep their stored value.
-    """
-    aligned = align(feed, stored.schema)
-    incoming = latest_records(aligned, source, policy)
-    keys = measure(pick(aligned, [policy.key]))
-    if not keys.fits_broadcast:
-        return _pick_winners(stored, incoming, policy)
-    # A small feed touches few records, so the others need not be shuffled.
-    touched, untouched = (lookup_join(stored, keys, [policy.key], how) for how in ("semi", "anti"))
-    return stack([_pick_winners(touched, incoming, policy), untouched])
-
-
-def _pick_winners(stored: DataFrame, incoming: DataFrame, policy: MergePolicy) -> DataFrame:
-    def precedence(side: str) -> Sql:
-        time, row = (f"{side}.{quote(name)}" for name in (policy.time, policy.row_key))
-        source_rank = f"array_position({array(map(literal, policy.sources))}, {side}.{SOURCE})"
-        return struct({"exists": f"{side}.{SOURCE} IS NOT NULL", "time": time, "source": source_rank, "row": row})
-
-    def merged(name: str) -> Sql:
-        kept = f"stored.{quote(name)}" if name in stored.columns else "NULL"
-        return f"IF(_feed_wins, feed.{quote(name)}, {kept})" if name in incoming.columns else kept
-
-    same_key = F.expr(f"stored.{quote(policy.key)} = feed.{quote(policy.key)}")
-    paired = stored.alias("stored").join(incoming.alias("feed"), same_key, "full")
-    judged = with_columns(paired, {"_feed_wins": f"{precedence('feed')} > {precedence('stored')}"})
-    names = [*dict.fromkeys(name for name in (*stored.columns, *incoming.columns) if name != SOURCE), SOURCE]
-    return judged.selectExpr(*(f"{merged(name)} AS {quote(name)}" for name in names))
-
-
 def _conversions(given: StructType, wanted: StructType) -> dict[str, DataType]:
     typed = {field.name: field.dataType for field in wanted if is_scalar(field) and not is_text(field)}
     return {field.name: typed[field.name] for field in given if is_text(field) and field.name in typed}

@@ -22,7 +22,7 @@ _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 @dataclass(frozen=True)
-class _Fold:
+class Fold:
     """An associative summary of earlier rows, as templates of three expressions."""
 
     over_rows: str
@@ -30,16 +30,17 @@ class _Fold:
     combined: str
 
 
-_LAST_KNOWN = _Fold(
+LAST_KNOWN = Fold(
     over_rows="last({value}, true)",
     of_piece="max_by({value}, IF({value} IS NULL, NULL, {position}))",
     combined="coalesce({within}, {carried})",
 )
-_TOTAL = _Fold(
+TOTAL = Fold(
     over_rows="sum({value})",
     of_piece="sum({value})",
     combined="coalesce({within}, 0) + coalesce({carried}, 0)",
 )
+LEAST = Fold(over_rows="min({value})", of_piece="min({value})", combined="least({within}, {carried})")
 
 
 def with_previous(
@@ -50,44 +51,52 @@ def with_previous(
     ``order`` must tell all rows of a group apart. Null is a group like any other, and without ``by``
     the whole table is one sequence.
     """
-    return _look_back(table, values, by, order, _LAST_KNOWN)
+    return look_back(table, {name: (LAST_KNOWN, sql) for name, sql in values.items()}, by, order)
 
 
 def with_earlier_total(
     table: DataFrame, values: Mapping[str, Sql], by: Sequence[str], order: Sequence[Sql]
 ) -> DataFrame:
     """Add, for each named expression, its sum over the group's earlier rows; 0 for the first row."""
-    return _look_back(table, values, by, order, _TOTAL)
+    return look_back(table, {name: (TOTAL, sql) for name, sql in values.items()}, by, order)
 
 
-def _look_back(
-    table: DataFrame, values: Mapping[str, Sql], by: Sequence[str], order: Sequence[Sql], fold: _Fold
+def look_back(
+    table: DataFrame, folds: Mapping[str, tuple[Fold, Sql]], by: Sequence[str], order: Sequence[Sql]
 ) -> DataFrame:
+    """Add, under each name, a fold of an expression over the group's earlier rows. All share one sort."""
     position = struct({f"part{number}": sql for number, sql in enumerate(order)})
     pieces = _cut_large_groups(table, by, position)
-    partition = [*map(quote, by), *([] if pieces is None else ["_piece"])]
-    within = {
-        name: f"{fold.over_rows.format(value=sql)} {_over(partition, order)}" for name, sql in values.items()
-    }
+    own_piece = _over([*map(quote, by), *([] if pieces is None else ["_piece"])], order)
+    within = {name: f"{fold.over_rows.format(value=sql)} {own_piece}" for name, (fold, sql) in folds.items()}
     if pieces is None:
-        return with_columns(
-            table, {name: fold.combined.format(within=sql, carried="NULL") for name, sql in within.items()}
-        )
-
-    carried = {name: f"_carried{number}" for number, name in enumerate(values)}
-    summaries = aggregate(
-        pieces.where("_is_cut"),
-        [*by, "_piece"],
-        *(f"{fold.of_piece.format(value=values[name], position=position)} AS {carried[name]}" for name in values),
-    )
+        whole = {name: fold.combined.format(within=within[name], carried="NULL") for name, (fold, _) in folds.items()}
+        return with_columns(table, whole)
+
     earlier_pieces = _over([quote(name) for name in by], ["_piece"])
-    carry = with_columns(
-        summaries, {alias: f"{fold.over_rows.format(value=alias)} {earlier_pieces}" for alias in carried.values()}
-    )
+    summaries, carried, results = [], {}, {}
+    for number, (name, (fold, sql)) in enumerate(folds.items()):
+        alias = f"_carried{number}"
+        summaries.append(f"{fold.of_piece.format(value=sql, position=position)} AS {alias}")
+        carried[alias] = f"{fold.over_rows.format(value=alias)} {earlier_pieces}"
+        results[name] = fold.combined.format(within=quote(name), carried=alias)
+    carry = with_columns(aggregate(pieces.where("_is_cut"), [*by, "_piece"], *summaries), carried)
     # One row per piece, and sample_pieces bounds the number of pieces.
     joined = join_on(with_columns(pieces, within), F.broadcast(carry), [*by, "_piece"], "left", match_nulls=True)
-    results = {name: fold.combined.format(within=quote(name), carried=carried[name]) for name in values}
-    return with_columns(joined, results).drop("_piece", "_is_cut", *carried.values())
+    return with_columns(joined, results).drop("_piece", "_is_cut", *carried)
+
+
+def with_piece(table: DataFrame, most_cuts: int) -> DataFrame:
+    """Add ``_piece``: how many items of the sorted array ``_cuts`` are at most the row's ``_position``.
+
+    This is a binary search, unrolled into projections so that it stays inside whole-stage code generation.
+    """
+    pieces = with_columns(table, {"_piece": "0"})
+    for bit in reversed(range(most_cuts.bit_length())):
+        step = 1 << bit
+        advance = f"_piece + IF(get(_cuts, _piece + {step - 1}) <= _position, {step}, 0)"
+        pieces = with_columns(pieces, {"_piece": advance})
+    return pieces
 
 
 def _over(partition: Sequence[Sql], order: Sequence[Sql]) -> Sql:
@@ -112,10 +121,5 @@ def _cut_large_groups(table: DataFrame, by: Sequence[str], position: Sql) -> Dat
         pieces = join_on(table, F.broadcast(cuts), by, "left", match_nulls=True)
     else:
         pieces = table.withColumn("_cuts", cuts.scalar())
-    pieces = with_columns(pieces, {"_piece": "0", "_is_cut": "_cuts IS NOT NULL", "_position": position})
-    # A binary search, unrolled into projections so that it stays inside whole-stage code generation.
-    for bit in reversed(range(most_cuts.bit_length())):
-        step = 1 << bit
-        advance = f"_piece + IF(get(_cuts, _piece + {step - 1}) <= _position, {step}, 0)"
-        pieces = with_columns(pieces, {"_piece": advance})
-    return pieces.drop("_cuts", "_position")
+    pieces = with_columns(pieces, {"_is_cut": "_cuts IS NOT NULL", "_position": position})
+    return with_piece(pieces, most_cuts).drop("_cuts", "_position")

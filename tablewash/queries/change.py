@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.functions.times import day_of
 from tablewash.jobs.feeds import MergeTarget
-from tablewash.operators.evolution import MergePolicy, compare_schemas, revalidate
+from tablewash.operators.evolution import compare_schemas, revalidate
 from tablewash.operators.monitoring import daily_violations, forecast_rates, hotspots
+from tablewash.operators.profiling.drift import distribution_drift
+from tablewash.operators.upsert import MergePolicy
 from tablewash.plans.rules import with_status
 from tablewash.plans.usability import usable_row_rules
-from tablewash.queries.tables import FAULTS, ROW_KEY, load, stored_rules
+from tablewash.queries.tables import FAULTS, MEASURES, ROW_KEY, load, stored_rules
 from tablewash.sources import files
 from tablewash.workspace import new_folder
 
@@ -40,6 +42,12 @@ def schema_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     return revalidate(old, new, with_status(stored_rules(spark, data_dir), "accepted"), ROW_KEY)
 
 
+def profile_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column's values have moved from the old trip feed to the new one."""
+    old, new = load(spark, data_dir, "trips"), load(spark, data_dir, "trips_v2")
+    return distribution_drift(old, new, ordered=[*MEASURES, "start_time", "end_time", "received_at"])
+
+
 def merge_new_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trip table after the newer feed's corrections and new rides are merged into it."""
     target = MergeTarget(spark, new_folder(spark, "trips"), TRIP_MERGE)

@@ -8,15 +8,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewash.frames import fields_of, observed, pick
-from tablewash.functions.sql import quote, typed_literal
-from tablewash.functions.values import is_integer, is_text, none_missing
+from tablewash.frames import fields_of, local_table, observed, pick
+from tablewash.functions.values import none_missing
 from tablewash.operators.audit import read_run_figures, run_figures
 from tablewash.operators.skew import join_on, lookup_join, materialize
 from tablewash.plans.cleaning import CleaningPlan
 from tablewash.plans.rules import Rule, with_status
-from tablewash.plans.usability import usable_row_rules
 from tablewash.sources import files
+from tablewash.sources.ranged import ROWS_PER_RANGE, RangedTable
 from tablewash.streaming.chunks import CHUNK, ChunkJob, Feed
 
 _log = logging.getLogger(__name__)
@@ -27,12 +26,15 @@ class ChunkCleaner(ChunkJob):
 
     def __init__(self, spark: SparkSession, feed: Feed, folder: str, rules: Sequence[Rule]) -> None:
         super().__init__(spark, feed, folder)
-        self._rules = usable_row_rules(with_status(rules, "accepted"), feed.schema)
+        if refused := [rule.rule_id for rule in with_status(rules, "accepted") if rule.acts_across_rows]:
+            raise ValueError(f"rules {refused} need the whole table and cannot run chunk by chunk")
+        plan = CleaningPlan(local_table(spark, [], feed.schema), [rule for rule in rules if rule.is_row_rule])
+        self._rules, self._clean_schema = plan.rules, plan.clean_schema
         self._freeze(self._rules)
 
     def result(self) -> DataFrame:
         """Return the clean rows of all chunks so far."""
-        return self._parts.read(self._feed.schema).drop(CHUNK)
+        return self._parts.read(self._clean_schema).drop(CHUNK)
 
     def chunk_log(self) -> list[dict[str, int]]:
         """List each chunk's number and its rows in, out and changed."""
@@ -57,33 +59,43 @@ class ChunkDeduplicator(ChunkJob):
     """Keeps the first delivery of every key, however much later a repeat comes. Rows without a key all stay.
 
     A repeat can be of any age, so no watermark could bound streaming state, and stateful deduplication
-    would shuffle a flood of copies to one task. Instead the output is the memory: each chunk is reduced to
-    distinct keys and compared with the key column of what is already stored.
+    would shuffle a flood of copies to one task. Instead each chunk is reduced to distinct keys and compared with
+    ``keys/``, an index of the output in key ranges, of which it reads only those that its own keys fall into.
     """
 
-    def __init__(self, spark: SparkSession, feed: Feed, folder: str, key: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, feed: Feed, folder: str, key: Sequence[str], keys_per_range: int = ROWS_PER_RANGE
+    ) -> None:
         super().__init__(spark, feed, folder)
         self._key = list(key)
+        self._keys_per_range = keys_per_range
 
     def result(self) -> DataFrame:
         """Return one row per key seen so far."""
         return self._parts.read(self._feed.schema).drop(CHUNK)
 
+    def seen_near(self, rows: DataFrame) -> DataFrame:
+        """Return the stored keys of the ranges that the keys of some rows fall into.
+
+        The index first catches up with the output, so a stop between the two writes loses nothing.
+        """
+        index = RangedTable(self._spark, f"{self._folder}/keys", self._key, self._keys_per_range)
+        for part in self._parts.parts():
+            if part > index.notes.get(CHUNK, -1):
+                index.append(self._keys_of(self._parts.read_part(part, self._feed.schema)), {CHUNK: part})
+        keys = self._keys_of(rows)
+        return index.read(keys.schema, index.touched_by(keys))
+
     def _store(self, chunk: DataFrame, number: int) -> None:
         keyed = none_missing(fields_of(chunk, self._key))
         unseen = chunk.where(keyed).dropDuplicates(self._key)
         if self._parts.parts():
-            unseen = join_on(unseen, self._stored_keys_among(chunk), self._key, "anti")
+            arriving = materialize(self._keys_of(chunk).distinct())
+            seen = self.seen_near(arriving.table)
+            if arriving.fits_broadcast:
+                seen = lookup_join(seen, arriving, self._key, "semi")
+            unseen = join_on(unseen, seen, self._key, "anti")
         self._parts.add(number, unseen.union(chunk.where(f"NOT {keyed}")))
 
-    def _stored_keys_among(self, chunk: DataFrame) -> DataFrame:
-        """Return the stored keys that could be in the chunk, reading and shuffling as few others as possible."""
-        lead = chunk.schema[self._key[0]]
-        name = quote(lead.name)
-        arriving = materialize(pick(chunk, self._key).distinct(), f"min({name}) AS lo", f"max({name}) AS hi")
-        stored = pick(self.result(), self._key)
-        if is_integer(lead) or is_text(lead):
-            # Keys tend to grow with time, so Parquet statistics skip most old files.
-            lo, hi = (typed_literal(arriving.figures[end], lead.dataType) for end in ("lo", "hi"))
-            stored = stored.where(f"{name} BETWEEN {lo} AND {hi}")
-        return lookup_join(stored, arriving, self._key, "semi") if arriving.fits_broadcast else stored
+    def _keys_of(self, rows: DataFrame) -> DataFrame:
+        return pick(rows, self._key).where(none_missing(fields_of(rows, self._key)))

@@ -194,7 +194,7 @@ def test_feeds_merge_in_any_pieces_and_survive_a_stop(spark, small_dir, tmp_path
     assert compare_schemas(old.schema, new.schema) == SchemaChanges(
         ["surge"], ["tip"], {"passenger_count": ("int", "string")}
     )
-    target = MergeTarget(spark, str(tmp_path), change.TRIP_MERGE)
+    target = MergeTarget(spark, str(tmp_path), change.TRIP_MERGE, rows_per_range=200)
     target.merge(old, "trips", "initial")
     before = target.read()
 
@@ -210,3 +210,17 @@ def test_feeds_merge_in_any_pieces_and_survive_a_stop(spark, small_dir, tmp_path
         target.merge(new.where(f"row_id % 2 = {remainder}"), "trips_v2", f"piece {remainder}")
     assert_matches_sql(target.read().drop("row_id"), change_sql.MERGED_TRIPS, small_dir)
     assert_rows(target.quarantined("initial"), old.where("trip_id IS NULL"))
+
+
+def test_old_feeds_may_follow_new_ones_and_a_small_one_rewrites_one_range(spark, odd_dir, tmp_path):
+    old, new = load(spark, odd_dir, "trips"), load(spark, odd_dir, "trips_v2")
+    target = MergeTarget(spark, str(tmp_path), change.TRIP_MERGE, rows_per_range=100)
+    with pytest.raises(ValueError, match="not the next"):
+        target.merge(new, "trips_v2", "too early")
+    target.merge(old.where("row_id % 2 = 0"), "trips", "first half")
+    target.merge(new, "trips_v2", "corrections")
+    target.merge(old.where("row_id % 2 != 0"), "trips", "second half")
+    before = set(target.read().inputFiles())
+    target.merge(old.where("trip_id IS NOT NULL").orderBy("row_id").limit(1), "trips", "one resend")
+    assert len(before) > 3 and len(set(target.read().inputFiles()) - before) == 1
+    assert_matches_sql(target.read().drop("row_id"), change_sql.MERGED_TRIPS, odd_dir)

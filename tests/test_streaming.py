@@ -75,6 +75,17 @@ def test_repeats_are_removed_across_chunks(spark, any_size, run_with_a_crash, od
     assert_rows(run_with_a_crash(entries, ChunkDeduplicator, ["entry_id"]).result(), entries.distinct())
 
 
+def test_an_old_redelivery_reads_only_its_own_range_of_keys(spark, tmp_path):
+    feed = Feed(str(tmp_path / "inbox"), spark.range(1).schema)
+    job = ChunkDeduplicator(spark, feed, str(tmp_path / "job"), ["id"], keys_per_range=200)
+    for number in range(3):
+        job.process(spark.range(1000 * number, 1000 * number + 1100), number)
+    chunk = spark.range(3090, 3200).union(spark.range(5, 6))
+    assert job.seen_near(chunk).count() < 1000
+    job.process(chunk, 3)
+    assert_rows(job.result(), spark.range(3200))
+
+
 def test_a_followed_feed_keeps_rows_without_a_key(spark, tmp_path):
     delivery = spark.range(4).selectExpr("IF(id < 2, NULL, 'k') AS k")
     feed = Feed(str(tmp_path / "inbox"), delivery.schema)
