@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
-import shutil
 from collections.abc import Callable, Iterator
-from pathlib import Path
-from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tablewash.workspace import ship_package
+
 # A kernel's working arrays are some tens of times its text, so this keeps them near the processor's cache.
 SLICE_BYTES = 1 << 20
 BATCH_BYTES = 8 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_PACKAGE = Path(__file__).resolve().parents[1]
-_SHIPPING = Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -29,11 +25,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{_PACKAGE.name}.zip")
-    with _SHIPPING:
-        if _PACKAGE.is_dir() and not archive.exists():
-            made = shutil.make_archive(str(archive.with_suffix("")), "zip", _PACKAGE.parent, _PACKAGE.name)
-            spark.sparkContext.addPyFile(made)
+    ship_package(spark)
 
 
 def whole_text(column: Column | str) -> Column:
