@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablewash.frames import local_table
-from tablewash.jobs import cleaning, csv_workflow, loading, profiling, repairs, rules, templates
+from tablewash.jobs import cleaning, csv_workflow, loading, masking, profiling, repairs, rules, templates
 from tablewash.operators.audit import STEP_COUNTS_SCHEMA
 from tablewash.session import build_session
+from tablewash.sources import files
 from tablewash.sources.csv_text import CsvFormat
 from tablewash.sources.parquet import is_parquet, scan_parquet
 from tablewash.sources.rule_store import load_rules
-from tablewash.templates.engine import BUILT_IN
+from tablewash.templates.engine import BUILT_IN, parse_binding
 
 _SHOWN_ROWS = 100
 
@@ -89,7 +90,16 @@ def _validate(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 def _template(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Check a dataset with a ready-made or custom template."""
-    return templates.check_with_template(_open(spark, given), given.template, given.binding, given.output, given.lookup)
+    template = templates.open_template(spark, given.template)
+    binding = parse_binding(files.read_text(spark, given.binding))
+    lookup = loading.open_dataset(spark, given.lookup) if given.lookup else None
+    job = templates.split_with_template if given.split else templates.check_with_template
+    return job(_open(spark, given), template, binding, given.output, lookup)
+
+
+def _mask(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Export a dataset with the mail addresses and phone numbers in its free text masked."""
+    masking.mask_and_export(_open(spark, given), given.texts, given.output)
 
 
 def _quarantine(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -153,11 +163,12 @@ _OPTIONS = {
     "--decisions": {"help": "Parquet or CSV log of accept, edit and reject decisions"},
     "--replies": {"help": "Parquet table of recorded model replies"},
     "--measures": {"help": "numeric columns that get range rules (default: all)", "nargs": "+"},
-    "--texts": {"help": "text columns that get value lists or patterns", "nargs": "+"},
+    "--texts": {"help": "text columns to work on", "nargs": "+"},
     "--history": {"help": "columns along which measures might only rise", "nargs": 2, "metavar": ("GROUP", "TIME")},
     "--template": {"help": f"YAML file, or one of {', '.join(BUILT_IN)}"},
     "--binding": {"help": "YAML file that gives each role its column"},
     "--lookup": {"help": "the template's second table, such as zones or orders"},
+    "--split": {"help": "write passing and failing rows instead of counts", "action": "store_true"},
     "--trying": {"help": "ids of rules to show as if they were accepted", "nargs": "+"},
     "--only": {"help": "ids of the rules to withdraw", "nargs": "+"},
 }
@@ -183,7 +194,8 @@ def _parser() -> argparse.ArgumentParser:
     add("propose", _propose, optional=["--measures"])
     add("decide", _decide, ["--decisions"])
     add("validate", _validate, ["--rules"], ["--row-key", "--schema"])
-    add("template", _template, ["--template", "--binding"], ["--lookup", "--schema"])
+    add("template", _template, ["--template", "--binding"], ["--lookup", "--schema", "--split"])
+    add("mask", _mask, ["--texts"], ["--schema"])
     add("quarantine", _quarantine, ["--rules"], ["--schema"])
     add("preview", _preview, ["--rules", "--row-key"], ["--trying", "--schema"])
     add("clean", _clean, ["--rules"], ["--row-key", "--schema"])

@@ -39,3 +39,13 @@ def count_emails(text: Sql) -> Sql:
 def count_phones(text: Sql) -> Sql:
     """Count the phone numbers anywhere in a text."""
     return f"coalesce(regexp_count({text}, {literal(_PHONE_IN_TEXT)}), 0)"
+
+
+def mask_emails(text: Sql) -> Sql:
+    """Replace each mail address in a text by ``[EMAIL]``."""
+    return f"regexp_replace({text}, {literal(_EMAIL_IN_TEXT)}, '[EMAIL]')"
+
+
+def mask_phones(text: Sql) -> Sql:
+    """Replace each phone number in a text, with a plus sign or parenthesis that opens it, by ``[PHONE]``."""
+    return f"regexp_replace({text}, {literal('[+(]?' + _PHONE_IN_TEXT)}, '[PHONE]')"

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablewash.frames import local_table
+from tablewash.frames import collect_small, local_table
+from tablewash.functions.values import is_text
 from tablewash.jobs.loading import open_dataset
 from tablewash.operators.checks import split_by_rules
 from tablewash.operators.discovery.models import Model, ask_models
 from tablewash.operators.discovery.prompts import column_prompts
 from tablewash.operators.discovery.proposals import describe_rules, discover_rules
+from tablewash.operators.discovery.rare_cases import rare_case_prompts, read_answer
 from tablewash.operators.discovery.suggestions import Suggestions
 from tablewash.operators.review import merge_decisions, undecidable
-from tablewash.operators.validation import validate
+from tablewash.operators.validation import gather_evidence, validate
 from tablewash.overlap import concurrently
 from tablewash.plans.rules import Rule, with_status
 from tablewash.plans.usability import unusable_rules, usable_row_rules
@@ -75,6 +78,36 @@ def consult_models(
     return suggestions.measured(table, row_key).join(replies.select("reply_id", "column_name"), "reply_id")
 
 
+def consult_on_rare_cases(table: DataFrame, models: Mapping[str, Model], output: str) -> DataFrame:
+    """Ask every model for one rule per text column, showing it the rare cases, and measure the answers.
+
+    Returns the columns of ``rare_case_prompts`` with ``model_name``, ``status`` (``proposed`` or ``invalid``),
+    ``kind``, ``parameter`` (the pattern, or the values as JSON) and ``n_violations``. Writes ``prompts/``,
+    ``replies/`` and ``proposed_rules.yaml``.
+    """
+    spark = table.sparkSession
+    files.require_unused(spark, output)
+    prompts = rare_case_prompts(table, [field.name for field in table.schema if is_text(field)])
+    replies = export_parquet(ask_models(export_parquet(prompts, f"{output}/prompts"), models), f"{output}/replies")
+    answers = {
+        (column, model): read_answer(response, column, model, table.schema)
+        for column, model, response in collect_small(replies.select("column_name", "model_name", "response"))
+    }
+    rules = [rule for rule in answers.values() if rule]
+    save_rules(spark, rules, f"{output}/proposed_rules.yaml")
+    evidence = gather_evidence(table, rules)
+
+    def outcome(rule: Rule | None) -> tuple:
+        if rule is None:
+            return "invalid", None, None, None
+        parameter = rule.pattern if rule.kind == "pattern" else json.dumps(rule.allowed_values, ensure_ascii=False)
+        return "proposed", rule.kind, parameter, evidence[rule.rule_id].n_violations
+
+    schema = "column_name string, model_name string, status string, kind string, parameter string, n_violations bigint"
+    judged = local_table(spark, [(*asked, *outcome(rule)) for asked, rule in answers.items()], schema)
+    return prompts.join(judged, "column_name").select(*judged.columns[:2], *prompts.columns[1:], *judged.columns[2:])
+
+
 def record_decisions(rule_table: DataFrame, decisions: DataFrame, output: str) -> DataFrame:
     """Merge a decision log into a copy of a rule table, and return that copy as read back.
 

@@ -2,21 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tablewash.jobs.loading import open_dataset
 from tablewash.sources import files
 from tablewash.sources.parquet import export_parquet
-from tablewash.templates.engine import BUILT_IN, built_in_template, parse_binding, parse_template, run_template
+from tablewash.templates import engine
+from tablewash.templates.engine import Binding, Template
+
+
+def open_template(spark: SparkSession, name_or_file: str) -> Template:
+    """Return a built-in template, or the one in a YAML file."""
+    if name_or_file in engine.BUILT_IN:
+        return engine.built_in_template(name_or_file)
+    return engine.parse_template(files.read_text(spark, name_or_file))
 
 
 def check_with_template(
-    table: DataFrame, template: str, binding_file: str, output: str, lookup_path: str | None = None
+    table: DataFrame, template: Template, binding: Binding, output: str, lookup: DataFrame | None = None
+) -> DataFrame:
+    """Count each check's violations into ``report/`` and return that as read back."""
+    files.require_unused(table.sparkSession, output)
+    return export_parquet(engine.run_template(template, binding, table, lookup), f"{output}/report")
+
+
+def split_with_template(
+    table: DataFrame, template: Template, binding: Binding, output: str, lookup: DataFrame | None = None
 ) -> DataFrame:
-    """Run a built-in template, or the one in a YAML file, into ``report/`` and return that as read back."""
-    spark = table.sparkSession
-    files.require_unused(spark, output)
-    checks = built_in_template(template) if template in BUILT_IN else parse_template(files.read_text(spark, template))
-    binding = parse_binding(files.read_text(spark, binding_file))
-    lookup = open_dataset(spark, lookup_path) if lookup_path else None
-    return export_parquet(run_template(checks, binding, table, lookup), f"{output}/report")
+    """Split a dataset in one pass into ``rows/checked=passing/`` and ``rows/checked=quarantine/``; return the latter.
+
+    Rows stay whole and gain the names and number of the checks that they fail.
+    """
+    files.require_unused(table.sparkSession, output)
+    judged = engine.with_failed_checks(template, binding, table, lookup)
+    marked = judged.selectExpr("*", "IF(n_failed = 0, 'passing', 'quarantine') AS checked")
+    return export_parquet(marked, f"{output}/rows", ["checked"]).where("checked = 'quarantine'").drop("checked")

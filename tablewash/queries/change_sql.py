@@ -1,6 +1,16 @@
 """DuckDB statements for the results in ``change``."""
 
-from tablewash.queries.common_sql import ACCEPTED, ACCEPTED_ROW_RULES, FAULTY, SURGE_RANGE, HandRule, spelled, union_all
+from tablewash.queries.common_sql import (
+    ACCEPTED,
+    ACCEPTED_ROW_RULES,
+    FAULTY,
+    SURGE_RANGE,
+    TRIP_COLUMNS,
+    HandRule,
+    is_missing,
+    spelled,
+    union_all,
+)
 
 _DAILY_RATES = union_all(
     f"SELECT '{rule_id}' AS rule_id, received_at::DATE AS day, avg({rule.breaks}::INT) AS rate FROM trips GROUP BY day"
@@ -64,3 +74,32 @@ FROM (
 )
 WHERE value IS NOT NULL GROUP BY segment, value, rate HAVING n_rows >= 20 AND z_score >= 4
 """
+
+
+def _drift(name: str) -> str:
+    if TRIP_COLUMNS[name] in ("bigint", "string"):
+        distance = """SELECT sum(gap) / 2 FROM (
+            SELECT abs(sum(a / n_old - b / n_new)) AS gap FROM counts, totals
+            GROUP BY CASE WHEN 1000 * a >= n_old OR 1000 * b >= n_new THEN v END)"""
+    else:
+        distance = """SELECT max(gap) FROM (
+            SELECT abs(sum(a / n_old - b / n_new) OVER (ORDER BY v)) AS gap FROM counts, totals)"""
+    return f"""WITH cells AS (
+        SELECT {name} AS v, false AS is_new FROM trips UNION ALL SELECT {name}, true FROM ({_ALIGNED})
+    ),
+    counts AS (
+        SELECT v, count(*) FILTER (NOT is_new) AS a, count(*) FILTER (is_new) AS b
+        FROM cells WHERE NOT {is_missing("v")} GROUP BY v
+    ),
+    totals AS (SELECT coalesce(sum(a), 0)::BIGINT AS n_old, coalesce(sum(b), 0)::BIGINT AS n_new FROM counts)
+    SELECT '{name}' AS column_name, n_old, n_new,
+        1 - n_old / (SELECT nullif(count(*), 0) FROM trips) AS missing_old,
+        1 - n_new / (SELECT nullif(count(*), 0) FROM trips_v2) AS missing_new,
+        CASE WHEN n_old > 0 AND n_new > 0 THEN ({distance}) END AS distance
+    FROM totals"""
+
+
+FEED_DRIFT = f"""
+SELECT *, coalesce(distance > 0.1 OR abs(missing_old - missing_new) > 0.1, false) AS drifted
+FROM ({union_all(_drift(name) for name in TRIP_COLUMNS if name != "tip")})
+"""

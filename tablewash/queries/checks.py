@@ -9,6 +9,8 @@ from tablewash.functions.times import seconds_between
 from tablewash.jobs.rules import quarantine_dataset, write_validation
 from tablewash.operators import checks
 from tablewash.operators.checks import Condition
+from tablewash.operators.duplicates.exact import keep_latest
+from tablewash.operators.overlaps import check_overlaps
 from tablewash.queries.tables import PAYMENT_TYPES, ROW_KEY, load, stored_rules, table_path
 from tablewash.workspace import new_folder
 
@@ -79,6 +81,14 @@ def check_monotonic_global(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.withColumnsRenamed({"previous_key": "previous_row_id", "previous_value": "previous_time"})
 
 
+def check_overlapping_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rides that overlap in time with another of the same vehicle; of a ride's resends only the latest counts."""
+    trips = load(spark, data_dir, "trips")
+    rides = keep_latest(trips, ["trip_id"], ["received_at", ROW_KEY])
+    overlapping = check_overlaps(rides, "start_time", "end_time", ["vehicle_id"], ROW_KEY, keep=["trip_id"])
+    return overlapping.withColumnRenamed("other_key", "other_row_id")
+
+
 def check_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that fail each of ``TRIP_CONDITIONS``."""
     failures = checks.check_expression(load(spark, data_dir, "trips"), TRIP_CONDITIONS, [ROW_KEY, "trip_id"])

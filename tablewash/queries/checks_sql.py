@@ -82,3 +82,15 @@ MISTYPED_CELLS = union_all(
     FROM trips_v2 WHERE {name} IS NOT NULL AND {spelled(name, data_type)} IS NULL"""
     for name, data_type in {"passenger_count": "int", "rating": "int", "trip_date": "date"}.items()
 )
+
+OVERLAPPING_RIDES = """
+WITH latest AS (
+    SELECT row_id, trip_id, vehicle_id, start_time, end_time FROM trips
+    QUALIFY trip_id IS NULL OR row_number() OVER (PARTITION BY trip_id ORDER BY received_at DESC, row_id DESC) = 1
+),
+rides AS MATERIALIZED (SELECT * FROM latest WHERE start_time < end_time)
+SELECT a.*, count(*) AS n_overlaps, first(b.row_id ORDER BY b.start_time, b.row_id) AS other_row_id
+FROM rides a JOIN rides b ON a.vehicle_id = b.vehicle_id AND a.row_id != b.row_id
+    AND a.start_time < b.end_time AND b.start_time < a.end_time
+GROUP BY ALL
+"""

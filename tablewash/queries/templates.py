@@ -2,59 +2,92 @@
 
 from __future__ import annotations
 
+from functools import partial
 from importlib import resources
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewash.frames import stack
+from tablewash.jobs.templates import split_with_template
+from tablewash.overlap import concurrently
 from tablewash.queries.tables import by_table, load
 from tablewash.templates.compliance import personal_identifiers
 from tablewash.templates.engine import Binding, built_in_template, parse_bindings, parse_template, run_template
+from tablewash.workspace import new_folder
+
+
+class _Use(NamedTuple):
+    """Where a built-in template is used, and what identifies a record there."""
+
+    table: str
+    record_id: str
+    binding: Binding
+    lookup: str | None = None
+
+
+_STAY_ROLES = {
+    "admission": "admission_id",
+    "born": "birth_date",
+    "admitted": "admit_date",
+    "discharged": "discharge_date",
+    "pulse": "heart_rate",
+    "temperature": "temperature_c",
+    "diagnosis": "diagnosis_code",
+}
+_BOOKING_ROLES = {"entry": "entry_id", "net": "net", "tax": "tax", "gross": "gross"}
+_POINTS = Binding(
+    roles={"latitude": "pickup_lat", "longitude": "pickup_lon", "zone": "zone_id"},
+    lookup_roles={"zone": "zone_id", "south": "min_lat", "north": "max_lat", "west": "min_lon", "east": "max_lon"},
+)
+_ORDER_LINES = Binding(
+    roles={
+        "order_id": "l_orderkey",
+        "line_number": "l_linenumber",
+        "quantity": "l_quantity",
+        "discount": "l_discount",
+        "shipped": "l_shipdate",
+    },
+    lookup_roles={"order_id": "o_orderkey", "ordered": "o_orderdate"},
+)
+_USES = {
+    "financial": _Use("ledger_entries", "entry_id", Binding(_BOOKING_ROLES)),
+    "healthcare": _Use("admissions", "admission_id", Binding(_STAY_ROLES)),
+    "geographic": _Use("trips", "row_id", _POINTS, "zones"),
+    "ecommerce": _Use("lineitem", "l_orderkey", _ORDER_LINES, "orders"),
+}
 
 
 def template_financial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger entries checked for signs, whole cents, totals and repeats."""
-    binding = Binding({"entry": "entry_id", "net": "net", "tax": "tax", "gross": "gross"})
-    return run_template(built_in_template("financial"), binding, load(spark, data_dir, "ledger_entries"))
+    return _counts(spark, data_dir, "financial")
 
 
 def template_healthcare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospital stays checked for date order, possible vital signs, code shapes and repeats."""
-    roles = {
-        "admission": "admission_id",
-        "born": "birth_date",
-        "admitted": "admit_date",
-        "discharged": "discharge_date",
-        "pulse": "heart_rate",
-        "temperature": "temperature_c",
-        "diagnosis": "diagnosis_code",
-    }
-    return run_template(built_in_template("healthcare"), Binding(roles), load(spark, data_dir, "admissions"))
+    return _counts(spark, data_dir, "healthcare")
 
 
 def template_geographic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup points checked for coordinate ranges, half-missing points, unknown zones and zone borders."""
-    binding = Binding(
-        roles={"latitude": "pickup_lat", "longitude": "pickup_lon", "zone": "zone_id"},
-        lookup_roles={"zone": "zone_id", "south": "min_lat", "north": "max_lat", "west": "min_lon", "east": "max_lon"},
-    )
-    trips, zones = load(spark, data_dir, "trips"), load(spark, data_dir, "zones")
-    return run_template(built_in_template("geographic"), binding, trips, zones)
+    return _counts(spark, data_dir, "geographic")
 
 
 def template_ecommerce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines checked against their orders: quantities, discounts, shipping dates and repeats."""
-    binding = Binding(
-        roles={
-            "order_id": "l_orderkey",
-            "line_number": "l_linenumber",
-            "quantity": "l_quantity",
-            "discount": "l_discount",
-            "shipped": "l_shipdate",
-        },
-        lookup_roles={"order_id": "o_orderkey", "ordered": "o_orderdate"},
-    )
-    lines, orders = load(spark, data_dir, "lineitem"), load(spark, data_dir, "orders")
-    return run_template(built_in_template("ecommerce"), binding, lines, orders)
+    return _counts(spark, data_dir, "ecommerce")
+
+
+def template_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the four built-in templates quarantine, each with the checks that it fails."""
+
+    def quarantined(name: str) -> DataFrame:
+        use, (table, lookup) = _USES[name], _tables(spark, data_dir, name)
+        failing = split_with_template(table, built_in_template(name), use.binding, new_folder(spark, name), lookup)
+        record = f"{use.record_id} AS record_id", f"int({use.binding.roles.get('line_number', 'NULL')}) AS line_number"
+        return failing.selectExpr(f"'{name}' AS template", *record, "failed_checks", "n_failed")
+
+    return stack(concurrently(spark, *(partial(quarantined, name) for name in _USES)))
 
 
 def template_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +101,12 @@ def template_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     template = parse_template(folder.joinpath("priced_events.yaml").read_text(encoding="utf-8"))
     bindings = parse_bindings(folder.joinpath("priced_events_bindings.yaml").read_text(encoding="utf-8"))
     return by_table({name: run_template(template, bindings[name], load(spark, data_dir, name)) for name in bindings})
+
+
+def _counts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return run_template(built_in_template(name), _USES[name].binding, *_tables(spark, data_dir, name))
+
+
+def _tables(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, DataFrame | None]:
+    use = _USES[name]
+    return load(spark, data_dir, use.table), load(spark, data_dir, use.lookup) if use.lookup else None

@@ -3,14 +3,26 @@
 from tablewash.queries.common_sql import HandRule, count_where, is_missing, shares_key, union_all
 
 
-def _report(table: str, **checks: HandRule) -> str:
-    return union_all(
-        f"SELECT '{name}' AS check_name, (SELECT count(*) FROM {table}) AS n_rows, * FROM {check.counts(table)}"
-        for name, check in checks.items()
-    )
+class _Checked:
+    """A table and its checks."""
+
+    def __init__(self, table: str, **checks: HandRule) -> None:
+        self._table, self._checks = table, checks
+
+    def report(self) -> str:
+        n_rows = f"(SELECT count(*) FROM {self._table})"
+        return union_all(
+            f"SELECT '{name}' AS check_name, {n_rows} AS n_rows, * FROM {check.counts(self._table)}"
+            for name, check in self._checks.items()
+        )
 
+    def failures(self, template: str, record: str, line: str = "NULL") -> str:
+        names = ", ".join(f"IF({check.breaks}, '{name}', NULL)" for name, check in self._checks.items())
+        return f"""SELECT '{template}' AS template, {record} AS record_id, {line}::INT AS line_number,
+            list_sort(list_filter([{names}], lambda name: name IS NOT NULL)) AS failed FROM {self._table}"""
 
-FINANCIAL_CHECKS = _report(
+
+_FINANCIAL = _Checked(
     "ledger_entries",
     amounts_present=HandRule("", "net + tax + gross IS NULL"),
     non_negative=HandRule("coalesce(net,tax,gross)", "net < 0 OR tax < 0 OR gross < 0"),
@@ -21,7 +33,7 @@ FINANCIAL_CHECKS = _report(
     unique_entry=HandRule("", shares_key("entry_id")),
 )
 
-HEALTHCARE_CHECKS = _report(
+_HEALTHCARE = _Checked(
     "admissions",
     born_before_admission=HandRule("birth_date admit_date", "birth_date > admit_date"),
     admitted_before_discharge=HandRule("admit_date discharge_date", "admit_date > discharge_date"),
@@ -31,7 +43,7 @@ HEALTHCARE_CHECKS = _report(
     unique_admission=HandRule("admission_id", shares_key("admission_id")),
 )
 
-GEOGRAPHIC_CHECKS = _report(
+_GEOGRAPHIC = _Checked(
     "trips LEFT JOIN zones USING (zone_id)",
     latitude=HandRule("pickup_lat", "abs(pickup_lat) > 90"),
     longitude=HandRule("pickup_lon", "abs(pickup_lon) > 180"),
@@ -43,7 +55,7 @@ GEOGRAPHIC_CHECKS = _report(
     ),
 )
 
-ECOMMERCE_CHECKS = _report(
+_ECOMMERCE = _Checked(
     "lineitem LEFT JOIN orders ON l_orderkey = o_orderkey",
     positive_quantity=HandRule("l_quantity", "l_quantity <= 0"),
     discount_range=HandRule("l_discount", "l_discount < 0 OR l_discount > 1"),
@@ -52,6 +64,22 @@ ECOMMERCE_CHECKS = _report(
     unique_line=HandRule("l_orderkey l_linenumber", shares_key("l_orderkey, l_linenumber")),
 )
 
+FINANCIAL_CHECKS = _FINANCIAL.report()
+HEALTHCARE_CHECKS = _HEALTHCARE.report()
+GEOGRAPHIC_CHECKS = _GEOGRAPHIC.report()
+ECOMMERCE_CHECKS = _ECOMMERCE.report()
+
+_FAILURES = [
+    _FINANCIAL.failures("financial", "entry_id"),
+    _HEALTHCARE.failures("healthcare", "admission_id"),
+    _GEOGRAPHIC.failures("geographic", "row_id"),
+    _ECOMMERCE.failures("ecommerce", "l_orderkey", "l_linenumber"),
+]
+QUARANTINED_BY_TEMPLATES = f"""
+SELECT * EXCLUDE (failed), array_to_string(failed, ',') AS failed_checks, len(failed)::INT AS n_failed
+FROM ({union_all(_FAILURES)}) WHERE len(failed) > 0
+"""
+
 _FINDS = {
     "email": "regexp_extract_all(v, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+[.][A-Za-z]{2,}')",
     "phone": """list_filter(regexp_extract_all(v, '[0-9]([ )-]{0,2}[0-9])*'),
@@ -68,14 +96,14 @@ PERSONAL_IDENTIFIERS = union_all(
 
 
 def _priced_events(table: str, key: str, amount: str, moment: str, cap: int) -> str:
-    report = _report(
+    checked = _Checked(
         table,
         id_present=HandRule("", f"{key} IS NULL"),
         amount_range=HandRule(amount, f"{amount} < 0 OR {amount} > {cap}"),
         moment_plausible=HandRule(moment, f"{moment} < DATE '2001-01-01' OR {moment} >= DATE '2031-01-01'"),
         unique_event=HandRule(f"{key} {moment}", shares_key(f"{key}, {moment}")),
     )
-    return f"SELECT '{table}' AS table_name, * FROM ({report})"
+    return f"SELECT '{table}' AS table_name, * FROM ({checked.report()})"
 
 
 PRICED_EVENT_CHECKS = union_all(

@@ -17,12 +17,12 @@ from importlib import resources
 import yaml
 from pyspark.sql import DataFrame
 
-from tablewash.frames import fields_of
-from tablewash.functions.sql import Sql, count_where, literal, quote
+from tablewash.frames import aggregate, fields_of
+from tablewash.functions.sql import Sql, count_true, count_where, literal, names_where, quote
 from tablewash.functions.values import none_missing, present
 from tablewash.operators.checks import Condition
 from tablewash.operators.reshape import summarize
-from tablewash.operators.skew import lookup_join, measure
+from tablewash.operators.skew import lookup_join, materialize, measure
 from tablewash.operators.validation import add_up, count_repeats
 
 BUILT_IN = ("ecommerce", "financial", "geographic", "healthcare")
@@ -94,25 +94,47 @@ def run_template(template: Template, binding: Binding, table: DataFrame, lookup:
     A binding that misses a role or parameter, or names an unknown one or an unknown column, is refused
     before anything runs.
     """
-    given = {name: value for name, value in {**template.parameters, **binding.parameters}.items() if value is not None}
-    _require_exactly("parameters", template.parameters, given)
-    constants = [f"{literal(value)} AS {quote(name)}" for name, value in given.items()]
-    rows = _in_roles(table, template.roles, binding.roles).selectExpr("*", *constants)
-    enriched = rows
-    if template.lookup_roles:
-        if lookup is None:
-            raise ValueError(f"template {template.name!r} needs a lookup table")
-        entries = _in_roles(lookup, template.lookup_roles, binding.lookup_roles).selectExpr("*", "true AS _found")
-        joined = lookup_join(rows, measure(entries), template.lookup_roles[:1])
-        enriched = joined.selectExpr("*", "_found IS NOT NULL AS found")
-
+    rows = _bound(template, binding, table)
     figures = {each.name: _tally(each.applies, count_where(each.fails)) for each in template.conditions}
     for name, key in template.unique_keys.items():
         figures[name] = _tally(none_missing(fields_of(rows, key)), "0L")
     repeats = [count_repeats(rows, template.unique_keys, "check_name")] if template.unique_keys else []
+    enriched = _with_lookup(template, binding, rows, lookup)
     return add_up([summarize(enriched, figures, "check_name"), *repeats], "check_name")
 
 
+def with_failed_checks(
+    template: Template, binding: Binding, table: DataFrame, lookup: DataFrame | None = None
+) -> DataFrame:
+    """Return every row unchanged, with its ``failed_checks`` (comma-joined in code point order) and ``n_failed``."""
+    rows = _bound(template, binding, table)
+    tested = _with_lookup(template, binding, rows, lookup)
+    failures = {each.name: each.fails for each in template.conditions}
+    for number, (name, key) in enumerate(template.unique_keys.items()):
+        copies = aggregate(rows.where(none_missing(fields_of(rows, key))), key, f"count(*) AS _copies{number}")
+        tested = lookup_join(tested, materialize(copies.where(f"_copies{number} > 1")), key)
+        failures[name] = f"_copies{number} IS NOT NULL"
+    listed = names_where(dict(sorted(failures.items())))
+    return tested.selectExpr("_row.*", f"{listed} AS failed_checks", f"{count_true(failures.values())} AS n_failed")
+
+
+def _bound(template: Template, binding: Binding, table: DataFrame) -> DataFrame:
+    """Give each ``_row`` its roles and the parameters as columns."""
+    given = {name: value for name, value in {**template.parameters, **binding.parameters}.items() if value is not None}
+    _require_exactly("parameters", template.parameters, given)
+    constants = [f"{literal(value)} AS {quote(name)}" for name, value in given.items()]
+    return table.selectExpr(*_roles(table, template.roles, binding.roles), *constants, "struct(*) AS _row")
+
+
+def _with_lookup(template: Template, binding: Binding, rows: DataFrame, lookup: DataFrame | None) -> DataFrame:
+    if not template.lookup_roles:
+        return rows
+    if lookup is None:
+        raise ValueError(f"template {template.name!r} needs a lookup table")
+    entries = lookup.selectExpr(*_roles(lookup, template.lookup_roles, binding.lookup_roles), "true AS _found")
+    return lookup_join(rows, measure(entries), template.lookup_roles[:1]).selectExpr("*", "_found IS NOT NULL AS found")
+
+
 def _binding(document: object) -> Binding:
     try:
         return Binding(**document)
@@ -124,11 +146,11 @@ def _tally(applies: Sql, n_violations: Sql) -> dict[str, Sql]:
     return {"n_rows": "count(*)", "n_applicable": count_where(applies), "n_violations": n_violations}
 
 
-def _in_roles(table: DataFrame, roles: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+def _roles(table: DataFrame, roles: Sequence[str], columns: Mapping[str, str]) -> list[Sql]:
     """Select the bound columns under the names of their roles, with NaN as null."""
     _require_exactly("roles", roles, columns)
     bound = fields_of(table, [columns[role] for role in roles])
-    return table.selectExpr(*(f"{present(column)} AS {quote(role)}" for role, column in zip(roles, bound, strict=True)))
+    return [f"{present(column)} AS {quote(role)}" for role, column in zip(roles, bound, strict=True)]
 
 
 def _require_exactly(what: str, declared: Sequence[str] | Mapping[str, object], given: Mapping[str, object]) -> None:

@@ -19,6 +19,8 @@ from tablewash.queries import (
     loading_sql,
     profiling,
     profiling_sql,
+    repairs,
+    repairs_sql,
     sampling,
     sampling_sql,
     templates,
@@ -119,4 +121,10 @@ STATED = {
     change.violation_hotspots: change_sql.VIOLATION_HOTSPOTS,
     change.schema_evolve: change_sql.REVALIDATED_RULES,
     change.merge_new_feed: change_sql.MERGED_TRIPS,
+    change.profile_feed_drift: change_sql.FEED_DRIFT,
+    checks.check_overlapping_rides: checks_sql.OVERLAPPING_RIDES,
+    templates.template_quarantine: templates_sql.QUARANTINED_BY_TEMPLATES,
+    repairs.clean_formats_reversibly: repairs_sql.RESTORED_BESIDE_CLEAN_FORMATS,
+    repairs.repair_locations: repairs_sql.REPAIRED_LOCATIONS,
+    repairs.mask_personal_data: repairs_sql.MASKED_TRIPS,
 }
