@@ -44,7 +44,7 @@ def prepare_trips(trips: DataFrame, zones: DataFrame, rules: Sequence[Rule], out
     }
     typed = with_columns(plan.cleaned(trace), types)
     by_month = with_columns(typed, {"trip_month": f"coalesce({month_name('trip_date')}, 'unknown')"})
-    written = export_parquet(by_month, f"{output}/trips", ["trip_month"])
+    written = export_parquet(by_month.hint("rebalance", "trip_month"), f"{output}/trips", ["trip_month"])
 
     counts = read_run_figures(plan, observation.get)
     stages = {

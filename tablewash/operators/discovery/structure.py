@@ -1,18 +1,16 @@
-"""Discovering keys, trends and robust ranges."""
+"""Discovering keys and trends."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 
 from tablewash.frames import aggregate, collect_small, fields_of, local_table
 from tablewash.functions.shares import at_most_share, share_of
-from tablewash.functions.sql import count_where, literal, quote
-from tablewash.functions.values import HLL_PRECISION, finite_double, none_missing
+from tablewash.functions.sql import count_where, quote
+from tablewash.functions.values import HLL_PRECISION, none_missing
 from tablewash.operators.reshape import count_keys, sketch, summarize
 from tablewash.operators.validation import DEFAULT_TOLERANCE, with_steps
 
@@ -31,9 +29,9 @@ def plausible_keys(table: DataFrame, keys: Sequence[Key], min_support: float) ->
     for number, key in enumerate(keys):
         name = f"_hash{number}"
         hashes[name] = f"IF({none_missing(fields_of(table, key))}, xxhash64({', '.join(map(quote, key))}), NULL)"
-        estimate = f"hll_sketch_estimate(hll_sketch_agg({name}, {HLL_PRECISION}))"
-        figures[str(number)] = {"n": f"count({name})", "estimate": estimate}
-    estimates = collect_small(sketch(table, hashes, figures, "key_no")) if keys else []
+        figures[str(number)] = {"n": f"count({name})", "sketch": f"hll_sketch_agg({name}, {HLL_PRECISION})"}
+    merged = ("sum(n) AS n", "hll_sketch_estimate(hll_union_agg(sketch)) AS estimate")
+    estimates = collect_small(aggregate(sketch(table, hashes, figures, "key_no"), ["key_no"], *merged)) if keys else []
     return [keys[int(no)] for no, n, estimate in estimates if n and estimate + 2 >= _SKETCH_MARGIN * min_support * n]
 
 
@@ -88,44 +86,3 @@ def discover_monotonic(
         f"WHEN {at_most_share('n_up', 'n_steps', tolerance)} THEN 'falling' ELSE 'none' END"
     )
     return summarize(rows, figures).selectExpr("*", f"{direction} AS direction")
-
-
-@dataclass
-class _Trimming:
-    """The interval of a column's values that are still kept."""
-
-    lo: float = -math.inf
-    hi: float = math.inf
-    n_trims: int = 0
-    n_at_start: int = 0
-
-
-def discover_trimmed_ranges(table: DataFrame, columns: Sequence[str], reach: float = 4.0) -> DataFrame:
-    """Find ranges that wild values cannot inflate.
-
-    Finite values more than ``reach`` standard deviations from the mean are removed for good, again and
-    again, until none is. Returns the final ``lo`` and ``hi``, ``n_rounds`` (how often something was
-    removed), ``n_kept`` and ``n_removed``. Each pass is one aggregate over all unsettled columns.
-    """
-    values = table.selectExpr(*(f"{finite_double(f)} AS {quote(f.name)}" for f in fields_of(table, columns)))
-    unsettled = {name: _Trimming() for name in columns}
-    results = []
-    while unsettled:
-        figures = {}
-        for name, trimming in unsettled.items():
-            kept = f"IF({quote(name)} BETWEEN {literal(trimming.lo)} AND {literal(trimming.hi)}, {quote(name)}, NULL)"
-            figures[name] = {how: f"{how}({kept})" for how in ("count", "min", "max", "avg", "stddev_samp")}
-        for name, n, least, most, mean, deviation in collect_small(summarize(values, figures)):
-            trimming = unsettled[name]
-            trimming.n_at_start = max(trimming.n_at_start, n)
-            if n < 2:
-                lo = hi = None
-            else:
-                lo, hi = (least, most) if least == most else (mean - reach * deviation, mean + reach * deviation)
-            if lo is not None and (least < lo or most > hi):
-                trimming.lo, trimming.hi = max(trimming.lo, lo), min(trimming.hi, hi)
-                trimming.n_trims += 1
-            else:
-                results.append((name, lo, hi, trimming.n_trims, n, unsettled.pop(name).n_at_start - n))
-    schema = "column_name string, lo double, hi double, n_rounds int, n_kept bigint, n_removed bigint"
-    return local_table(table.sparkSession, results, schema)

@@ -12,7 +12,7 @@ from tablewash.functions.sql import array, literal, quote
 from tablewash.functions.times import day_of, month_name
 from tablewash.functions.values import HLL_PRECISION, finite_double, is_scalar, missing, present, value_hash
 from tablewash.operators.ranks import rank_at, values_at_ranks
-from tablewash.operators.reshape import melt, sketch, summarize
+from tablewash.operators.reshape import for_every_column, melt, sketch, summarize
 from tablewash.operators.sampling import sample_stratified
 from tablewash.operators.skew import materialize
 
@@ -47,16 +47,25 @@ def approximate_quantiles(
     table: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float = 0.001
 ) -> DataFrame:
     """Return a finite ``value`` of each column per ``pct``, whose rank is off by at most ``rank_error * n``."""
-    shares = array(literal(percent / 100) for percent in percents)
-    # Twice the accuracy asked for leaves room for the rounding of ranks when partial summaries merge.
-    accuracy = math.ceil(2 / rank_error)
+    # Each lot is reduced to evenly spaced quantiles. Their spacing and their own error each take a third of the
+    # allowance, which leaves room for the rounding of ranks.
+    n_points = math.ceil(3 / rank_error)
+    grid = array(f"{(point + 0.5) / n_points:.9f}D" for point in range(n_points))
     inputs = {field.name: finite_double(field) for field in fields_of(table, columns)}
     figures = {
-        name: {"n": f"count({quote(name)})", "found": f"percentile_approx({quote(name)}, {shares}, {accuracy})"}
+        name: {"n": f"count({quote(name)})", "points": f"percentile_approx({quote(name)}, {grid}, {n_points})"}
         for name in inputs
     }
+    points = sketch(table, inputs, figures).selectExpr("column_name", "n", "explode(points) AS point")
+    weighed = points.selectExpr(
+        "*",
+        "sum(n) OVER (PARTITION BY column_name ORDER BY point) AS reached",
+        "sum(n) OVER (PARTITION BY column_name) AS total",
+    )
+    found = array(f"min(IF(100D * reached >= {percent}D * total, point, NULL))" for percent in percents)
+    merged = aggregate(weighed, ["column_name"], f"max(total) DIV {n_points} AS n", f"{found} AS found")
     each_percent = f"posexplode({array(map(str, percents))}) AS (place, pct)"
-    spread = sketch(table, inputs, figures).selectExpr("*", each_percent)
+    spread = for_every_column(merged, inputs, ["n"]).selectExpr("*", each_percent)
     return spread.selectExpr("column_name", "pct", "n", "get(found, place) AS value")
 
 
@@ -70,10 +79,13 @@ def frequent_values(table: DataFrame, columns: Sequence[str], min_share: float =
     wanted, counters = math.ceil(2 / min_share) + 1, math.ceil(16 / min_share)
     inputs = {field.name: present(field) for field in fields_of(table, columns)}
     figures = {
-        name: {"n_present": f"count({quote(name)})", "leaders": f"approx_top_k({quote(name)}, {wanted}, {counters})"}
+        name: {"n_present": f"count({quote(name)})", "sketch": f"approx_top_k_accumulate({quote(name)}, {counters})"}
         for name in inputs
     }
-    leaders = sketch(table, inputs, figures).selectExpr("column_name", "inline(leaders) AS (value, n)", "n_present")
+    totals = ("sum(n_present) AS n_present", f"approx_top_k_combine(sketch, {counters}) AS sketch")
+    merged = aggregate(sketch(table, inputs, figures), ["column_name"], *totals)
+    estimates = f"inline(approx_top_k_estimate(sketch, {wanted})) AS (value, n)"
+    leaders = merged.selectExpr("column_name", estimates, "n_present")
     return leaders.where(f"value IS NOT NULL AND n >= n_present * {literal(0.75 * min_share)}")
 
 

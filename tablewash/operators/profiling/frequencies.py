@@ -12,7 +12,7 @@ from tablewash.functions.shares import at_least_share
 from tablewash.functions.sql import array, count_true, literal
 from tablewash.functions.text import shape
 from tablewash.functions.values import is_scalar, missing, missing_names, present
-from tablewash.operators.reshape import count_keys, for_every_column, summarize
+from tablewash.operators.reshape import count_keys, for_every_column, melt, summarize
 
 # A value or shape is rare if less than this share of a column's values has it.
 RARE_SHARE = 0.01
@@ -67,8 +67,9 @@ def common_values(table: DataFrame, columns: Sequence[str]) -> dict[str, dict[st
 
 def patterns(table: DataFrame, columns: Sequence[str], rare_share: float = RARE_SHARE) -> DataFrame:
     """Return each ``pattern`` (see ``shape``) of the text columns, with ``n``, ``is_rare`` and an ``example``."""
-    shaped = with_columns(value_counts(table, columns), {"pattern": shape("value")})
-    counts = aggregate(shaped, ["column_name", "pattern"], "sum(n) AS n", "min(value) AS example")
+    values = melt(table, {field.name: f"string({present(field)})" for field in fields_of(table, columns)})
+    shaped = with_columns(values, {"pattern": shape("value")})
+    counts = aggregate(shaped, ["column_name", "pattern"], "count(*) AS n", "min(value) AS example")
     return _with_totals(counts, table, columns).selectExpr(
         "column_name", "pattern", "n", f"NOT {at_least_share('n', 'n_present', rare_share)} AS is_rare", "example"
     )

@@ -13,6 +13,8 @@ from tablewash.frames import aggregate, fields_of, in_bounded_tasks, local_table
 from tablewash.functions.sql import Sql, count_where, literal, quote, rows_of, struct
 from tablewash.functions.values import is_integer, is_text, none_missing
 
+_SKETCH_LOTS = 128
+
 
 def summarize(
     table: DataFrame,
@@ -55,12 +57,14 @@ def sketch(
     label: str = "column_name",
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Do as ``summarize`` does, for figures that build sketches over the named ``inputs``.
+    """Do as ``summarize`` does for sketches over the named ``inputs``, but give partial rows for the caller to merge.
 
+    Each row covers one lot of tasks, so no task receives the sketches of all. An empty table gives no rows.
     Sketch functions interpret their arguments row by row, so those are projected first, in generated code.
     """
     projected = table.selectExpr(*(f"{sql} AS {quote(name)}" for name, sql in inputs.items()))
-    return summarize(in_bounded_tasks(projected), figures, label, by)
+    in_lots = in_bounded_tasks(projected).selectExpr("*", f"spark_partition_id() % {_SKETCH_LOTS} AS _lot")
+    return summarize(in_lots, figures, label, [*by, "_lot"]).drop("_lot")
 
 
 def melt(

@@ -12,7 +12,9 @@ from tablewash.plans.cleaning import CleaningPlan
 from tablewash.plans.rules import with_status
 from tablewash.queries.tables import MEASURES, ROW_KEY, load, stored_rules, table_path
 from tablewash.sources.rule_store import save_rules
-from tablewash.workspace import new_folder, shared_folder
+from tablewash.workspace import new_folder
+
+AUDIT_TABLE_SETTING = "spark.tablewash.auditTable"
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +47,13 @@ def rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted rules in run order with the rows that each met, changed and dropped, added to the audit table."""
+    """The accepted rules in run order with the rows that each met, changed and dropped, added to the audit table.
+
+    That table outlives scratch data: it lies where ``AUDIT_TABLE_SETTING`` says, by default in the warehouse.
+    """
     steps = audit.count_steps(_plan(spark, data_dir), ROW_KEY)
-    return cleaning.append_audit(spark, f"{shared_folder(spark)}/cleaning-audit", cleaning.new_run_id(), steps)
+    audit_table = spark.conf.get(AUDIT_TABLE_SETTING, f"{spark.conf.get('spark.sql.warehouse.dir')}/cleaning_audit")
+    return cleaning.append_audit(spark, audit_table, cleaning.new_run_id(), steps)
 
 
 def change_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewash.functions.values import is_text
 from tablewash.jobs.refinement import refine_stored_ranges
 from tablewash.jobs.rules import discover_dataset, record_decisions
-from tablewash.operators.discovery import proposals, scoring, structure
+from tablewash.operators.discovery import proposals, scoring, structure, trimming
 from tablewash.operators.discovery.prompts import column_prompts
 from tablewash.operators.discovery.suggestions import Suggestions
 from tablewash.operators.sampling import sample_fraction
@@ -62,7 +62,7 @@ def discover_monotonic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_ranges_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranges for distance, fare and tip that wild values cannot inflate."""
-    return structure.discover_trimmed_ranges(load(spark, data_dir, "trips"), ["distance_km", "fare", "tip"])
+    return trimming.discover_trimmed_ranges(load(spark, data_dir, "trips"), ["distance_km", "fare", "tip"])
 
 
 def rule_context(spark: SparkSession, data_dir: str) -> DataFrame:

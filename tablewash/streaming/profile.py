@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewash.frames import fields_of, local_table, pick
+from tablewash.frames import aggregate, fields_of, local_table, pick, with_columns
 from tablewash.functions.sql import count_where
 from tablewash.functions.values import HLL_PRECISION, finite, finite_double, missing, value_hash
-from tablewash.operators.reshape import sketch
+from tablewash.operators.reshape import sketch, summarize
 from tablewash.streaming.chunks import ChunkJob, Feed
 
 # A KLL sketch of this size places the median within about half a percentile.
@@ -33,7 +33,21 @@ def profile_state(table: DataFrame, columns: Sequence[str]) -> DataFrame:
             "distinct_sketch": f"hll_sketch_agg({hashed}, {HLL_PRECISION})",
             "rank_sketch": f"kll_sketch_agg_double({value}, {_KLL_SIZE})",
         }
-    return sketch(table, inputs, figures)
+    # The state of no rows changes no sum, but keeps every column in the result.
+    no_rows = summarize(with_columns(table.limit(0), inputs), figures)
+    per_column = "OVER (PARTITION BY column_name)"
+    centre = f"try_divide(sum(mean * n_finite) {per_column}, sum(n_finite) {per_column})"
+    return aggregate(
+        with_columns(sketch(table, inputs, figures).union(no_rows), {"centre": centre}),
+        ["column_name"],
+        *(f"sum({count}) AS {count}" for count in ("n_rows", "n_missing", "n_finite")),
+        "min(min_value) AS min_value",
+        "max(max_value) AS max_value",
+        "max(centre) AS mean",
+        "coalesce(sum(squared_deviations + n_finite * pow(mean - centre, 2)), 0) AS squared_deviations",
+        "hll_union_agg(distinct_sketch) AS distinct_sketch",
+        f"kll_merge_agg_double(rank_sketch, {_KLL_SIZE}) AS rank_sketch",
+    )
 
 
 def merge_states(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tablewash.frames import local_table
 from tablewash.operators import checks, sampling
-from tablewash.operators.discovery.structure import discover_keys, discover_trimmed_ranges
+from tablewash.operators.discovery.structure import discover_keys
+from tablewash.operators.discovery.trimming import discover_trimmed_ranges
 from tablewash.operators.fixes.fills import fill_from_group
 from tablewash.operators.fixes.majority import fix_typos
 from tablewash.operators.profiling.outliers import count_deviants

@@ -214,7 +214,7 @@ def test_feeds_merge_in_any_pieces_and_survive_a_stop(spark, small_dir, tmp_path
 
 def test_old_feeds_may_follow_new_ones_and_a_small_one_rewrites_one_range(spark, odd_dir, tmp_path):
     old, new = load(spark, odd_dir, "trips"), load(spark, odd_dir, "trips_v2")
-    target = MergeTarget(spark, str(tmp_path), change.TRIP_MERGE, rows_per_range=100)
+    target = MergeTarget(spark, str(tmp_path), change.TRIP_MERGE, rows_per_range=30)
     with pytest.raises(ValueError, match="not the next"):
         target.merge(new, "trips_v2", "too early")
     target.merge(old.where("row_id % 2 = 0"), "trips", "first half")

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tablewash.operators.discovery.trimming import discover_trimmed_ranges
 from tablewash.plans.cleaning import apply_rules
 from tablewash.queries import checks, cleaning, duplicates, fixes, loading, profiling, templates
 from tablewash.queries.tables import load, stored_rules
@@ -62,3 +63,29 @@ def test_long_text_is_read_only_where_it_is_needed(spark, small_dir, query):
 @pytest.mark.parametrize("query", [duplicates.fix_dedupe_latest, profiling.profile_top_values])
 def test_groups_are_cut_down_before_the_shuffle(spark, small_dir, query):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, small_dir)))
+
+
+def test_values_are_reduced_to_shapes_before_the_shuffle(spark, small_dir):
+    keys = " ".join(re.findall(r"hashpartitioning\((.*?)\)", plan_of(profiling.profile_patterns(spark, small_dir))))
+    assert "pattern" in keys and "value" not in keys
+
+
+@pytest.mark.parametrize(
+    "query", [profiling.profile_distinct_approx, profiling.profile_frequent_approx, profiling.profile_quantiles_approx]
+)
+def test_sketches_are_merged_in_two_levels(spark, small_dir, query):
+    plan = plan_of(query(spark, small_dir))
+    assert "_lot" in plan and "SinglePartition" not in plan
+
+
+def test_trimming_reads_its_table_once_however_often_it_trims(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    table = spark.range(2000).selectExpr("1e6 / pow(id + 1, 0.7) AS x")
+    assert discover_trimmed_ranges(table.mapInArrow(counting, table.schema), ["x"]).first().n_rounds > 3
+    assert n_read.value == 2000
