@@ -49,12 +49,31 @@ _TEMPLATES = {
 }
 # Cue words that announce nothing.
 _FALSE_CUES = ("{address}. {last}", "{field}. {first}", "{field} of {a}", "{phone}. {first}", "{card}, {last}")
-_SURROUNDINGS = (" {} ", " {}, ", " {}. ", ". {} ", ", {} ", ".\n{} ")
+# Versions, amounts, dates, times and serial numbers.
+_HARMLESS_NUMBERS = (
+    "{x}.{y}",
+    "{last} {x}.{y}",
+    "{x}.{y}.{z}",
+    "{a}.{z}",
+    "{x},{a}",
+    "{x}-{y}",
+    "{c}",
+    "{c}-0{x}-{z}",
+    "{z}/{x}/{c}",
+    "{z}.{x}.{c}",
+    "{x}:{z}",
+    "{c}{d}{e}{f}",
+)
+_SURROUNDINGS = (" {} ", " {}, ", " {}. ", " {}.\n", ". {} ", ", {} ", ".\n{} ")
 
 
 def plant_mentions(passage: str, random: Random) -> tuple[str, list[Span]]:
     """Return the passage with made-up mentions set in between its words, and the spans that are personal."""
     parts: list[tuple[str, str | None]] = [(word, None) for word in re.split("(?<= )", passage)]
+
+    def plant(mention: str, kind: str) -> None:
+        parts.insert(random.randrange(len(parts) + 1), (f"and{random.choice(_SURROUNDINGS).format(mention)}so ", kind))
+
     for _ in range(4):
         kind, slots = random.choice(("name", "name", "name", "phone", "phone", "card")), _invent(random)
         with_evidence, bare = _TEMPLATES[kind]
@@ -62,8 +81,8 @@ def plant_mentions(passage: str, random: Random) -> tuple[str, list[Span]]:
         is_personal = random.random() < 0.5
         mentions.append(random.choice(with_evidence if is_personal else bare + _FALSE_CUES))
         for template in mentions:
-            mention = random.choice(_SURROUNDINGS).format(template.format(**slots))
-            parts.insert(random.randrange(len(parts) + 1), (f"and{mention}so ", kind if is_personal else ""))
+            plant(template.format(**slots), kind if is_personal else "")
+        plant(random.choice(_HARMLESS_NUMBERS).format(**_invent(random)), "")
 
     text, spans = "", []
     for part, kind in parts:
@@ -79,5 +98,6 @@ def _invent(random: Random) -> dict[str, str]:
 
     first, last = name(), name()
     slots = {group: random.choice((str.lower, str.title))(random.choice(words)) for group, words in CUES.items()}
-    slots |= {slot: f"{random.randrange(10**width):0{width}}" for slot, width in zip("abcdef", (3, 3, 4, 4, 4, 4))}
+    widths = {"x": 1, "y": 1, "z": 2, "a": 3, "b": 3, "c": 4, "d": 4, "e": 4, "f": 4}
+    slots |= {slot: f"{random.randrange(10**width):0{width}}" for slot, width in widths.items()}
     return slots | {"first": first.title(), "last": last.title(), "login": first + random.choice("._") + last}

@@ -77,6 +77,7 @@ def test_evidence_at_one_mention_reaches_the_distant_ones(spark, model):
         "ask Ilsa Vantongeren{0} at ilsa.vantongeren@mail.example": "ask [NAME]{0} at [EMAIL]",
         "call +1 (202) 555-0143{0} or 555-0143 at night": "call [PHONE]{0} or [PHONE] at night",
         "the part 555-0143{0} is sold out": None,
+        "since 2031-04-17 it costs 129.50 and comes as Version 2.0.": None,
         "my phone: 202 555 0143 is new": "my phone: [PHONE] is new",
         "write to info@harbour.example{0} near the Harbour wall": "write to [EMAIL]{0} near the Harbour wall",
     }
