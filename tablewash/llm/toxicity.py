@@ -23,6 +23,8 @@ from tablewash.llm.fitting import Adam, bounded_sample, sampled_values, sigmoid,
 from tablewash.llm.text import Characters, counted_pairs, hash_texts, owners_of
 
 _STEM_LETTERS = 5
+# About what a term reaches that occurs in six texts, all of them toxic.
+_CLEAR_SURPRISE = 1.8
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ class Training:
     n_terms: int = 1024
     n_factors: int = 4
     n_steps: int = 200
-    weight_penalty: float = 0.005
+    weight_penalty: float = 0.003
     factor_penalty: float = 0.5
     seed: int = 0
 
@@ -121,7 +123,7 @@ def fit_machine(
     term_lists: pa.ListArray, toxic: np.ndarray, stands_for: np.ndarray, training: Training
 ) -> FactorizationMachine:
     """Lower the penalised logistic loss by ``n_steps`` proximal gradient steps, whose size decays to zero."""
-    terms = _telling_terms(term_lists, toxic, training.n_terms)
+    terms, surprise = _telling_terms(term_lists, toxic, training.n_terms)
     factors = np.random.default_rng(training.seed).normal(0, 0.01, (len(terms), training.n_factors))
     prior = np.log((stands_for @ toxic + 1) / (stands_for @ (1 - toxic) + 2))
     machine = FactorizationMachine(terms, *(np.float32(part) for part in ([prior], np.zeros(len(terms)), factors)))
@@ -129,6 +131,8 @@ def fit_machine(
         return machine
 
     present, shares, noise = machine.presence(term_lists), stands_for / stands_for.sum(), len(toxic) ** -0.5
+    # Among few labels some terms look telling by chance alone, so the less surprising ones pay far more.
+    lasso = np.float32(training.weight_penalty * noise / (surprise / _CLEAR_SURPRISE).clip(0.3, 1) ** 4)
     bias, weights = (Adam(part, 0.3, training.n_steps) for part in (machine.bias, machine.weights))
     factors = Adam(machine.factors, 0.1, training.n_steps)
     for _ in range(training.n_steps):
@@ -136,17 +140,18 @@ def fit_machine(
         errors = (shares * (sigmoid(logits) - toxic)).astype(np.float32)[:, None]
         pulls = present.T @ np.hstack([errors, errors * sums])
         bias.step(errors.sum(axis=0))
-        weights.step(pulls[:, 0], lasso=training.weight_penalty * noise)
+        weights.step(pulls[:, 0], lasso=lasso)
         factors.step(pulls[:, 1:] + (training.factor_penalty * noise - pulls[:, :1]) * machine.factors)
     return machine
 
 
-def _telling_terms(term_lists: pa.ListArray, toxic: np.ndarray, n_terms: int) -> np.ndarray:
-    """Choose the terms whose number of toxic texts lies the most standard errors from what chance gives."""
+def _telling_terms(term_lists: pa.ListArray, toxic: np.ndarray, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """Choose the terms whose number of toxic texts lies furthest from what chance gives, and say how far."""
     hashes, offsets = term_lists.flatten().to_numpy(), term_lists.offsets.to_numpy()
     terms, n_texts = np.unique(hashes, return_counts=True)
     in_toxic = np.sort(hashes[np.repeat(toxic == 1, np.diff(offsets))])
     n_toxic = np.searchsorted(in_toxic, terms, side="right") - np.searchsorted(in_toxic, terms)
     surprise = np.abs(n_toxic - n_texts * toxic.sum() / max(len(toxic), 1)) / np.sqrt(n_texts + 1)
     repeated = np.flatnonzero(n_texts > 1)
-    return terms[repeated[np.argsort(-surprise[repeated], kind="stable")[:n_terms]]]
+    chosen = repeated[np.argsort(-surprise[repeated], kind="stable")[:n_terms]]
+    return terms[chosen], surprise[chosen]
