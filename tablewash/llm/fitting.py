@@ -6,9 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewash.frames import collect_small, stack
+from tablewash.functions.sql import all_of, literal
 from tablewash.workspace import checkpoint
 
 _FOLDS = 5
@@ -34,12 +36,13 @@ def bounded_sample(candidates: DataFrame, groups: Sequence[str], per_group: int,
     first, so that no task sorts more than that. ``group_size`` is added.
     """
     candidates = checkpoint(candidates)
-    sizes = candidates.groupBy(*groups).agg(F.count("*").alias("group_size"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(_DRAWS))
-    sized = candidates.join(F.broadcast(sizes), list(groups))
-    thinned = sized.where(draw / _DRAWS * F.col("group_size") <= 2 * per_group + 100)
-    place = F.row_number().over(Window.partitionBy(*groups).orderBy(draw, "doc_id"))
-    return thinned.withColumn("place", place).where(F.col("place") <= per_group).drop("place")
+    samples = [candidates.limit(0).withColumn("group_size", F.lit(0).cast("long"))]
+    for *group, size in collect_small(candidates.groupBy(*groups).count()):
+        members = candidates.where(all_of(f"{name} = {literal(value)}" for name, value in zip(groups, group)))
+        thinned = members.where(draw / _DRAWS * size <= 2 * per_group + 100)
+        samples.append(thinned.orderBy(draw, "doc_id").limit(per_group).withColumn("group_size", F.lit(size)))
+    return stack(samples)
 
 
 def sampled_values(docs: DataFrame, sample: DataFrame, column: str) -> DataFrame:
