@@ -73,18 +73,19 @@ def lookup_join(
     how: str = "left",
     *,
     match_nulls: bool = False,
+    keyed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a lookup table on equally named columns: ``left``, ``inner``, ``semi`` or ``anti``.
 
     A small lookup is broadcast. Otherwise the keys that are hot in ``rows`` are salted over several
-    tasks and only their lookup rows are replicated. A stream cannot be sampled for hot keys, but its chunks
-    are bounded anyway.
+    tasks and only their lookup rows are replicated. A stream cannot be sampled for hot keys, so it needs a
+    table ``keyed_like`` it, such as the files that have arrived so far.
     """
     if not on:
         raise ValueError("a lookup needs at least one key column")
     if lookup.fits_broadcast:
         return join_on(rows, F.broadcast(lookup.table), on, how, match_nulls=match_nulls)
-    left, right, keys = (rows, lookup.table, on) if rows.isStreaming else _salted(rows, lookup.table, on)
+    left, right, keys = _salted(rows, lookup.table, on, _hot_keys(rows if keyed_like is None else keyed_like, on))
     return join_on(left, right, keys, how, match_nulls=match_nulls).drop("_salt")
 
 
@@ -94,7 +95,7 @@ def fan_out_join(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFr
     Spark would merge such small inputs into a few tasks. Here all shuffle partitions stay in use, and the
     keys that are hot in ``rows`` are salted.
     """
-    *sides, keys = _salted(rows, other, on)
+    *sides, keys = _salted(rows, other, on, _hot_keys(rows, on))
     left, right = (side.repartition(_shuffle_partitions(rows), *map(quote, keys)) for side in sides)
     return join_on(left, right.hint("merge"), keys, "inner").drop("_salt")
 
@@ -124,9 +125,10 @@ def sample_pieces(table: DataFrame) -> tuple[DataFrame, int] | None:
     return table.sample(fraction=per_piece / piece_rows, seed=0), per_piece
 
 
-def _salted(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame, Sequence[str]]:
+def _salted(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], hot: DataFrame | None
+) -> tuple[DataFrame, DataFrame, Sequence[str]]:
     """Spread the hot keys of ``rows`` and replicate them in ``other``. Returns both and the keys to join on."""
-    hot = _hot_keys(rows, on)
     if hot is None:
         return rows, other, on
 

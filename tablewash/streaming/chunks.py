@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tablewash.frames import local_table
 from tablewash.plans.rules import Rule, in_run_order
 from tablewash.sources import files
 from tablewash.sources.parquet import PartedTable
@@ -32,6 +33,12 @@ class Feed:
         # Spark would otherwise ignore a file that is delivered with a modification time over a week old.
         return reader.option("maxFileAge", "36500d").parquet(self.path)
 
+    def arrived(self, spark: SparkSession) -> DataFrame:
+        """Read the files that are there now as a table."""
+        if not files.exists(spark, self.path):
+            return local_table(spark, [], self.schema)
+        return spark.read.schema(self.schema).parquet(self.path)
+
 
 class ChunkJob(ABC):
     """A streaming job that owns a folder, with its progress in ``progress/`` and its output in ``table/``.

@@ -17,6 +17,8 @@ from tablewash.streaming.chunks import CHUNK, ChunkJob, Feed
 UNKNOWN_GROUP = "(unknown)"
 # Rows are counted before the shuffle, so these partitions only add up a few totals per window.
 _STATE_PARTITIONS = 4
+# Every so many chunks a part holds the totals of all keys, so that readers can skip the parts before it.
+_CHUNKS_PER_SNAPSHOT = 32
 
 
 class _RevisedCounts(ChunkJob):
@@ -41,14 +43,22 @@ class _RevisedCounts(ChunkJob):
 
     def result(self) -> DataFrame:
         """Return the latest revision of every key."""
+        return self._latest(self._since_snapshot())
+
+    def _since_snapshot(self) -> DataFrame:
+        snapshot = max((part for part in self._parts.parts() if part % _CHUNKS_PER_SNAPSHOT == 0), default=0)
+        return self._parts.read(self._counts.schema).where(f"{CHUNK} >= {snapshot}")
+
+    def _latest(self, revisions: DataFrame) -> DataFrame:
         figures = [quote(name) for name in self._counts.columns if name not in self._key]
-        revisions = self._parts.read(self._counts.schema)
         return aggregate(revisions, self._key, *(f"max_by({name}, {CHUNK}) AS {name}" for name in figures))
 
     def _stream(self) -> DataFrame:
         return self._counts
 
     def _store(self, chunk: DataFrame, number: int) -> None:
+        if number and number % _CHUNKS_PER_SNAPSHOT == 0:
+            chunk = self._latest(with_columns(chunk, {CHUNK: literal(number)}).unionByName(self._since_snapshot()))
         self._parts.add(number, chunk)
 
 
@@ -73,7 +83,8 @@ class AlertMonitor(_RevisedCounts):
         self, spark: SparkSession, feed: Feed, folder: str, policy: AlertPolicy, time: str, groups: DataFrame
     ) -> None:
         key, group = groups.columns
-        listed = lookup_join(feed.open(_small_state_session(spark)), measure(groups), [key])
+        stream = feed.open(_small_state_session(spark))
+        listed = lookup_join(stream, measure(groups), [key], keyed_like=feed.arrived(spark))
         grouped = with_columns(listed, {group: f"coalesce({quote(group)}, {literal(UNKNOWN_GROUP)})"})
         super().__init__(spark, feed, folder, sliding_alerts(grouped, policy, time, [group]), ["window_start", group])
         self._freeze(policy.faults)

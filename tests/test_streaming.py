@@ -13,6 +13,7 @@ from tablewash.plans.cleaning import apply_rules
 from tablewash.plans.rules import with_status
 from tablewash.plans.usability import usable_row_rules
 from tablewash.queries.tables import FAULTS, load, stored_rules
+from tablewash.streaming import monitors
 from tablewash.streaming.chunks import Feed
 from tablewash.streaming.cleaning import ChunkCleaner, ChunkDeduplicator
 from tablewash.streaming.monitors import UNKNOWN_GROUP, AlertMonitor, DailyMonitor
@@ -118,7 +119,8 @@ def test_running_profile(run_with_a_crash, trips):
         assert values[len(values) * 47 // 100] <= row["median"] <= values[len(values) * 53 // 100]
 
 
-def test_late_rows_revise_their_day(run_with_a_crash, trips, rules):
+def test_late_rows_revise_their_day_and_a_snapshot_keeps_all_days(run_with_a_crash, trips, rules, monkeypatch):
+    monkeypatch.setattr(monitors, "_CHUNKS_PER_SNAPSHOT", 2)
     watched = usable_row_rules(with_status(rules, "accepted"), trips.schema)
     job = run_with_a_crash(trips, DailyMonitor, rules, "start_time")
     assert_rows(job.result(), daily_violations(trips, watched, "start_time"))
