@@ -15,7 +15,7 @@ from tablewash.jobs.loading import open_dataset
 from tablewash.operators.checks import split_by_rules
 from tablewash.operators.discovery.models import Model, ask_models
 from tablewash.operators.discovery.prompts import column_prompts
-from tablewash.operators.discovery.proposals import describe_rules, discover_rules
+from tablewash.operators.discovery.proposals import describe_rules, heuristic_candidates, weigh_proposals
 from tablewash.operators.discovery.rare_cases import rare_case_prompts, read_answer
 from tablewash.operators.discovery.suggestions import Suggestions
 from tablewash.operators.review import merge_decisions, undecidable
@@ -44,16 +44,22 @@ def discover_dataset(
     """Propose rules for a dataset from heuristics and recorded model replies, and return them measured.
 
     Writes ``proposed_rules.yaml``, in which no rule is accepted yet, and ``set_aside/`` with the
-    unreadable replies and invalid suggestions. See ``discover_rules`` for the other arguments.
+    unreadable replies and invalid suggestions. See ``heuristic_candidates`` for the other arguments.
     """
     files.require_unused(spark, output)
     table = open_dataset(spark, path, quarantine=f"{output}/unreadable")
-    suggested = []
-    if replies_path:
+
+    def screen_replies() -> list[Rule]:
+        if not replies_path:
+            return []
         suggestions = Suggestions(scan_parquet(spark, replies_path), table.schema)
         export_parquet(suggestions.screened().where("status != 'proposed'").drop("rule_id"), f"{output}/set_aside")
-        suggested = suggestions.rules
-    proposals = discover_rules(table, suggested, measures=measures, texts=texts, history=history, row_key=row_key)
+        return suggestions.rules
+
+    tried, suggested = concurrently(
+        spark, lambda: heuristic_candidates(table, measures, texts, history), screen_replies
+    )
+    proposals = weigh_proposals(table, tried, suggested, row_key)
     save_rules(spark, proposals, f"{output}/proposed_rules.yaml")
 
     counts = [(rule.rule_id, found.n_applicable, found.n_violations) for rule, found in proposals.items()]

@@ -116,21 +116,18 @@ def discover_text_rules(table: DataFrame, columns: Sequence[str], tolerance: flo
     return for_every_column(judged, columns).fillna(False, ["proposed"])
 
 
-def discover_rules(
+def heuristic_candidates(
     table: DataFrame,
-    suggested: Sequence[Rule] = (),
-    *,
     measures: Sequence[str] | None = None,
     texts: Sequence[str] = (),
     history: tuple[str, str] | None = None,
-    row_key: str | None = None,
     tolerance: float = DEFAULT_TOLERANCE,
-) -> dict[Rule, Evidence]:
-    """Merge the heuristic rules that mostly hold with all ``suggested`` ones, measured together.
+) -> list[Rule]:
+    """List all rules worth measuring on a table: sanity checks, likely keys, trends, ranges and text rules.
 
     ``measures`` are the numbers that get sign, range and trend rules (all numbers by default), and
     ``history`` is the group and time column along which they might only rise. ``texts`` get value lists or
-    patterns. Suggestions stay even if the data contradicts them, so that a person sees the evidence.
+    patterns.
     """
     if measures is None:
         measures = [field.name for field in table.schema if is_number(field)]
@@ -141,13 +138,26 @@ def discover_rules(
         lambda: range_candidates(table, measures),
         lambda: text_candidates(table, texts, tolerance),
     )
-    tried = [
+    return [
         *sanity_candidates(table.schema, measures),
         *(make_rule("unique", *key) for key in keys),
         *(make_rule("monotonic", name, *history) for name in (measures if history else ())),
         *ranges,
         *text_rules,
     ]
+
+
+def weigh_proposals(
+    table: DataFrame,
+    tried: Sequence[Rule],
+    suggested: Sequence[Rule] = (),
+    row_key: str | None = None,
+    tolerance: float = DEFAULT_TOLERANCE,
+) -> dict[Rule, Evidence]:
+    """Merge the ``tried`` heuristic rules that mostly hold with all ``suggested`` ones, measured together.
+
+    Suggestions stay even if the data contradicts them, so that a person sees the evidence.
+    """
     tried_ids = {rule.rule_id for rule in tried}
     candidates = {rule.rule_id: rule for rule in (*tried, *suggested)}
     evidence = gather_evidence(table, list(candidates.values()), row_key)

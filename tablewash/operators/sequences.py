@@ -44,14 +44,14 @@ LEAST = Fold(over_rows="min({value})", of_piece="min({value})", combined="least(
 
 
 def with_previous(
-    table: DataFrame, values: Mapping[str, Sql], by: Sequence[str], order: Sequence[Sql]
+    table: DataFrame, values: Mapping[str, Sql], by: Sequence[str], order: Sequence[Sql], at_most: int | None = None
 ) -> DataFrame:
     """Add, for each named expression, its last non-null value among the group's earlier rows.
 
     ``order`` must tell all rows of a group apart. Null is a group like any other, and without ``by``
-    the whole table is one sequence.
+    the whole table is one sequence. Knowing that it has ``at_most`` so many rows saves a scan.
     """
-    return look_back(table, {name: (LAST_KNOWN, sql) for name, sql in values.items()}, by, order)
+    return look_back(table, {name: (LAST_KNOWN, sql) for name, sql in values.items()}, by, order, at_most)
 
 
 def with_earlier_total(
@@ -62,11 +62,15 @@ def with_earlier_total(
 
 
 def look_back(
-    table: DataFrame, folds: Mapping[str, tuple[Fold, Sql]], by: Sequence[str], order: Sequence[Sql]
+    table: DataFrame,
+    folds: Mapping[str, tuple[Fold, Sql]],
+    by: Sequence[str],
+    order: Sequence[Sql],
+    at_most: int | None = None,
 ) -> DataFrame:
     """Add, under each name, a fold of an expression over the group's earlier rows. All share one sort."""
     position = struct({f"part{number}": sql for number, sql in enumerate(order)})
-    pieces = _cut_large_groups(table, by, position)
+    pieces = _cut_large_groups(table, by, position, at_most)
     own_piece = _over([*map(quote, by), *([] if pieces is None else ["_piece"])], order)
     within = {name: f"{fold.over_rows.format(value=sql)} {own_piece}" for name, (fold, sql) in folds.items()}
     if pieces is None:
@@ -104,9 +108,9 @@ def _over(partition: Sequence[Sql], order: Sequence[Sql]) -> Sql:
     return f"OVER ({partition_clause}ORDER BY {', '.join(order)} {_EARLIER_ROWS})"
 
 
-def _cut_large_groups(table: DataFrame, by: Sequence[str], position: Sql) -> DataFrame | None:
+def _cut_large_groups(table: DataFrame, by: Sequence[str], position: Sql, at_most: int | None) -> DataFrame | None:
     """Add each row's ``_piece`` of its group and whether the group ``_is_cut``; ``None`` if none is."""
-    sampled = sample_pieces(table.selectExpr(*map(quote, by), f"{position} AS _position"))
+    sampled = sample_pieces(table.selectExpr(*map(quote, by), f"{position} AS _position"), at_most)
     if sampled is None:
         return None
     sample, per_piece = sampled

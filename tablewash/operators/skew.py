@@ -110,13 +110,13 @@ def join_on(
     return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
-def sample_pieces(table: DataFrame) -> tuple[DataFrame, int] | None:
+def sample_pieces(table: DataFrame, at_most: int | None = None) -> tuple[DataFrame, int] | None:
     """Sample a table so that a fixed number of sampled rows stands for one task's worth of rows.
 
     Returns the sample and that number, or ``None`` if the whole table is less than one task's worth.
-    The sample only steers how work is divided, never a result.
+    The sample only steers how work is divided, never a result, so a known bound on the rows spares counting them.
     """
-    n_rows = table.count()
+    n_rows = table.count() if at_most is None else at_most
     n_pieces = min(_MAX_PIECES, max(4 * _shuffle_partitions(table), n_rows // _TARGET_PIECE_ROWS))
     piece_rows = max(_setting(table, MIN_PIECE_ROWS), n_rows // n_pieces + 1)
     if n_rows <= piece_rows:

@@ -102,7 +102,8 @@ def with_steps(
     rows = pick(table, dict.fromkeys([*by, *order, *columns]))
     placed = rows.where(none_missing(fields_of(table, [*by, order[0]])))
     steps = {field.name: (f"_earlier{i}", present(field)) for i, field in enumerate(fields_of(table, columns))}
-    return with_previous(placed, dict(steps.values()), by, [quote(name) for name in order]), steps
+    # Parquet knows the count of all rows from its footers; that of the placed ones would take a scan.
+    return with_previous(placed, dict(steps.values()), by, [quote(name) for name in order], table.count()), steps
 
 
 def _count(table: DataFrame, rules: Sequence[Rule], unusable: Sequence[str], row_key: str | None) -> DataFrame:
