@@ -12,11 +12,12 @@ from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablewash.frames import local_table
+from tablewash.frames import local_table, with_columns
 from tablewash.jobs import cleaning, csv_workflow, loading, masking, profiling, repairs, rules, templates
 from tablewash.operators.audit import STEP_COUNTS_SCHEMA
 from tablewash.session import build_session
 from tablewash.sources import files
+from tablewash.sources.csv import scan_csv
 from tablewash.sources.csv_text import CsvFormat
 from tablewash.sources.parquet import is_parquet, scan_parquet
 from tablewash.sources.rule_store import load_rules
@@ -44,13 +45,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _profile(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Summarize each column of a CSV or Parquet dataset."""
-    return profiling.profile_dataset(spark, given.input, given.output).drop("summary")
+    return profiling.profile_dataset(spark, given.input, given.output, _form(given)).drop("summary")
 
 
 def _ingest(spark: SparkSession, given: argparse.Namespace) -> None:
     """Convert CSV files to Parquet under a schema, quarantining bad records."""
-    form = CsvFormat(given.delimiter, given.encoding, given.multi_line, not given.no_header, given.exported)
-    loading.ingest_csv(spark, given.input, _schema(given), given.output, form=form)
+    loading.ingest_csv(spark, given.input, _form(given), given.output)
 
 
 def _discover(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -59,6 +59,7 @@ def _discover(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
         spark,
         given.input,
         given.output,
+        form=_form(given),
         replies_path=given.replies,
         measures=given.measures,
         texts=given.texts or (),
@@ -70,7 +71,7 @@ def _discover(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 def _propose(spark: SparkSession, given: argparse.Namespace) -> None:
     """Propose rules with a repair each."""
-    print(f"rule file: {repairs.discover_repairs(spark, given.input, given.output, given.measures)}")
+    print(f"rule file: {repairs.discover_repairs(spark, given.input, given.output, given.measures, _form(given))}")
 
 
 def _decide(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -104,28 +105,27 @@ def _mask(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _quarantine(spark: SparkSession, given: argparse.Namespace) -> None:
     """Split a dataset into rows that pass the accepted rules and rows that do not."""
-    rules.quarantine_dataset(spark, given.input, load_rules(spark, given.rules), given.output, _schema(given))
+    rules.quarantine_dataset(spark, given.input, load_rules(spark, given.rules), given.output, _form(given))
 
 
 def _preview(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Show the first rows that the accepted rules would affect, writing nothing."""
     stored = load_rules(spark, given.rules)
     tried = [replace(rule, status="accepted") if rule.rule_id in (given.trying or ()) else rule for rule in stored]
-    return cleaning.preview_dataset(spark, given.input, tried, given.row_key, _schema(given))
+    return cleaning.preview_dataset(spark, given.input, tried, given.row_key, _form(given))
 
 
 def _clean(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Apply the accepted rules; with a row key the run can be rolled back."""
-    run = cleaning.clean_dataset(spark, given.input, given.rules, given.output, given.row_key, _schema(given))
+    run = cleaning.clean_dataset(spark, given.input, given.rules, given.output, given.row_key, _form(given))
     print(f"run folder: {run.folder}")
     return local_table(spark, run.counts.steps, STEP_COUNTS_SCHEMA)
 
 
 def _clean_csv(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Load, profile, clean and compare a folder of CSV files in one go."""
-    schema, decisions = _schema(given), _decisions(spark, given)
     return csv_workflow.clean_csv_folder(
-        spark, given.input, schema, load_rules(spark, given.rules), decisions, given.output
+        spark, given.input, _form(given), load_rules(spark, given.rules), _decisions(spark, given), given.output
     )
 
 
@@ -138,17 +138,23 @@ def _rollback(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 def _decisions(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    """Read the log as it is, except that a fill value stays text whatever it spells."""
-    log = loading.open_dataset(spark, given.decisions)
-    return log.withColumn("fill_value", log.fill_value.cast("string")) if "fill_value" in log.columns else log
+    """Read the log. In CSV all but ids and times stay text, and no decision may be lost to a malformed line."""
+    if is_parquet(spark, given.decisions):
+        return scan_parquet(spark, given.decisions)
+    log = scan_csv(spark, given.decisions)
+    if n_malformed := log.rejects().count():
+        raise ValueError(f"{given.decisions} has {n_malformed} malformed lines")
+    typed = {"decision_id": "bigint(decision_id)", "decided_at": "CAST(decided_at AS TIMESTAMP_NTZ)"}
+    return with_columns(log.as_text(), typed)
 
 
-def _schema(given: argparse.Namespace) -> StructType | None:
-    return StructType.fromDDL(given.schema) if given.schema else None
+def _form(given: argparse.Namespace) -> CsvFormat:
+    schema = StructType.fromDDL(given.schema) if given.schema else None
+    return CsvFormat(schema, given.delimiter, given.encoding, given.multi_line, not given.no_header, given.exported)
 
 
 def _open(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    return loading.open_dataset(spark, given.input, _schema(given))
+    return loading.open_dataset(spark, given.input, _form(given))
 
 
 _OPTIONS = {
@@ -172,6 +178,7 @@ _OPTIONS = {
     "--trying": {"help": "ids of rules to show as if they were accepted", "nargs": "+"},
     "--only": {"help": "ids of the rules to withdraw", "nargs": "+"},
 }
+_CSV_OPTIONS = ("--schema", "--delimiter", "--encoding", "--multi-line", "--no-header", "--exported")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -185,20 +192,20 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("input", help="file or folder to read")
         if run is not _preview:
             command.add_argument("output", help="new folder to write")
-        for option in (*required, *optional):
+        for option in dict.fromkeys([*required, *optional, *(() if run in (_decide, _rollback) else _CSV_OPTIONS)]):
             command.add_argument(option, required=option in required, **_OPTIONS[option])
 
     add("profile", _profile)
-    add("ingest", _ingest, ["--schema"], ["--delimiter", "--encoding", "--multi-line", "--no-header", "--exported"])
+    add("ingest", _ingest, ["--schema"])
     add("discover", _discover, optional=["--replies", "--measures", "--texts", "--history", "--row-key"])
     add("propose", _propose, optional=["--measures"])
     add("decide", _decide, ["--decisions"])
-    add("validate", _validate, ["--rules"], ["--row-key", "--schema"])
-    add("template", _template, ["--template", "--binding"], ["--lookup", "--schema", "--split"])
-    add("mask", _mask, ["--texts"], ["--schema"])
-    add("quarantine", _quarantine, ["--rules"], ["--schema"])
-    add("preview", _preview, ["--rules", "--row-key"], ["--trying", "--schema"])
-    add("clean", _clean, ["--rules"], ["--row-key", "--schema"])
+    add("validate", _validate, ["--rules"], ["--row-key"])
+    add("template", _template, ["--template", "--binding"], ["--lookup", "--split"])
+    add("mask", _mask, ["--texts"])
+    add("quarantine", _quarantine, ["--rules"])
+    add("preview", _preview, ["--rules", "--row-key"], ["--trying"])
+    add("clean", _clean, ["--rules"], ["--row-key"])
     add("clean-csv", _clean_csv, ["--schema", "--rules", "--decisions"])
     add("rollback", _rollback, optional=["--only"])
     return parser

@@ -14,7 +14,7 @@ import json
 import logging
 import time
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,7 @@ from tablewash.plans.cleaning import CleaningPlan
 from tablewash.plans.rules import Rule, with_status
 from tablewash.plans.usability import usable_rules
 from tablewash.sources import files
+from tablewash.sources.csv_text import CsvFormat
 from tablewash.sources.parquet import PartedTable, export_parquet
 from tablewash.sources.rule_store import load_rules, save_rules
 
@@ -64,10 +65,12 @@ def clean_table(
     *,
     row_key: str | None = None,
     run_id: str | None = None,
+    on_preview: Callable[[DataFrame], None] | None = None,
 ) -> Run:
     """Apply the accepted rules and write a run's folder. With a ``row_key`` the run can be rolled back.
 
-    The counts for the log are observed during the write, so they cost no further scan.
+    The counts for the log are observed during the write, so they cost no further scan. With a row key,
+    ``on_preview`` is shown the first affected rows before anything is written, and can stop the run by raising.
     """
     spark = table.sparkSession
     started = time.perf_counter()
@@ -76,6 +79,8 @@ def clean_table(
     for rule_id, reason in plan.skipped.items():
         _log.warning("skipping rule %s: %s", rule_id, reason)
     undo_log = undo.undo_log(plan, row_key) if row_key else None
+    if row_key and on_preview:
+        on_preview(audit.preview(plan, row_key, list(plan.changes)))
 
     save_rules(spark, plan.rules, f"{output}/rules.yaml")
     if undo_log is not None:
@@ -98,7 +103,8 @@ def clean_dataset(
     rule_file: str,
     output: str,
     row_key: str | None = None,
-    csv_schema: StructType | None = None,
+    form: CsvFormat = CsvFormat(),
+    on_preview: Callable[[DataFrame], None] | None = None,
 ) -> Run:
     """Clean a CSV or Parquet path with a YAML or JSON rule file, into ``<output>/<run id>``.
 
@@ -106,16 +112,16 @@ def clean_dataset(
     """
     files.require_unused(spark, output)
     rules = load_rules(spark, rule_file)
-    table = open_dataset(spark, path, csv_schema, quarantine=f"{output}/quarantine")
+    table = open_dataset(spark, path, form, quarantine=f"{output}/quarantine")
     run_id = new_run_id()
-    return clean_table(table, rules, f"{output}/{run_id}", row_key=row_key, run_id=run_id)
+    return clean_table(table, rules, f"{output}/{run_id}", row_key=row_key, run_id=run_id, on_preview=on_preview)
 
 
 def preview_dataset(
-    spark: SparkSession, path: str, rules: Sequence[Rule], row_key: str, csv_schema: StructType | None = None
+    spark: SparkSession, path: str, rules: Sequence[Rule], row_key: str, form: CsvFormat = CsvFormat()
 ) -> DataFrame:
     """Show the first rows that the accepted rules would affect, before and after, writing no output."""
-    plan = CleaningPlan(open_dataset(spark, path, csv_schema), rules, row_key)
+    plan = CleaningPlan(open_dataset(spark, path, form), rules, row_key)
     return audit.preview(plan, row_key, list(plan.changes))
 
 

@@ -6,7 +6,6 @@ import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tablewash.frames import collect_small, local_table
 from tablewash.jobs.cleaning import TRIAL_FRACTION, Run, clean_table, try_rules
@@ -18,13 +17,14 @@ from tablewash.plans.rules import Rule, with_status
 from tablewash.plans.usability import unusable_rules, usable_row_rules
 from tablewash.sources import files
 from tablewash.sources.csv import scan_csv
+from tablewash.sources.csv_text import CsvFormat
 from tablewash.sources.rule_store import save_rules
 
 
 def clean_csv_folder(
     spark: SparkSession,
     path: str,
-    schema: StructType,
+    form: CsvFormat,
     rules: Sequence[Rule],
     decisions: DataFrame,
     output: str,
@@ -34,8 +34,8 @@ def clean_csv_folder(
 ) -> DataFrame:
     """Clean CSV files with the row rules that ``decisions`` confirm, and compare each column before and after.
 
-    A field that does not fit its type is loaded as null, and its record's text is kept. The rules are first
-    tried on ``trial_fraction`` of the rows; one that affects much of them is reported, or with
+    A field that does not fit its declared type is loaded as null, and its record's text is kept. The rules are
+    first tried on ``trial_fraction`` of the rows; one that affects much of them is reported, or with
     ``stop_on_failed_trial`` ends the job before anything is cleaned. Writes ``records/`` (with the malformed ones
     quarantined in a folder of their own), ``profile_before/``, ``confirmed_rules.yaml``, ``trial.json``,
     ``run/``, ``profile_after/`` and ``report.json``.
@@ -45,12 +45,12 @@ def clean_csv_folder(
     # Every later step reads a few columns of the loaded copy instead of parsing the text again.
     records, review = concurrently(
         spark,
-        lambda: scan_csv(spark, path, schema).write(f"{output}/records"),
+        lambda: scan_csv(spark, path, form).write(f"{output}/records"),
         lambda: apply_decisions(rules, decisions),
     )
     loaded = records.well_formed()
     accepted = with_status(review.rules, "accepted")
-    confirmed = usable_row_rules(accepted, schema)
+    confirmed = usable_row_rules(accepted, loaded.schema)
     save_rules(spark, confirmed, f"{output}/confirmed_rules.yaml")
 
     before, failed = concurrently(
@@ -74,7 +74,7 @@ def clean_csv_folder(
         "n_loaded": records.n_good + records.n_mistyped,
         "n_mistyped": records.n_mistyped,
         "n_clean": run.counts.rows_out,
-        "skipped_rules": unusable_rules(accepted, schema),
+        "skipped_rules": unusable_rules(accepted, loaded.schema),
         "anomalies_removed": [row.asDict() for row in anomalies],
     }
     files.write_json(spark, f"{output}/report.json", report)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote as escape
@@ -40,19 +41,19 @@ class Delivery(NamedTuple):
 
 
 def open_dataset(
-    spark: SparkSession, path: str, csv_schema: StructType | None = None, quarantine: str | None = None
+    spark: SparkSession, path: str, form: CsvFormat = CsvFormat(), quarantine: str | None = None
 ) -> DataFrame:
-    """Read a Parquet or comma-separated path as a typed table, telling the two apart by content.
+    """Read a Parquet or CSV path as a typed table, telling the two apart by content.
 
-    No CSV value is altered. Without ``csv_schema`` a column stays text unless all of it converts without loss.
+    No CSV value is altered. Without a schema in ``form`` a column stays text unless all of it converts without loss.
     A record that is malformed or does not fit the declared types is no row. It goes unchanged to ``quarantine``,
     by default in the shared folder, where ``_report.json`` has the counts and the columns that stayed text.
     """
     if is_parquet(spark, path):
         return scan_parquet(spark, path)
-    records = scan_csv(spark, path, csv_schema).write(new_folder(spark, "csv"))
+    records = scan_csv(spark, path, form).write(new_folder(spark, "csv"))
     table, kept_as_text = records.good(), {}
-    if csv_schema is None:
+    if form.schema is None:
         types, kept_as_text = lossless_types(table)
         table = fix_types(table, types)
 
@@ -68,21 +69,16 @@ def open_dataset(
 
 
 def ingest_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    output: str,
-    origin: Sequence[str] = (),
-    form: CsvFormat = CsvFormat(),
+    spark: SparkSession, path: str, form: CsvFormat, output: str, origin: Sequence[str] = ()
 ) -> Ingested:
-    """Load CSV files under a declared schema without losing or altering a record, parsing each once.
+    """Load CSV files under their declared schema without losing or altering a record, parsing each once.
 
     Writes ``records/``, with the good and the quarantined ones in folders of their own, and last ``report.json``.
     ``origin`` names what good records keep of where they came from: ``file``, or the columns of ``name=value``
     folders.
     """
     files.require_unused(spark, output)
-    records = scan_csv(spark, path, schema, form).write(f"{output}/records", origin)
+    records = scan_csv(spark, path, form).write(f"{output}/records", origin)
     report = {"input": path, **records.account()}
     files.write_json(spark, f"{output}/report.json", report)
     _log.info("loaded %(n_good)d records of %(input)s and quarantined %(n_quarantined)d", report)
@@ -98,7 +94,7 @@ def ingest_deliveries(
     """
     files.require_unused(spark, output)
     loads = (
-        partial(ingest_csv, spark, path, schema, f"{output}/{escape(name, safe='')}", form=form)
+        partial(ingest_csv, spark, path, replace(form, schema=schema), f"{output}/{escape(name, safe='')}")
         for name, (path, form) in deliveries.items()
     )
     named = [

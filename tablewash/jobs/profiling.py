@@ -13,18 +13,19 @@ from tablewash.operators.profiling.summary import profile
 from tablewash.operators.profiling.types import infer_types
 from tablewash.sources import files
 from tablewash.sources.csv import scan_csv
+from tablewash.sources.csv_text import CsvFormat
 from tablewash.workspace import new_folder
 
 _log = logging.getLogger(__name__)
 
 
-def profile_dataset(spark: SparkSession, path: str, output: str) -> DataFrame:
+def profile_dataset(spark: SparkSession, path: str, output: str, form: CsvFormat = CsvFormat()) -> DataFrame:
     """Profile any CSV or Parquet path, write ``<column>.json`` for each column and return the profile.
 
     For CSV, ``unreadable/`` gets the records that are no rows, and the counts of those and of unparsed cells.
     """
     files.require_unused(spark, output)
-    return write_profile(open_dataset(spark, path, quarantine=f"{output}/unreadable"), output)
+    return write_profile(open_dataset(spark, path, form, quarantine=f"{output}/unreadable"), output)
 
 
 def write_profile(table: DataFrame, output: str) -> DataFrame:
@@ -35,13 +36,13 @@ def write_profile(table: DataFrame, output: str) -> DataFrame:
     return columns
 
 
-def profile_csv(spark: SparkSession, path: str, output: str) -> DataFrame:
+def profile_csv(spark: SparkSession, path: str, output: str, form: CsvFormat = CsvFormat()) -> DataFrame:
     """Infer the column types of CSV files that come without a schema, and return the findings.
 
     Writes ``columns/<column>.json``, and ``report.json`` with the number of malformed records.
     """
     files.require_unused(spark, output)
-    records = scan_csv(spark, path).write(new_folder(spark, "csv"))
+    records = scan_csv(spark, path, form).write(new_folder(spark, "csv"))
     inferred = pin(infer_types(records.good()))
     for column in collect_small(inferred):
         files.write_json(spark, _column_file(f"{output}/columns", column.column_name), column.asDict())

@@ -15,16 +15,19 @@ from tablewash.operators.review import apply_decisions
 from tablewash.plans.rules import with_status
 from tablewash.plans.usability import usable_rules
 from tablewash.sources import files
+from tablewash.sources.csv_text import CsvFormat
 from tablewash.sources.parquet import export_parquet
 from tablewash.sources.rule_store import load_rules, save_rules
 
 _log = logging.getLogger(__name__)
 
 
-def discover_repairs(spark: SparkSession, path: str, output: str, measures: Sequence[str] | None = None) -> str:
+def discover_repairs(
+    spark: SparkSession, path: str, output: str, measures: Sequence[str] | None = None, form: CsvFormat = CsvFormat()
+) -> str:
     """Propose rules with a repair each, none of them accepted, and return the rule file; see ``propose_repairs``."""
     files.require_unused(spark, output)
-    table = open_dataset(spark, path, quarantine=f"{output}/unreadable")
+    table = open_dataset(spark, path, form, quarantine=f"{output}/unreadable")
     save_rules(spark, propose_repairs(table, measures), f"{output}/proposed_rules.yaml")
     return f"{output}/proposed_rules.yaml"
 
@@ -45,14 +48,19 @@ def review_rule_file(rule_file: str, decisions: DataFrame, output: str) -> str:
 
 
 def clean_and_verify(
-    spark: SparkSession, path: str, rule_file: str, output: str, row_key: str | None = None
+    spark: SparkSession,
+    path: str,
+    rule_file: str,
+    output: str,
+    row_key: str | None = None,
+    form: CsvFormat = CsvFormat(),
 ) -> DataFrame:
     """Try the accepted rules on a sample, clean with them, and count what is left of every rule's violations.
 
     Writes ``trial.json``, ``run/`` and ``anomalies_removed/``, and returns the last as read back.
     """
     files.require_unused(spark, output)
-    table, rules = open_dataset(spark, path, quarantine=f"{output}/unreadable"), load_rules(spark, rule_file)
+    table, rules = open_dataset(spark, path, form, quarantine=f"{output}/unreadable"), load_rules(spark, rule_file)
     try_rules(table, with_status(rules, "accepted"), f"{output}/trial.json")
     run = clean_table(table, rules, f"{output}/run", row_key=row_key)
     measurable = usable_rules(usable_rules(rules, table.schema), run.clean.schema)

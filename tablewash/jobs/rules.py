@@ -7,7 +7,6 @@ import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tablewash.frames import collect_small, local_table
 from tablewash.functions.values import is_text
@@ -24,6 +23,7 @@ from tablewash.overlap import concurrently
 from tablewash.plans.rules import Rule, with_status
 from tablewash.plans.usability import unusable_rules, usable_row_rules
 from tablewash.sources import files
+from tablewash.sources.csv_text import CsvFormat
 from tablewash.sources.parquet import export_parquet, scan_parquet
 from tablewash.sources.rule_store import rules_from_table, save_rules
 
@@ -35,6 +35,7 @@ def discover_dataset(
     path: str,
     output: str,
     *,
+    form: CsvFormat = CsvFormat(),
     replies_path: str | None = None,
     measures: Sequence[str] | None = None,
     texts: Sequence[str] = (),
@@ -47,7 +48,7 @@ def discover_dataset(
     unreadable replies and invalid suggestions. See ``heuristic_candidates`` for the other arguments.
     """
     files.require_unused(spark, output)
-    table = open_dataset(spark, path, quarantine=f"{output}/unreadable")
+    table = open_dataset(spark, path, form, quarantine=f"{output}/unreadable")
 
     def screen_replies() -> list[Rule]:
         if not replies_path:
@@ -145,14 +146,14 @@ def write_validation(table: DataFrame, rules: Sequence[Rule], output: str, row_k
 
 
 def quarantine_dataset(
-    spark: SparkSession, path: str, rules: Sequence[Rule], output: str, csv_schema: StructType | None = None
+    spark: SparkSession, path: str, rules: Sequence[Rule], output: str, form: CsvFormat = CsvFormat()
 ) -> DataFrame:
     """Split a dataset by the accepted row rules into ``passing/`` and ``quarantine/``, and return the latter.
 
     CSV records that do not load whole are kept in ``unreadable/``.
     """
     files.require_unused(spark, output)
-    table = open_dataset(spark, path, csv_schema, quarantine=f"{output}/unreadable")
+    table = open_dataset(spark, path, form, quarantine=f"{output}/unreadable")
     passing, failing = split_by_rules(table, usable_row_rules(with_status(rules, "accepted"), table.schema))
     quarantined, _ = concurrently(
         spark,

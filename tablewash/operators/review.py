@@ -36,9 +36,9 @@ def apply_decisions(rules: Iterable[Rule], decisions: DataFrame) -> Review:
 def merge_decisions(rule_table: DataFrame, decisions: DataFrame) -> DataFrame:
     """Give each row of a rule table the outcome of its latest decision, and that one's ``decision_id``."""
     outcome = {
-        name: f"coalesce(IF(_latest.decision = 'edit', _latest.{name}, NULL), {name})"
-        for name in _EDITABLE
-        if name in decisions.columns and name in rule_table.columns
+        name: f"coalesce(IF(_latest.decision = 'edit', CAST(_latest.{name} AS {data_type}), NULL), {name})"
+        for name, data_type in rule_table.dtypes
+        if name in _EDITABLE and name in decisions.columns
     }
     verdict = "IF(_latest.decision = 'reject', 'rejected', 'accepted')"
     earlier = "decision_id" if "decision_id" in rule_table.columns else "NULL"

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewash.frames import local_table
+from tablewash.frames import collect_small, local_table
 from tablewash.jobs import cleaning, locations, masking, repairs
 from tablewash.operators.fixes.locations import LocationColumns
 from tablewash.queries.tables import MEASURES, ROW_KEY, load, table_path
@@ -14,6 +15,8 @@ from tablewash.sources import files
 from tablewash.sources.rule_store import load_rules
 from tablewash.workspace import new_folder
 
+_log = logging.getLogger(__name__)
+
 # The service's standing decisions. Coordinates are repaired against the map instead, and odometers await a
 # look at the resets. Every other proposal is accepted.
 _REJECTED_COLUMNS, _UNDECIDED_COLUMNS = {"pickup_lat", "pickup_lon"}, {"odometer_km"}
@@ -39,14 +42,11 @@ def discover_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_formats_reversibly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips deduplicated, tidied, typed and filled by saved rules, then restored, beside their clean values.
-
-    ``cleaning.preview_dataset`` shows what the same rule file would do.
-    """
+    """Trips deduplicated, tidied, typed and filled by saved rules, then restored, beside their clean values."""
     trips, folder = table_path(data_dir, "trips"), new_folder(spark, "formats")
     rule_text = resources.files(__package__).joinpath("trip_formats.yaml").read_text(encoding="utf-8")
     files.write_text(spark, f"{folder}/rules.yaml", rule_text)
-    run = cleaning.clean_dataset(spark, trips, f"{folder}/rules.yaml", f"{folder}/runs", ROW_KEY)
+    run = cleaning.clean_dataset(spark, trips, f"{folder}/rules.yaml", f"{folder}/runs", ROW_KEY, on_preview=_log_rows)
     cleaning.write_change_log(run, ROW_KEY)
     restored = cleaning.roll_back(spark, run.folder, f"{folder}/restored")
 
@@ -69,6 +69,11 @@ def mask_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return masking.mask_and_export(load(spark, data_dir, "trips"), ["note", "zone_name"], new_folder(spark, "masked"))
 
 
+def _log_rows(preview: DataFrame) -> None:
+    for row in collect_small(preview):
+        _log.info("preview: %s", row.asDict())
+
+
 def _standing_decisions(spark: SparkSession, rule_file: str) -> DataFrame:
     log = []
     for number, rule in enumerate(load_rules(spark, rule_file)):

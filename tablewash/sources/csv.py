@@ -140,13 +140,12 @@ class CsvRecords:
         return field if self._form.exported else f"nullif({field}, '')"
 
 
-def scan_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, form: CsvFormat = CsvFormat()
-) -> CsvRecords:
+def scan_csv(spark: SparkSession, path: str, form: CsvFormat = CsvFormat()) -> CsvRecords:
     """Read a CSV file or folder. Without a schema, the commonest first line names the columns and all are text.
 
     Finding every file's header takes one scan that parses nothing else.
     """
+    schema = form.schema
     if next(files.data_files(spark, path), None) is None and schema is None:
         raise ValueError(f"{path} holds no CSV text")
     lines = read_lines(spark, path, form)

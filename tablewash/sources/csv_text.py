@@ -13,6 +13,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tablewash.functions.sql import quote
 from tablewash.workspace import ship_package
@@ -24,13 +25,14 @@ _RECORDS_PER_BATCH = 2000
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """How CSV files are written.
+    """How CSV files are written, and the ``schema`` that declares their columns, if any does.
 
     ``multi_line`` lets quoted fields hold line breaks. Without ``header``, columns go by position. ``exported``
     is for files that a program wrote from typed data: a quoted empty field is then empty text and not null,
     doubles may have an exponent or be NaN or infinite, and times may have fractions of a second.
     """
 
+    schema: StructType | None = None
     delimiter: str = ","
     encoding: str = "utf-8"
     multi_line: bool = False

@@ -22,6 +22,7 @@ from tablewash.plans.rules import Rule
 from tablewash.queries import change, change_sql
 from tablewash.queries.tables import load, stored_rules
 from tablewash.sources import files
+from tablewash.sources.csv_text import CsvFormat
 from tablewash.sources.rule_store import load_rules
 from tests.helpers import AS_IF_HUGE, assert_matches_sql, assert_rows, plan_of, settings
 
@@ -157,7 +158,7 @@ def test_decisions_are_saved_twice_and_merge_idempotently(spark, small_dir, tmp_
 def test_the_csv_workflow_leaves_every_artifact(spark, table, decisions, tmp_path):
     # Made-up records; the last two are deliberately corrupt.
     (tmp_path / "in.csv").write_text("id,n\n1,1\n2,-9\n3,two\n4\n")
-    arguments = (spark, str(tmp_path / "in.csv"), table.schema, RULES, decisions)
+    arguments = (spark, str(tmp_path / "in.csv"), CsvFormat(table.schema), RULES, decisions)
     compared = clean_csv_folder(*arguments, str(tmp_path / "out"))
     assert_rows(compared, [("id", 3, 2, 0, 0, 0, 1.0, 3.0, 1.0, 2.0), ("n", 3, 2, 1, 0, 1, -9.0, 1.0, 1.0, 4.0)])
     report = read_json(tmp_path / "out/report.json")

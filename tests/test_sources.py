@@ -40,15 +40,15 @@ def test_ingest_accounts_for_every_line(spark, tmp_path):
     good = {"1,a": (1, "a"), '"2"," b\\"': (2, " b\\"), ',""': (None, None), f'3,"{long_text}"': (3, 'x"' * 100_000)}
     malformed = ["4", "5,a,b", '6,"open', '7,a"b', '8,"a" ', " ", "9;a"]
     (tmp_path / "in.csv").write_bytes("\r\n".join(["\N{BOM}n,s", *good, "", "n,s", *malformed, "two,a"]).encode())
-    schema, output = StructType.fromDDL("n int, s string"), str(tmp_path / "out")
+    form, output = CsvFormat(StructType.fromDDL("n int, s string")), str(tmp_path / "out")
 
-    ingested = ingest_csv(spark, str(tmp_path / "in.csv"), schema, output)
+    ingested = ingest_csv(spark, str(tmp_path / "in.csv"), form, output)
     assert_rows(ingested.good, good.values())
     rejects = [(line, "structure", None) for line in malformed] + [("two,a", "type", "n")]
     assert_rows(ingested.quarantined.drop("file"), rejects)
     assert all(file.endswith("in.csv") for file, *_ in rows(ingested.quarantined))
     with pytest.raises(FileExistsError):
-        ingest_csv(spark, str(tmp_path / "in.csv"), schema, output)
+        ingest_csv(spark, str(tmp_path / "in.csv"), form, output)
 
 
 def test_schemaless_csv_gets_names_and_types(spark, tmp_path):
@@ -71,7 +71,8 @@ def test_every_file_goes_by_its_own_header(spark, any_size, tmp_path, schema):
     texts = [*["fare,tip\n10,1\n"] * 6, 'tip,"fare"\n2,20\n', "fare,toll\n30,3\n", "fare,tip\n40,4\ntip,fare\n5,50\n"]
     for number, text in enumerate(texts):
         (tmp_path / f"{number}.csv").write_text(text)
-    table = open_dataset(spark, f"{tmp_path}/*.csv", schema and StructType.fromDDL(schema), str(tmp_path / "bad"))
+    form = CsvFormat(schema and StructType.fromDDL(schema))
+    table = open_dataset(spark, f"{tmp_path}/*.csv", form, str(tmp_path / "bad"))
     assert_rows(table, [(10, 1)] * 6 + [(20, 2)])
     rejects = spark.read.parquet(str(tmp_path / "bad")).select("line", "fault")
     assert_rows(rejects, [(line, "header") for line in ("fare,toll", "30,3", "40,4", "5,50")])
@@ -92,9 +93,8 @@ def test_a_profile_counts_malformed_records_and_loading_alters_no_cell(spark, tm
 def test_quoted_line_breaks_and_a_lost_quote_in_other_dialects(spark, tmp_path, delimiter, encoding):
     lines = ["s,x", '"first', "", "inner,7", 'last ""ਊ上""",1e3', '"lost,2', "after,NaN", '"",', '"two', 'lines",one']
     (tmp_path / "in.csv").write_bytes("".join(f"{line}\r\n" for line in lines).replace(",", delimiter).encode(encoding))
-    form = CsvFormat(delimiter, encoding, multi_line=True, exported=True)
-    schema = StructType.fromDDL("x double, s string")
-    ingested = ingest_csv(spark, str(tmp_path / "in.csv"), schema, str(tmp_path / "out"), form=form)
+    form = CsvFormat(StructType.fromDDL("x double, s string"), delimiter, encoding, multi_line=True, exported=True)
+    ingested = ingest_csv(spark, str(tmp_path / "in.csv"), form, str(tmp_path / "out"))
     assert_rows(ingested.good, [(1e3, f'first\r\n\r\ninner{delimiter}7\r\nlast "ਊ上"'), (NAN, "after"), (None, "")])
     rejects = [(f'"lost{delimiter}2', "structure"), (f'"two\r\nlines"{delimiter}one', "type")]
     assert_rows(ingested.quarantined.select("line", "fault"), rejects)
@@ -103,8 +103,8 @@ def test_quoted_line_breaks_and_a_lost_quote_in_other_dialects(spark, tmp_path,
 @pytest.mark.parametrize(("encoding", "faults"), [("latin-1", []), ("utf-8", ["encoding"]), ("ascii", ["encoding"])])
 def test_bytes_outside_the_encoding_are_quarantined(spark, tmp_path, encoding, faults):
     (tmp_path / "in.csv").write_bytes("plain\ncafé\n".encode("latin-1"))
-    form = CsvFormat(encoding=encoding, header=False)
-    records = scan_csv(spark, str(tmp_path / "in.csv"), StructType.fromDDL("s string"), form)
+    form = CsvFormat(StructType.fromDDL("s string"), encoding=encoding, header=False)
+    records = scan_csv(spark, str(tmp_path / "in.csv"), form)
     assert_rows(records.good(), [("plain",), ("café",)][: 2 - len(faults)])
     assert_rows(records.rejects().select("fault"), zip(faults))
 
