@@ -56,9 +56,13 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in filter(None, map(bytes.split, lines))}
 
 
-def encode_documents(docs: DataFrame, ranks: Ranks, block_bytes: int = BATCH_BYTES + SLICE_BYTES) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, ranks: Ranks, block_bytes: int = BATCH_BYTES + SLICE_BYTES, *, round_trip: bool = False
+) -> DataFrame:
     """Encode every whole ``text`` without special tokens. Returns ``doc_id``, ``n_tokens`` and ``token_ids``.
 
+    ``round_trip`` adds ``decoded``, which is what ``decode_ids`` would give, without a second Python worker.
+
     A task holds ``block_bytes`` of text at a time, or one longer text. Null and empty texts have no tokens.
     Each input row gives one row, also where ids are null or rows repeat, and no rows give none.
     """
@@ -83,7 +87,11 @@ def encode_documents(docs: DataFrame, ranks: Ranks, block_bytes: int = BATCH_BYT
     )
     replies = encoded.groupBy("block").agg(F.collect_list(F.struct("bucket", "lengths", "ids")).alias("replies"))
     joined = blocks.drop("parcels").join(replies.hint("merge"), "block", "left")
-    return joined.mapInArrow(_reassemble, f"doc_id {id_type}, n_tokens long, token_ids binary")
+    columns = f"doc_id {id_type}, n_tokens long, token_ids binary"
+    if not round_trip:
+        return joined.mapInArrow(_reassemble, columns)
+    table = _TokenBytes(ranks)
+    return joined.mapInArrow(lambda blocks: map(table.with_decoded, _reassemble(blocks)), f"{columns}, decoded binary")
 
 
 def decode_ids(token_ids: Column | str, ranks: Ranks) -> Column:
@@ -92,18 +100,26 @@ def decode_ids(token_ids: Column | str, ranks: Ranks) -> Column:
     The table has the vocabulary's fixed size, so every task holds it and the ids keep their order. Null stays
     null, and an id that the vocabulary lacks becomes U+FFFD.
     """
-    by_id = {rank: token for token, rank in ranks.items()}
-    token_bytes = pa.array([by_id.get(rank, "�".encode()) for rank in range(max(by_id) + 2)], pa.binary())
+    return arrow_function(_TokenBytes(ranks).decode, "binary")(token_ids)
 
-    def decode_slice(values: pa.Array) -> pa.Array:
-        ids, offsets = bytes_of(values.fill_null(b""))
-        data, token_starts = bytes_of(token_bytes.take(np.minimum(ids.view(ID_TYPE), len(token_bytes) - 1)))
-        return pc.if_else(values.is_valid(), cut_bytes(data, token_starts[offsets // ID_TYPE.itemsize]), None)
 
-    def decode(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([decode_slice(values[rows]) for rows in text_ranges(values)] or [values])
+class _TokenBytes:
+    """The token-byte table, in which a token's id is its row number. The last row stands for unknown ids."""
+
+    def __init__(self, ranks: Ranks) -> None:
+        by_id = {rank: token for token, rank in ranks.items()}
+        self._rows = pa.array([by_id.get(rank, "\ufffd".encode()) for rank in range(max(by_id) + 2)], pa.binary())
 
-    return arrow_function(decode, "binary")(token_ids)
+    def decode(self, values: pa.Array) -> pa.Array:
+        return pa.concat_arrays([self._join(values[rows]) for rows in text_ranges(values)] or [values])
+
+    def with_decoded(self, encoded: pa.RecordBatch) -> pa.RecordBatch:
+        return encoded.append_column("decoded", self.decode(encoded["token_ids"]))
+
+    def _join(self, values: pa.Array) -> pa.Array:
+        ids, offsets = bytes_of(values.fill_null(b""))
+        data, token_starts = bytes_of(self._rows.take(np.minimum(ids.view(ID_TYPE), len(self._rows) - 1)))
+        return pc.if_else(values.is_valid(), cut_bytes(data, token_starts[offsets // ID_TYPE.itemsize]), None)
 
 
 def _explode_blocks(batches: Iterator[pa.RecordBatch], n_buckets: int, block_bytes: int) -> Iterator[pa.RecordBatch]:

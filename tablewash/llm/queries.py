@@ -53,11 +53,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again."""
     ranks = bpe.load_ranks(vocabulary_path(settings.RANK_FILE))
-    return bpe.encode_documents(load(spark, data_dir, "documents"), ranks).select(
+    return bpe.encode_documents(load(spark, data_dir, "documents"), ranks, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode_ids("token_ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
