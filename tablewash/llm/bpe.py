@@ -64,7 +64,8 @@ def encode_documents(
     ``round_trip`` adds ``decoded``, which is what ``decode_ids`` would give, without a second Python worker.
 
     A task holds ``block_bytes`` of text at a time, or one longer text. Null and empty texts have no tokens.
-    Each input row gives one row, also where ids are null or rows repeat, and no rows give none.
+    Each input row gives one row, also where ids are null or rows repeat, and no rows give none. Of equal
+    pairs the leftmost merges first. Other columns are ignored whatever their names.
     """
     spark = docs.sparkSession
     prepare_workers(spark)

@@ -32,7 +32,8 @@ def with_fingerprints(docs: DataFrame, columns: Mapping[str, str], n_samples: in
     kept as a 16-bit hash, which adds 1/65536 to the collision rate.
 
     Equal texts have equal fingerprints. Null, empty and blank texts get all zeros, which agrees with no other
-    fingerprint at any sample. Every row stays, repeated or not, and a column that has a new name is replaced.
+    fingerprint at any sample. Texts of any length are read whole. Every row stays, repeated or not, with all
+    its columns, except that one which has a new name is replaced. No rows give none.
     """
     if n_samples < 1:
         raise ValueError("a fingerprint needs at least one sample")

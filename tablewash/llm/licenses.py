@@ -64,7 +64,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
     Null, empty and blank texts have the digest of nothing and no licence. Rows with the same id, null or not,
     and the same digest give one row; no rows give none. Catalogue rows without an id or words are ignored,
-    and a wording that is listed under several ids reports them all.
+    and a wording that is listed under several ids reports them all. Texts of any length are read whole, and
+    other columns are ignored whatever their names.
     """
     if catalogue is None:
         catalogue = local_table(docs.sparkSession, known_texts(), "license_id string, text string")

@@ -31,7 +31,9 @@ def find_personal_data(docs: DataFrame, model: SkipChainModel | None = None) ->
     ordered by kind as in ``KINDS``, then by start; patterns' spans of different kinds may overlap. Without a
     ``model``, one is fitted on ``docs``.
 
-    Null and empty texts have no spans. Null ids and repeated rows pass through, and no rows give none.
+    Null and empty texts have no spans, a text of any length is one field, and a word whose labels tie is no
+    personal data. Null ids and repeated rows pass through, other columns are ignored whatever their names, and
+    no rows give none.
     """
     model = model or fit_tagger(docs)
 

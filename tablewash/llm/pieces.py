@@ -28,7 +28,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
     ``token_ids``. A null or empty text is one piece holding ``end_id``. Every row is cut on its own, also
-    where ids are null or rows repeat.
+    where ids are null or rows repeat, and no rows give none. Other columns are ignored whatever their names.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")

@@ -91,7 +91,8 @@ def score_quality(
     ``predicted`` (1 from a score of 0.5).
 
     A null text is empty and null metadata is a value of its own. Every row is scored, also where ids are null
-    or rows repeat, and no rows give none. Without both labels the score is the prior, 0.5 without any.
+    or rows repeat, and no rows give none. Without both labels the score is the prior, 0.5 without any. Texts of
+    any length are read whole, and other columns are ignored whatever their names.
     """
     viewed = store(docs.select("doc_id", _views(docs, metadata)))
     scored = co_train(viewed, labels, training).with_scores(viewed)

@@ -52,7 +52,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     Returns ``doc_id``, ``fingerprint`` and ``component_id``, the group's smallest id, for every row, repeated or
     not. Texts without words share fingerprint zero and link like any other. Null ids link too, but name a group
-    only if it has no other. No rows give none.
+    only if it has no other. Texts of any length are read whole, a tied bit is 0, other columns are ignored
+    whatever their names, and no rows give none.
     """
     prints = store(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     leaders = _group_leaders(prints.withColumnRenamed("doc_id", "key"), max_distance)

@@ -83,7 +83,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     """Learn from ``labels`` and return every document's ``doc_id``, ``score`` and ``predicted`` (1 from 0.5).
 
     Null and empty texts get the score of a text without terms. Every row is scored, also where ids are null or
-    rows repeat, and no rows give none. See ``fit_toxicity`` for odd labels.
+    rows repeat, and no rows give none. Texts of any length are read whole, and other columns are ignored
+    whatever their names. See ``fit_toxicity`` for odd labels.
     """
     scored = docs.select("doc_id", fit_toxicity(docs, labels, training).score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

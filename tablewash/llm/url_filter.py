@@ -49,7 +49,7 @@ def judge_urls(
     Returns ``page_id``, ``url``, ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio`` and ``block_chance``.
     A null URL is scored as empty. Null ids and repeated rows pass through, and repeats count in the models.
     Without held-out examples of both verdicts the chance is one half, and a tie with ``block_above`` allows.
-    No rows give no rows.
+    URLs of any length are scored whole, other columns are ignored whatever their names, and no rows give none.
     """
     ruled = apply_url_rules(pages, rules)
     examples = ruled.where("rule IS NOT NULL").select(
