@@ -46,6 +46,11 @@ def cast(value: Sql, data_type: DataType) -> Sql:
     return f"CAST({value} AS {data_type.simpleString()})"
 
 
+def recast(value: Sql, own_type: DataType, data_type: DataType) -> Sql:
+    """Convert ``value`` to ``data_type`` unless that is its own type already."""
+    return value if own_type.simpleString() == data_type.simpleString() else cast(value, data_type)
+
+
 def all_of(conditions: Iterable[Sql]) -> Sql:
     """Hold where every condition holds; true without conditions."""
     return "(" + (" AND ".join(f"({condition})" for condition in conditions) or "true") + ")"

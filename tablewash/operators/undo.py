@@ -12,7 +12,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 
 from tablewash.frames import only_row, pick, where_after
-from tablewash.functions.sql import any_of, cast, differs, quote
+from tablewash.functions.sql import any_of, differs, quote, recast
 from tablewash.operators.skew import lookup_join, measure
 from tablewash.plans.cleaning import CleaningPlan
 from tablewash.plans.rules import Rule
@@ -65,9 +65,10 @@ def withdraw(
     updated = _in_original_types(clean.where(CHANGED), undo).selectExpr(quote(row_key), *first_values)
     originals = untouched.unionByName(undo.join(updated, row_key, "left"), allowMissingColumns=True)
 
-    revised = any_of(differs(cast(quote(name), undo.schema[name].dataType), alias) for name, alias in first.items())
-    effect = f"CASE WHEN {OPERATION} = 'delete' THEN 'returned' WHEN {revised} THEN 'revised' ELSE 'same' END"
     replayed = CleaningPlan(originals, [rule for rule in rules if rule.rule_id not in withdrawn], row_key).cleaned()
+    second = (recast(quote(name), replayed.schema[name].dataType, undo.schema[name].dataType) for name in first)
+    revised = any_of(map(differs, second, first.values()))
+    effect = f"CASE WHEN {OPERATION} = 'delete' THEN 'returned' WHEN {revised} THEN 'revised' ELSE 'same' END"
     return replayed.selectExpr(*map(quote, undo.drop(OPERATION).columns), f"{effect} AS effect")
 
 

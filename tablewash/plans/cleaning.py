@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-from tablewash.functions.sql import Sql, all_of, any_of, cast, computed_once, differs, quote
+from tablewash.functions.sql import Sql, all_of, any_of, computed_once, differs, quote, recast
 from tablewash.operators.fixes.from_others import repairs_from_other_rows
 from tablewash.operators.skew import lookup_join, materialize
 from tablewash.plans.expressions import breaks, converted_type, repairs
@@ -92,7 +92,7 @@ class CleaningPlan:
     def changes(self) -> dict[str, Sql]:
         """For each column that a rule may repair, where its final value does not give the original back."""
         return {
-            name: differs(quote(name), cast(last, self.schema[name].dataType))
+            name: differs(quote(name), recast(last, self.clean_schema[name].dataType, self.schema[name].dataType))
             for name, last in self.final.items()
             if last != quote(name)
         }
@@ -175,7 +175,7 @@ class _Tracer:
             else:
                 value = f"IF({condition}, {repaired}, {values[name]})"
                 self._add_version(name, StructField(version, old_type), value, depth)
-            edits.append(Edit(schema[name], values[name], cast(version, old_type)))
+            edits.append(Edit(schema[name], values[name], recast(version, self._latest[name].dataType, old_type)))
         return Step(number, rule, reached, values, all_of([reached, flag]), tuple(edits))
 
     def _join_findings(self, number: int, rule: Rule) -> tuple[Sql, dict[str, Sql]]:
