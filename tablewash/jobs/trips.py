@@ -35,16 +35,16 @@ def prepare_trips(trips: DataFrame, zones: DataFrame, rules: Sequence[Rule], out
     latest = keep_latest(trips, ["trip_id"], ["received_at", "row_id"])
     named = lookup_join(latest, measure(zones.selectExpr("zone_id", "zone_name AS _listed_name")), ["zone_id"])
     tidy = {"payment_type": plain_label("payment_type"), "zone_name": "_listed_name"}
-    plan = CleaningPlan(with_columns(named, tidy).drop("_listed_name"), rules)
+    day = f"coalesce({spelled_date('trip_date')}, {day_of('start_time')})"
+    # Gathering each month's rows gives few, large files. It comes before the counts are observed, because Spark
+    # loses an observation below a shuffle that turns out empty.
+    gathered = with_columns(named, tidy | {"_month": month_name(day)}).hint("rebalance", "_month")
+    plan = CleaningPlan(gathered.drop("_listed_name", "_month"), rules)
 
     trace, observation = observed(plan.trace, *run_figures(plan))
-    types = {
-        "trip_date": f"coalesce({spelled_date('trip_date')}, {day_of('start_time')})",
-        "rating": spelled("rating", IntegerType()),
-    }
-    typed = with_columns(plan.cleaned(trace), types)
+    typed = with_columns(plan.cleaned(trace), {"trip_date": day, "rating": spelled("rating", IntegerType())})
     by_month = with_columns(typed, {"trip_month": f"coalesce({month_name('trip_date')}, 'unknown')"})
-    written = export_parquet(by_month.hint("rebalance", "trip_month"), f"{output}/trips", ["trip_month"])
+    written = export_parquet(by_month, f"{output}/trips", ["trip_month"])
 
     counts = read_run_figures(plan, observation.get)
     stages = {

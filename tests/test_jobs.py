@@ -186,6 +186,7 @@ def test_prepared_trips_keep_undated_rows_and_log_each_stage(spark, odd_dir, tmp
     trips = load(spark, odd_dir, "trips")
     prepared = prepare_trips(trips, load(spark, odd_dir, "zones"), stored_rules(spark, odd_dir), str(tmp_path))
     assert {"trip_month=2024-01", "trip_month=unknown"} <= {path.name for path in (tmp_path / "trips").iterdir()}
+    assert len(list((tmp_path / "trips/trip_month=2024-01").glob("*.parquet"))) == 1
     counts = list(read_json(tmp_path / "log.json")["rows_after"].values())
     assert counts == sorted(counts, reverse=True) and (counts[0], counts[-1]) == (trips.count(), prepared.count())
 
