@@ -158,8 +158,8 @@ def scan_csv(spark: SparkSession, path: str, form: CsvFormat = CsvFormat()) -> C
         lines = store(lines)
     schema = schema or _name_columns(lines, form)
     marked = lines.drop("_place").selectExpr("*", f"{_header_order('line', schema.names, form)} AS _header")
-    seen = marked.where("line != ''").select("file", "_header").distinct()
-    orders = aggregate(seen, ["file"], "IF(count(_header) = 1, max(_header), array()) AS _order")
+    seen = aggregate(marked.where("line != ''"), ["file"], "collect_set(_header) AS headers")
+    orders = seen.selectExpr("file", "IF(size(headers) = 1, headers[0], array()) AS _order")
     unusual = materialize(orders.where(f"_order != {array(map(str, range(len(schema))))}"))
     records = marked.where("_header IS NULL").drop("_header")
     return CsvRecords(lookup_join(records, unusual, ["file"]) if unusual.n_rows else records, schema, form)
