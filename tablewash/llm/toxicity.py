@@ -4,13 +4,15 @@ Besides a weight, every term has a short vector, and each pair of terms in a tex
 their vectors. That lets an insult count for more beside a group's name than the sum of the two, which no
 linear model can express. See Rendle, "Factorization machines" (2010).
 
-Terms are a text's lower-cased words and their stems. Only their presence counts, so abuse is not diluted by
-the length of the text around it.
+Terms are a text's lower-cased words and their stems, through which the machine knows forms of an insult that it
+has never seen. A stem's second and third occurrence are terms of their own: a harmless word may start like an
+insult, but abuse tends to repeat. Terms count by presence, so they are not diluted by the text around them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +22,13 @@ from pyspark.sql import functions as F
 
 from tablewash.llm.execution import map_texts
 from tablewash.llm.fitting import Adam, bounded_sample, sampled_values, sigmoid, usable_labels
-from tablewash.llm.text import Characters, counted_pairs, hash_texts, owners_of
+from tablewash.llm.text import Characters, counted_pairs, hash_texts, offsets_of, owners_of
+from tablewash.operators.skew import materialize
+from tablewash.workspace import store
 
-_STEM_LETTERS = 5
-# About what a term reaches that occurs in six texts, all of them toxic.
-_CLEAR_SURPRISE = 1.8
+_STEM_LETTERS, _STEM_OCCURRENCES = (4, 5, 7), (1, 2, 3)
+# About what a term reaches that occurs in sixteen texts, all of them toxic.
+_CLEAR_SURPRISE = 3.5
 
 
 @dataclass(frozen=True)
@@ -40,7 +44,7 @@ class Training:
     n_terms: int = 1024
     n_factors: int = 4
     n_steps: int = 200
-    weight_penalty: float = 0.003
+    weight_penalty: float = 0.0003
     factor_penalty: float = 0.5
     seed: int = 0
 
@@ -58,17 +62,11 @@ class FactorizationMachine:
         """Score whole texts from 0 to 1, in one pass without a shuffle. Null is scored as empty."""
 
         def chances(texts: pa.Array) -> pa.Array:
-            return pa.array(sigmoid(self.forward(self.presence(hashed_terms(texts)).astype(np.float64))[0]))
+            present = _presence(_known_terms(texts, self.terms), len(self.terms))
+            return pa.array(sigmoid(self.forward(present.astype(np.float64))[0]))
 
         return map_texts(text, chances, "double")
 
-    def presence(self, term_lists: pa.ListArray) -> np.ndarray:
-        """Give a row per text that holds 1 for each of the machine's terms in it."""
-        slots = pc.index_in(term_lists.flatten(), pa.array(self.terms, pa.int32()))
-        present = np.zeros((len(term_lists), len(self.terms)), np.float32)
-        present[pc.list_parent_indices(term_lists).filter(slots.is_valid()), slots.drop_null()] = 1
-        return present
-
     def forward(self, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Give each text's log-odds and the sum of its terms' vectors.
 
@@ -99,39 +97,76 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     """Fit the machine on a bounded sample of the documents that ``labels`` (``doc_id``, ``label``) covers.
 
     Label 1 means toxic. Null, contradicted and unmatched labels are ignored. Without any, nothing is toxic.
+    Spark chooses the terms, so however long the texts are, at most ``n_terms`` numbers of each are fetched.
     """
     known = usable_labels(labels).join(docs.select("doc_id").distinct(), "doc_id", "semi")
-    sample = sampled_values(docs, bounded_sample(known, ["label"], training.per_label, training.seed), "text")
-    terms = map_texts("text", hashed_terms, "array<int>").alias("terms")
-    examples = sample.select("doc_id", "label", "group_size", terms).toArrow().sort_by("doc_id")
-    toxic = examples["label"].to_numpy()
-    stands_for = examples["group_size"].to_numpy() / np.bincount(toxic)[toxic]
-    return fit_machine(examples["terms"].combine_chunks(), toxic, stands_for, training)
+    drawn = sampled_values(docs, bounded_sample(known, ["label"], training.per_label, training.seed), "text")
+    sample = materialize(drawn, "coalesce(avg(label), 0) AS toxic_share", keep=store)
+    terms, surprise = _telling_terms(sample.table, sample.figures["toxic_share"], training.n_terms)
+    slots = map_texts("text", partial(_known_terms, terms=terms), "array<int>").alias("slots")
+    examples = sample.table.select("doc_id", "label", "group_size", slots).toArrow().sort_by("doc_id")
+    return _fit_machine(examples, terms, surprise, training)
 
 
 def hashed_terms(texts: pa.Array) -> pa.ListArray:
-    """Give each text's distinct terms as 31-bit hashes."""
+    """Give each text's distinct terms as 64-bit hashes, wide enough that no harmless word collides with an insult."""
     words = Characters(texts).words()
-    owners, codes, _ = counted_pairs(owners_of(words.offsets), words.codes)
-    stems = ~hash_texts(pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LETTERS))
-    has_stem = (pc.utf8_length(words.vocabulary).to_numpy() >= _STEM_LETTERS)[codes]
-    hashes = np.concatenate([hash_texts(words.vocabulary)[codes], stems[codes[has_stem]]]) >> np.uint64(33)
-    owners, terms, _ = counted_pairs(np.concatenate([owners, owners[has_stem]]), hashes)
-    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), terms.astype(np.int32))
+    text_of_word, n_letters = owners_of(words.offsets), words.ends - words.starts
+
+    def counted(forms: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        coded = forms.dictionary_encode()
+        owners, codes, counts = counted_pairs(text_of_word[wanted], coded.indices.to_numpy()[words.codes[wanted]])
+        return owners, hash_texts(coded.dictionary).view(np.int64)[codes], counts
+
+    found = [counted(words.vocabulary, n_letters > 0)[:2]]
+    for letters in _STEM_LETTERS:
+        owners, stems, counts = counted(pc.utf8_slice_codeunits(words.vocabulary, 0, letters), n_letters >= letters)
+        found += [(owners[counts >= times], stems[counts >= times] ^ times) for times in _STEM_OCCURRENCES]
+    owners, terms = map(np.concatenate, zip(*found, strict=True))
+    offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
+    return pa.ListArray.from_arrays(offsets, terms[np.argsort(owners, kind="stable")])
+
+
+def _telling_terms(sample: DataFrame, toxic_share: float, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """Choose the terms whose number of toxic texts lies furthest from what chance gives, and say how far."""
+    listed = sample.select("label", map_texts("text", hashed_terms, "array<long>").alias("terms"))
+    uses = listed.select("label", F.explode("terms").alias("term"))
+    counts = uses.groupBy("term").agg(F.count("*").alias("n"), F.sum("label").alias("n_toxic")).where("n > 1")
+    surprise = F.abs(F.col("n_toxic") - F.col("n") * toxic_share) / F.sqrt(F.col("n") + 1)
+    ranked = counts.select("term", surprise.alias("surprise")).orderBy(F.desc("surprise"), "term")
+    chosen = ranked.limit(n_terms).toArrow()
+    return chosen["term"].to_numpy(), chosen["surprise"].to_numpy()
+
 
+def _known_terms(texts: pa.Array, terms: np.ndarray) -> pa.ListArray:
+    """List, for each text, the places in ``terms`` of those that it holds."""
+    listed = hashed_terms(texts)
+    slots = pc.index_in(listed.values, pa.array(terms, pa.int64()))
+    offsets = np.searchsorted(pc.indices_nonzero(slots.is_valid()).to_numpy(), listed.offsets.to_numpy())
+    return pa.ListArray.from_arrays(offsets, slots.drop_null())
 
-def fit_machine(
-    term_lists: pa.ListArray, toxic: np.ndarray, stands_for: np.ndarray, training: Training
+
+def _presence(slots: pa.ListArray, n_terms: int) -> np.ndarray:
+    """Give a row per text that holds 1 for each known term in it."""
+    present = np.zeros((len(slots), n_terms), np.float32)
+    present[pc.list_parent_indices(slots), slots.flatten()] = 1
+    return present
+
+
+def _fit_machine(
+    examples: pa.Table, terms: np.ndarray, surprise: np.ndarray, training: Training
 ) -> FactorizationMachine:
     """Lower the penalised logistic loss by ``n_steps`` proximal gradient steps, whose size decays to zero."""
-    terms, surprise = _telling_terms(term_lists, toxic, training.n_terms)
+    toxic = examples["label"].to_numpy()
+    stands_for = examples["group_size"].to_numpy() / np.bincount(toxic)[toxic]
     factors = np.random.default_rng(training.seed).normal(0, 0.01, (len(terms), training.n_factors))
     prior = np.log((stands_for @ toxic + 1) / (stands_for @ (1 - toxic) + 2))
     machine = FactorizationMachine(terms, *(np.float32(part) for part in ([prior], np.zeros(len(terms)), factors)))
     if not len(toxic):
         return machine
 
-    present, shares, noise = machine.presence(term_lists), stands_for / stands_for.sum(), len(toxic) ** -0.5
+    present = _presence(examples["slots"].combine_chunks(), len(terms))
+    shares, noise = stands_for / stands_for.sum(), len(toxic) ** -0.5
     # Among few labels some terms look telling by chance alone, so the less surprising ones pay far more.
     lasso = np.float32(training.weight_penalty * noise / (surprise / _CLEAR_SURPRISE).clip(0.3, 1) ** 4)
     bias, weights = (Adam(part, 0.3, training.n_steps) for part in (machine.bias, machine.weights))
@@ -144,15 +179,3 @@ def fit_machine(
         weights.step(pulls[:, 0], lasso=lasso)
         factors.step(pulls[:, 1:] + (training.factor_penalty * noise - pulls[:, :1]) * machine.factors)
     return machine
-
-
-def _telling_terms(term_lists: pa.ListArray, toxic: np.ndarray, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """Choose the terms whose number of toxic texts lies furthest from what chance gives, and say how far."""
-    hashes, offsets = term_lists.flatten().to_numpy(), term_lists.offsets.to_numpy()
-    terms, n_texts = np.unique(hashes, return_counts=True)
-    in_toxic = np.sort(hashes[np.repeat(toxic == 1, np.diff(offsets))])
-    n_toxic = np.searchsorted(in_toxic, terms, side="right") - np.searchsorted(in_toxic, terms)
-    surprise = np.abs(n_toxic - n_texts * toxic.sum() / max(len(toxic), 1)) / np.sqrt(n_texts + 1)
-    repeated = np.flatnonzero(n_texts > 1)
-    chosen = repeated[np.argsort(-surprise[repeated], kind="stable")[:n_terms]]
-    return terms[chosen], surprise[chosen]

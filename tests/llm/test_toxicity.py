@@ -5,10 +5,12 @@ from __future__ import annotations
 import zlib
 from random import Random
 
+import pyarrow as pa
+
 from tablewash.frames import local_table
 from tablewash.llm import queries
 from tablewash.llm.fitting import bounded_sample
-from tablewash.llm.toxicity import Training, drop_toxic, score_toxicity
+from tablewash.llm.toxicity import Training, drop_toxic, hashed_terms, score_toxicity
 from tablewash.queries.tables import load
 from tests.helpers import assert_rows, keyed, records, rows
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -43,6 +45,26 @@ def test_pairs_of_terms_are_learned_where_single_terms_say_nothing(spark):
     assert accuracy(n_factors=4) >= 0.95 and accuracy(n_factors=0) <= 0.75
 
 
+def test_unseen_forms_of_a_repeated_stem_are_abuse_and_a_stray_one_is_not(spark):
+    chance = Random(5)
+    n_uses = chance.choices([0, 1, 3], weights=[6, 2, 2], k=500)
+    texts = [
+        " ".join([prose(chance, 30), *(f"grok{doc_id}x{use}" for use in range(count))])
+        for doc_id, count in enumerate(n_uses)
+    ]
+    labels = local_table(spark, enumerate(int(count == 3) for count in n_uses[:400]), "doc_id long, label int")
+    found = rows(score_toxicity(documents(spark, texts), labels).where("doc_id >= 400"))
+    assert all(predicted == (n_uses[doc_id] == 3) for doc_id, _, predicted in found)
+
+
+def test_terms_ignore_case_order_and_the_other_texts_of_a_batch():
+    texts = ["", "an Ox", "ox AN an", "toad", "toad TOAD", "toad " * 3, "toad " * 9, "toadstool", ""]
+    terms = hashed_terms(pa.array(texts)).to_pylist()
+    assert list(map(len, terms)) == [0, 2, 2, 2, 3, 4, 4, 4, 0]
+    assert set(terms[1]) == set(terms[2]) and len(set(terms[3]) & set(terms[7])) == 1
+    assert [set(hashed_terms(pa.array([text]))[0].as_py()) for text in texts] == list(map(set, terms))
+
+
 def test_the_sample_is_bounded_per_group_and_ignores_partitioning(spark):
     candidates = spark.range(20_000).selectExpr("id AS doc_id", "int(id < 30) AS label")
     sample = bounded_sample(candidates, ["label"], 50)
