@@ -5,19 +5,25 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
-from tablewash.llm.execution import prepare_workers, text_ranges, whole_text
+from tablewash.llm.execution import BATCH_BYTES, SLICE_BYTES, prepare_workers, text_ranges, whole_text
 from tablewash.llm.text import bytes_of, cut_bytes, offsets_of, owners_of
 from tablewash.llm.tokens import ID_TYPE, pre_tokens
 
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 256
+_REMEMBERED_BYTES, _BLOCK_BYTES, _BYTES_PER_CALL = 4 << 20, BATCH_BYTES + SLICE_BYTES, 1 << 16
+_WORDS_AS_ONE = 16
+# A byte-level vocabulary spells a visible Latin-1 byte as itself, and the others in order from U+0100 on.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and chr(byte) != " " for byte in range(256)])
+_CHARACTER_OF_BYTE = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
+_SEPARATOR = "\uffff"
+_WHOLE_WORD_OPTIONS = ("ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -47,34 +53,40 @@ class _WordTokenizer:
     """A tokenizer that remembers the ids of a bounded number of words, as most words of a text are common."""
 
     def __init__(self, definition: str) -> None:
-        model = Tokenizer.from_str(definition).model
-        self._tokenizer = Tokenizer(model)
-        self._tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        vocabulary = self._tokenizer.get_vocab()
-        self._bytes_per_id = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._bytes_per_id[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[bytes, bytes] = {}
+        model = json.loads(definition)["model"]
+        self._separator_id = model["vocab"][_SEPARATOR] = max(model["vocab"].values()) + 1
+        self._tokenizer = Tokenizer.from_str(json.dumps({"model": model}))
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Give the ids of all texts, end to end, and the texts' offsets in them."""
-        words, n_words = pre_tokens(texts)
-        coded = words.cast(pa.binary()).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in distinct if word not in self._known]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[first : first + _WORDS_PER_CALL])
-        data, word_starts = bytes_of(pa.array(list(map(self._known.get, distinct)), pa.binary()).take(coded.indices))
-        return data.view(ID_TYPE), word_starts[offsets_of(n_words)] // ID_TYPE.itemsize
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode words in one call. Tokens spell their word byte for byte, which shows where each word ends."""
-        (encoding,) = self._tokenizer.encode_batch_fast([list(map(bytes.decode, words))], is_pretokenized=True)
-        ids = np.array(encoding.ids, ID_TYPE)
-        places = np.searchsorted(offsets_of(self._bytes_per_id[ids]), offsets_of(list(map(len, words))))
-        data, bounds = ids.tobytes(), (places * ID_TYPE.itemsize).tolist()
-        self._known.update(zip(words, [data[start:end] for start, end in zip(bounds, bounds[1:])], strict=True))
+        words, n_words = zip(*(pre_tokens(texts[rows]) for rows in text_ranges(texts)), strict=True)
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            # The words that were met first are the commonest.
+            first = next(text_ranges(self._words, _REMEMBERED_BYTES // 4))
+            self._words, self._ids = self._words[first], self._ids[first]
+        # Words are numbered in order of appearance, so the remembered ones keep their numbers.
+        n_known, coded = len(self._words), pa.concat_arrays([self._words, *words]).dictionary_encode()
+        new = coded.dictionary[n_known:]
+        learned = [self._merge(new[rows]) for rows in text_ranges(new, _BYTES_PER_CALL)]
+        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *learned])
+        data, word_starts = bytes_of(self._ids.take(coded.indices[n_known:]))
+        return data.view(ID_TYPE), word_starts[offsets_of(np.concatenate(n_words))] // ID_TYPE.itemsize
+
+    def _merge(self, words: pa.Array) -> pa.Array:
+        """Give each word's ids.
+
+        Most of the library's time goes into setting a word up. So it gets several as one, each followed by a
+        separator that takes part in no merge.
+        """
+        data, offsets = bytes_of(words)
+        spelled = np.insert(_CHARACTER_OF_BYTE[data], offsets[1:], ord(_SEPARATOR)).tobytes().decode("utf-16-le")
+        cuts = [*(offsets + np.arange(len(offsets)))[:-1:_WORDS_AS_ONE].tolist(), len(spelled)]
+        # A batch of one stays on the task's own core.
+        encodings = (self._tokenizer.encode_batch_fast([spelled[start:end]])[0] for start, end in pairwise(cuts))
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+        ends = np.flatnonzero(ids == self._separator_id)
+        return cut_bytes(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))) * ID_TYPE.itemsize)
 
 
 _worker_tokenizer = lru_cache(maxsize=1)(_WordTokenizer)
@@ -83,7 +95,7 @@ _worker_tokenizer = lru_cache(maxsize=1)(_WordTokenizer)
 def _cut_batches(
     batches: Iterator[pa.RecordBatch], definition: str, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    for docs in (batch[rows] for batch in batches for rows in text_ranges(batch["text"])):
+    for docs in (batch[rows] for batch in batches for rows in text_ranges(batch["text"], _BLOCK_BYTES)):
         ids, offsets = _worker_tokenizer(definition).encode(docs["text"])
         ids, n_ids = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         first_piece = offsets_of(-(-n_ids // capacity))
@@ -107,3 +119,6 @@ def _require_byte_level(definition: dict) -> None:
     plain_split = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     if definition.get("normalizer") or not plain_split or splitter.get("add_prefix_space"):
         raise ValueError("expected a byte-level tokenizer without normalizer or prefix space")
+    model = definition["model"]
+    if "merges" not in model or any(map(model.get, _WHOLE_WORD_OPTIONS)):
+        raise ValueError(f"expected a BPE model without {', '.join(_WHOLE_WORD_OPTIONS)}")

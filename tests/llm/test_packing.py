@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
+from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,11 +16,11 @@ from tokenizers import Tokenizer
 
 from tablewash.llm import queries
 from tablewash.llm.packing import assemble_sequences, pack_documents, pack_pieces, plan_slots
-from tablewash.llm.pieces import token_pieces
+from tablewash.llm.pieces import _cut_batches, token_pieces
 from tablewash.llm.tokens import vocabulary_path
 from tablewash.queries.tables import load
 from tests.helpers import assert_rows, records, rows
-from tests.llm.corpora import ODD_ROWS
+from tests.llm.corpora import ODD_ROWS, prose
 from tests.llm.digests import packed
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -88,3 +92,22 @@ def test_misfits_are_refused(spark, no_docs):
         pack_pieces(spark.range(5).toDF("length"), 3)
     with pytest.raises(ValueError, match="byte-level"):
         token_pieces(no_docs, vocabulary_path("word_bpe_49k.json"), 64, 2)
+
+
+def test_ids_stay_right_for_any_bytes_while_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr("tablewash.llm.pieces._REMEMBERED_BYTES", 400)
+    chance = Random(1)
+    alphabet = [chr(point) for point in (*range(0x800), *range(0x800, 0xD800, 97), *range(0xE000, 0x110000, 2999))]
+    docs = [(number, f"{prose(chance, 80)} {' '.join(alphabet[number::20])}") for number in range(20)]
+    batches = [pa.record_batch({"doc_id": [doc_id], "text": [text]}) for doc_id, text in docs]
+    definition = Path(vocabulary_path(TOKENIZER)).read_text(encoding="utf-8")
+    found = pa.Table.from_batches(_cut_batches(batches, definition, capacity=64, end_id=2)).to_pylist()
+    assert [tuple(row.values()) for row in found] == list(plain_pieces(docs, 64))
+
+
+def test_a_model_that_treats_word_ends_specially_is_refused(no_docs, tmp_path):
+    definition = json.loads(Path(vocabulary_path(TOKENIZER)).read_text(encoding="utf-8"))
+    definition["model"]["end_of_word_suffix"] = "</w>"
+    (tmp_path / "suffixed.json").write_text(json.dumps(definition))
+    with pytest.raises(ValueError, match="end_of_word_suffix"):
+        token_pieces(no_docs, str(tmp_path / "suffixed.json"), 8, 2)
