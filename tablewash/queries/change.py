@@ -11,6 +11,7 @@ from tablewash.jobs.feeds import MergeTarget
 from tablewash.operators.evolution import compare_schemas, revalidate
 from tablewash.operators.monitoring import daily_violations, forecast_rates, hotspots
 from tablewash.operators.profiling.drift import distribution_drift
+from tablewash.operators.reconciliation import reconcile
 from tablewash.operators.upsert import MergePolicy
 from tablewash.plans.rules import with_status
 from tablewash.plans.usability import usable_row_rules
@@ -48,6 +49,12 @@ def profile_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution_drift(old, new, ordered=[*MEASURES, "start_time", "end_time", "received_at"])
 
 
+def reconcile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column, how many of the trips that the new feed corrects it leaves equal, changes, fills or clears."""
+    old, new = load(spark, data_dir, "trips"), load(spark, data_dir, "trips_v2")
+    return reconcile(old, new, [TRIP_MERGE.key], [TRIP_MERGE.time, TRIP_MERGE.row_key])
+
+
 def merge_new_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trip table after the newer feed's corrections and new rides are merged into it."""
     target = MergeTarget(spark, new_folder(spark, "trips"), TRIP_MERGE)

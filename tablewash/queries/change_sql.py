@@ -103,3 +103,22 @@ FEED_DRIFT = f"""
 SELECT *, coalesce(distance > 0.1 OR abs(missing_old - missing_new) > 0.1, false) AS drifted
 FROM ({union_all(_drift(name) for name in TRIP_COLUMNS if name != "tip")})
 """
+
+
+def _reconciled(name: str) -> str:
+    return f"""SELECT '{name}' AS column_name, count(*) AS n_compared,
+        count(*) FILTER (a = b OR no_a AND no_b) AS n_equal,
+        count(*) FILTER (a != b AND NOT no_a AND NOT no_b) AS n_changed,
+        count(*) FILTER (no_a AND NOT no_b) AS n_filled, count(*) FILTER (no_b AND NOT no_a) AS n_cleared
+    FROM (
+        SELECT o.{name} AS a, n.{name} AS b, {is_missing("a")} AS no_a, {is_missing("b")} AS no_b
+        FROM originals o JOIN corrections n USING (trip_id)
+    )"""
+
+
+_IS_LATEST = "row_number() OVER (PARTITION BY trip_id ORDER BY received_at DESC, row_id DESC) = 1"
+
+FEED_DIFFERENCES = f"""
+WITH originals AS (SELECT * FROM trips QUALIFY {_IS_LATEST}), corrections AS ({_ALIGNED} QUALIFY {_IS_LATEST})
+{union_all(_reconciled(name) for name in TRIP_COLUMNS if name not in ("row_id", "trip_id", "received_at", "tip"))}
+"""

@@ -7,10 +7,14 @@ from pyspark.sql.types import DoubleType, IntegerType
 
 from tablewash.functions.sql import differs
 from tablewash.jobs.customers import standardize
-from tablewash.operators.fixes import fills, formats, majority, values
-from tablewash.queries.tables import ROW_KEY, load
+from tablewash.operators.fixes import fills, formats, majority, units, values
+from tablewash.queries.tables import ROW_KEY, by_table, load
 from tablewash.workspace import new_folder
 
+_RIDE_HOURS = "timestampdiff(SECOND, start_time, end_time) / 3600"
+# Any ride may cover 200 km, and one with a believable duration as much as 150 km/h allow.
+_LONGEST_RIDE_KM = f"greatest(200, IF({_RIDE_HOURS} <= 24, 150 * {_RIDE_HOURS}, 0))"
+
 
 def fix_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips with distances clipped to 0 through 200 km; missing distances stay missing."""
@@ -123,3 +127,16 @@ def fix_fill_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     point = ["pickup_lat", "pickup_lon"]
     filled = fills.fill_forward(load(spark, data_dir, "trips"), point, ROW_KEY, ["rider_id"], ["start_time"])
     return filled.selectExpr(ROW_KEY, "rider_id", *point, "source_key AS source_row_id")
+
+
+def fix_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ride's distance and each patient's temperature, as given and with metres and Fahrenheit converted."""
+    distances = load(spark, data_dir, "trips").selectExpr(
+        f"{ROW_KEY} AS record_id", "distance_km AS given", "distance_km AS value", f"{_LONGEST_RIDE_KM} AS longest"
+    )
+    temperatures = load(spark, data_dir, "admissions").selectExpr(
+        "admission_id AS record_id", "temperature_c AS given", "temperature_c AS value"
+    )
+    kilometres = units.fix_units(distances, "value", "0", "longest", [units.METRES_FOR_KILOMETRES])
+    celsius = units.fix_units(temperatures, "value", "30", "45", [units.FAHRENHEIT_FOR_CELSIUS])
+    return by_table({"trips": kilometres.drop("longest"), "admissions": celsius})

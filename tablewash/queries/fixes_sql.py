@@ -146,3 +146,19 @@ FROM trips t LEFT JOIN (
     QUALIFY 5 * count(*) >= 4 * sum(count(*)) OVER (PARTITION BY zone_id)
 ) USING (zone_id)
 """
+
+CONVERTED_UNITS = """
+WITH readings AS (
+    SELECT 'trips' AS table_name, row_id AS record_id, distance_km AS given, given / 1000 AS converted,
+        'metres' AS unit, 0 AS lo, CASE WHEN seconds BETWEEN 4800 AND 86400 THEN seconds / 24 ELSE 200 END AS hi
+    FROM (SELECT *, date_sub('second', start_time, end_time) AS seconds FROM trips)
+    UNION ALL
+    SELECT 'admissions', admission_id, temperature_c, (temperature_c - 32) / 1.8, 'fahrenheit', 30, 45 FROM admissions
+),
+judged AS (
+    SELECT *, CASE WHEN given IS NULL OR isnan(given) THEN 'missing' WHEN given BETWEEN lo AND hi THEN 'kept'
+        WHEN converted BETWEEN lo AND hi THEN unit ELSE 'unexplained' END AS unit_fix
+    FROM readings
+)
+SELECT table_name, record_id, given, IF(unit_fix = unit, converted, given) AS value, unit_fix FROM judged
+"""

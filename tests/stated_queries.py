@@ -95,6 +95,7 @@ STATED = {
     fixes.fix_text_format: fixes_sql.STANDARD_PAYMENT_TYPES,
     fixes.fix_label_typos: fixes_sql.CORRECTED_PAYMENT_TYPES,
     fixes.fix_dependency: fixes_sql.REPAIRED_ZONE_NAMES,
+    fixes.fix_units: fixes_sql.CONVERTED_UNITS,
     fixes.fix_types: fixes_sql.CONVERTED_NUMBERS,
     fixes.standardize_riders: fixes_sql.STANDARD_RIDERS,
     fixes.fix_fill_statistic: fixes_sql.ZONE_STATISTIC_FILLS,
@@ -122,6 +123,7 @@ STATED = {
     change.schema_evolve: change_sql.REVALIDATED_RULES,
     change.merge_new_feed: change_sql.MERGED_TRIPS,
     change.profile_feed_drift: change_sql.FEED_DRIFT,
+    change.reconcile_feeds: change_sql.FEED_DIFFERENCES,
     checks.check_overlapping_rides: checks_sql.OVERLAPPING_RIDES,
     templates.template_quarantine: templates_sql.QUARANTINED_BY_TEMPLATES,
     repairs.clean_formats_reversibly: repairs_sql.RESTORED_BESIDE_CLEAN_FORMATS,

@@ -11,14 +11,16 @@ from tablewash.jobs.templates import split_with_template
 from tablewash.operators.discovery.scoring import generalization, side_effects
 from tablewash.operators.evolution import revalidate
 from tablewash.operators.fixes.majority import fix_dependency
+from tablewash.operators.fixes.units import Unit, fix_units
 from tablewash.operators.monitoring import forecast_rates, hotspots
 from tablewash.operators.overlaps import check_overlaps
 from tablewash.operators.profiling.drift import distribution_drift
 from tablewash.operators.profiling.relations import dependencies
+from tablewash.operators.reconciliation import reconcile
 from tablewash.operators.sampling import sample_fidelity, sample_rows
 from tablewash.plans.rules import Rule, make_rule
 from tablewash.templates.engine import Binding, built_in_template
-from tests.helpers import INF, NAN, assert_rows, keyed, rows
+from tests.helpers import INF, NAN, assert_rows, keyed, plan_of, rows
 
 DAY = [date(2024, 1, number) for number in range(1, 11)]
 
@@ -141,3 +143,32 @@ def test_templates_name_the_checks_that_each_row_fails(spark, tmp_path, name, ty
     assert_rows(failing, [(*row, failed, failed.count(",") + 1) for row, failed in cases.items() if failed])
     passing = spark.read.parquet(str(tmp_path / "rows/checked=passing")).select(*template.roles)
     assert_rows(passing, [row for row, failed in cases.items() if not failed])
+
+
+def test_a_value_is_converted_only_if_exactly_one_unit_explains_it(spark):
+    heights = [
+        (1.8, 2.5, 1.8, "kept"),
+        (180.0, 2.5, 1.8, "centimetres"),
+        (40.0, 2.5, 1.016, "inches"),
+        (70.0, 2.5, 70.0, "ambiguous"),
+        (70.0, 1.0, 0.7, "centimetres"),
+        (180.0, None, 180.0, "unexplained"),
+        (INF, 2.5, INF, "unexplained"),
+        (NAN, 2.5, NAN, "missing"),
+        (None, 2.5, None, "missing"),
+    ]
+    table = local_table(spark, [row[:2] for row in heights], "`height.m` double, tallest double")
+    fixed = fix_units(table, "height.m", "0.5", "tallest", [Unit("centimetres", 100), Unit("inches", 100 / 2.54)])
+    assert_rows(fixed.drop("tallest"), [row[2:] for row in heights])
+    assert "Exchange" not in plan_of(fixed)
+    with pytest.raises(ValueError, match="rounded"):
+        fix_units(spark.range(1), "id", "0", "1", [])
+
+
+def test_feeds_are_reconciled_on_the_latest_version_of_each_shared_key(spark, any_size):
+    long = "x" * 100
+    stored = [(1, 1, 9, "outdated"), (1, 2, 2, long), (2, 1, None, long), (3, 1, 2, None), (4, 1, 1, "only stored")]
+    delivered = [(1, 5, "2", long), (2, 5, "3", f"{long}!"), (3, 5, "two", None), (3, 4, "2", ""), (5, 5, "1", "")]
+    old = local_table(spark, [*stored, (None, 1, 1, "")], "id int, at int, seats int, key string")
+    new = local_table(spark, [*delivered, (None, 1, "1", "")], "id int, at int, seats string, key string")
+    assert_rows(reconcile(old, new, ["id"], ["at"]), [("seats", 3, 1, 0, 1, 1), ("key", 3, 2, 1, 0, 0)])
