@@ -5,12 +5,14 @@ their vectors. That lets an insult count for more beside a group's name than the
 linear model can express. See Rendle, "Factorization machines" (2010).
 
 Terms are a text's lower-cased words and their stems, through which the machine knows forms of an insult that it
-has never seen. A stem's second and third occurrence are terms of their own: a harmless word may start like an
-insult, but abuse tends to repeat. Terms count by presence, so they are not diluted by the text around them.
+has never seen. Bursts of two and three uses of a stem are terms of their own: any long text holds a few harmless
+words that start like an insult, but abuse comes close together and in varied forms. Terms count by presence, so
+they are not diluted by the text around them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,11 +24,15 @@ from pyspark.sql import functions as F
 
 from tablewash.llm.execution import map_texts
 from tablewash.llm.fitting import Adam, bounded_sample, sampled_values, sigmoid, usable_labels
-from tablewash.llm.text import Characters, counted_pairs, hash_texts, offsets_of, owners_of
+from tablewash.llm.text import Characters, Words, hash_texts, offsets_of, owners_of
 from tablewash.operators.skew import materialize
 from tablewash.workspace import store
 
-_STEM_LETTERS, _STEM_OCCURRENCES = (4, 5, 7), (1, 2, 3)
+_STEM_LETTERS, _BURST_USES = (4, 5, 7), (2, 3)
+# The uses in a burst lie at most this many words apart on average.
+_BURST_GAP = 128
+# A term's hash is that of its word or stem, with the stem's number of uses mixed into this many low bits.
+_USE_BITS = max(_BURST_USES).bit_length()
 # About what a term reaches that occurs in sixteen texts, all of them toxic.
 _CLEAR_SURPRISE = 3.5
 
@@ -44,7 +50,7 @@ class Training:
     n_terms: int = 1024
     n_factors: int = 4
     n_steps: int = 200
-    weight_penalty: float = 0.0003
+    weight_penalty: float = 0.0002
     factor_penalty: float = 0.5
     seed: int = 0
 
@@ -108,25 +114,46 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     return _fit_machine(examples, terms, surprise, training)
 
 
-def hashed_terms(texts: pa.Array) -> pa.ListArray:
-    """Give each text's distinct terms as 64-bit hashes, wide enough that no harmless word collides with an insult."""
-    words = Characters(texts).words()
-    text_of_word, n_letters = owners_of(words.offsets), words.ends - words.starts
+def hashed_terms(texts: pa.Array, sought: np.ndarray | None = None) -> pa.ListArray:
+    """Give each text's distinct terms as 64-bit hashes, wide enough that no harmless word collides with an insult.
 
-    def counted(forms: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        coded = forms.dictionary_encode()
-        owners, codes, counts = counted_pairs(text_of_word[wanted], coded.indices.to_numpy()[words.codes[wanted]])
-        return owners, hash_texts(coded.dictionary).view(np.int64)[codes], counts
-
-    found = [counted(words.vocabulary, n_letters > 0)[:2]]
-    for letters in _STEM_LETTERS:
-        owners, stems, counts = counted(pc.utf8_slice_codeunits(words.vocabulary, 0, letters), n_letters >= letters)
-        found += [(owners[counts >= times], stems[counts >= times] ^ times) for times in _STEM_OCCURRENCES]
-    owners, terms = map(np.concatenate, zip(*found, strict=True))
+    Words and stems that can lead to none of the ``sought`` terms are skipped, which spares sorting their uses.
+    """
+    owners, terms = map(np.concatenate, zip(*_terms_by_kind(Characters(texts).words(), sought), strict=True))
     offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
     return pa.ListArray.from_arrays(offsets, terms[np.argsort(owners, kind="stable")])
 
 
+def _terms_by_kind(words: Words, sought: np.ndarray | None) -> Iterator[np.ndarray]:
+    """Give the words, then the stems and bursts of each length, as a row of text numbers above a row of terms."""
+    text_of_word, n_letters = owners_of(words.offsets), pc.utf8_length(words.vocabulary).to_numpy()
+    forms = hash_texts(words.vocabulary).view(np.int64)
+
+    def uses(hashes: np.ndarray, eligible: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Give the distinct pairs of a text and a hash, and each use's place and pair, by pair and then place."""
+        if sought is not None:
+            eligible = eligible & np.asarray(pc.is_in(hashes >> _USE_BITS, pa.array(sought >> _USE_BITS)))
+        numbers = np.zeros(len(hashes), np.int64)
+        numbers[eligible] = pa.array(hashes[eligible]).dictionary_encode().indices
+        places = np.flatnonzero(eligible[words.codes])
+        places = np.sort(numbers[words.codes[places]] << 32 | places) & 0xFFFFFFFF
+        pairs = np.stack([text_of_word[places], hashes[words.codes[places]]])
+        is_new = np.diff(pairs, prepend=-1).any(axis=0)
+        return pairs[:, is_new], places, np.cumsum(is_new) - 1
+
+    yield uses(forms, n_letters > 0)[0]
+    for letters in _STEM_LETTERS:
+        stems = hash_texts(pc.utf8_slice_codeunits(words.vocabulary, 0, letters)).view(np.int64)
+        pairs, places, pair = uses(stems, n_letters >= letters)
+        yield pairs ^ [[0], [1]]
+        form = forms[words.codes[places]]
+        for n_uses in _BURST_USES:
+            first, last = slice(None, 1 - n_uses), slice(n_uses - 1, None)
+            close = (pair[first] == pair[last]) & (places[last] - places[first] <= _BURST_GAP * (n_uses - 1))
+            n_bursts = np.bincount(pair[last][close & (form[first] != form[last])])
+            yield pairs[:, np.flatnonzero(n_bursts)] ^ [[0], [n_uses]]
+
+
 def _telling_terms(sample: DataFrame, toxic_share: float, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
     """Choose the terms whose number of toxic texts lies furthest from what chance gives, and say how far."""
     listed = sample.select("label", map_texts("text", hashed_terms, "array<long>").alias("terms"))
@@ -140,7 +167,7 @@ def _telling_terms(sample: DataFrame, toxic_share: float, n_terms: int) -> tuple
 
 def _known_terms(texts: pa.Array, terms: np.ndarray) -> pa.ListArray:
     """List, for each text, the places in ``terms`` of those that it holds."""
-    listed = hashed_terms(texts)
+    listed = hashed_terms(texts, terms)
     slots = pc.index_in(listed.values, pa.array(terms, pa.int64()))
     offsets = np.searchsorted(pc.indices_nonzero(slots.is_valid()).to_numpy(), listed.offsets.to_numpy())
     return pa.ListArray.from_arrays(offsets, slots.drop_null())

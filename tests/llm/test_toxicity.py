@@ -5,7 +5,9 @@ from __future__ import annotations
 import zlib
 from random import Random
 
+import numpy as np
 import pyarrow as pa
+import pytest
 
 from tablewash.frames import local_table
 from tablewash.llm import queries
@@ -58,13 +60,46 @@ def test_unseen_forms_of_a_repeated_stem_are_abuse_and_a_stray_one_is_not(spark)
 
 
 def test_terms_ignore_case_order_and_the_other_texts_of_a_batch():
-    texts = ["", "an Ox", "ox AN an", "toad", "toad TOAD", "toad " * 3, "toad " * 9, "toadstool", ""]
+    texts = ["", "an Ox", "ox AN an", "toad", "toad TOAD " * 9, "toad toady", "toad toad toady", "toadstool", ""]
     terms = hashed_terms(pa.array(texts)).to_pylist()
-    assert list(map(len, terms)) == [0, 2, 2, 2, 3, 4, 4, 4, 0]
+    assert list(map(len, terms)) == [0, 2, 2, 2, 2, 5, 6, 4, 0]
     assert set(terms[1]) == set(terms[2]) and len(set(terms[3]) & set(terms[7])) == 1
     assert [set(hashed_terms(pa.array([text]))[0].as_py()) for text in texts] == list(map(set, terms))
 
 
+@pytest.mark.parametrize(("gaps", "n_bursts"), [((129, 129), 0), ((128, 129), 1), ((200, 56), 2), ((1, 1), 2)])
+def test_a_burst_needs_its_uses_close_together(gaps, n_bursts):
+    def terms(first_gap: int, second_gap: int) -> set[int]:
+        text = f"toads {'a ' * (first_gap - 1)}toady {'a ' * (second_gap - 1)}toad a"
+        return set(hashed_terms(pa.array([text]))[0].as_py())
+
+    assert len(terms(*gaps) - terms(999, 999)) == n_bursts
+
+
+def test_abuse_is_found_deep_in_a_long_text_and_scattered_look_alikes_are_not(spark):
+    chance = Random(7)
+    n_uses = chance.choices([0, 1, 3], weights=[6, 2, 2], k=400)
+    texts = [
+        " ".join([prose(chance, 30), *(f"grok{doc_id}x{use}" for use in range(count))])
+        for doc_id, count in enumerate(n_uses)
+    ]
+    filler, forms = " a" * 2000 + " ", ["grokking", "groks", "grokful"]
+    docs = documents(spark, [*texts, filler + " ".join(forms) + filler, filler.join(forms)])
+    labels = local_table(spark, enumerate(int(count == 3) for count in n_uses), "doc_id long, label int")
+    assert_rows(score_toxicity(docs, labels).where("doc_id >= 400").drop("score"), [(400, 1), (401, 0)])
+
+
+def test_seeking_some_terms_finds_every_use_of_them():
+    chance = Random(9)
+    texts = pa.array([prose(chance, n_words) for n_words in (0, 1, 40, 700, 2, 300)])
+    everything = hashed_terms(texts)
+    sought = np.unique(everything.values)[::5]
+    found = hashed_terms(texts, sought)
+    assert len(found.values) < len(everything.values) / 2
+    for some, all_terms in zip(found.to_pylist(), everything.to_pylist(), strict=True):
+        assert set(all_terms) & set(sought) <= set(some) <= set(all_terms)
+
+
 def test_the_sample_is_bounded_per_group_and_ignores_partitioning(spark):
     candidates = spark.range(20_000).selectExpr("id AS doc_id", "int(id < 30) AS label")
     sample = bounded_sample(candidates, ["label"], 50)
