@@ -5,7 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark import Accumulator
+from pyspark.sql import DataFrame
 
+from tablewash.frames import with_columns
+from tablewash.operators.discovery.proposals import heuristic_candidates, weigh_proposals
 from tablewash.operators.discovery.trimming import discover_trimmed_ranges
 from tablewash.plans.cleaning import apply_rules
 from tablewash.queries import checks, cleaning, duplicates, fixes, loading, profiling, templates
@@ -78,14 +82,29 @@ def test_sketches_are_merged_in_two_levels(spark, small_dir, query):
     assert "_lot" in plan and "SinglePartition" not in plan
 
 
-def test_trimming_reads_its_table_once_however_often_it_trims(spark):
-    n_read = spark.sparkContext.accumulator(0)
+def counting_reads(table: DataFrame) -> tuple[DataFrame, Accumulator]:
+    n_read = table.sparkSession.sparkContext.accumulator(0)
 
     def counting(batches):
         for batch in batches:
             n_read.add(len(batch))
             yield batch
 
-    table = spark.range(2000).selectExpr("1e6 / pow(id + 1, 0.7) AS x")
-    assert discover_trimmed_ranges(table.mapInArrow(counting, table.schema), ["x"]).first().n_rounds > 3
+    return table.mapInArrow(counting, table.schema), n_read
+
+
+def test_trimming_reads_its_table_once_however_often_it_trims(spark):
+    table, n_read = counting_reads(spark.range(2000).selectExpr("1e6 / pow(id + 1, 0.7) AS x"))
+    assert discover_trimmed_ranges(table, ["x"]).first().n_rounds > 3
     assert n_read.value == 2000
+
+
+def test_discovery_takes_few_passes_however_many_rules_it_tries(spark):
+    def n_passes(n_measures: int) -> float:
+        measures = {f"x{number}": f"double(id % {50 + number})" for number in range(n_measures)}
+        history = spark.range(2000, numPartitions=2).selectExpr("id", "id % 40 AS car", "timestamp_seconds(id) AS time")
+        table, n_read = counting_reads(with_columns(history, measures))
+        weigh_proposals(table, heuristic_candidates(table, list(measures), history=("car", "time")), row_key="id")
+        return n_read.value / 2000
+
+    assert n_passes(1) == n_passes(8) <= 8
