@@ -5,10 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
-from itertools import permutations
+from itertools import combinations, permutations
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
 from tablewash.frames import local_table
 from tablewash.functions.shares import at_most_share
@@ -66,6 +66,13 @@ def sanity_candidates(schema: StructType, signed: Sequence[str] | None = None) -
     ]
 
 
+def sum_candidates(schema: StructType) -> list[Rule]:
+    """List every way in which one decimal column could be the sum of two others."""
+    amounts = [field.name for field in schema if isinstance(field.dataType, DecimalType)]
+    pairs = list(combinations(amounts, 2))
+    return [make_rule("sum", total, *parts) for total in amounts for parts in pairs if total not in parts]
+
+
 def range_candidates(table: DataFrame, columns: Sequence[str], reach: float = 3.0) -> list[Rule]:
     """List the ``quartile_range`` of each column that has one."""
     ranks = column_ranks(table, columns, QUARTILES) if columns else {}
@@ -98,6 +105,15 @@ def discover_sanity(table: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> D
     return _judged(table, sanity_candidates(table.schema), tolerance, ["kind", "column_names"])
 
 
+def discover_sums(table: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
+    """Measure ``sum_candidates``, and mark as ``proposed`` those that mostly hold.
+
+    Up to nine decimal columns take one scan. Candidates grow with the cube of their number, so of a wider
+    table select the columns that belong together.
+    """
+    return _judged(table, sum_candidates(table.schema), tolerance, ["kind", "column_names"])
+
+
 def discover_ranges(
     table: DataFrame, columns: Sequence[str], reach: float = 3.0, tolerance: float = DEFAULT_TOLERANCE
 ) -> DataFrame:

@@ -52,6 +52,14 @@ def fill_forward(
     return filled.drop("_giver").unionByName(table.where(f"NOT {placed}"), allowMissingColumns=True)
 
 
+def offer_to_gaps(table: DataFrame, field: StructField, fills: Sized, on: Sequence[str]) -> DataFrame:
+    """Join ``fills`` to at least the rows that miss ``field``. If that takes a shuffle, only they go through it."""
+    if fills.fits_broadcast:
+        return lookup_join(table, fills, on)
+    wanting = lookup_join(table.where(missing(field)), fills, on)
+    return wanting.unionByName(table.where(f"NOT {missing(field)}"), allowMissingColumns=True)
+
+
 def _in_both_scopes(table: DataFrame, field: StructField, by: Sequence[str]) -> DataFrame:
     """Emit each ``value`` for the ``_whole`` table and again for its group, so one pass serves both."""
     grouped = none_missing(fields_of(table, by)) if by else "false"
@@ -64,14 +72,7 @@ def _in_both_scopes(table: DataFrame, field: StructField, by: Sequence[str]) ->
 
 def _fill_column(table: DataFrame, field: StructField, fills: Sized, by: Sequence[str]) -> DataFrame:
     of_groups = fills.bounding(pick(fills.table.where("NOT _whole"), [*by, "_fill"]))
-    if not by:
-        offered = with_columns(table, {"_fill": "NULL"})
-    elif of_groups.fits_broadcast:
-        offered = lookup_join(table, of_groups, by)
-    else:
-        # Only the few rows that need a value go through the shuffle.
-        wanting = lookup_join(table.where(missing(field)), of_groups, by)
-        offered = wanting.unionByName(table.where(f"NOT {missing(field)}"), allowMissingColumns=True)
+    offered = offer_to_gaps(table, field, of_groups, by) if by else with_columns(table, {"_fill": "NULL"})
     offered = offered.withColumn("_fallback", fills.table.where("_whole").select("_fill").scalar())
     origin = (
         f"CASE WHEN NOT {missing(field)} THEN 'given' WHEN _fill IS NOT NULL THEN 'group' "

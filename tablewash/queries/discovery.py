@@ -35,6 +35,12 @@ def discover_sanity(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_table({name: proposals.discover_sanity(load(spark, data_dir, name)) for name in names})
 
 
+def discover_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which amounts of the trips and of the ledger are, nearly always, the sum of two others."""
+    names = ["trips", "ledger_entries"]
+    return by_table({name: proposals.discover_sums(load(spark, data_dir, name)) for name in names})
+
+
 def discover_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """A range for each measure, three interquartile ranges beyond its quartiles, and how well it holds."""
     return proposals.discover_ranges(load(spark, data_dir, "trips"), MEASURES)

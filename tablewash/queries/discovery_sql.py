@@ -58,6 +58,13 @@ SANITY_CHECKS = union_all(
     ]
 )
 
+SUM_CHECKS = union_all(
+    f"""SELECT '{table}' AS table_name, 'sum' AS kind, '{a},{b},{c}' AS column_names, *, {_MOSTLY_HOLDS} AS proposed
+        FROM {HandRule(f"{a} {b} {c}", f"{a} != {b} + {c}").counts(table)}"""
+    for table, (x, y, z) in {"trips": ("fare", "tip", "total"), "ledger_entries": ("net", "tax", "gross")}.items()
+    for a, b, c in ((x, y, z), (y, x, z), (z, x, y))
+)
+
 _MEASURED_RANGES = union_all(
     f"""SELECT '{name}' AS column_name, lo, hi,
         (SELECT count(*) FROM trips WHERE NOT {is_missing(name)}) AS n_applicable,

@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType, IntegerType
 
 from tablewash.functions.sql import differs
 from tablewash.jobs.customers import standardize
-from tablewash.operators.fixes import fills, formats, majority, units, values
+from tablewash.operators.fixes import derived, fills, formats, majority, units, values
 from tablewash.queries.tables import ROW_KEY, by_table, load
 from tablewash.workspace import new_folder
 
@@ -129,6 +129,18 @@ def fix_fill_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.selectExpr(ROW_KEY, "rider_id", *point, "source_key AS source_row_id")
 
 
+def fix_from_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip's amounts, with a missing fare, tip or total restored exactly from the other two."""
+    amounts = load(spark, data_dir, "trips").select(ROW_KEY, "fare", "tip", "total")
+    return derived.complete_sum(amounts, "total", "fare", "tip")
+
+
+def fix_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing odometer readings filled, in proportion to time, from the vehicle's readings before and after."""
+    readings = load(spark, data_dir, "trips").select(ROW_KEY, "vehicle_id", "start_time", "odometer_km")
+    return derived.interpolate(readings, "odometer_km", ROW_KEY, ["vehicle_id"], "start_time")
+
+
 def fix_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ride's distance and each patient's temperature, as given and with metres and Fahrenheit converted."""
     distances = load(spark, data_dir, "trips").selectExpr(

@@ -162,3 +162,33 @@ judged AS (
 )
 SELECT table_name, record_id, given, IF(unit_fix = unit, converted, given) AS value, unit_fix FROM judged
 """
+
+COMPLETED_AMOUNTS = """
+SELECT row_id, IF(restored = 'fare', t.total - t.tip, t.fare) AS fare,
+    IF(restored = 'tip', t.total - t.fare, t.tip) AS tip, IF(restored = 'total', t.fare + t.tip, t.total) AS total,
+    restored
+FROM (
+    SELECT *, CASE WHEN fare IS NULL AND tip BETWEEN 0 AND total THEN 'fare'
+        WHEN tip IS NULL AND fare BETWEEN 0 AND total THEN 'tip'
+        WHEN total IS NULL AND fare >= 0 AND tip >= 0 AND fare + tip < 10000000000 THEN 'total' END AS restored
+    FROM trips
+) t
+"""
+
+INTERPOLATED_ODOMETERS = """
+WITH readings AS (
+    SELECT vehicle_id, start_time AS moment, odometer_km AS km FROM trips WHERE isfinite(odometer_km)
+),
+neighbours AS (
+    SELECT row_id, epoch(start_time) AS own,
+        max({'t': epoch(moment), 'km': km}) FILTER (moment <= start_time) AS a,
+        min({'t': epoch(moment), 'km': km}) FILTER (moment >= start_time) AS b
+    FROM trips JOIN readings USING (vehicle_id) WHERE odometer_km IS NULL OR isnan(odometer_km) GROUP BY ALL
+),
+fills AS (
+    SELECT row_id, IF(a.t = b.t, a.km, a.km + (own - a.t) / (b.t - a.t) * (b.km - a.km)) AS fill
+    FROM neighbours WHERE a IS NOT NULL AND b IS NOT NULL
+)
+SELECT row_id, vehicle_id, start_time, coalesce(fill, odometer_km) AS odometer_km, fill IS NOT NULL AS interpolated
+FROM trips LEFT JOIN fills USING (row_id)
+"""

@@ -56,6 +56,7 @@ STATED = {
     sampling.sample_fidelity: sampling_sql.SAMPLE_FIDELITY,
     sampling.chunk_by_group: sampling_sql.RIDER_CHUNKS,
     discovery.discover_sanity: discovery_sql.SANITY_CHECKS,
+    discovery.discover_sums: discovery_sql.SUM_CHECKS,
     discovery.discover_ranges: discovery_sql.QUARTILE_RANGES,
     discovery.discover_unique: discovery_sql.SMALLEST_KEYS,
     discovery.discover_monotonic: discovery_sql.VEHICLE_TRENDS,
@@ -95,6 +96,8 @@ STATED = {
     fixes.fix_text_format: fixes_sql.STANDARD_PAYMENT_TYPES,
     fixes.fix_label_typos: fixes_sql.CORRECTED_PAYMENT_TYPES,
     fixes.fix_dependency: fixes_sql.REPAIRED_ZONE_NAMES,
+    fixes.fix_from_sum: fixes_sql.COMPLETED_AMOUNTS,
+    fixes.fix_interpolate: fixes_sql.INTERPOLATED_ODOMETERS,
     fixes.fix_units: fixes_sql.CONVERTED_UNITS,
     fixes.fix_types: fixes_sql.CONVERTED_NUMBERS,
     fixes.standardize_riders: fixes_sql.STANDARD_RIDERS,
