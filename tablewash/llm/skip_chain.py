@@ -1,9 +1,12 @@
 """A skip-chain conditional random field over the words of documents.
 
-Chain edges join neighbouring words. Skip edges join each word to its next repeat in the document, whatever
-the case, so that evidence at one mention reaches the others. They close loops, so marginals come from loopy
-belief propagation. See Sutton and McCallum, "Collective segmentation and labeling of distant entities in
-information extraction" (2004).
+Chain edges join neighbouring words. Skip edges string together a word's repeats in the document, whatever the
+case, so that evidence at one mention reaches the others. They close loops, so marginals come from loopy belief
+propagation, which runs on each document until it settles. See Sutton and McCallum, "Collective segmentation and
+labeling of distant entities in information extraction" (2004).
+
+Each sweep scans a word's repeats forwards and backwards, and every mention gets the strongest message that any
+other sends. Relayed from one repeat to the next, a cue would fade; summed, many bare mentions would outvote it.
 
 Words inside a pattern's match are clamped to its kind. Other words that neither start with a capital nor start
 or end with a digit are clamped to "outside", so they need no node: they act through their neighbours' features.
@@ -41,8 +44,10 @@ _N_TIGHT_GAPS = 5
 _TIGHT, _LOOSE, _SKIP = range(3)
 _N_FEATURES, _VALUES_PER_FEATURE = 7, 256
 _MIN_REPEAT_LETTERS = 3
-# A fixed number of sweeps makes a document's result independent of the others in its slice.
-_SWEEPS = 10
+# A document has settled when a sweep moves none of its messages by more than this, in log-odds.
+_SETTLED = 1e-3
+# Messages turn back a few times while evidence first spreads. Each later turn multiplies their step by _DAMPING.
+_FREE_TURNS, _DAMPING = 4, np.float32(0.7)
 
 
 class Graph:
@@ -56,8 +61,9 @@ class Graph:
         is_node = (first == CAPITAL) | (first == DIGIT) | (last == DIGIT) | (clamped > 0)
         self._nodes = nodes = np.flatnonzero(is_node)
         self.clamped = clamped[nodes]
+        self.text_of = text_of = self._text_of[nodes]
 
-        lengths, text_of = (words.ends - words.starts)[nodes], self._text_of[nodes]
+        lengths = (words.ends - words.starts)[nodes]
         before, after = self._gaps_before(nodes), self._gaps_before(nodes + 1)
         keys = words.hashes() + self._text_of.astype(np.uint64)
         plain = pc.is_in(pa.array(keys[nodes]), pa.array(keys[~is_node])).to_numpy(zero_copy_only=False)
@@ -134,30 +140,71 @@ class SkipChainModel:
     node_weights: np.ndarray
     edge_weights: np.ndarray
 
-    def marginals(self, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
-        """Pass messages; return the chances of labels by nodes, and the expected counts of label pairs by edge kind."""
+    def marginals(self, graph: Graph) -> tuple[np.ndarray, np.ndarray, dict[int, tuple[np.ndarray, np.ndarray]]]:
+        """Pass messages; return the chances of labels by nodes, and by edge kind the expected label pairs and edges.
+
+        A document that has settled is left alone, which makes its result independent of the others in its slice.
+        """
         beliefs = sum(self.node_weights.take(values, axis=1) for values in graph.features)
         fixed = np.flatnonzero(graph.clamped)
         beliefs[:, fixed] = np.where(np.arange(N_LABELS)[:, None] == graph.clamped[fixed], 0, -60)
         potentials = np.exp(self.edge_weights)
-        sent = {kind: np.zeros((2, N_LABELS, len(ends[0])), np.float32) for kind, ends in graph.edges.items()}
-
-        def without_reply(kind: int, side: int) -> np.ndarray:
-            return _softmax(beliefs.take(graph.edges[kind][side], axis=1) - sent[kind][1 - side])
-
-        # Within one kind and direction a node gets at most one message, so all are sent at once.
-        for _ in range(_SWEEPS):
-            for kind, ends in graph.edges.items():
-                for side, potential in enumerate((potentials[kind].T, potentials[kind])):
-                    message = np.log(potential @ without_reply(kind, side))
-                    beliefs[:, ends[1 - side]] += message - sent[kind][side]
-                    sent[kind][side] = message
-
-        pairs = np.zeros_like(potentials)
-        for kind in graph.edges:
-            left, right = without_reply(kind, 0), without_reply(kind, 1)
+        chains = {kind: [_Messages(ends) for ends in graph.edges[kind]] for kind in (_TIGHT, _LOOSE)}
+        mentions, word_of = _mentions_by_word(*graph.edges[_SKIP])
+        skips, senders = _Messages(mentions), np.zeros(len(mentions), np.int64)
+
+        unsettled = np.ones(graph.text_of.max(initial=-1) + 1, bool)
+        while unsettled.any():
+            moved = []
+            for kind, (left, right) in chains.items():
+                live = np.flatnonzero(unsettled[graph.text_of[left.nodes]])
+                for source, target, potential in ((left, right, potentials[kind].T), (right, left, potentials[kind])):
+                    moved.append(target.deliver(beliefs, live, _message(potential, source.without(beliefs, live))))
+            live = np.flatnonzero(unsettled[graph.text_of[mentions]])
+            strongest, messages = _strongest_messages(potentials[_SKIP], skips.without(beliefs, live), word_of[live])
+            senders[live] = live[strongest]
+            moved.append(skips.deliver(beliefs, live, messages))
+            unsettled = np.bincount(graph.text_of[np.concatenate(moved)], minlength=len(unsettled)) > 0
+
+        # Two mentions that hear each other share one edge.
+        places = np.arange(len(mentions))
+        heard = np.sort([senders, places], axis=0)[:, (senders[senders] != places) | (senders < places)]
+        sides = {kind: [(side, np.arange(len(side.nodes))) for side in both] for kind, both in chains.items()}
+        pairs, edges = np.zeros_like(potentials), {}
+        for kind, both in (sides | {_SKIP: [(skips, chosen) for chosen in heard]}).items():
+            left, right = (side.without(beliefs, chosen) for side, chosen in both)
             pairs[kind] = potentials[kind] * ((left / (left * (potentials[kind] @ right)).sum(axis=0)) @ right.T)
-        return _softmax(beliefs), pairs
+            edges[kind] = tuple(side.nodes[chosen] for side, chosen in both)
+        return _softmax(beliefs), pairs, edges
+
+
+class _Messages:
+    """The latest message to each of some distinct ``nodes``."""
+
+    def __init__(self, nodes: np.ndarray) -> None:
+        self.nodes = nodes
+        self._sent = np.zeros((N_LABELS, len(nodes)), np.float32)
+        self._turns = np.zeros(self._sent.shape, np.uint8)
+
+    def without(self, beliefs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """Give the chances of labels that the chosen nodes would have without their messages."""
+        return _softmax(beliefs.take(self.nodes[chosen], axis=1) - self._sent.take(chosen, axis=1))
+
+    def deliver(self, beliefs: np.ndarray, chosen: np.ndarray, messages: np.ndarray) -> np.ndarray:
+        """Renew the chosen messages in ``beliefs``, and give the nodes whose message still moved.
+
+        Messages are bounded, so one that keeps moving must keep turning back. That damps it, so all settle.
+        """
+        turns = self._turns.take(chosen, axis=1)
+        change = messages - self._sent.take(chosen, axis=1)
+        swinging = turns > _FREE_TURNS
+        change[swinging] *= _DAMPING ** (turns[swinging] - _FREE_TURNS)
+        moved = np.abs(change) > _SETTLED
+        # After an even number of turns a message is rising, after an odd number falling.
+        self._turns[:, chosen] = turns + (moved & ((change < 0) != (turns & 1)))
+        self._sent[:, chosen] += change
+        beliefs[:, self.nodes[chosen]] += change
+        return self.nodes[chosen[moved.any(axis=0)]]
 
 
 def fit_skip_chain(graph: Graph, labels: np.ndarray, n_steps: int = 80, ridge: float = 0.3) -> SkipChainModel:
@@ -167,10 +214,10 @@ def fit_skip_chain(graph: Graph, labels: np.ndarray, n_steps: int = 80, ridge: f
         np.zeros((len(graph.edges), N_LABELS, N_LABELS), np.float32),
     )
     truth = np.float32(np.arange(N_LABELS)[:, None] == np.where(graph.clamped > 0, graph.clamped, labels))
-    true_pairs = np.stack([truth[:, left] @ truth[:, right].T for left, right in graph.edges.values()])
     node_steps, edge_steps = Adam(model.node_weights, 0.3, n_steps), Adam(model.edge_weights, 0.15, n_steps)
     for _ in range(n_steps):
-        chances, pairs = model.marginals(graph)
+        chances, pairs, edges = model.marginals(graph)
+        true_pairs = np.stack([truth[:, left] @ truth[:, right].T for left, right in edges.values()])
         surplus = np.tile(chances - truth, _N_FEATURES)
         pulls = [np.bincount(graph.features.ravel(), row, model.node_weights.shape[1]) for row in surplus]
         node_steps.step(np.stack(pulls) + ridge * model.node_weights)
@@ -178,6 +225,40 @@ def fit_skip_chain(graph: Graph, labels: np.ndarray, n_steps: int = 80, ridge: f
     return model
 
 
+def _mentions_by_word(earlier: np.ndarray, later: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """List the nodes along the skip edges, word by word in the order of the text, and number their words."""
+    starts = earlier != np.roll(later, 1)
+    firsts, word_of = np.flatnonzero(starts), np.cumsum(starts)
+    return np.insert(later, firsts, earlier[firsts]), np.insert(word_of, firsts, word_of[firsts])
+
+
+def _strongest_messages(
+    potential: np.ndarray, chances: np.ndarray, word_of: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Give, for each mention, the other one of its word that speaks most for personal data, and its message."""
+    forward, backward = _message(potential.T, chances), _message(potential, chances)
+    earlier, from_earlier = _greatest_before(forward[1:].max(axis=0), word_of)
+    later, from_later = (part[::-1] for part in _greatest_before(backward[1:].max(axis=0)[::-1], -word_of[::-1]))
+    later, is_earlier = len(word_of) - 1 - later, from_earlier >= from_later
+    messages = np.where(is_earlier, forward.take(earlier, axis=1), backward.take(later, axis=1))
+    return np.where(is_earlier, earlier, later), messages
+
+
+def _greatest_before(values: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give the place and size of the greatest earlier value within ascending groups; the first gets minus infinity."""
+    # Whole numbers, so that the rounding does not depend on the group's number.
+    ranks = (groups << 32) + (values * 2**16).astype(np.int64)
+    records = np.where(ranks == np.maximum.accumulate(ranks), np.arange(len(ranks)), 0)
+    places = np.roll(np.maximum.accumulate(records), 1)
+    return places, np.where(np.diff(groups, prepend=groups[:1] - 1) == 0, values[places], -np.inf)
+
+
+def _message(potential: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """Give the log-odds against "outside" that nodes with these chances of labels send over an edge."""
+    odds = potential @ chances
+    return np.log(odds / odds[0])
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     # The floor keeps the floats clear of the subnormal range, in which arithmetic is very slow.
     odds = np.exp(np.maximum(logits - logits.max(axis=0), -40))

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablewash.llm import queries
-from tablewash.llm.identifiers import find_identifiers
+from tablewash.llm.identifiers import Span, find_identifiers
 from tablewash.llm.personal_data import find_personal_data, fit_tagger, redact
 from tablewash.llm.skip_chain import N_LABELS, Graph, SkipChainModel
 from tablewash.llm.text import Characters
@@ -85,6 +85,43 @@ def test_evidence_at_one_mention_reaches_the_distant_ones(spark, model):
     assert masked(spark, model, [text.format(_FILLER) for text in cases]) == expected
 
 
+@pytest.mark.parametrize("n_mentions", [60, 2000])
+def test_one_cue_masks_any_number_of_mentions_on_either_side(spark, model, n_mentions):
+    cases = {
+        ("Dr. Vega", "Vega"): ("Dr. [NAME]", "[NAME]"),
+        ("ana.vega@example.org", "Vega"): ("[EMAIL]", "[NAME]"),
+        ("+1 (202) 555-0143", "555-0143"): ("[PHONE]", "[PHONE]"),
+        ("a Vega", "Vega"): ("a Vega", "Vega"),
+    }
+
+    def texts(cue: str, bare: str) -> list[str]:
+        repeats = f" and then {bare} came up again," * n_mentions
+        return [f"we saw {cue}{repeats}", f"{repeats} we saw {cue} there"]
+
+    found = masked(spark, model, [text for case in cases for text in texts(*case)])
+    expected = [text for case in cases.values() for text in texts(*case)]
+    assert [text.count("[") for text in found] == [text.count("[") for text in expected]
+    assert found == expected
+
+
+def test_messages_pass_until_they_settle_along_a_long_chain(model):
+    alike = np.float32([12 * np.eye(N_LABELS)] * 3)
+    text = " ".join(f"Word{number}" for number in range(80))
+    graph = Graph(Characters(pa.array([text])), [(0, Span("name", 0, 5))])
+    chances = SkipChainModel(np.zeros_like(model.node_weights), alike).marginals(graph)[0]
+    assert chances[graph.clamped[0]].min() > 0.99
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_a_field_of_conflicting_loops_settles_whatever_else_is_in_its_slice(model, seed):
+    noise = np.random.default_rng(seed)
+    spreads = ((model.node_weights, 0.3), (model.edge_weights, 4))
+    field = SkipChainModel(*(np.float32(noise.normal(0, spread, part.shape)) for part, spread in spreads))
+    texts = ["Abc Def and Abc Def", " ".join(noise.choice(["Abc", "Def,", "Ghi", "Jkl"], 200))]
+    alone, together = (field.marginals(Graph(Characters(pa.array(some)), []))[0] for some in (texts[:1], texts))
+    assert np.isfinite(together).all() and together[:, :4] == pytest.approx(alone, abs=1e-4)
+
+
 def test_without_skip_edges_the_bare_mention_is_missed(spark, model):
     chain_only = replace(model, edge_weights=model.edge_weights * np.float32([1, 1, 0])[:, None, None])
     (text,) = masked(spark, chain_only, [f"we saw Dr. Quillfeather{_FILLER} then Quillfeather left"])
