@@ -28,7 +28,7 @@ _TEMPLATES = {
             "{login}@example.org",
             "{login}@mail.example.com",
         ),
-        ("<{last}>", "<{last}>", "<{first} {last}>"),
+        ("<{last}>", "<{last}>", "<{first} {last}>", "<{first} {last}>", "<{last}s>", "<{lower}>", "<{upper}>"),
     ),
     "phone": (
         (
@@ -47,6 +47,13 @@ _TEMPLATES = {
         ("<{c} {d} {e} {f}>", "<{c}-{d}-{e}-{f}>"),
     ),
 }
+# Phone numbers that are written in pairs of digits.
+_PAIRED_PHONES = (
+    ("+33 {x} {p} {q} {r} {s}", "+33 {x} {p} {q} {r} {s}", "{phone}: <0{x} {p} {q} {r} {s}>"),
+    ("<0{x} {p} {q} {r} {s}>", "<{x} {p} {q} {r} {s}>", "<0{x}.{p}.{q}.{r}.{s}>", "<0{x}-{p}-{q}-{r}-{s}>"),
+)
+# Harmless numbers that share a group with such a phone number by chance.
+_CHANCE_REPEATS = ("{x}", "{p}", "{q}", "{x}.{r}", "{c}-0{y}-{s}", "{p}.{y}.{c}")
 # Cue words that announce nothing.
 _FALSE_CUES = ("{address}. {last}", "{field}. {first}", "{field} of {a}", "{phone}. {first}", "{card}, {last}")
 # Versions, amounts, dates, times and serial numbers.
@@ -76,10 +83,14 @@ def plant_mentions(passage: str, random: Random) -> tuple[str, list[Span]]:
 
     for _ in range(4):
         kind, slots = random.choice(("name", "name", "name", "phone", "phone", "card")), _invent(random)
-        with_evidence, bare = _TEMPLATES[kind]
-        mentions = random.choices(bare, k=random.randrange(4))
+        paired = kind == "phone" and random.random() < 0.35
+        with_evidence, bare = _PAIRED_PHONES if paired else _TEMPLATES[kind]
+        mentions = random.choices(bare, k=random.randrange(4)) + random.choices(_CHANCE_REPEATS, k=2 * paired)
         is_personal = random.random() < 0.5
         mentions.append(random.choice(with_evidence if is_personal else bare + _FALSE_CUES))
+        if "{login}" in mentions[-1]:
+            # A login that recurs in lower case is more often an ordinary word, as in "no.reply", than a name.
+            slots["lower"] = slots["last"]
         for template in mentions:
             plant(template.format(**slots), kind if is_personal else "")
         plant(random.choice(_HARMLESS_NUMBERS).format(**_invent(random)), "")
@@ -94,10 +105,11 @@ def plant_mentions(passage: str, random: Random) -> tuple[str, list[Span]]:
 
 def _invent(random: Random) -> dict[str, str]:
     def name() -> str:
-        return "".join(random.choice("bdgklmnprstvz") + random.choice("aeiou") for _ in range(random.randint(2, 4)))
+        return "".join(random.choice("bdgklmnprstvz") + random.choice("aeiou") for _ in range(random.randint(1, 4)))
 
     first, last = name(), name()
     slots = {group: random.choice((str.lower, str.title))(random.choice(words)) for group, words in CUES.items()}
-    widths = {"x": 1, "y": 1, "z": 2, "a": 3, "b": 3, "c": 4, "d": 4, "e": 4, "f": 4}
+    widths = {"x": 1, "y": 1, "z": 2, "a": 3, "b": 3, "c": 4, "d": 4, "e": 4, "f": 4} | dict.fromkeys("pqrs", 2)
     slots |= {slot: f"{random.randrange(10**width):0{width}}" for slot, width in widths.items()}
+    slots |= {"lower": last, "upper": last.upper()}
     return slots | {"first": first.title(), "last": last.title(), "login": first + random.choice("._") + last}

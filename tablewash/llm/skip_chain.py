@@ -1,15 +1,16 @@
 """A skip-chain conditional random field over the words of documents.
 
-Chain edges join neighbouring words. Skip edges string together a word's repeats in the document, whatever the
-case, so that evidence at one mention reaches the others. They close loops, so marginals come from loopy belief
-propagation, which runs on each document until it settles. See Sutton and McCallum, "Collective segmentation and
-labeling of distant entities in information extraction" (2004).
+Chain edges join neighbouring words. Skip edges string together a word's repeats in the document, whatever their
+case, accents or final "s", so that evidence at one mention reaches the others. They close loops, so marginals come
+from loopy belief propagation, which runs on each document until it settles. See Sutton and McCallum, "Collective
+segmentation and labeling of distant entities in information extraction" (2004).
 
 Each sweep scans a word's repeats forwards and backwards, and every mention gets the strongest message that any
 other sends. Relayed from one repeat to the next, a cue would fade; summed, many bare mentions would outvote it.
 
 Words inside a pattern's match are clamped to its kind. Other words that neither start with a capital nor start
 or end with a digit are clamped to "outside", so they need no node: they act through their neighbours' features.
+The exception is a lower-case repeat of a capitalised word that a cue announces, as "vega" is of "Dr. Vega".
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pyarrow.compute as pc
 
 from tablewash.llm.fitting import Adam
 from tablewash.llm.identifiers import KINDS, Span
-from tablewash.llm.text import CAPITAL, DIGIT, Characters, offsets_of, owners_of
+from tablewash.llm.text import CAPITAL, DIGIT, Characters, hash_texts, offsets_of, owners_of
 
 # Label 0 is "outside"; the others follow KINDS.
 N_LABELS = len(KINDS) + 1
@@ -42,10 +43,12 @@ _CUE_GROUPS = np.append(owners_of(offsets_of([len(words) for words in CUES.value
 _GAPS = pa.array([" ", "-", ".", ") ", "/", ". ", ", ", ": ", " (", ": (", ". ("])
 _N_TIGHT_GAPS = 5
 _TIGHT, _LOOSE, _SKIP = range(3)
-_N_FEATURES, _VALUES_PER_FEATURE = 7, 256
-_MIN_REPEAT_LETTERS = 3
+_N_FEATURES, _VALUES_PER_FEATURE = 8, 256
+# Three letters must stay, or "has" and "was" would pass for forms of the names Ha and Wa.
+_FINAL_S = r"^(\pL{3,})s$"
 # A document has settled when a sweep moves none of its messages by more than this, in log-odds.
-_SETTLED = 1e-3
+# A gradient step needs less precision than a label.
+_SETTLED, _SETTLED_IN_FITTING = 1e-3, 0.05
 # Messages turn back a few times while evidence first spreads. Each later turn multiplies their step by _DAMPING.
 _FREE_TURNS, _DAMPING = 4, np.float32(0.7)
 
@@ -58,26 +61,31 @@ class Graph:
         self._characters, self._words, self._text_of = characters, words, owners_of(words.offsets)
         clamped = self._word_labels(matches)
         first, last = characters.kinds[words.starts], characters.kinds[words.ends - 1]
-        is_node = (first == CAPITAL) | (first == DIGIT) | (last == DIGIT) | (clamped > 0)
-        self._nodes = nodes = np.flatnonzero(is_node)
+        stands_out = (first == CAPITAL) | (first == DIGIT) | (last == DIGIT) | (clamped > 0)
+        keys = words.hashes() + self._text_of.astype(np.uint64)
+        announced = _is_among(keys, keys[self._announced(np.flatnonzero(first == CAPITAL))])
+        self._nodes = nodes = np.flatnonzero(stands_out | announced)
         self.clamped = clamped[nodes]
         self.text_of = text_of = self._text_of[nodes]
 
         lengths = (words.ends - words.starts)[nodes]
         before, after = self._gaps_before(nodes), self._gaps_before(nodes + 1)
-        keys = words.hashes() + self._text_of.astype(np.uint64)
-        plain = pc.is_in(pa.array(keys[nodes]), pa.array(keys[~is_node])).to_numpy(zero_copy_only=False)
+        chained = np.flatnonzero((np.diff(nodes) == 1) & (np.diff(text_of) == 0))
+        tight = before[chained + 1] < _N_TIGHT_GAPS
+        plain = _is_among(keys[nodes], keys[~stands_out]) * (1 + announced[nodes] + ~stands_out[nodes])
         number = (first[nodes] == DIGIT) | (last[nodes] == DIGIT)
         shape = np.where(number, lengths.clip(max=20), lengths.clip(max=3)) * 2 + (first[nodes] == last[nodes])
         cue, earlier_cue = self._cues(nodes, 1), self._cues(nodes, 2)
-        values = [0 * shape, shape, before, after, cue * (len(_GAPS) + 1) + before, earlier_cue, plain]
+        # Short groups of digits recur by chance, so it matters how long the whole number is.
+        runs = np.cumsum(~np.isin(nodes, nodes[chained[tight & number[chained] & number[chained + 1]] + 1]))
+        digits = np.bincount(runs, lengths * number)[runs].clip(max=20).astype(np.int64)
+        values = [0 * shape, shape, before, after, cue * (len(_GAPS) + 1) + before, earlier_cue, plain, digits]
         self.features = np.stack(values) * 2 + number + _VALUES_PER_FEATURE * np.arange(_N_FEATURES)[:, None]
 
-        chained = np.flatnonzero((np.diff(nodes) == 1) & (np.diff(text_of) == 0))
-        tight = before[chained + 1] < _N_TIGHT_GAPS
-        linkable = np.flatnonzero((lengths >= _MIN_REPEAT_LETTERS) & ~self._in_mail_domain(nodes))
-        by_key = linkable[np.argsort(keys[nodes[linkable]], kind="stable")]
-        repeats = np.flatnonzero(np.diff(keys[nodes[by_key]]) == 0)
+        linkable = np.flatnonzero(~self._in_mail_domain(nodes))
+        stems = hash_texts(_stems(words.vocabulary.take(words.codes[nodes]))) + text_of.astype(np.uint64)
+        by_key = linkable[np.argsort(stems[linkable], kind="stable")]
+        repeats = np.flatnonzero(np.diff(stems[by_key]) == 0)
         self.edges = {
             _TIGHT: (chained[tight], chained[tight] + 1),
             _LOOSE: (chained[~tight], chained[~tight] + 1),
@@ -123,6 +131,11 @@ class Graph:
         earlier = self._words.vocabulary.take(self._words.codes.take(words - back, mode="clip"))
         return _CUE_GROUPS[pc.index_in(earlier, _CUE_WORDS).fill_null(-1).to_numpy()] * self._same_text(words, back)
 
+    def _announced(self, words: np.ndarray) -> np.ndarray:
+        """Keep, of some ascending words, the runs of neighbours in or just before which a cue stands."""
+        runs = np.cumsum((np.diff(words, prepend=-2) > 1) | ~self._same_text(words, 1))
+        return words[np.isin(runs, runs[self._cues(words, 1) + self._cues(words, 2) > 0])]
+
     def _in_mail_domain(self, nodes: np.ndarray) -> np.ndarray:
         """Flag the words after the at sign of a mail address, which name a provider and not a person."""
         flags = np.zeros(len(nodes), bool)
@@ -140,7 +153,9 @@ class SkipChainModel:
     node_weights: np.ndarray
     edge_weights: np.ndarray
 
-    def marginals(self, graph: Graph) -> tuple[np.ndarray, np.ndarray, dict[int, tuple[np.ndarray, np.ndarray]]]:
+    def marginals(
+        self, graph: Graph, tolerance: float = _SETTLED
+    ) -> tuple[np.ndarray, np.ndarray, dict[int, tuple[np.ndarray, np.ndarray]]]:
         """Pass messages; return the chances of labels by nodes, and by edge kind the expected label pairs and edges.
 
         A document that has settled is left alone, which makes its result independent of the others in its slice.
@@ -149,9 +164,9 @@ class SkipChainModel:
         fixed = np.flatnonzero(graph.clamped)
         beliefs[:, fixed] = np.where(np.arange(N_LABELS)[:, None] == graph.clamped[fixed], 0, -60)
         potentials = np.exp(self.edge_weights)
-        chains = {kind: [_Messages(ends) for ends in graph.edges[kind]] for kind in (_TIGHT, _LOOSE)}
+        chains = {kind: [_Messages(ends, tolerance) for ends in graph.edges[kind]] for kind in (_TIGHT, _LOOSE)}
         mentions, word_of = _mentions_by_word(*graph.edges[_SKIP])
-        skips, senders = _Messages(mentions), np.zeros(len(mentions), np.int64)
+        skips, senders = _Messages(mentions, tolerance), np.zeros(len(mentions), np.int64)
 
         unsettled = np.ones(graph.text_of.max(initial=-1) + 1, bool)
         while unsettled.any():
@@ -181,8 +196,8 @@ class SkipChainModel:
 class _Messages:
     """The latest message to each of some distinct ``nodes``."""
 
-    def __init__(self, nodes: np.ndarray) -> None:
-        self.nodes = nodes
+    def __init__(self, nodes: np.ndarray, tolerance: float) -> None:
+        self.nodes, self._tolerance = nodes, tolerance
         self._sent = np.zeros((N_LABELS, len(nodes)), np.float32)
         self._turns = np.zeros(self._sent.shape, np.uint8)
 
@@ -199,7 +214,7 @@ class _Messages:
         change = messages - self._sent.take(chosen, axis=1)
         swinging = turns > _FREE_TURNS
         change[swinging] *= _DAMPING ** (turns[swinging] - _FREE_TURNS)
-        moved = np.abs(change) > _SETTLED
+        moved = np.abs(change) > self._tolerance
         # After an even number of turns a message is rising, after an odd number falling.
         self._turns[:, chosen] = turns + (moved & ((change < 0) != (turns & 1)))
         self._sent[:, chosen] += change
@@ -216,7 +231,7 @@ def fit_skip_chain(graph: Graph, labels: np.ndarray, n_steps: int = 80, ridge: f
     truth = np.float32(np.arange(N_LABELS)[:, None] == np.where(graph.clamped > 0, graph.clamped, labels))
     node_steps, edge_steps = Adam(model.node_weights, 0.3, n_steps), Adam(model.edge_weights, 0.15, n_steps)
     for _ in range(n_steps):
-        chances, pairs, edges = model.marginals(graph)
+        chances, pairs, edges = model.marginals(graph, _SETTLED_IN_FITTING)
         true_pairs = np.stack([truth[:, left] @ truth[:, right].T for left, right in edges.values()])
         surplus = np.tile(chances - truth, _N_FEATURES)
         pulls = [np.bincount(graph.features.ravel(), row, model.node_weights.shape[1]) for row in surplus]
@@ -225,6 +240,16 @@ def fit_skip_chain(graph: Graph, labels: np.ndarray, n_steps: int = 80, ridge: f
     return model
 
 
+def _is_among(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return pc.is_in(pa.array(keys), pa.array(others)).to_numpy(zero_copy_only=False)
+
+
+def _stems(words: pa.Array) -> pa.Array:
+    """Take the accents and a plural's or genitive's "s" off lower-case words."""
+    unaccented = pc.replace_substring_regex(pc.utf8_normalize(words, "NFKD"), r"\p{Mn}", "")
+    return pc.replace_substring_regex(unaccented, _FINAL_S, r"\1")
+
+
 def _mentions_by_word(earlier: np.ndarray, later: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """List the nodes along the skip edges, word by word in the order of the text, and number their words."""
     starts = earlier != np.roll(later, 1)

@@ -104,6 +104,22 @@ def test_one_cue_masks_any_number_of_mentions_on_either_side(spark, model, n_men
     assert found == expected
 
 
+def test_short_and_similar_words_are_linked_and_chance_repeats_stay(spark, model):
+    cases = {
+        "we saw Dr. Li{0} then Li left": "we saw Dr. [NAME]{0} then [NAME] left",
+        "we saw Dr. Vega{0} then vega left": "we saw Dr. [NAME]{0} then [NAME] left",
+        "we saw Dr. Vega{0} then Vegas dog left": "we saw Dr. [NAME]{0} then [NAME] dog left",
+        "we saw Dr. Véga{0} then VEGA left": "we saw Dr. [NAME]{0} then [NAME] left",
+        "call +33 6 12 34 56 78{0} or 06 12 34 56 78 at night": "call [PHONE]{0} or [PHONE] at night",
+        "call +33 6 12 34 56 78{0} or 6 12 34 56 78 at night": "call [PHONE]{0} or [PHONE] at night",
+        "call +33 6 12 34 56 78{0} for 12 eggs by 2031-04-12": "call [PHONE]{0} for 12 eggs by 2031-04-12",
+        "from no.reply@mail.example{0} came no reply": "from [EMAIL]{0} came no reply",
+        "we saw a Li and a Vega{0} then Li and vega left for Vegas": None,
+    }
+    expected = [(after or before).format(_FILLER) for before, after in cases.items()]
+    assert masked(spark, model, [text.format(_FILLER) for text in cases]) == expected
+
+
 def test_messages_pass_until_they_settle_along_a_long_chain(model):
     alike = np.float32([12 * np.eye(N_LABELS)] * 3)
     text = " ".join(f"Word{number}" for number in range(80))
