@@ -12,7 +12,8 @@ they are not diluted by the text around them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.llm.execution import map_texts
+from tablewash.llm.execution import bounded_ranges, map_texts
 from tablewash.llm.fitting import Adam, bounded_sample, sampled_values, sigmoid, usable_labels
 from tablewash.llm.text import Characters, Words, hash_texts, offsets_of, owners_of
 from tablewash.operators.skew import materialize
@@ -35,15 +36,18 @@ _BURST_GAP = 128
 _USE_BITS = max(_BURST_USES).bit_length()
 # About what a term reaches that occurs in sixteen texts, all of them toxic.
 _CLEAR_SURPRISE = 3.5
+_STEPS_PER_PAIR_TEST = 5
+_BLOCK_ENTRIES, _FITTING_THREADS = 1 << 16, 6
 
 
 @dataclass(frozen=True)
 class Training:
     """How the machine is fitted.
 
-    ``per_label`` bounds the labelled texts of each label that it learns from. It keeps the ``n_terms`` terms
-    that go with or against the label most clearly, so that the thousands of harmless words of a long text add
-    no noise. ``weight_penalty`` is a lasso on their weights and ``factor_penalty`` a ridge on their vectors.
+    ``per_label`` bounds the labelled texts of each label that it learns from. Every term that two of them share
+    has a weight and a vector. ``weight_penalty`` is a lasso on the weights and ``factor_penalty`` a ridge on the
+    vectors. Beyond the ``n_terms`` terms that go with or against the label most clearly, both are stiffer unless
+    a term beats chance, alone or in pairs, so that the thousands of harmless words of a long text add no noise.
     """
 
     per_label: int = 4000
@@ -55,9 +59,32 @@ class Training:
     seed: int = 0
 
 
+class _Presence:
+    """A sparse matrix of ones, such as texts by the terms that they hold."""
+
+    def __init__(self, rows: np.ndarray, columns: np.ndarray, n_rows: int, map_blocks: Callable = map) -> None:
+        self.counts = np.bincount(rows, minlength=n_rows)
+        self._columns = np.sort(rows.astype(np.int64) << 32 | columns) & 0xFFFFFFFF
+        self._filled, self._map_blocks = np.flatnonzero(self.counts), map_blocks
+        self._offsets = offsets_of(self.counts[self._filled])
+        self._blocks = list(bounded_ranges(self.counts[self._filled], _BLOCK_ENTRIES))
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Turn each line of ``values``, which has a number per column, into a line with a sum per row."""
+        totals = np.zeros((len(values), len(self.counts)), values.dtype)
+
+        def add_up(block: slice) -> None:
+            first, stop = self._offsets[[block.start, block.stop]]
+            entries = values.take(self._columns[first:stop], axis=1, mode="clip")
+            totals[:, self._filled[block]] = np.add.reduceat(entries, self._offsets[block] - first, axis=1)
+
+        list(self._map_blocks(add_up, self._blocks))
+        return totals
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """Hashed terms, each with a weight and a row of ``factors``."""
+    """Hashed terms, each with a weight and a column of ``factors``."""
 
     terms: np.ndarray
     bias: np.ndarray
@@ -68,19 +95,19 @@ class FactorizationMachine:
         """Score whole texts from 0 to 1, in one pass without a shuffle. Null is scored as empty."""
 
         def chances(texts: pa.Array) -> pa.Array:
-            present = _presence(_known_terms(texts, self.terms), len(self.terms))
-            return pa.array(sigmoid(self.forward(present.astype(np.float64))[0]))
+            present = _Presence(*_entries(_known_terms(texts, self.terms)), len(texts))
+            return pa.array(sigmoid(self.forward(present)[0].astype(np.float64)))
 
         return map_texts(text, chances, "double")
 
-    def forward(self, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def forward(self, present: _Presence) -> tuple[np.ndarray, np.ndarray]:
         """Give each text's log-odds and the sum of its terms' vectors.
 
         The sum over all pairs is half of the squared sum less the sum of squares, so it takes linear time.
         """
-        alone = self.weights - np.square(self.factors).sum(axis=1) / 2
-        totals = present @ np.column_stack([alone, self.factors])
-        return self.bias + totals[:, 0] + np.square(totals[:, 1:]).sum(axis=1) / 2, totals[:, 1:]
+        alone = self.weights - np.square(self.factors).sum(axis=0) / 2
+        totals = present.sums(np.vstack([alone, self.factors]))
+        return self.bias + totals[0] + np.square(totals[1:]).sum(axis=0) / 2, totals[1:]
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
@@ -103,12 +130,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     """Fit the machine on a bounded sample of the documents that ``labels`` (``doc_id``, ``label``) covers.
 
     Label 1 means toxic. Null, contradicted and unmatched labels are ignored. Without any, nothing is toxic.
-    Spark chooses the terms, so however long the texts are, at most ``n_terms`` numbers of each are fetched.
+    Spark counts the terms. Of each sampled text, one number is fetched for each distinct term that another shares.
     """
     known = usable_labels(labels).join(docs.select("doc_id").distinct(), "doc_id", "semi")
     drawn = sampled_values(docs, bounded_sample(known, ["label"], training.per_label, training.seed), "text")
     sample = materialize(drawn, "coalesce(avg(label), 0) AS toxic_share", keep=store)
-    terms, surprise = _telling_terms(sample.table, sample.figures["toxic_share"], training.n_terms)
+    terms, surprise = _ranked_terms(sample.table, sample.figures["toxic_share"])
     slots = map_texts("text", partial(_known_terms, terms=terms), "array<int>").alias("slots")
     examples = sample.table.select("doc_id", "label", "group_size", slots).toArrow().sort_by("doc_id")
     return _fit_machine(examples, terms, surprise, training)
@@ -154,15 +181,15 @@ def _terms_by_kind(words: Words, sought: np.ndarray | None) -> Iterator[np.ndarr
             yield pairs[:, np.flatnonzero(n_bursts)] ^ [[0], [n_uses]]
 
 
-def _telling_terms(sample: DataFrame, toxic_share: float, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """Choose the terms whose number of toxic texts lies furthest from what chance gives, and say how far."""
+def _ranked_terms(sample: DataFrame, toxic_share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rank all shared terms by how far their number of toxic texts lies from what chance gives, and say how far."""
     listed = sample.select("label", map_texts("text", hashed_terms, "array<long>").alias("terms"))
     uses = listed.select("label", F.explode("terms").alias("term"))
     counts = uses.groupBy("term").agg(F.count("*").alias("n"), F.sum("label").alias("n_toxic")).where("n > 1")
     surprise = F.abs(F.col("n_toxic") - F.col("n") * toxic_share) / F.sqrt(F.col("n") + 1)
-    ranked = counts.select("term", surprise.alias("surprise")).orderBy(F.desc("surprise"), "term")
-    chosen = ranked.limit(n_terms).toArrow()
-    return chosen["term"].to_numpy(), chosen["surprise"].to_numpy()
+    ranked = counts.select("term", surprise.alias("surprise")).toArrow()
+    ranked = ranked.sort_by([("surprise", "descending"), ("term", "ascending")])
+    return ranked["term"].to_numpy(), ranked["surprise"].to_numpy()
 
 
 def _known_terms(texts: pa.Array, terms: np.ndarray) -> pa.ListArray:
@@ -173,11 +200,9 @@ def _known_terms(texts: pa.Array, terms: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, slots.drop_null())
 
 
-def _presence(slots: pa.ListArray, n_terms: int) -> np.ndarray:
-    """Give a row per text that holds 1 for each known term in it."""
-    present = np.zeros((len(slots), n_terms), np.float32)
-    present[pc.list_parent_indices(slots), slots.flatten()] = 1
-    return present
+def _entries(slots: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Give the text's number and the term's place for every known term of every text."""
+    return pc.list_parent_indices(slots).to_numpy(), slots.flatten().to_numpy()
 
 
 def _fit_machine(
@@ -186,23 +211,40 @@ def _fit_machine(
     """Lower the penalised logistic loss by ``n_steps`` proximal gradient steps, whose size decays to zero."""
     toxic = examples["label"].to_numpy()
     stands_for = examples["group_size"].to_numpy() / np.bincount(toxic)[toxic]
-    factors = np.random.default_rng(training.seed).normal(0, 0.01, (len(terms), training.n_factors))
+    factors = np.random.default_rng(training.seed).normal(0, 0.01, (training.n_factors, len(terms)))
     prior = np.log((stands_for @ toxic + 1) / (stands_for @ (1 - toxic) + 2))
     machine = FactorizationMachine(terms, *(np.float32(part) for part in ([prior], np.zeros(len(terms)), factors)))
     if not len(toxic):
         return machine
 
-    present = _presence(examples["slots"].combine_chunks(), len(terms))
-    shares, noise = stands_for / stands_for.sum(), len(toxic) ** -0.5
-    # Among few labels some terms look telling by chance alone, so the less surprising ones pay far more.
-    lasso = np.float32(training.weight_penalty * noise / (surprise / _CLEAR_SURPRISE).clip(0.3, 1) ** 4)
-    bias, weights = (Adam(part, 0.3, training.n_steps) for part in (machine.bias, machine.weights))
-    factors = Adam(machine.factors, 0.1, training.n_steps)
-    for _ in range(training.n_steps):
-        logits, sums = machine.forward(present)
-        errors = (shares * (sigmoid(logits) - toxic)).astype(np.float32)[:, None]
-        pulls = present.T @ np.hstack([errors, errors * sums])
-        bias.step(errors.sum(axis=0))
-        weights.step(pulls[:, 0], lasso=lasso)
-        factors.step(pulls[:, 1:] + (training.factor_penalty * noise - pulls[:, :1]) * machine.factors)
+    texts, slots = _entries(examples["slots"].combine_chunks())
+    with ThreadPoolExecutor(_FITTING_THREADS) as pool:
+        by_text, by_term = _Presence(texts, slots, len(toxic), pool.map), _Presence(slots, texts, len(terms), pool.map)
+        shares, noise = stands_for / stands_for.sum(), len(toxic) ** -0.5
+        # The square of the largest standard score that chance gives among so many terms.
+        by_chance, doubted = 2 * np.log(len(terms) + 1), np.arange(len(terms)) >= training.n_terms
+        chance_pull = np.sqrt(by_chance * by_term.counts) * np.std(shares * (toxic - shares @ toxic))
+        # Among few labels some terms look telling by chance alone, so the less surprising ones pay far more.
+        lasso = training.weight_penalty * noise / (surprise / _CLEAR_SURPRISE).clip(0.3, 1) ** 4
+        lasso = np.float32(np.maximum(lasso, doubted * chance_pull))
+        # Vectors are learned in units that start so small that a text's doubted terms together weigh as one term.
+        units = np.sqrt(by_term.counts * len(toxic) / max(np.square(by_term.counts[doubted]).sum(), 1))
+        units, vectors = np.float32(np.where(doubted, units.clip(max=1), 1)), machine.factors.copy()
+        np.multiply(vectors, units, out=machine.factors)
+        bias, weights = (Adam(part, 0.3, training.n_steps) for part in (machine.bias, machine.weights))
+        factors = Adam(vectors, 0.1, training.n_steps)
+        for step in range(training.n_steps):
+            logits, sums = machine.forward(by_text)
+            errors = (shares * (sigmoid(logits) - toxic)).astype(np.float32)
+            pulls = by_term.sums(np.vstack([errors, errors * sums]))
+            in_pairs = pulls[1:] - pulls[0] * machine.factors
+            if step % _STEPS_PER_PAIR_TEST == 0:
+                # A term whose pairs pull one way more than chance allows gets the full unit.
+                beats_chance = np.square(in_pairs) > by_chance * by_term.sums(np.square(errors * sums))
+                proven = beats_chance.any(axis=0) & (by_term.counts > by_chance)
+                vectors[:, proven], units[proven] = machine.factors[:, proven], 1
+            bias.step(errors.sum(keepdims=True))
+            weights.step(pulls[0], lasso=lasso)
+            factors.step(in_pairs * units + training.factor_penalty * noise * vectors)
+            np.multiply(vectors, units, out=machine.factors)
     return machine

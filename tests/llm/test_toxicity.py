@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pytest
 from tablewash.frames import local_table
 from tablewash.llm import queries
 from tablewash.llm.fitting import bounded_sample
-from tablewash.llm.toxicity import Training, drop_toxic, hashed_terms, score_toxicity
+from tablewash.llm.toxicity import Training, drop_toxic, fit_toxicity, hashed_terms, score_toxicity
 from tablewash.queries.tables import load
 from tests.helpers import assert_rows, keyed, records, rows
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -47,6 +48,20 @@ def test_pairs_of_terms_are_learned_where_single_terms_say_nothing(spark):
     assert accuracy(n_factors=4) >= 0.95 and accuracy(n_factors=0) <= 0.75
 
 
+def test_pairs_are_learned_among_thousands_of_terms_that_look_more_telling_alone(spark):
+    chance = Random(3)
+    meanings = {"vermin elves": 1, "vermin rats": 0, "breed elves": 0, "breed rats": 1}
+    vocabulary = ["".join(chance.choices(ascii_lowercase, k=6)) for _ in range(5000)]
+    phrases = list(meanings) * 150
+    fillers = (" ".join(chance.choices(vocabulary, k=40)) for _ in phrases)
+    docs = documents(spark, [phrase.replace(" ", f" {filler} ") for phrase, filler in zip(phrases, fillers)])
+    labels = local_table(spark, enumerate(map(meanings.get, phrases[:480])), "doc_id long, label int")
+    machine = fit_toxicity(docs, labels)
+    found = rows(docs.where("doc_id >= 480").select("doc_id", machine.score("text")))
+    assert sum((score >= 0.5) == meanings[phrases[doc_id]] for doc_id, score in found) >= 0.95 * len(found)
+    assert len(machine.terms) > 10 * Training().n_terms
+
+
 def test_unseen_forms_of_a_repeated_stem_are_abuse_and_a_stray_one_is_not(spark):
     chance = Random(5)
     n_uses = chance.choices([0, 1, 3], weights=[6, 2, 2], k=500)
