@@ -1,12 +1,14 @@
-"""The licences that a scan knows by default: short standard texts, standard headers and one-line notices.
+"""The licences that a scan knows by default: full texts, standard headers and one-line notices.
 
-They are identified by their SPDX identifiers. Long licences are known by their headers and notices only; give
-``scan_licenses`` a table of your own to match their full texts too.
+They are identified by their SPDX identifiers, which also name the files of the long texts in ``full_licenses``.
+A GNU licence's own text grants no later version, so it counts as "only". AGPL and the Creative Commons licences
+without a file there are known by their notices only; add a file to match their full texts too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -99,11 +101,14 @@ _CREATIVE_COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
 _SUBJECTS = ("", "This work is", "This project is", "This software is")
 _VERBS = ("licensed", "released", "distributed")
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+# Copies often leave out the advice on applying a licence that follows this line.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 def known_texts() -> Iterator[tuple[str, str]]:
     """Give every known wording as its licence's identifier and its text."""
     yield ALL_RIGHTS_RESERVED, "All rights reserved."
+    yield from _full_texts()
     for license_id, names in (_NAMES | dict(_creative_commons_names())).items():
         yield license_id, f"SPDX-License-Identifier: {license_id}"
         titles = [f"{article} {name}" for article in ("", "the") for name in (license_id, *names)]
@@ -114,6 +119,14 @@ def known_texts() -> Iterator[tuple[str, str]]:
                 yield license_id, f"{title}\n{STANDARD_TEXTS[license_id]}"
 
 
+def _full_texts() -> Iterator[tuple[str, str]]:
+    for file in files(__package__).joinpath("full_licenses").iterdir():
+        license_id, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        for wording in dict.fromkeys([text, terms + end, terms]):
+            yield license_id, wording
+
+
 def _creative_commons_names() -> Iterator[tuple[str, list[str]]]:
     for code, (version, edition) in product(_CREATIVE_COMMONS, _CREATIVE_COMMONS_VERSIONS.items()):
         name = f"Creative Commons {'-'.join(_CREATIVE_COMMONS_TERMS[term] for term in code.split('-'))} {version}"

@@ -60,7 +60,7 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
     The entire text is looked up, and so is each entire paragraph and line, since a licence is often a notice
     within other text. Returns ``doc_id``, the text's canonical ``digest``, the sorted ``licenses`` found, and
-    ``is_license_text``: whether the entire text is one.
+    ``is_license_text``: whether the entire text is one. If it is, sample notices within it do not count.
 
     Null, empty and blank texts have the digest of nothing and no licence. Rows with the same id, null or not,
     and the same digest give one row; no rows give none. Catalogue rows without an id or words are ignored,
@@ -76,10 +76,11 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     parts = parts.selectExpr("doc_id", "digest", "posexplode(array_union(array(entire), parts)) AS (place, part)")
     hashed = parts.selectExpr("doc_id", "digest", "place", "IF(place = 0, digest, sha2(part, 256)) AS part_digest")
     found = lookup_join(hashed, known, ["part_digest"]).where("place = 0 OR license_id IS NOT NULL")
+    as_whole = "collect_set(IF(place = 0, license_id, NULL))"
     return aggregate(
         found,
         ["doc_id", "digest"],
-        "array_sort(collect_set(license_id)) AS licenses",
+        f"array_sort(IF(size({as_whole}) > 0, {as_whole}, collect_set(license_id))) AS licenses",
         "bool_or(place = 0 AND license_id IS NOT NULL) AS is_license_text",
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import textwrap
+from importlib.resources import files
 
 from tablewash.frames import local_table
 from tablewash.llm import queries
@@ -32,6 +33,20 @@ def test_layout_and_spelling_do_not_matter_but_a_changed_term_does(spark):
     assert_rows(found, [(number, *outcome) for number, outcome in enumerate(cases.values())])
 
 
+def test_the_full_text_of_a_long_licence_is_that_licence(spark):
+    names = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0", "Unlicense", "CC0-1.0"]
+    names += ["CC-BY-3.0", "CC-BY-SA-3.0", "CC-BY-SA-4.0"]
+    texts = {name: (files("tablewash.llm") / "full_licenses" / f"{name}.txt").read_text("utf-8") for name in names}
+    apache = texts["Apache-2.0"]
+    cases = {text: ([name], True) for name, text in texts.items()} | {
+        apache.replace("[yyyy] [name of copyright owner]", "2031 Nobody"): (["Apache-2.0"], True),
+        apache.partition("APPENDIX")[0]: (["Apache-2.0"], True),
+        texts["Unlicense"].replace("for any purpose", "for a fee"): ([], False),
+    }
+    found = scan_licenses(documents(spark, cases)).drop("digest")
+    assert_rows(found, [(number, *outcome) for number, outcome in enumerate(cases.values())])
+
+
 def test_the_query_finds_every_notice_without_python(spark, data_dir):
     notices = {
         "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
