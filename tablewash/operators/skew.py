@@ -14,9 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.frames import aggregate, observed, only_row, pick, pin, with_columns
+from tablewash.frames import aggregate, fields_of, observed, only_row, pick, pin, with_columns
 from tablewash.functions.sql import Sql, all_of, quote
-from tablewash.functions.values import is_scalar, is_text
+from tablewash.functions.values import is_scalar, is_text, none_missing
 from tablewash.workspace import checkpoint
 
 BROADCAST_BYTES = "spark.tablewash.broadcastBytes"
@@ -89,6 +89,49 @@ def lookup_join(
     return join_on(left, right, keys, how, match_nulls=match_nulls).drop("_salt")
 
 
+def lookup_with_repeats(
+    rows: DataFrame, lookup: Sized, on: Sequence[str], keys: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Do as ``flag_repeats`` and then a left ``lookup_join`` do, in one shuffle of the rows where they can share it.
+
+    Joining a large lookup brings together the rows that agree in ``on``, so the keys that include those columns
+    are counted on the spot. Rows with a hot ``on`` stay out of that shuffle and meet their few lookup rows apart.
+    """
+    nested = {flag: key for flag, key in keys.items() if set(on) <= set(key)}
+    if lookup.fits_broadcast or not nested:
+        return lookup_join(flag_repeats(rows, keys), lookup, on)
+    hot = _hot_keys(rows, on)
+    # Tasks grow in number with the table, not in size, so that their sorts need not spill.
+    n_tasks = max(_shuffle_partitions(rows), min(_MAX_PIECES, rows.count() // _TARGET_PIECE_ROWS))
+    rows = flag_repeats(rows, {flag: key for flag, key in keys.items() if flag not in nested})
+
+    def is_repeat(key: Sequence[str]) -> Sql:
+        group = ", ".join(map(quote, dict.fromkeys([*on, *key])))
+        return f"{none_missing(fields_of(rows, key))} AND count(*) OVER (PARTITION BY {group}) > 1"
+
+    def in_one_shuffle(part: DataFrame) -> DataFrame:
+        gathered = part.repartition(n_tasks, *map(quote, on))
+        flagged = with_columns(gathered, {flag: is_repeat(key) for flag, key in nested.items()})
+        return join_on(flagged, lookup.table.hint("merge"), on, "left")
+
+    def against_hot(table: DataFrame, how: str) -> DataFrame:
+        return join_on(table, F.broadcast(hot), on, how, match_nulls=True)
+
+    if hot is None:
+        return in_one_shuffle(rows)
+    apart = lookup_join(flag_repeats(against_hot(rows, "semi"), nested), measure(against_hot(lookup.table, "semi")), on)
+    return in_one_shuffle(against_hot(rows, "anti")).unionByName(apart)
+
+
+def flag_repeats(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add a column per named key that tells whether another row has the same key. An incomplete key never repeats."""
+    flagged = rows
+    for flag, key in keys.items():
+        copies = aggregate(rows.where(none_missing(fields_of(rows, key))), key, f"count(*) > 1 AS {quote(flag)}")
+        flagged = lookup_join(flagged, materialize(copies.where(quote(flag))), key)
+    return with_columns(flagged, {flag: f"{quote(flag)} IS NOT NULL" for flag in keys})
+
+
 def fan_out_join(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner-join tables whose pairs are far more work than their size suggests.
 

@@ -16,17 +16,20 @@ from importlib import resources
 
 import yaml
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField
 
-from tablewash.frames import aggregate, fields_of
+from tablewash.frames import fields_of
 from tablewash.functions.sql import Sql, count_true, count_where, literal, names_where, quote
 from tablewash.functions.values import none_missing, present
 from tablewash.operators.checks import Condition
 from tablewash.operators.reshape import summarize
-from tablewash.operators.skew import lookup_join, materialize, measure
+from tablewash.operators.skew import Sized, flag_repeats, lookup_join, lookup_with_repeats, measure
 from tablewash.operators.validation import add_up, count_repeats
 
 BUILT_IN = ("ecommerce", "financial", "geographic", "healthcare")
 
+_FOUND = "_found IS NOT NULL AS found"
+
 
 @dataclass(frozen=True)
 class Template:
@@ -94,7 +97,8 @@ def run_template(template: Template, binding: Binding, table: DataFrame, lookup:
     A binding that misses a role or parameter, or names an unknown one or an unknown column, is refused
     before anything runs.
     """
-    rows = _bound(template, binding, table)
+    constants = _constants(template, binding)
+    rows = table.selectExpr(*_roles(table, template.roles, binding.roles), *constants)
     figures = {each.name: _tally(each.applies, count_where(each.fails)) for each in template.conditions}
     for name, key in template.unique_keys.items():
         figures[name] = _tally(none_missing(fields_of(rows, key)), "0L")
@@ -107,32 +111,45 @@ def with_failed_checks(
     template: Template, binding: Binding, table: DataFrame, lookup: DataFrame | None = None
 ) -> DataFrame:
     """Return every row unchanged, with its ``failed_checks`` (comma-joined in code point order) and ``n_failed``."""
-    rows = _bound(template, binding, table)
-    tested = _with_lookup(template, binding, rows, lookup)
-    failures = {each.name: each.fails for each in template.conditions}
-    for number, (name, key) in enumerate(template.unique_keys.items()):
-        copies = aggregate(rows.where(none_missing(fields_of(rows, key))), key, f"count(*) AS _copies{number}")
-        tested = lookup_join(tested, materialize(copies.where(f"_copies{number} > 1")), key)
-        failures[name] = f"_copies{number} IS NOT NULL"
+    constants, bound = _constants(template, binding), _bound(table, template.roles, binding.roles)
+    # Rows are joined as bare cells, under names that no role has, so that no value is shuffled again as its role.
+    cells = table.toDF(*(f"_cell{number}" for number in range(len(table.columns))))
+    cell_of = {role: cells.columns[table.columns.index(column.name)] for role, column in bound.items()}
+    flags = {name: f"_repeated{number}" for number, name in enumerate(template.unique_keys)}
+    keys = {flags[name]: sorted({cell_of[role] for role in key}) for name, key in template.unique_keys.items()}
+    rows = cells.selectExpr("*", *constants)
+    if template.lookup_roles:
+        key, *others = template.lookup_roles
+        on = cell_of.get(key, key)
+        entries = _entries(template, binding, lookup).renamed(on, *others, "_found")
+        rows = lookup_with_repeats(rows, entries, [on], keys).selectExpr("*", _FOUND)
+    else:
+        rows = flag_repeats(rows, keys)
+    tested = rows.selectExpr("*", *_roles(cells, template.roles, cell_of))
+    failures = {each.name: each.fails for each in template.conditions} | flags
+    whole = [f"{cell} AS {quote(name)}" for cell, name in zip(cells.columns, table.columns, strict=True)]
     listed = names_where(dict(sorted(failures.items())))
-    return tested.selectExpr("_row.*", f"{listed} AS failed_checks", f"{count_true(failures.values())} AS n_failed")
+    return tested.selectExpr(*whole, f"{listed} AS failed_checks", f"{count_true(failures.values())} AS n_failed")
 
 
-def _bound(template: Template, binding: Binding, table: DataFrame) -> DataFrame:
-    """Give each ``_row`` its roles and the parameters as columns."""
+def _constants(template: Template, binding: Binding) -> list[Sql]:
+    """Select the parameters as columns."""
     given = {name: value for name, value in {**template.parameters, **binding.parameters}.items() if value is not None}
     _require_exactly("parameters", template.parameters, given)
-    constants = [f"{literal(value)} AS {quote(name)}" for name, value in given.items()]
-    return table.selectExpr(*_roles(table, template.roles, binding.roles), *constants, "struct(*) AS _row")
+    return [f"{literal(value)} AS {quote(name)}" for name, value in given.items()]
+
+
+def _entries(template: Template, binding: Binding, lookup: DataFrame | None) -> Sized:
+    """Measure the lookup table under the names of its roles."""
+    if lookup is None:
+        raise ValueError(f"template {template.name!r} needs a lookup table")
+    return measure(lookup.selectExpr(*_roles(lookup, template.lookup_roles, binding.lookup_roles), "true AS _found"))
 
 
 def _with_lookup(template: Template, binding: Binding, rows: DataFrame, lookup: DataFrame | None) -> DataFrame:
     if not template.lookup_roles:
         return rows
-    if lookup is None:
-        raise ValueError(f"template {template.name!r} needs a lookup table")
-    entries = lookup.selectExpr(*_roles(lookup, template.lookup_roles, binding.lookup_roles), "true AS _found")
-    return lookup_join(rows, measure(entries), template.lookup_roles[:1]).selectExpr("*", "_found IS NOT NULL AS found")
+    return lookup_join(rows, _entries(template, binding, lookup), template.lookup_roles[:1]).selectExpr("*", _FOUND)
 
 
 def _binding(document: object) -> Binding:
@@ -148,9 +165,13 @@ def _tally(applies: Sql, n_violations: Sql) -> dict[str, Sql]:
 
 def _roles(table: DataFrame, roles: Sequence[str], columns: Mapping[str, str]) -> list[Sql]:
     """Select the bound columns under the names of their roles, with NaN as null."""
+    return [f"{present(column)} AS {quote(role)}" for role, column in _bound(table, roles, columns).items()]
+
+
+def _bound(table: DataFrame, roles: Sequence[str], columns: Mapping[str, str]) -> dict[str, StructField]:
+    """Map each role to the column that plays it."""
     _require_exactly("roles", roles, columns)
-    bound = fields_of(table, [columns[role] for role in roles])
-    return [f"{present(column)} AS {quote(role)}" for role, column in zip(roles, bound, strict=True)]
+    return dict(zip(roles, fields_of(table, [columns[role] for role in roles]), strict=True))
 
 
 def _require_exactly(what: str, declared: Sequence[str] | Mapping[str, object], given: Mapping[str, object]) -> None:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tablewash.frames import local_table
-from tablewash.templates.engine import Binding, built_in_template, parse_template, run_template
-from tests.helpers import INF, NAN, assert_rows
+from tablewash.operators.skew import MIN_PIECE_ROWS
+from tablewash.templates.engine import Binding, built_in_template, parse_template, run_template, with_failed_checks
+from tests.helpers import AS_IF_HUGE, INF, NAN, assert_rows, plan_of, rows, settings
 
 TEMPLATE = """
 name: readings
@@ -17,6 +20,10 @@ checks:
   - {name: once, unique: [sensor]}
 """
 ROLES = {"sensor": "a.b", "reading": "x"}
+ORDER_LINES = Binding(
+    {"order_id": "k", "line_number": "n", "quantity": "q", "discount": "d", "shipped": "s"},
+    lookup_roles={"order_id": "id", "ordered": "day"},
+)
 
 
 @pytest.fixture
@@ -57,3 +64,54 @@ def test_a_template_with_a_lookup_needs_one(table):
         run_template(
             built_in_template("geographic"), Binding({"latitude": "x", "longitude": "x", "zone": "a.b"}), table
         )
+
+
+def test_rows_are_shuffled_once_and_bare_for_a_large_lookup_and_a_unique_key(spark):
+    lines = spark.range(300).selectExpr("id DIV 3 AS k", "id % 2 AS n", "id + 1 AS q", "id / 300 AS d", "id + 2 AS s")
+    orders = spark.range(100).selectExpr("id", "id AS day")
+    with settings(spark, AS_IF_HUGE | {MIN_PIECE_ROWS: "1000"}):
+        judged = with_failed_checks(built_in_template("ecommerce"), ORDER_LINES, lines, orders)
+        plan = plan_of(judged)
+        assert_rows(judged.groupBy("failed_checks").count(), [("", 100), ("unique_line", 200)])
+    assert len(re.findall(r"\bExchange\b", plan)) == len(re.findall(r"\bSort\b", plan)) == 2
+    assert "struct" not in plan
+
+
+def test_the_lines_of_one_huge_order_are_not_gathered_in_one_task(spark):
+    ids = spark.range(0, 4000, numPartitions=8)
+    lines = ids.selectExpr("IF(id % 10 = 0, id, 1) AS k", "id % 2 AS n", "1 AS q", "0 AS d", "id AS s")
+    orders = spark.range(4000).selectExpr("id", "0 AS day")
+    many_tasks = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, AS_IF_HUGE | many_tasks):
+        judged = with_failed_checks(built_in_template("ecommerce"), ORDER_LINES, lines, orders)
+        tasks = rows(judged.selectExpr("spark_partition_id() AS task", "n_failed").groupBy("task").sum("n_failed"))
+    assert sum(n for _, n in tasks) == 3600 and max(n for _, n in tasks) < 1600
+
+
+@pytest.mark.parametrize("tuning", [{}, AS_IF_HUGE, AS_IF_HUGE | {MIN_PIECE_ROWS: "1000"}])
+def test_hot_missing_and_repeated_keys_fail_the_same_checks_at_any_size(spark, tuning):
+    template = parse_template("""
+        name: readings
+        roles: [sensor, minute, serial]
+        lookup: {key: sensor}
+        checks:
+          - {name: known, holds: found}
+          - {name: minute, unique: [minute, sensor]}
+          - {name: serial, unique: [serial]}
+    """)
+    cases = [
+        *((1.0, float(n), n, "") for n in range(10)),
+        *[(1.0, 10.0, None, "minute")] * 6,
+        *[(None, 1.0, None, "known"), (NAN, 1.0, None, "known")] * 5,
+        *[(2.0, NAN, None, ""), (5.0, None, None, "known")] * 2,
+        (1.0, None, 77, "serial"),
+        (3.0, 0.0, 77, "known,minute,serial"),
+        (3.0, -0.0, 78, "known,minute"),
+        (4.0, 1.0, 79, ""),
+    ]
+    expected = [(n, *case) for n, case in enumerate(cases)]
+    table = local_table(spark, [row[:-1] for row in expected], "n int, `a.b` double, x double, found int")
+    sensors = local_table(spark, [(1.0,), (2.0,), (4.0,), (4.0,), (NAN,), (None,)], "id double")
+    binding = Binding({"sensor": "a.b", "minute": "x", "serial": "found"}, lookup_roles={"sensor": "id"})
+    with settings(spark, tuning):
+        assert_rows(with_failed_checks(template, binding, table, sensors).drop("n_failed"), [*expected, expected[-1]])
