@@ -12,6 +12,7 @@ they are not diluted by the text around them.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -37,6 +38,10 @@ _USE_BITS = max(_BURST_USES).bit_length()
 # About what a term reaches that occurs in sixteen texts, all of them toxic.
 _CLEAR_SURPRISE = 3.5
 _STEPS_PER_PAIR_TEST = 5
+# A step may not end above the highest of so many recent losses, which leaves momentum some room.
+_RECENT_LOSSES = 10
+# After a step had to be shortened, the next ones grow back by this factor, from at least this share of their size.
+_REACH_GROWTH, _MIN_REACH = 1.5, 1 / 256
 _BLOCK_ENTRIES, _FITTING_THREADS = 1 << 16, 6
 
 
@@ -208,7 +213,12 @@ def _entries(slots: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 def _fit_machine(
     examples: pa.Table, terms: np.ndarray, surprise: np.ndarray, training: Training
 ) -> FactorizationMachine:
-    """Lower the penalised logistic loss by ``n_steps`` proximal gradient steps, whose size decays to zero."""
+    """Lower the penalised logistic loss by ``n_steps`` proximal gradient steps, whose size decays to zero.
+
+    A step that suits one term overshoots when hundreds of common words take it together, as their pairs grow with
+    the square of their number. So the vectors' step is halved until the loss is no higher than it recently was. The
+    bias and the weights, which only add up, are held back by the square root of that.
+    """
     toxic = examples["label"].to_numpy()
     stands_for = examples["group_size"].to_numpy() / np.bincount(toxic)[toxic]
     factors = np.random.default_rng(training.seed).normal(0, 0.01, (training.n_factors, len(terms)))
@@ -233,8 +243,15 @@ def _fit_machine(
         np.multiply(vectors, units, out=machine.factors)
         bias, weights = (Adam(part, 0.3, training.n_steps) for part in (machine.bias, machine.weights))
         factors = Adam(vectors, 0.1, training.n_steps)
+        learned, ridge = (machine.bias, machine.weights, vectors), training.factor_penalty * noise
+
+        def loss(logits: np.ndarray) -> float:
+            penalty = np.abs(lasso * machine.weights).sum() + ridge * np.square(vectors).sum() / 2
+            return shares @ (np.logaddexp(0, logits) - toxic * logits) + penalty
+
+        logits, sums = machine.forward(by_text)
+        recent, reach = deque(maxlen=_RECENT_LOSSES), 1.0
         for step in range(training.n_steps):
-            logits, sums = machine.forward(by_text)
             errors = (shares * (sigmoid(logits) - toxic)).astype(np.float32)
             pulls = by_term.sums(np.vstack([errors, errors * sums]))
             in_pairs = pulls[1:] - pulls[0] * machine.factors
@@ -243,8 +260,20 @@ def _fit_machine(
                 beats_chance = np.square(in_pairs) > by_chance * by_term.sums(np.square(errors * sums))
                 proven = beats_chance.any(axis=0) & (by_term.counts > by_chance)
                 vectors[:, proven], units[proven] = machine.factors[:, proven], 1
+            recent.append(loss(logits))
+            starts = [part.copy() for part in learned]
             bias.step(errors.sum(keepdims=True))
             weights.step(pulls[0], lasso=lasso)
-            factors.step(in_pairs * units + training.factor_penalty * noise * vectors)
-            np.multiply(vectors, units, out=machine.factors)
+            factors.step(in_pairs * units + ridge * vectors)
+            moves = [part - start for part, start in zip(learned, starts, strict=True)]
+            while True:
+                lengths = reach**0.5, reach**0.5, reach
+                for part, start, move, length in zip(learned, starts, moves, lengths, strict=True):
+                    np.add(start, length * move, out=part)
+                np.multiply(vectors, units, out=machine.factors)
+                logits, sums = machine.forward(by_text)
+                if loss(logits) <= max(recent) or not reach:
+                    break
+                reach /= 2
+            reach = min(max(reach * _REACH_GROWTH, _MIN_REACH), 1.0)
     return machine

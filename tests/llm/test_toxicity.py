@@ -62,6 +62,21 @@ def test_pairs_are_learned_among_thousands_of_terms_that_look_more_telling_alone
     assert len(machine.terms) > 10 * Training().n_terms
 
 
+def test_hundreds_of_common_words_do_not_outweigh_the_insults(spark):
+    chance = Random(11)
+    vocabulary = ["".join(chance.choices(ascii_lowercase, k=6)) for _ in range(1000)]
+    frequencies = [1 / rank for rank in range(1, 1001)]
+    toxic = [int(chance.random() < 0.2) for _ in range(1200)]
+
+    def text(label: int) -> str:
+        words = chance.choices(vocabulary, frequencies, k=chance.choice([40, 150, 600] if label else [5, 40, 150, 600]))
+        return " ".join(words + label * chance.sample(["grok", "zarp", "blurg", "snivet", "quolch"], 2))
+
+    labels = local_table(spark, enumerate(toxic[:600]), "doc_id long, label int")
+    kept = drop_toxic(documents(spark, map(text, toxic)), labels).select("doc_id")
+    assert_rows(kept, [(doc_id,) for doc_id, label in enumerate(toxic) if not label])
+
+
 def test_unseen_forms_of_a_repeated_stem_are_abuse_and_a_stray_one_is_not(spark):
     chance = Random(5)
     n_uses = chance.choices([0, 1, 3], weights=[6, 2, 2], k=500)
